@@ -30,7 +30,9 @@ def tournament_tiers(fact: DataFrame, tiers: int = 4) -> DataFrame:
     # The seeding follows the row order, so that order is fixed.
     parts = fact.sparkSession.sparkContext.defaultParallelism
     ordered = points.repartition(parts, "tournament_id").sortWithinPartitions("tournament_id")
-    clustered = KMeans(k=tiers, maxIter=100, tol=0.005, seed=SEED).fit(ordered).transform(points)
+    # The default block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=tiers, maxIter=100, tol=0.005, seed=SEED, solver="row")
+    clustered = k_means.fit(ordered).transform(points)
 
     purses = clustered.groupBy("prediction").agg(F.avg(F.log1p("prize_usd")).alias("purse"))
     ranked = [cluster for cluster, _ in purses.orderBy(F.desc("purse"), "prediction").take(tiers)]

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from prizeledger.defaults import AS_OF, TOLERANCE, TRAILING_DAYS
 from prizeledger.functions.money import total
 from prizeledger.operators import cleaning, quality, reconcile, reports, star, views
+from prizeledger.operators.loading import FILE_KINDS
 from prizeledger.plans.analysis import publish_views
 from prizeledger.plans.cleaning import write_deduplicated
 from prizeledger.plans.ingest import ingest_player_payouts
@@ -33,26 +35,27 @@ from prizeledger.sources.tables import concurrently, materialize, materialize_al
 
 log = logging.getLogger(__name__)
 
+Source = Literal[CsvSource, "tables"]
+
 
 def warehouse_rebuild(
     spark: SparkSession,
     data_dir: str,
     *,
     out_dir: str | None = None,
-    source: CsvSource = "archive",
+    source: Source = "archive",
     as_of: date = AS_OF,
     tolerance: Decimal = TOLERANCE,
 ) -> DataFrame:
     """Rebuild the warehouse from CSV files and publish its views; return the game scorecard.
 
-    ``source`` is as in ``load_staging``. Afterwards ``out_dir`` can be given to any report as its
-    data folder.
+    ``source`` is as in ``load_staging``, or 'tables' to start from the staged Parquet tables.
+    Afterwards ``out_dir`` can be given to any report as its data folder.
     """
     warehouse = Warehouse(spark, output_folder(spark, out_dir, "warehouse"))
-    files = f"{data_dir}/csv_lines.parquet" if source == "archive" else data_dir
-    run_key = f"rebuild {input_fingerprint(spark, files)} {source} {tolerance}"
-    stages = _Rebuild(warehouse, data_dir, source, tolerance).stages()
-    run_stages(spark, warehouse.folder, run_key, stages)
+    rebuild = _Rebuild(warehouse, data_dir, source, tolerance)
+    run_key = f"rebuild {input_fingerprint(spark, *rebuild.inputs())} {source} {tolerance}"
+    run_stages(spark, warehouse.folder, run_key, rebuild.stages())
     publish_warehouse(warehouse, as_of)
     scorecard = reports.game_scorecard(warehouse.fact(), as_of)
     return views.with_game_name(scorecard, warehouse.staged("games"))
@@ -143,10 +146,15 @@ class _Rebuild:
     """The stages of a rebuild. Each reads stored tables and replaces its own."""
 
     warehouse: Warehouse
-    csv_dir: str
-    source: CsvSource
+    data_dir: str
+    source: Source
     tolerance: Decimal
 
+    def inputs(self) -> list[str]:
+        tables = {"archive": ["csv_lines"], "tables": [kind.name for kind in FILE_KINDS]}
+        paths = [f"{self.data_dir}/{name}.parquet" for name in tables.get(self.source, [])]
+        return paths or [self.data_dir]
+
     def stages(self) -> dict[str, Callable[[], None]]:
         return {
             "load": self.load,
@@ -157,7 +165,12 @@ class _Rebuild:
 
     def load(self) -> None:
         spark, folder = self.warehouse.spark, self.warehouse.folder
-        report = load_staging(spark, self.csv_dir, out_dir=folder, source=self.source)
+        if self.source == "tables":
+            given = Model(spark, self.data_dir)
+            staged = {kind.table: given.staged(kind.name) for kind in FILE_KINDS}
+            report = quality.row_counts(materialize_all(staged, folder))
+        else:
+            report = load_staging(spark, self.data_dir, out_dir=folder, source=self.source)
         log.info("Loaded rows: %s", dict(report.select("table_name", "row_count").collect()))
 
     def deduplicate(self) -> None:

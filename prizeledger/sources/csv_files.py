@@ -84,10 +84,11 @@ def write_bundle(lines: DataFrame, folder: str, endings: Sequence[str]) -> None:
 
 def read_bundle(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     """The lines that ``write_bundle`` laid out for one file name ending."""
-    text = spark.read.schema("value string, file string").text(folder)
+    text = spark.read.text(folder)
+    wanted = F.col("file") == ending if "file" in text.columns else F.lit(False)
     fields = F.split("value", ",", 4)
     unescapes = [(escaped, plain) for plain, escaped in reversed(_LINE_ESCAPES)]
-    return text.where(F.col("file") == ending).select(
+    return text.where(wanted).select(
         fields[0].cast("long").alias("line_id"),
         F.url_decode(fields[2]).alias("file_name"),
         fields[1].cast("long").alias("line_no"),
