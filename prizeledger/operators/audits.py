@@ -11,11 +11,16 @@ from prizeledger.functions.codes import is_known, standard_country
 from prizeledger.functions.money import misses_pool, nonzero, or_zero, recon_status, total
 from prizeledger.functions.periods import is_recent, month_start
 from prizeledger.operators.cleaning import first_listings
-from prizeledger.operators.dedup import dedup_best, dedup_exact, deduplicate, digest_names
-from prizeledger.operators.quality import labelled
+from prizeledger.operators.dedup import (
+    best_first,
+    counted_copies,
+    dedup_best,
+    deduplicate,
+    digest_names,
+)
 from prizeledger.operators.reconcile import paid_totals, published_pools
 from prizeledger.operators.skew import join_on, per_group
-from prizeledger.schemas import MONEY_SUM
+from prizeledger.schemas import MONEY_SUM, PAYOUT_KEY
 from prizeledger.sources.tables import checkpointed
 
 
@@ -23,27 +28,20 @@ def cleaning_waterfall(
     staged: DataFrame, tournaments: DataFrame, as_of: date = AS_OF, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
     """The rows, tournaments and money left after each step from loading to reporting."""
-    best = F.col("version") == "best"
+    copies, best = F.col("copies"), F.col("is_best")
     recent = best & is_recent("end_date", as_of, TRAILING_DAYS)
-    tallies = {
-        "loaded": F.col("version") == "loaded",
-        "distinct": F.col("version") == "distinct",
+    subsets = {
+        "distinct": copies > 0,
         "best": best,
         "recent": recent,
         "known": recent & is_known(standard_country()),
     }
-
-    def tally(rows: DataFrame) -> DataFrame:
-        distinct = dedup_exact(rows)
-        versions = {"loaded": rows, "distinct": distinct, "best": dedup_best(distinct)}
-        return (
-            labelled("version", versions)
-            .groupBy("tournament_id")
-            .agg(
-                *[F.count_if(test).alias(f"{name}_rows") for name, test in tallies.items()],
-                *[total(nonzero(), test).alias(f"{name}_usd") for name, test in tallies.items()],
-            )
-        )
+    tallies = _versions(digest_names(staged)).groupBy("tournament_id").agg(
+        F.sum(copies).alias("loaded_rows"),
+        total(F.col("prize_usd") * copies).alias("loaded_usd"),
+        *[F.count_if(test).alias(f"{name}_rows") for name, test in subsets.items()],
+        *[total(nonzero(), test).alias(f"{name}_usd") for name, test in subsets.items()],
+    )
 
     identified = F.isnotnull("tournament_id")
     reconciled = identified & ~misses_pool("best_usd", "pool_usd", tolerance)
@@ -58,8 +56,7 @@ def cleaning_waterfall(
     ]
     before = F.get("steps", F.greatest(F.col("position") - 1, F.lit(0)))
     return (
-        per_group(digest_names(staged), "tournament_id", tally)
-        .join(published_pools(tournaments), "tournament_id", "left")
+        tallies.join(published_pools(tournaments), "tournament_id", "left")
         .agg(F.array(*steps).alias("steps"))
         .select("steps", F.posexplode("steps").alias("position", "step"))
         .select(
@@ -70,6 +67,22 @@ def cleaning_waterfall(
     )
 
 
+def _versions(staged: DataFrame) -> DataFrame:
+    """The distinct rows, each with its ``copies`` and whether it ``is_best`` of its key."""
+
+    def mark_best(rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*PAYOUT_KEY).orderBy(*best_first()))
+        return counted_copies(rows).withColumn("is_best", place == 1)
+
+    def add_best(rows: DataFrame) -> DataFrame:
+        """A hot key cannot be ranked in full, so its best row comes again, without copies."""
+        versions = counted_copies(rows)
+        winners = dedup_best(versions).withColumns({"copies": F.lit(0), "is_best": F.lit(True)})
+        return versions.withColumn("is_best", F.lit(False)).unionByName(winners)
+
+    return per_group(staged, "tournament_id", spread=add_best, colocated=mark_best)
+
+
 def _step(name: str, tally: str, tournament_counts: Column) -> Column:
     rows = F.when(tournament_counts, F.col(f"{tally}_rows"))
     return F.struct(

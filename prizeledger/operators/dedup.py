@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.functions.codes import UNKNOWN_COUNTRY, team_flag
+from prizeledger.functions.hashing import digest
 from prizeledger.operators.ordering import running_sums
 from prizeledger.operators.skew import first_rows, per_group
 from prizeledger.schemas import PAYOUT, PAYOUT_KEY
@@ -12,11 +13,16 @@ from prizeledger.schemas import PAYOUT, PAYOUT_KEY
 _BAND_BITS = 18
 
 
+def counted_copies(payouts: DataFrame) -> DataFrame:
+    """The first of all rows that are equal in everything but ``row_seq``, and their ``copies``."""
+    values = [name for name in payouts.columns if name != "row_seq"]
+    first, copies = F.min("row_seq").alias("row_seq"), F.count("*").alias("copies")
+    return payouts.groupBy(values).agg(first, copies)
+
+
 def dedup_exact(payouts: DataFrame) -> DataFrame:
     """Of rows that are equal in all but ``row_seq``, keep the one that was loaded first."""
-    values = [name for name in payouts.columns if name != "row_seq"]
-    first = payouts.groupBy(values).agg(F.min("row_seq").alias("row_seq"))
-    return first.select(payouts.columns)
+    return counted_copies(payouts).select(payouts.columns)
 
 
 def preference(sequence: str = "row_seq") -> list[Column]:
@@ -30,9 +36,14 @@ def preference(sequence: str = "row_seq") -> list[Column]:
     ]
 
 
+def best_first() -> list[Column]:
+    """``preference`` as a sort order."""
+    return [rank.desc_nulls_last() for rank in preference()]
+
+
 def dedup_best(payouts: DataFrame) -> DataFrame:
     """Keep the best row by ``preference`` per tournament, player, game and stage."""
-    return first_rows(payouts, PAYOUT_KEY, [rank.desc_nulls_last() for rank in preference()])
+    return first_rows(payouts, PAYOUT_KEY, best_first())
 
 
 def both_passes(payouts: DataFrame, keep_unnamed: bool = False) -> DataFrame:
@@ -58,8 +69,8 @@ def digest_names(payouts: DataFrame) -> DataFrame:
     For callers that don't return the names: de-duplication only asks whether they are equal
     between rows that agree in everything else.
     """
-    digest = F.xxhash64("game_name", F.isnull("game_name"), "tournament_name")
-    return payouts.withColumn("names_digest", digest).drop("game_name", "tournament_name")
+    names = ("game_name", "tournament_name")
+    return payouts.withColumn("names_digest", digest(*names)).drop(*names)
 
 
 def row_fingerprint(payouts: DataFrame) -> DataFrame:
@@ -70,5 +81,8 @@ def row_fingerprint(payouts: DataFrame) -> DataFrame:
 
 def number_copies(fingerprints: DataFrame) -> DataFrame:
     """Add ``copy_no``, which counts the rows of each fingerprint in load order."""
+    # As bytes, a fingerprint is half as much to shuffle.
+    packed = fingerprints.withColumn("fingerprint", F.unhex("fingerprint"))
     band = F.shiftright("row_seq", _BAND_BITS)
-    return running_sums(fingerprints, "fingerprint", "row_seq", band, {"copy_no": F.lit(1)})
+    numbered = running_sums(packed, "fingerprint", "row_seq", band, {"copy_no": F.lit(1)})
+    return numbered.withColumn("fingerprint", F.lower(F.hex("fingerprint")))

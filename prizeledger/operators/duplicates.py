@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prizeledger.functions.hashing import set_digest
 from prizeledger.operators.components import connected_components
 from prizeledger.operators.skew import join_on
 from prizeledger.sources.tables import checkpointed
@@ -53,15 +54,13 @@ def _fields(payouts: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy("tournament_id", "player_id")
         .agg(F.min("game_id").alias("game_id"), F.min("end_date").alias("day"))
     )
-    named = F.isnotnull("player_id")
-    halves = [F.bit_xor(F.when(named, F.xxhash64(F.lit(seed), "player_id"))) for seed in (1, 2)]
     profiles = entries.groupBy("tournament_id").agg(
         F.min("game_id").alias("game_id"),
         F.min("day").alias("day"),
         F.count("player_id").alias("size"),
-        F.array(*halves).alias("players_digest"),
+        set_digest("player_id").alias("players_digest"),
     )
-    members = entries.where(named).select("tournament_id", "player_id")
+    members = entries.where(F.isnotnull("player_id")).select("tournament_id", "player_id")
     return members, profiles.dropna().where(F.col("size") > 0)
 
 

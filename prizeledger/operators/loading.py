@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from prizeledger.operators.skew import first_rows
-from prizeledger.schemas import GAME, PAYOUT, TOURNAMENT
-from prizeledger.sources.csv_files import parse_lines
+from prizeledger.schemas import GAME, PAYOUT, TABLES, TOURNAMENT
+from prizeledger.sources.csv_files import split_lines, typed_fields
 
 
 @dataclass(frozen=True)
@@ -36,42 +36,40 @@ PAYOUT_FILE = FileKind("player_results", PAYOUT, None)
 FILE_KINDS = (TOURNAMENT_FILE, GAME_FILE, PAYOUT_FILE)
 
 
-def lines_of(lines: DataFrame, kind: FileKind) -> DataFrame:
-    """The lines that belong to files of one kind."""
-    return lines.where(F.col("file_name").endswith(kind.ending))
+def records_of(lines: DataFrame, kind: FileKind) -> DataFrame:
+    """The lines that belong to files of one kind, split into that kind's fields."""
+    return split_lines(lines.where(F.col("file_name").endswith(kind.ending)), kind.record)
 
 
-def staged_rows(lines: DataFrame, kind: FileKind) -> DataFrame:
+def staged_rows(records: DataFrame, kind: FileKind) -> DataFrame:
     """The rows that load, with the line id as ``row_seq``. The first line of each key wins."""
-    readable = lines.where(_is_data() & ~_is_malformed())
-    rows = parse_lines(readable, kind.record).select(
-        F.col("line_id").alias("row_seq"), *kind.record.names
-    )
+    readable = records.where(F.col("is_data") & ~F.col("is_malformed"))
+    rows = readable.select(F.col("line_id").alias("row_seq"), *typed_fields(kind.record))
     if kind.key is None:
         return rows
     return first_rows(rows.where(F.isnotnull(kind.key)), [kind.key], ["row_seq"])
 
 
-def rejected_lines(lines: DataFrame, staged: DataFrame, kind: FileKind) -> DataFrame:
+def rejected_lines(records: DataFrame, staged: DataFrame, kind: FileKind) -> DataFrame:
     """The data lines missing from ``staged``: 'malformed', 'missing_key' or 'repeated_key'."""
-    data = lines.where(_is_data())
+    data, line = records.where("is_data"), TABLES["csv_lines"].names
     if kind.key is None:
-        return data.where(_is_malformed()).withColumn("reason", F.lit("malformed"))
+        return data.where("is_malformed").select(*line, F.lit("malformed").alias("reason"))
     left_out = data.join(staged.select(F.col("row_seq").alias("line_id")), "line_id", "left_anti")
     reason = (
-        F.when(_is_malformed(), "malformed")
+        F.when(F.col("is_malformed"), "malformed")
         .when(F.isnull(kind.key), "missing_key")
         .otherwise("repeated_key")
     )
-    return parse_lines(left_out, kind.record).select(*lines.columns, reason.alias("reason"))
+    return left_out.select("*", *typed_fields(kind.record)).select(*line, reason.alias("reason"))
 
 
 def load_account(
-    lines: DataFrame, staged: DataFrame, rejected: DataFrame, kind: FileKind
+    records: DataFrame, staged: DataFrame, rejected: DataFrame, kind: FileKind
 ) -> DataFrame:
     """One row that sets the lines read against those rejected and loaded, each counted apart."""
     entries = (
-        lines.select("file_name", _is_data().alias("is_data"))
+        records.select("file_name", "is_data")
         .unionByName(rejected.select("reason"), allowMissingColumns=True)
         .unionByName(staged.select("row_seq"), allowMissingColumns=True)
     )
@@ -83,13 +81,3 @@ def load_account(
         F.count_if(F.col("reason") != "malformed").alias("key_rejected"),
         F.count("row_seq").alias("row_count"),
     )
-
-
-def _is_data() -> Column:
-    return (F.col("line_no") != 1) & (F.col("line_text") != "")
-
-
-def _is_malformed() -> Column:
-    """A line with an odd number of quotes was cut off inside a quoted field."""
-    unquoted = F.replace("line_text", F.lit('"'))
-    return (F.octet_length("line_text") - F.octet_length(unquoted)) % 2 == 1

@@ -30,6 +30,8 @@ from prizeledger.operators.skew import join_on
 from prizeledger.operators.views import known_only
 from prizeledger.schemas import MONEY_SUM
 
+CELL_FIGURES = ("prize_usd", "last_usd", "prev_usd", "last_rows", "prev_rows")
+
 
 def evaluate(
     fact: DataFrame,
@@ -61,21 +63,35 @@ def evaluate(
     The fact is first summed per group and country, so ranking never sees more rows than there
     are countries. Spark prunes whatever the named measures don't need.
     """
+    return from_cells(country_cells(fact, by, as_of, days), by, names, top)
+
+
+def country_cells(
+    fact: DataFrame, by: Sequence[str], as_of: date = AS_OF, days: int = PERIOD_DAYS
+) -> DataFrame:
+    """The first half of ``evaluate``: the ``CELL_FIGURES`` per group and country. They add up."""
     last = Period.through(as_of, days)
     in_last, in_prev = is_known() & last.holds(), is_known() & last.previous().holds()
-    countries = fact.groupBy(*dict.fromkeys([*by, "country_code"])).agg(
+    return fact.groupBy(*dict.fromkeys([*by, "country_code"])).agg(
         total().alias("prize_usd"),
         total(where=in_last).alias("last_usd"),
         total(where=in_prev).alias("prev_usd"),
-        F.bool_or(in_last).alias("in_last"),
-        F.bool_or(in_prev).alias("in_prev"),
+        F.count_if(in_last).alias("last_rows"),
+        F.count_if(in_prev).alias("prev_rows"),
     )
+
+
+def from_cells(
+    cells: DataFrame, by: Sequence[str], names: Sequence[str], top: int = TOP_COUNTRIES
+) -> DataFrame:
+    """The second half of ``evaluate``: the named measures from one cell per group and country."""
     definitions = _definitions(top)
-    ranked = countries.select("*", country_place(by, keep_ties=True))
+    ranked = cells.select("*", country_place(by, keep_ties=True))
     return ranked.groupBy(*by).agg(*[definitions[name].alias(name) for name in names])
 
 
 def _definitions(top: int) -> dict[str, Column]:
+    in_last, in_prev = F.count_if(F.col("last_rows") > 0), F.count_if(F.col("prev_rows") > 0)
     return {
         "total_prize": total(),
         "known_prize": total(known_amount()),
@@ -87,9 +103,9 @@ def _definitions(top: int) -> dict[str, Column]:
         "prize_last": total("last_usd"),
         "prize_prev": total("prev_usd"),
         "prize_delta": prize_change(total("last_usd"), total("prev_usd")),
-        "countries_last": F.count_if("in_last"),
-        "countries_prev": F.count_if("in_prev"),
-        "countries_delta": F.count_if("in_last") - F.count_if("in_prev"),
+        "countries_last": in_last,
+        "countries_prev": in_prev,
+        "countries_delta": in_last - in_prev,
         "prize_by_country": F.when(F.count("*") == 1, total(known_amount())),
     }
 

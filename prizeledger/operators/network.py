@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.functions.codes import known_countries, standard_country
+from prizeledger.functions.hashing import set_digest
 from prizeledger.operators.components import connected_components
 from prizeledger.operators.skew import join_on
 from prizeledger.schemas import TEAM_KEY
@@ -114,8 +115,7 @@ def _teammate_counts(members: DataFrame, squad_size: int) -> DataFrame:
 
 def _cohorts(crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each player's ``cohort``, a 128-bit digest of their teams, and whom each has ``met``."""
-    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), *TEAM_KEY)) for seed in (1, 2)])
-    cohorts = checkpointed(crowds.groupBy("player_id").agg(digest.alias("cohort")))
+    cohorts = checkpointed(crowds.groupBy("player_id").agg(set_digest(*TEAM_KEY).alias("cohort")))
     present = crowds.join(cohorts, "player_id").select(*TEAM_KEY, "cohort").distinct()
     together = present.join(present.withColumnRenamed("cohort", "met"), list(TEAM_KEY))
     return cohorts, checkpointed(together.select("cohort", "met").distinct())

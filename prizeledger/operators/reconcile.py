@@ -46,27 +46,19 @@ def unreconciled(recon: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     return recon.where(_is_flagged(tolerance))
 
 
-def without_tournaments(payouts: DataFrame, excluded: DataFrame) -> DataFrame:
-    """The payouts of all tournaments but those in ``excluded``."""
-    # An anti join would be pushed beneath the de-duplication and shuffle the raw rows again.
-    marks = excluded.select("tournament_id", F.lit(True).alias("excluded"))
-    marked = join_on(payouts, marks, ["tournament_id"], "left")
-    return marked.where(F.isnull("excluded")).drop("excluded")
-
-
-def clean_payouts(
+def judged_payouts(
     staged: DataFrame,
     tournaments: DataFrame,
     tolerance: Decimal = TOLERANCE,
     keep_unnamed: bool = False,
 ) -> DataFrame:
-    """From staged payouts to the fact behind every KPI: de-duplicated, cleaned and reconciled.
+    """Staged payouts de-duplicated and cleaned, and whether their tournament is ``unreconciled``.
 
-    Tournaments that are unlisted, have no pool or paid nothing cannot be checked and stay.
+    Tournaments that are unlisted, have no pool or paid nothing cannot be checked and pass.
     All steps share one shuffle by tournament; only hot tournaments take more.
     """
     pools = published_pools(tournaments)
-    fails = misses_pool("prize_players", "pool_usd", tolerance)
+    verdict = misses_pool("prize_players", "pool_usd", tolerance).alias("unreconciled")
     columns = [name for name in PAYOUT.names if name in staged.columns]
 
     def cleaned(rows: DataFrame) -> DataFrame:
@@ -75,17 +67,32 @@ def clean_payouts(
     def by_window(rows: DataFrame) -> DataFrame:
         paid = F.sum("prize_usd").over(Window.partitionBy("tournament_id"))
         summed = cleaned(rows).withColumn("prize_players", paid)
-        return summed.join(pools, "tournament_id", "left").where(~fails).select(columns)
+        return summed.join(pools, "tournament_id", "left").select(*columns, verdict)
 
     def by_join(rows: DataFrame) -> DataFrame:
         payouts = cleaned(rows)
-        failed = paid_totals(payouts).join(pools, "tournament_id").where(fails)
-        return without_tournaments(payouts, failed)
+        summed = paid_totals(payouts).join(pools, "tournament_id", "left")
+        return join_on(payouts, summed.select("tournament_id", verdict), ["tournament_id"])
 
     identified = staged.where(F.isnotnull("tournament_id"))
     return per_group(identified, "tournament_id", spread=by_join, colocated=by_window)
 
 
+def reconciled_only(judged: DataFrame) -> DataFrame:
+    """The rows of ``judged_payouts`` that pass."""
+    return judged.where(~F.col("unreconciled")).drop("unreconciled")
+
+
+def clean_payouts(
+    staged: DataFrame,
+    tournaments: DataFrame,
+    tolerance: Decimal = TOLERANCE,
+    keep_unnamed: bool = False,
+) -> DataFrame:
+    """From the staged tables to the fact behind every KPI: de-duplicated, cleaned, reconciled."""
+    return reconciled_only(judged_payouts(staged, tournaments, tolerance, keep_unnamed))
+
+
 def recon_triage(recon: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """The unreconciled tournaments with their ``place`` in the queue, worst miss first."""
     # A sort reads its input twice, once to find the range bounds.

@@ -14,9 +14,11 @@ from prizeledger.functions.codes import is_known, known_countries, standard_coun
 from prizeledger.functions.concentration import country_place, herfindahl_index, top_share
 from prizeledger.functions.money import ratio, total
 from prizeledger.operators import measures, views
+from prizeledger.operators.cleaning import first_listings
 from prizeledger.operators.ordering import top_places
 from prizeledger.operators.skew import first_rows, join_on
 from prizeledger.schemas import MONEY_SUM
+from prizeledger.sources.tables import checkpointed
 
 _BY_SCOPE = ("scope", "game_id")
 
@@ -31,8 +33,12 @@ def kpi_overview(fact: DataFrame, as_of: date = AS_OF) -> DataFrame:
         "hhi": "hhi",
         "top_country_share": "top5_share",
     }
-    scoped = _with_market_row(_market_and_games(fact))
-    return measures.evaluate(scoped, _BY_SCOPE, list(cards), as_of).withColumnsRenamed(cards)
+    cells = (
+        _with_market_row(_market_and_games(measures.country_cells(fact, ["game_id"], as_of)))
+        .groupBy(*_BY_SCOPE, "country_code")
+        .agg(*[F.sum(name).alias(name) for name in measures.CELL_FIGURES])
+    )
+    return measures.from_cells(cells, _BY_SCOPE, list(cards)).withColumnsRenamed(cards)
 
 
 def game_scorecard(fact: DataFrame, as_of: date = AS_OF) -> DataFrame:
@@ -64,22 +70,30 @@ def game_scorecard(fact: DataFrame, as_of: date = AS_OF) -> DataFrame:
 
 def country_pareto(fact: DataFrame) -> DataFrame:
     """The country Pareto curve of the whole market and of each game."""
-    return measures.country_pareto(_market_and_games(fact), _BY_SCOPE)
+    markets = fact.groupBy("game_id", "country_code").agg(total().alias("prize_usd"))
+    return measures.country_pareto(_market_and_games(markets), _BY_SCOPE)
 
 
 def market_snapshot(fact: DataFrame) -> DataFrame:
     """The headline figures, overall and per year."""
-    dated = fact.withColumn("end_year", F.year("end_date"))
+    # One row per tournament and one per country say all that the distinct counts need.
+    grains = [["end_year", "game_id", name] for name in ("tournament_id", "country_code")]
+    once = F.isnotnull("country_code")
+    dated = (
+        fact.withColumn("end_year", F.year("end_date"))
+        .groupingSets(grains, "end_year", "game_id", "tournament_id", "country_code")
+        .agg(F.count("*").alias("payouts"), total().alias("prize_usd"))
+    )
     purse = F.try_divide(F.col("total_prize").cast("double"), "tournaments")
     return (
         _with_market_row(measures.at_every_grain(dated, "scope", {"year": "end_year"}))
         .groupBy("scope", "end_year")
         .agg(
-            F.count("tournament_id").alias("payouts"),
+            F.sum(F.when(once, F.col("payouts")).otherwise(0)).alias("payouts"),
             F.count_distinct("tournament_id").alias("tournaments"),
             F.count_distinct("game_id").alias("games"),
             known_countries().alias("countries"),
-            total().alias("total_prize"),
+            total(where=once).alias("total_prize"),
         )
         .withColumn("prize_per_tournament", purse)
     )
@@ -144,8 +158,9 @@ def format_mix(fact: DataFrame) -> DataFrame:
     """Prize money of team and solo events, overall and per game."""
     flag = F.col("teamplay")
     play_format = F.when(flag == 1, "team").when(flag == 0, "solo").otherwise("unknown")
+    events = fact.groupBy("tournament_id", "game_id", flag).agg(total().alias("prize_usd"))
     return (
-        _market_and_games(fact)
+        _market_and_games(events)
         .groupBy(*_BY_SCOPE, play_format.alias("play_format"))
         .agg(F.count_distinct("tournament_id").alias("tournaments"), total().alias("prize_usd"))
         .withColumn("prize_share", ratio("prize_usd", _sum_within(*_BY_SCOPE)))
@@ -164,15 +179,16 @@ def country_lens(fact: DataFrame, country: str, as_of: date = AS_OF) -> DataFram
     )
 
 
-def top_events(fact: DataFrame, listings: DataFrame, as_of: date = AS_OF, n: int = 8) -> DataFrame:
-    """The ``n`` tournaments that recently paid most. ``listings`` has one row per tournament."""
+def top_events(fact: DataFrame, staged: DataFrame, as_of: date = AS_OF, n: int = 8) -> DataFrame:
+    """The ``n`` tournaments that recently paid most, named from the ``staged`` tournaments."""
     events = (
         views.trailing_window(fact, as_of)
         .groupBy("tournament_id")
         .agg(total().alias("prize_usd"), F.count("*").alias("payouts"))
         .where(F.isnotnull("prize_usd"))
     )
-    best = top_places(events, [F.desc("prize_usd"), "tournament_id"], n)
+    best = checkpointed(top_places(events, [F.desc("prize_usd"), "tournament_id"], n))
+    listings = first_listings(staged.join(best, "tournament_id", "left_semi"))
     name = F.trim("tournament_name").alias("tournament_name")
     return best.join(listings, "tournament_id", "left").select(
         "place", "tournament_id", "game_id", name, "prize_usd", "payouts"

@@ -1,7 +1,8 @@
 """Grouping and joining when one key may hold a large part of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,3 +66,19 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     """The first row of each key. Every task drops its own losers before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``dropDuplicates`` for a stream in which one row may be repeated without end.
+
+    On a stream, Spark shuffles every copy to the task that holds its key. So each task first
+    thins out the copies within its own Arrow batches.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates(list(keys))

@@ -143,7 +143,7 @@ def published_view_sizes(spark: SparkSession, data_dir: str, *, as_of: date = AS
 
 def publish_views(model: Model, as_of: date = AS_OF) -> None:
     """Register the analysis views of a model in its session, replacing earlier ones."""
-    fact, games = model.shared_fact(), model.staged("games")
+    fact, games = model.for_many_reports().fact(), model.staged("games")
     figures = {name: view(fact, as_of) for name, view in ANALYSIS_VIEWS.items()}
     register_views({name: views.with_game_name(rows, games) for name, rows in figures.items()})
 

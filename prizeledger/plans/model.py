@@ -45,13 +45,28 @@ class Model:
 
     def fact(self) -> DataFrame:
         """The clean payout fact. The copied names may be missing."""
-        staged = dedup.digest_names(self.staged("player_results"))
-        return reconcile.clean_payouts(staged, self.staged("tournaments"))
+        return reconcile.reconciled_only(self._judged())
 
-    def shared_fact(self) -> DataFrame:
-        """The fact's money by tournament, game, day and country, cheap to read many times."""
+    def for_many_reports(self) -> "Model":
+        """A model whose money by tournament, game, day and country is cheap to read many times."""
         columns = ["tournament_id", "game_id", "end_date", "country_code", "prize_usd"]
-        return checkpointed(self.fact().select(columns))
+        judged = checkpointed(self._judged().select(*columns, "unreconciled"))
+        return _Checkpointed(self.spark, self.folder, judged)
+
+    def _judged(self) -> DataFrame:
+        staged = dedup.digest_names(self.staged("player_results"))
+        return reconcile.judged_payouts(staged, self.staged("tournaments"))
+
+
+@dataclass(frozen=True)
+class _Checkpointed(Model):
+    judged: DataFrame
+
+    def recon(self) -> DataFrame:
+        return reconcile.prize_recon(self.tournaments(), self.judged)
+
+    def fact(self) -> DataFrame:
+        return reconcile.reconciled_only(self.judged)
 
 
 class Warehouse(Model):
@@ -76,8 +91,8 @@ class Warehouse(Model):
     def fact(self) -> DataFrame:
         return self.table(CLEAN_FACT)
 
-    def shared_fact(self) -> DataFrame:
-        return self.fact()
+    def for_many_reports(self) -> Model:
+        return self
 
 
 def open_model(spark: SparkSession, data_dir: str) -> Model:

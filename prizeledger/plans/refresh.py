@@ -119,10 +119,9 @@ def report_refresh(
 def write_reports(
     model: Model, out_dir: str, as_of: date, tolerance: Decimal = TOLERANCE
 ) -> dict[str, DataFrame]:
-    """Replace the tables behind the report pages, all from one evaluation of the clean fact."""
-    fact, triage = concurrently(
-        model.spark, model.shared_fact, lambda: reconcile.recon_triage(model.recon(), tolerance)
-    )
+    """Replace the tables behind the report pages, all from one state of the payouts."""
+    model = model.for_many_reports()
+    fact = model.fact()
     scorecard = reports.game_scorecard(fact, as_of)
     tables = {
         "dim_date": star.dim_date(model.staged("player_results")),
@@ -130,7 +129,7 @@ def write_reports(
         "game_scorecard": views.with_game_name(scorecard, model.staged("games")),
         "country_prize_map": reports.country_prize_map(fact, as_of),
         "country_pareto": reports.country_pareto(fact),
-        "recon_triage": triage,
+        "recon_triage": reconcile.recon_triage(model.recon(), tolerance),
     }
     return materialize_all(tables, out_dir)
 
@@ -195,6 +194,6 @@ class _Rebuild:
         recon = reconcile.prize_recon(self.warehouse.tournaments(), payouts)
         failed = reconcile.unreconciled(materialize(recon, folder, RECON_TABLE), self.tolerance)
         failed = materialize(failed, folder, "review/unreconciled")
+        clean = payouts.join(failed, "tournament_id", "left_anti")
         # Sorted by day, the files' statistics let date filters skip most of each file.
-        clean = reconcile.without_tournaments(payouts, failed).sortWithinPartitions("end_date")
-        materialize(clean, folder, CLEAN_FACT)
+        materialize(clean.sortWithinPartitions("end_date"), folder, CLEAN_FACT)

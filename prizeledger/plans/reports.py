@@ -78,7 +78,7 @@ def country_lens(
 def top_events(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, n: int = 8) -> DataFrame:
     """The tournaments that paid their players most in the last 365 days."""
     model = open_model(spark, data_dir)
-    return reports.top_events(model.fact(), model.tournaments(), as_of, n)
+    return reports.top_events(model.fact(), model.staged("tournaments"), as_of, n)
 
 
 def region_stage_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

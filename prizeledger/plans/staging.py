@@ -35,13 +35,13 @@ def load_staging(
     * 'records': well-formed files whose quoted fields may hold line breaks, as the ingest writes.
     """
     out_dir = output_folder(spark, out_dir, "staging")
-    lines = _lines_by_kind(spark, data_dir, out_dir, source)
+    records = _records_by_kind(spark, data_dir, out_dir, source)
 
     def load(kind: FileKind) -> DataFrame:
-        staged, rejected = _load_table(lines[kind], kind, out_dir)
+        staged, rejected = _load_table(records[kind], kind, out_dir)
         first_rows = "\n".join(map(str, quality.preview(staged).collect()))
         log.info("First rows of %s:\n%s", kind.table, first_rows)
-        return loading.load_account(lines[kind], staged, rejected, kind)
+        return loading.load_account(records[kind], staged, rejected, kind)
 
     accounts = concurrently(spark, *[partial(load, kind) for kind in FILE_KINDS])
     return materialize(reduce(DataFrame.unionByName, accounts), out_dir, "load_report")
@@ -101,33 +101,35 @@ def preview(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     return quality.preview(read_staged(spark, data_dir, "player_results"), n)
 
 
-def _lines_by_kind(
+def _records_by_kind(
     spark: SparkSession, data_dir: str, out_dir: str, source: CsvSource
 ) -> dict[FileKind, DataFrame]:
     if source == "lines":
         lines = csv_files.read_lines(spark, data_dir)
-        return {kind: loading.lines_of(lines, kind) for kind in FILE_KINDS}
+        return {kind: loading.records_of(lines, kind) for kind in FILE_KINDS}
     if source == "records":
         return {
             kind: csv_files.read_records(spark, f"{data_dir}/*{kind.ending}", kind.record)
             for kind in FILE_KINDS
         }
-    bundle = f"{out_dir}/csv_bundle"
     archive = read_table(spark, data_dir, "csv_lines")
-    csv_files.write_bundle(archive, bundle, [kind.ending for kind in FILE_KINDS])
-    return {kind: csv_files.read_bundle(spark, bundle, kind.ending) for kind in FILE_KINDS}
+    csv_files.write_bundle(archive, out_dir, [kind.ending for kind in FILE_KINDS])
+    return {
+        kind: loading.records_of(csv_files.read_bundle(spark, out_dir, kind.ending), kind)
+        for kind in FILE_KINDS
+    }
 
 
 def _load_archived(
     spark: SparkSession, data_dir: str, kind: FileKind, out_dir: str | None
 ) -> DataFrame:
-    lines = loading.lines_of(read_table(spark, data_dir, "csv_lines"), kind)
-    staged, _ = _load_table(lines, kind, output_folder(spark, out_dir, "staging"))
+    records = loading.records_of(read_table(spark, data_dir, "csv_lines"), kind)
+    staged, _ = _load_table(records, kind, output_folder(spark, out_dir, "staging"))
     return staged
 
 
-def _load_table(lines: DataFrame, kind: FileKind, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def _load_table(records: DataFrame, kind: FileKind, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write one staging table and the quarantine of its rejected lines; return both."""
-    staged = materialize(loading.staged_rows(lines, kind), out_dir, kind.table)
-    rejected = loading.rejected_lines(lines, staged, kind)
+    staged = materialize(loading.staged_rows(records, kind), out_dir, kind.table)
+    rejected = loading.rejected_lines(records, staged, kind)
     return staged, materialize(rejected, out_dir, f"quarantine/{kind.table}")

@@ -2,7 +2,8 @@
 
 Loading starts from *lines*: rows of ``line_id`` (load order), ``file_name``, ``line_no`` (1 is
 the header) and ``line_text`` (one record). They come from plain files (``read_lines``), from an
-archive table, or from a bundle (``write_bundle`` and ``read_bundle``).
+archive table, or from a bundle (``write_bundle`` and ``read_bundle``). *Records* are lines that
+have been split into fields (``split_lines``, or ``read_records`` straight from files).
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructField, StructType
 
 from prizeledger.functions.parsing import parse_as
 from prizeledger.schemas import TEXT
+from prizeledger.sources.folders import is_file
+from prizeledger.sources.tables import broadcast_if_small
 
 # Spark's own defaults escape with backslashes and trim white space when writing.
 _DIALECT = {
@@ -26,6 +29,9 @@ _DIALECT = {
 # A file with quoted line breaks is read by one task, so no written part may grow large.
 _RECORDS_PER_PART = 1_000_000
 
+# At the default split size this many splits are 250 TB of text, and 300 MB to broadcast.
+_MAX_BROADCAST_SPLITS = 2_000_000
+
 # Percent-escapes that keep a bundled record on one physical line.
 _LINE_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
 
@@ -36,6 +42,8 @@ def write_csv(rows: DataFrame, folder: str, name: str, prefix: str = "") -> str:
     Null and the empty string both become an empty field. Returns the path.
     """
     path = f"{folder}/{prefix}{name}.csv"
+    if is_file(rows.sparkSession, path):
+        raise FileExistsError(f"{path} is a plain file, not an earlier export; it is left alone.")
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_PART)
     writer.csv(path, mode="overwrite", header=True, lineSep="\n")
     return path
@@ -43,14 +51,29 @@ def write_csv(rows: DataFrame, folder: str, name: str, prefix: str = "") -> str:
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read well-formed files by column position. Quoted fields may hold line breaks."""
-    return _read_fields(spark, path, schema).select(_typed(schema))
+    fields = _read_fields(spark, path, schema).select(F.struct("*").alias("fields"))
+    return fields.select(typed_fields(schema))
+
 
+def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the text ``fields`` of each line, whether it ``is_data``, and if it ``is_malformed``.
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the fields of ``line_text`` as typed columns; missing ones are null, extras ignored."""
-    fields = F.from_csv("line_text", _as_text(schema).simpleString(), _DIALECT)
-    split = lines.select("*", F.inline(F.array(fields)))
-    return split.select(*lines.columns, *_typed(schema))
+    Missing fields are null and extra ones are ignored. Headers and empty lines are no data. A line
+    with an odd number of quotes is malformed: it was cut off inside a quoted field.
+    """
+    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    return lines.withColumns(
+        {
+            "fields": F.from_csv("line_text", _as_text(schema).simpleString(), _DIALECT),
+            "is_data": (F.col("line_no") != 1) & (F.col("line_text") != ""),
+            "is_malformed": quotes % 2 == 1,
+        }
+    )
+
+
+def typed_fields(schema: StructType) -> list[Column]:
+    """A record's ``fields`` as typed columns. Empty and unreadable values are null."""
+    return [parse_as(f"fields.{field.name}", field.dataType).alias(field.name) for field in schema]
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,17 +83,28 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     swallow its neighbours.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(folder)
-    return _number_lines(text, F.col("value"), skipped_headers=0)
+    return _number_lines(text, {"line_text": F.col("value")}, skipped_headers=0)
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like ``read_lines``, for well-formed files whose quoted fields may hold line breaks."""
-    record = F.to_csv(F.struct(*schema.names), _DIALECT)
-    return _number_lines(_read_fields(spark, path, schema), record, skipped_headers=1)
+    """The records of well-formed files, in file order. Quoted fields may hold line breaks."""
+    fields = F.struct(*schema.names)
+    record = {
+        "line_text": F.to_csv(fields, _DIALECT),
+        "fields": fields,
+        "is_data": F.lit(True),
+        "is_malformed": F.lit(False),
+    }
+    numbered = _number_lines(
+        _read_fields(spark, path, schema),
+        {name: F.col(name) for name in schema.names},
+        skipped_headers=1,
+    )
+    return numbered.withColumns(record).drop(*schema.names)
 
 
 def write_bundle(lines: DataFrame, folder: str, endings: Sequence[str]) -> None:
-    """Lay the lines of many small files out as one large CSV file per file name ending.
+    """Lay many small files out under ``<folder>/csv_bundle``, as one file per name ending.
 
     Each record is led by three more fields: its ``line_id``, ``line_no`` and ``file_name``. So
     the parts can be written and read in any order, without a shuffle.
@@ -79,20 +113,22 @@ def write_bundle(lines: DataFrame, folder: str, endings: Sequence[str]) -> None:
     record = _replace_all(F.coalesce("line_text", F.lit("")), _LINE_ESCAPES)
     line = F.concat_ws(",", "line_id", "line_no", F.url_encode("file_name"), record)
     bundled = lines.select(ending.alias("file"), line).where(F.col("file").isNotNull())
-    bundled.write.mode("overwrite").partitionBy("file").text(folder)
+    bundled.write.mode("overwrite").partitionBy("file").text(f"{folder}/csv_bundle")
 
 
 def read_bundle(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     """The lines that ``write_bundle`` laid out for one file name ending."""
-    text = spark.read.text(folder)
+    text = spark.read.text(f"{folder}/csv_bundle")
     wanted = F.col("file") == ending if "file" in text.columns else F.lit(False)
-    fields = F.split("value", ",", 4)
+    # Behind a generator, later filters cannot repeat the split for each field they test.
+    split = text.where(wanted).select(F.explode(F.array(F.split("value", ",", 4))).alias("parts"))
+    parts = F.col("parts")
     unescapes = [(escaped, plain) for plain, escaped in reversed(_LINE_ESCAPES)]
-    return text.where(wanted).select(
-        fields[0].cast("long").alias("line_id"),
-        F.url_decode(fields[2]).alias("file_name"),
-        fields[1].cast("long").alias("line_no"),
-        _replace_all(fields[3], unescapes).alias("line_text"),
+    return split.select(
+        parts[0].cast("long").alias("line_id"),
+        F.url_decode(parts[2]).alias("file_name"),
+        parts[1].cast("long").alias("line_no"),
+        _replace_all(parts[3], unescapes).alias("line_text"),
     )
 
 
@@ -105,15 +141,11 @@ def _as_text(schema: StructType) -> StructType:
     return StructType([StructField(name, TEXT) for name in schema.names])
 
 
-def _typed(schema: StructType) -> list[Column]:
-    return [parse_as(field.name, field.dataType).alias(field.name) for field in schema]
-
-
 def _replace_all(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
     return reduce(lambda done, pair: F.replace(done, *map(F.lit, pair)), pairs, text)
 
 
-def _number_lines(scan: DataFrame, text: Column, skipped_headers: int) -> DataFrame:
+def _number_lines(scan: DataFrame, kept: dict[str, Column], skipped_headers: int) -> DataFrame:
     """Number the rows of a file scan without sorting them.
 
     A task reads its file splits in sequence, also when it is retried, so a row's place in its
@@ -124,7 +156,7 @@ def _number_lines(scan: DataFrame, text: Column, skipped_headers: int) -> DataFr
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("scan_id"),
-        text.alias("line_text"),
+        *[value.alias(name) for name, value in kept.items()],
     )
     splits = placed.groupBy(split).agg(F.max("scan_id").alias("last"), F.count("*").alias("lines"))
     in_folder = Window.orderBy(*split)
@@ -135,9 +167,9 @@ def _number_lines(scan: DataFrame, text: Column, skipped_headers: int) -> DataFr
         }
     )
     from_end = F.col("last") - F.col("scan_id")
-    return placed.join(ends, split).select(
+    return placed.join(broadcast_if_small(ends, _MAX_BROADCAST_SPLITS), split).select(
         (F.col("last_id") - from_end).alias("line_id"),
         F.regexp_replace("path", r"(?<=\.csv)/part-[^/]*$", "").alias("file_name"),
         (F.col("last_no") - from_end).alias("line_no"),
-        "line_text",
+        *kept,
     )

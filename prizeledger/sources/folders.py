@@ -29,10 +29,10 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
-def is_folder(spark: SparkSession, location: str) -> bool:
-    """Whether an existing location is a folder rather than a single file."""
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a single file at the location, rather than a folder or nothing."""
     file_system, path = _locate(spark, location)
-    return file_system.getFileStatus(path).isDirectory()
+    return file_system.isFile(path)
 
 
 def committed_subfolders(spark: SparkSession, folder: str) -> list[str]:

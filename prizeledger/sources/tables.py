@@ -42,6 +42,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return materialize(rows, scratch_folder(rows.sparkSession, "checkpoint"), "rows")
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Compute the rows, and mark them for broadcast only if there are at most ``max_rows``."""
+    rows = checkpointed(rows)
+    return rows.hint("broadcast") if rows.count() <= max_rows else rows
+
+
 def register_views(views: Mapping[str, DataFrame]) -> None:
     """Publish each DataFrame under its name for ``spark.sql``, replacing an earlier view."""
     for name, rows in views.items():

@@ -5,11 +5,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from prizeledger.schemas import TABLES
-from prizeledger.sources.folders import is_committed, is_folder
+from prizeledger.sources.folders import is_committed, is_file
 
 # However large the backlog is, no micro-batch takes more files.
 _MAX_FILES_PER_BATCH = 1_000
 
+# Fewer rows are not worth a task of their own.
+_MIN_ROWS_PER_TASK = 20_000
+
 
 def read_feed(
     spark: SparkSession, data_dir: str, name: str, out_dir: str, batches: int
@@ -20,12 +23,19 @@ def read_feed(
     file cannot be followed; it is split once into a landing folder under ``out_dir``.
     """
     path, reader = f"{data_dir}/{name}.parquet", spark.read.schema(TABLES[name])
-    if not is_folder(spark, path):
+    if is_file(spark, path):
         table, path = reader.parquet(path), f"{out_dir}/landing/{name}"
         if not is_committed(spark, path):
-            rows_per_file = math.ceil(table.count() / batches)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
+            _split(table, path, batches)
     files = math.ceil(len(reader.parquet(path).inputFiles()) / batches)
     files_per_batch = min(max(files, 1), _MAX_FILES_PER_BATCH)
     stream = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     return stream.parquet(path)
+
+
+def _split(table: DataFrame, folder: str, batches: int) -> None:
+    """Write the table as files small enough for every batch to keep all cores busy."""
+    cores, per_batch = table.sparkSession.sparkContext.defaultParallelism, table.count() / batches
+    per_task = max(per_batch / cores, _MIN_ROWS_PER_TASK)
+    rows_per_file = math.ceil(min(per_batch, per_task))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from prizeledger.defaults import AS_OF, PERIOD_DAYS, TOLERANCE
 from prizeledger.operators.reconcile import published_pools
+from prizeledger.operators.skew import drop_repeats
 from prizeledger.schemas import PAYOUT_KEY, TEAM_KEY
 from prizeledger.sources.folders import output_folder
 from prizeledger.sources.tables import checkpointed, read_table
@@ -62,7 +63,7 @@ def stream_clean_updates(
         finally:
             batch.unpersist()
 
-    drain(feed.dropDuplicates(["update_id"]), write, folder)
+    drain(drop_repeats(feed, ["update_id"]), write, folder)
     return table.read()
 
 

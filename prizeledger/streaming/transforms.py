@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.defaults import AS_OF, PERIOD_DAYS, TOLERANCE
+from prizeledger.functions.hashing import wide_digest
 from prizeledger.functions.money import (
     difference,
     equal_share,
@@ -22,6 +23,7 @@ from prizeledger.functions.money import (
 )
 from prizeledger.functions.periods import is_recent
 from prizeledger.operators import allocation, cleaning, dedup, views
+from prizeledger.operators.skew import drop_repeats
 from prizeledger.schemas import PAYOUT, PAYOUT_KEY, TEAM_KEY
 from prizeledger.sources import payloads
 
@@ -109,13 +111,14 @@ def sliding_prize(payouts: DataFrame, days: int = PERIOD_DAYS, slide: int = 30)
     """
     if not 0 < slide <= days:
         raise ValueError("The slide must be above zero and no longer than the window.")
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*PAYOUT.names)), 256))
+    digest = dict(zip(("digest_1", "digest_2"), wide_digest(*PAYOUT.names)))
     day = F.unix_date("end_date")
     starts = F.sequence(day - F.pmod(day, slide), day - days + 1, F.lit(-slide))
     return (
         payouts.dropna(subset=["tournament_id", "end_date"])
-        .select("game_id", "end_date", "prize_usd", digest.alias("digest"))
-        .dropDuplicates(["digest"])
+        .withColumns(digest)
+        .select("game_id", "end_date", "prize_usd", *digest)
+        .transform(drop_repeats, list(digest))
         .withColumn("start", F.explode(starts))
         .groupBy(
             "game_id",
@@ -133,7 +136,7 @@ def pull_verdicts(
     return (
         updates.where(F.isnotnull("tournament_id"))
         .select("update_id", "tournament_id", "pulled_at", "prize_usd")
-        .dropDuplicates(["update_id"])
+        .transform(drop_repeats, ["update_id"])
         .groupBy("tournament_id", "pulled_at")
         .agg(F.min("update_id").alias("first_update_id"), total(nonzero()).alias("prize_players"))
         .join(pools, "tournament_id")

@@ -4,6 +4,7 @@ import csv
 import io
 from datetime import date
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -18,7 +19,7 @@ many_texts = st.lists(st.tuples(awkward_text, awkward_text), min_size=150, max_s
 
 def parse(spark, lines: list[str]):
     texts = table(spark, "csv_lines", [{"line_text": line} for line in lines])
-    return csv_files.parse_lines(texts, PAYOUT)
+    return csv_files.split_lines(texts, PAYOUT).select("line_id", *csv_files.typed_fields(PAYOUT))
 
 
 def test_numbers_and_dates_are_read_leniently_but_never_guessed(spark):
@@ -55,16 +56,16 @@ def test_written_files_are_read_back_without_loss(spark, tmp_path, pairs):
     expected = [(first or None, last or None) for first, last in pairs]
     loaded = csv_files.load_csv(spark, path, schema)
     assert values(loaded, "game_name", "stage_tag", order="row_seq") == expected
-    records = csv_files.parse_lines(csv_files.read_records(spark, path, schema), schema)
-    assert values(records, "game_name", "stage_tag", order="line_id") == expected
+    records = csv_files.read_records(spark, path, schema)
+    assert values(records, "fields.game_name", "fields.stage_tag", order="line_id") == expected
 
 
 @given(many_texts)
 def test_a_bundle_gives_back_its_lines(spark, tmp_path, pairs):
     rows = [{"file_name": f"{a}games.csv", "line_no": 2, "line_text": b} for a, b in pairs]
     lines = table(spark, "csv_lines", rows)
-    csv_files.write_bundle(lines, str(tmp_path / "bundle"), ["games.csv"])
-    read = csv_files.read_bundle(spark, str(tmp_path / "bundle"), "games.csv")
+    csv_files.write_bundle(lines, str(tmp_path), ["games.csv"])
+    read = csv_files.read_bundle(spark, str(tmp_path), "games.csv")
     assert values(read, *lines.columns) == values(lines, *lines.columns)
 
 
@@ -109,3 +110,10 @@ def test_a_folder_of_plain_files_loads_and_every_rejected_line_is_kept(spark, tm
         ("missing_key", "pending,1"),
         ("repeated_key", "1,Second"),
     ]
+
+
+def test_an_export_never_replaces_a_plain_file(spark, tmp_path):
+    (tmp_path / "games.csv").write_text("id\n1\n")
+    with pytest.raises(FileExistsError):
+        csv_files.write_csv(table(spark, "games", []), str(tmp_path), "games")
+    assert (tmp_path / "games.csv").read_text() == "id\n1\n"
