@@ -11,15 +11,10 @@ from pyspark.sql import functions as F
 
 from prizeledger.functions.money import nonzero, ratio, total
 from prizeledger.models.features import SEED, feature_vector, holdout_split
+from prizeledger.operators.audits import latest_causes
 from prizeledger.sources.tables import checkpointed
 
 
-def latest_causes(reviews: DataFrame) -> DataFrame:
-    """Each tournament's ``reviewed_cause``, from its latest closed review."""
-    cause = F.max_by("cause", F.struct("reviewed_at", "review_id")).alias("reviewed_cause")
-    return reviews.where(F.isnotnull("cause")).groupBy("tournament_id").agg(cause)
-
-
 def prize_ladders(payouts: DataFrame) -> DataFrame:
     """The shape of each tournament's de-duplicated payouts. A rung is all payouts of one amount."""
     amount, heads = F.col("amount"), F.col("heads")

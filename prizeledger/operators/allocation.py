@@ -36,9 +36,13 @@ def team_shares(team_results: DataFrame, rosters: DataFrame) -> DataFrame:
 
     The share is rounded to cents and the remainder is not redistributed.
     """
-    sizes = rosters.groupBy(*TEAM_KEY).agg(F.count("*").alias("known_players"))
+    # Joined on a struct, the shares are shuffled afresh when they meet the rosters. Only then
+    # can adaptive execution split a huge roster.
+    team = F.struct(*TEAM_KEY).alias("team")
+    sizes = rosters.groupBy(*TEAM_KEY).agg(team, F.count("*").alias("known_players"))
+    sized = team_results.select("*", team).join(sizes.drop(*TEAM_KEY), "team", "left")
     heads = F.coalesce("known_players", F.lit(0)) + unknown_players()
-    return join_on(team_results, sizes, TEAM_KEY, "left").select(
+    return sized.select(
         *TEAM_KEY,
         unknown_players().alias("unknown_players"),
         equal_share(record_amount(), heads).alias("prize_usd"),

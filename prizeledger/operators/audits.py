@@ -153,25 +153,45 @@ def payout_alignment(staged: DataFrame, tournaments: DataFrame) -> DataFrame:
     )
 
 
-def audit_sample(
-    tournaments: DataFrame,
-    payouts: DataFrame,
-    per_stratum: int = 5,
-    seed: str = "audit",
-    tolerance: Decimal = TOLERANCE,
+def monthly_statuses(
+    listings: DataFrame, payouts: DataFrame, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
-    """A repeatable sample of tournaments per month and reconciliation status.
-
-    Takes cleaned tournaments and de-duplicated payouts. A tournament's lot is a hash of the seed
-    and its id, so the draw depends neither on row order nor on the other tournaments' lots.
-    """
-    stratum = ["month_start", "recon_status"]
+    """Each listing's month and ``recon_status`` against the de-duplicated payouts."""
     status = recon_status("prize_players", "total_usd_prize", tolerance)
-    population = checkpointed(
-        tournaments.join(paid_totals(payouts), "tournament_id", "left").select(
-            "tournament_id", month_start(), status.alias("recon_status")
+    paid = listings.join(paid_totals(payouts), "tournament_id", "left")
+    return paid.select("tournament_id", month_start(), status.alias("recon_status"))
+
+
+def latest_causes(reviews: DataFrame) -> DataFrame:
+    """Each tournament's ``reviewed_cause``, from its latest closed review."""
+    cause = F.max_by("cause", F.struct("reviewed_at", "review_id")).alias("reviewed_cause")
+    return reviews.where(F.isnotnull("cause")).groupBy("tournament_id").agg(cause)
+
+
+def unresolved_mismatches(statuses: DataFrame, reviews: DataFrame, target: float) -> DataFrame:
+    """Per month: flagged tournaments without a known cause, and if their share is below target."""
+    flagged = F.col("recon_status") == "flagged"
+    unexplained = F.coalesce("reviewed_cause", F.lit("none")) == "none"
+    return (
+        statuses.join(latest_causes(reviews), "tournament_id", "left")
+        .groupBy("month_start")
+        .agg(
+            F.count("*").alias("tournaments"),
+            F.count_if(flagged).alias("flagged"),
+            F.count_if(flagged & unexplained).alias("unresolved"),
         )
+        .withColumn("unresolved_share", F.col("unresolved") / F.col("tournaments"))
+        .withColumn("on_target", F.col("unresolved_share") < target)
     )
+
+
+def audit_sample(statuses: DataFrame, per_stratum: int = 5, seed: str = "audit") -> DataFrame:
+    """A repeatable sample of ``monthly_statuses``, stratified by month and status.
+
+    A tournament's lot is a hash of the seed and its id, so the draw doesn't depend on row order.
+    """
+    stratum = ["month_start", "recon_status"]
+    population = checkpointed(statuses)
     lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("tournament_id").cast("string")), 256)
     draw_no = F.row_number().over(Window.partitionBy(*stratum).orderBy(lot))
     drawn = population.withColumn("draw_no", draw_no).where(F.col("draw_no") <= per_stratum)

@@ -83,6 +83,33 @@ def rising_countries(fact: DataFrame, as_of: date = AS_OF, days: int = PERIOD_DA
     )
 
 
+def country_turnover(fact: DataFrame, as_of: date = AS_OF, days: int = PERIOD_DAYS) -> DataFrame:
+    """What lies behind each game's change in countries between the two periods.
+
+    A country is ``kept`` or ``lost`` if it was in the earlier period. If it is only in the later
+    one, it is ``new`` when the game never reached it before, and else has ``returned``.
+    """
+    current = Period.before(as_of, days)
+    now, before, long_ago = F.col("now"), F.col("before"), F.col("long_ago")
+    return (
+        views.known_only(fact)
+        .groupBy("game_id", "country_code")
+        .agg(
+            F.bool_or(current.holds()).alias("now"),
+            F.bool_or(current.previous().holds()).alias("before"),
+            F.bool_or(F.col("end_date") < current.previous().first).alias("long_ago"),
+        )
+        .where(now | before)
+        .groupBy("game_id")
+        .agg(
+            F.count_if(now & before).alias("kept"),
+            F.count_if(~before & ~long_ago).alias("new"),
+            F.count_if(~before & long_ago).alias("returned"),
+            F.count_if(~now).alias("lost"),
+        )
+    )
+
+
 def momentum_windows(fact: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Growth per game and known country: over 90 days, over a year, and 90 days year on year."""
     quarter, year = Period.before(as_of, 90), Period.before(as_of, 365)

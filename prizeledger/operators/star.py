@@ -52,17 +52,15 @@ def dim_date(payouts: DataFrame) -> DataFrame:
 
 
 def selected_games(games: DataFrame, selection: Selection) -> DataFrame:
-    """The ids of the games in ``dim_game`` that the selection names."""
-    return games.where(_among(F.col("game_name"), selection.games)).select("game_id")
+    """The ids of the games that the selection names."""
+    return games.where(_among(F.trim("game_name"), selection.games)).select("game_id")
 
 
 def slice_by_game(fact: DataFrame, games: DataFrame, selection: Selection) -> DataFrame:
     """Apply the game slicer. It is the only one that reaches the tournament fact."""
     if not selection.games:
         return fact
-    # The game dimension is small, but Spark cannot tell before it has been computed.
-    ids = [game["game_id"] for game in selected_games(games, selection).collect()]
-    return fact.where(F.col("game_id").isin(ids))
+    return fact.join(selected_games(games, selection), "game_id", "left_semi")
 
 
 def slice_payouts(fact: DataFrame, games: DataFrame, selection: Selection) -> DataFrame:
@@ -77,7 +75,7 @@ def slice_payouts(fact: DataFrame, games: DataFrame, selection: Selection) -> Da
 def star_slice(
     fact: DataFrame, fact_tournament: DataFrame, games: DataFrame, selection: Selection
 ) -> DataFrame:
-    """Per selected game: the selected payouts beside all of its listed tournaments."""
+    """Per selected game that has tournaments: its selected payouts beside all its listings."""
     paid = (
         slice_payouts(fact, games, selection)
         .groupBy("game_id")

@@ -83,11 +83,13 @@ def assign_periods(fact: DataFrame, as_of: date = AS_OF, days: int = PERIOD_DAYS
     return both.withColumn("period", F.when(current.holds(), "P1").otherwise("P0"))
 
 
-def period_totals(fact: DataFrame, as_of: date = AS_OF, days: int = PERIOD_DAYS) -> DataFrame:
-    """Prize money, tournaments and known countries per period and game."""
+def period_totals(
+    fact: DataFrame, as_of: date = AS_OF, days: int = PERIOD_DAYS, by: str = "game_id"
+) -> DataFrame:
+    """Prize money, tournaments and known countries per period and game, or another column."""
     return (
         assign_periods(fact, as_of, days)
-        .groupBy("period", "game_id")
+        .groupBy("period", by)
         .agg(
             total().alias("prize_usd"),
             F.count_distinct("tournament_id").alias("tourneys"),
@@ -96,18 +98,23 @@ def period_totals(fact: DataFrame, as_of: date = AS_OF, days: int = PERIOD_DAYS)
     )
 
 
-def game_velocity(fact: DataFrame, as_of: date = AS_OF, days: int = PERIOD_DAYS) -> DataFrame:
-    """Both periods side by side for games that paid in either. A missing period counts as 0."""
-    sides = _side_by_side(period_totals(fact, as_of, days))
+def velocity(fact: DataFrame, by: str, as_of: date = AS_OF, days: int = PERIOD_DAYS) -> DataFrame:
+    """Both periods side by side for groups that paid in either. A missing period counts as 0."""
+    sides = _side_by_side(period_totals(fact, as_of, days, by), by)
     filled = sides.withColumns({name: or_zero(name) for name in sides.columns[1:]})
     return _with_changes(filled.where(F.greatest("prize_p1", "prize_p0") > 0))
 
 
+def game_velocity(fact: DataFrame, as_of: date = AS_OF, days: int = PERIOD_DAYS) -> DataFrame:
+    """The ``velocity`` of each game."""
+    return velocity(fact, "game_id", as_of, days)
+
+
 def game_velocity_matched(
     fact: DataFrame, as_of: date = AS_OF, days: int = PERIOD_DAYS
 ) -> DataFrame:
     """Both periods side by side, like for like: only identified games with payouts in both."""
-    sides = _side_by_side(period_totals(fact, as_of, days))
+    sides = _side_by_side(period_totals(fact, as_of, days), "game_id")
     return _with_changes(sides.dropna(subset=["game_id", "t_p1", "t_p0"]))
 
 
@@ -126,9 +133,9 @@ def top_games_by_breadth(breadth: DataFrame, n: int = 10) -> DataFrame:
     return _top_games(breadth, n, F.col("countries"))
 
 
-def top_games_by_velocity(velocity: DataFrame, n: int = 10) -> DataFrame:
+def top_games_by_velocity(changes: DataFrame, n: int = 10) -> DataFrame:
     """The games of ``game_velocity`` that gained most countries, then most money."""
-    return _top_games(velocity, n, F.col("d_countries"), F.col("d_prize"))
+    return _top_games(changes, n, F.col("d_countries"), F.col("d_prize"))
 
 
 def best_games_first(*scores: Column) -> list[Column]:
@@ -140,14 +147,14 @@ def _top_games(view: DataFrame, n: int, *scores: Column) -> DataFrame:
     return top_places(view, best_games_first(*scores), n)
 
 
-def _side_by_side(totals: DataFrame) -> DataFrame:
+def _side_by_side(totals: DataFrame, by: str) -> DataFrame:
     prefixes = {"prize_usd": "prize", "tourneys": "t", "countries": "c"}
     sides = [
         F.max(F.when(F.col("period") == period, F.col(figure))).alias(f"{prefix}_{period.lower()}")
         for figure, prefix in prefixes.items()
         for period in ("P1", "P0")
     ]
-    return totals.groupBy("game_id").agg(*sides)
+    return totals.groupBy(by).agg(*sides)
 
 
 def _with_changes(sides: DataFrame) -> DataFrame:

@@ -47,24 +47,26 @@ SELECT period, game_id, {summed()} AS prize_usd, count(DISTINCT tournament_id) A
 FROM ({ASSIGN_PERIODS}) GROUP BY ALL"""
 
 
-def _compared(no_prize: str) -> str:
+def compared(by: str, no_prize: str = "0") -> str:
+    """Both periods side by side, grouped by a column."""
     return f"""
 SELECT *, {money("prize_p1 - prize_p0")} AS d_prize, t_p1 - t_p0 AS d_tourneys,
     c_p1 - c_p0 AS d_countries
 FROM (
-    SELECT game_id,
+    SELECT {by},
         coalesce({summed(P1)}, {no_prize}) AS prize_p1,
         coalesce({summed(P0)}, {no_prize}) AS prize_p0,
         count(DISTINCT tournament_id) FILTER ({P1}) AS t_p1,
         count(DISTINCT tournament_id) FILTER ({P0}) AS t_p0,
         count(DISTINCT country_code) FILTER ({P1} AND {KNOWN}) AS c_p1,
         count(DISTINCT country_code) FILTER ({P0} AND {KNOWN}) AS c_p0
-    FROM ({CLEAN_PAYOUTS}) GROUP BY game_id)"""
+    FROM ({CLEAN_PAYOUTS}) GROUP BY {by})"""
 
 
-VELOCITY = f"{_compared('0')} WHERE greatest(prize_p1, prize_p0) > 0"
+VELOCITY = f"{compared('game_id')} WHERE greatest(prize_p1, prize_p0) > 0"
 GAME_VELOCITY = named(VELOCITY)
-GAME_VELOCITY_MATCHED = f"{_compared('NULL')} WHERE game_id IS NOT NULL AND t_p1 > 0 AND t_p0 > 0"
+GAME_VELOCITY_MATCHED = f"""
+{compared("game_id", "NULL")} WHERE game_id IS NOT NULL AND t_p1 > 0 AND t_p0 > 0"""
 
 TOP_GAMES_BY_PRIZE = placed(GAME_TOTAL, "prize_usd DESC, game_id", 10)
 TOP_GAMES_BY_HHI = placed(GAME_CONCENTRATION, "round(hhi, 9) DESC, game_id", 10)

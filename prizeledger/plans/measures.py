@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from prizeledger.defaults import AS_OF
 from prizeledger.operators import measures, star
 from prizeledger.plans.model import open_model, read_fact
-from prizeledger.sources.tables import checkpointed
 
 Grain = tuple[str, ...]
 
@@ -37,10 +36,8 @@ def star_slice(
 ) -> DataFrame:
     """Answer a slicer selection: all of it filters payouts, only the games filter tournaments."""
     model = open_model(spark, data_dir)
-    tournaments = checkpointed(model.tournaments().select("game_id", "total_usd_prize"))
-    dim_game = star.dim_game(model.staged("games"), tournaments)
     selection = star.Selection(games, countries, years, months)
-    return star.star_slice(model.fact(), tournaments, dim_game, selection)
+    return star.star_slice(model.fact(), model.listings(), model.staged("games"), selection)
 
 
 def core_measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,10 @@ class Model:
         """'tournaments', 'games' or 'player_results', as loaded."""
         return read_table(self.spark, self.folder, name)
 
+    def listings(self) -> DataFrame:
+        """One row per tournament. Its text may be uncleaned."""
+        return cleaning.first_listings(self.staged("tournaments"))
+
     def tournaments(self) -> DataFrame:
         """One cleaned row per tournament."""
         return cleaning.clean_tournaments(self.staged("tournaments"), self.staged("games"))
@@ -79,6 +83,9 @@ class Warehouse(Model):
     def staged(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/stg_{name}")
 
+    def listings(self) -> DataFrame:
+        return self.tournaments()
+
     def tournaments(self) -> DataFrame:
         return self.table("fact_tournament")
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prizeledger.defaults import AS_OF, PERIOD_DAYS
 from prizeledger.models import activation, anomalies, causes, forecast, pools, tiers
-from prizeledger.operators.cleaning import first_listings
 from prizeledger.operators.reconcile import published_pools
-from prizeledger.plans.model import open_model, read_fact, read_staged
+from prizeledger.plans.model import open_model, read_fact
 from prizeledger.sources.folders import output_folder
 from prizeledger.sources.tables import materialize, read_table
 
@@ -34,7 +33,7 @@ def prize_pool_estimator(
 ) -> DataFrame:
     """Estimate each pool from the listing alone, so events without one can be sanity-checked."""
     out_dir = output_folder(spark, out_dir, "predictions")
-    listings = first_listings(read_staged(spark, data_dir, "tournaments"))
+    listings = open_model(spark, data_dir).listings()
     estimates = materialize(pools.estimate_pools(listings), out_dir, "pool_estimates")
     _report(pools.holdout_error(estimates), out_dir, "pool_estimates_score")
     return estimates

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prizeledger.defaults import AS_OF, TOLERANCE
 from prizeledger.operators import audits, duplicates, quality, reconcile
 from prizeledger.plans.model import open_model, read_staged
+from prizeledger.sources.tables import read_table
 
 
 def bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,18 @@ def recon_summary(
     spark: SparkSession, data_dir: str, *, percents: tuple[int, ...] = (5, 10, 20)
 ) -> DataFrame:
     """How many tournaments, and how much money, fail reconciliation at several tolerances."""
-    return reconcile.recon_summary(open_model(spark, data_dir).recon(), percents)
+    model = open_model(spark, data_dir)
+    recon = reconcile.prize_recon(model.listings(), model.payouts())
+    return reconcile.recon_summary(recon, percents)
+
+
+def unresolved_mismatches(
+    spark: SparkSession, data_dir: str, *, tolerance: Decimal = TOLERANCE, target: float = 0.01
+) -> DataFrame:
+    """Per month, the share of tournaments whose mismatch no review has explained yet."""
+    model, reviews = open_model(spark, data_dir), read_table(spark, data_dir, "recon_reviews")
+    statuses = audits.monthly_statuses(model.listings(), model.payouts(), tolerance)
+    return audits.unresolved_mismatches(statuses, reviews, target)
 
 
 def unknown_slot_loss(
@@ -99,7 +111,8 @@ def audit_sample(
 ) -> DataFrame:
     """A repeatable monthly sample of flagged, sound and unchecked tournaments to review."""
     model = open_model(spark, data_dir)
-    return audits.audit_sample(model.tournaments(), model.payouts(), per_stratum, seed)
+    statuses = audits.monthly_statuses(model.listings(), model.payouts())
+    return audits.audit_sample(statuses, per_stratum, seed)
 
 
 def duplicate_listings(

@@ -110,13 +110,26 @@ SELECT tournament_id, count(*) AS payouts,
 FROM player_results paid JOIN ({FIRST_LISTINGS}) listed USING (tournament_id)
 GROUP BY ALL HAVING date_mismatches + game_mismatches + name_mismatches > 0"""
 
+_STATUSES = f"""
+SELECT tournament_id, {MONTH} AS month_start,
+    if(delta_pct IS NULL, 'unchecked', if({_FLAGGED}, 'flagged', 'ok')) AS recon_status
+FROM ({PRIZE_RECONCILIATION}) JOIN ({FIRST_LISTINGS}) USING (tournament_id)"""
+
+UNRESOLVED_MISMATCHES = f"""
+WITH explained AS (
+    SELECT tournament_id FROM recon_reviews WHERE cause IS NOT NULL
+    GROUP BY ALL HAVING last(cause ORDER BY reviewed_at, review_id) <> 'none')
+SELECT *, unresolved / tournaments AS unresolved_share, unresolved_share < 0.01 AS on_target
+FROM (
+    SELECT month_start, count(*) AS tournaments,
+        count(*) FILTER (recon_status = 'flagged') AS flagged,
+        count(*) FILTER (recon_status = 'flagged' AND explained.tournament_id IS NULL) AS unresolved
+    FROM ({_STATUSES}) LEFT JOIN explained USING (tournament_id) GROUP BY ALL)"""
+
 AUDIT_SAMPLE = f"""
 SELECT *, count(*) OVER stratum AS stratum_size,
     (row_number() OVER (stratum ORDER BY sha256('audit:' || tournament_id)))::INT AS draw_no
-FROM (
-    SELECT tournament_id, {MONTH} AS month_start,
-        if(delta_pct IS NULL, 'unchecked', if({_FLAGGED}, 'flagged', 'ok')) AS recon_status
-    FROM ({PRIZE_RECONCILIATION}) JOIN ({FIRST_LISTINGS}) USING (tournament_id))
+FROM ({_STATUSES})
 WINDOW stratum AS (PARTITION BY month_start, recon_status) QUALIFY draw_no <= 5"""
 
 DUPLICATE_LISTINGS = """

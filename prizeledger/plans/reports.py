@@ -89,7 +89,7 @@ def region_stage_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def online_vs_lan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online against on-site events per game: tournaments, money and country reach."""
     model = open_model(spark, data_dir)
-    return reports.online_vs_lan(model.fact(), model.tournaments())
+    return reports.online_vs_lan(model.fact(), model.listings())
 
 
 def player_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,21 @@ def rising_countries(
     return momentum.rising_countries(read_fact(spark, data_dir), as_of, days)
 
 
+def country_turnover(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, days: int = PERIOD_DAYS
+) -> DataFrame:
+    """Each game's kept, new, returned and lost countries, which a net change hides."""
+    return momentum.country_turnover(read_fact(spark, data_dir), as_of, days)
+
+
+def region_momentum(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, days: int = PERIOD_DAYS
+) -> DataFrame:
+    """The period comparison for each region of the league circuit."""
+    circuit = read_fact(spark, data_dir).dropna(subset="region_tag")
+    return views.velocity(circuit, "region_tag", as_of, days)
+
+
 def momentum_windows(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Momentum of each game and country over the last 90 days, and year over year."""
     return momentum.momentum_windows(read_fact(spark, data_dir), as_of)

@@ -1,6 +1,12 @@
 """Momentum, monthly trends and seasons, stated in DuckDB SQL."""
 
-from prizeledger.plans.analysis_sql import ASSIGN_PERIODS, GAME_CONCENTRATION, KNOWN_ONLY, VELOCITY
+from prizeledger.plans.analysis_sql import (
+    ASSIGN_PERIODS,
+    GAME_CONCENTRATION,
+    KNOWN_ONLY,
+    VELOCITY,
+    compared,
+)
 from prizeledger.plans.fragments_sql import KNOWN, MONTH, P0, P1, money, placed, share, summed
 from prizeledger.plans.measures_sql import PRIZE_CHANGE, measured
 from prizeledger.plans.warehouse_sql import CLEAN_PAYOUTS
@@ -39,6 +45,20 @@ SELECT game_id, country_code, prize_p1, prize_p0,
     if(known_p0 > 0, {share("prize_p0", "known_p0")}, 0) AS share_p0
 FROM framed WHERE gain > 0 AND {KNOWN} AND share_p1 > share_p0"""
 
+COUNTRY_TURNOVER = f"""
+SELECT game_id, len(list_intersect(later, earlier)) AS kept,
+    len(later) - len(list_intersect(later, ever_before)) AS "new",
+    len(later) - kept - "new" AS returned, len(earlier) - kept AS lost
+FROM (
+    SELECT game_id, coalesce(list(DISTINCT country_code) FILTER ({P1}), []) AS later,
+        coalesce(list(DISTINCT country_code) FILTER ({P0}), []) AS earlier,
+        coalesce(list(DISTINCT country_code) FILTER (end_date < '2025-03-11'), []) AS ever_before
+    FROM ({KNOWN_ONLY}) GROUP BY ALL)
+WHERE len(later) + len(earlier) > 0"""
+
+REGION_MOMENTUM = f"""
+{compared("region_tag")} WHERE region_tag IS NOT NULL AND greatest(prize_p1, prize_p0) > 0"""
+
 _NOW, _BEFORE = "age BETWEEN 1 AND span", "age BETWEEN back + 1 AND back + span"
 
 MOMENTUM_WINDOWS = f"""

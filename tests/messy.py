@@ -74,6 +74,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "api_responses": _responses(rng, tournaments),
         "game_responses": _game_responses(rng),
         "csv_lines": _csv_lines(rng, files),
+        "recon_reviews": [_review(rng) for _ in range(80)],
     }
 
 
@@ -167,6 +168,14 @@ def _result(rng: random.Random) -> dict:
     }
 
 
+def _review(rng: random.Random) -> dict:
+    return {
+        "tournament_id": rng.randrange(1, 80),
+        "reviewed_at": rng.randrange(2),
+        "cause": rng.choice(["none", "import_gap", "appearance_fees", None]),
+    }
+
+
 def _body(rng: random.Random, records: list[dict]) -> str | None:
     if rng.random() < 0.3:
         return rng.choice(BAD_BODIES)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.catalog import all_jobs
-from prizeledger.operators import ordering, skew, views
+from prizeledger.operators import allocation, ordering, skew, views
 from prizeledger.plans.model import read_fact
 from prizeledger.sources.tables import checkpointed
 from tests.tables import values
@@ -56,8 +56,9 @@ def test_reports_read_the_payouts_once_and_stay_in_the_jvm(spark, sample_dir, co
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_join_to_an_aggregate_splits_its_hot_key(spark, configure, how):
+@pytest.fixture
+def skewed(spark, configure) -> DataFrame:
+    """Rows of which one ``key`` holds a third, in a session that treats kilobytes as large."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -67,9 +68,25 @@ def test_a_join_to_an_aggregate_splits_its_hot_key(spark, configure, how):
             "spark.sql.shuffle.partitions": 40,
         }
     )
-    rows = spark.range(60_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
-    sizes = rows.groupBy("key").count()
-    assert "skew=true" in final_plan(skew.join_on(rows, sizes, ["key"], how))
+    return spark.range(60_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_to_an_aggregate_splits_its_hot_key(skewed, how):
+    sizes = skewed.groupBy("key").count()
+    assert "skew=true" in final_plan(skew.join_on(skewed, sizes, ["key"], how))
+
+
+def test_the_prize_split_spreads_a_huge_roster(skewed):
+    rosters = checkpointed(
+        skewed.selectExpr("key tournament_id", "key team_id", "id player_id", "'us' country_code")
+    )
+    teams = rosters.select("tournament_id", "team_id").distinct()
+    figures = dict.fromkeys(["teamplay", "prize_usd", "prize", "unknown_player_count"], F.lit(1))
+    results = checkpointed(teams.withColumns(figures))
+    events = results.select("tournament_id", "teamplay")
+    plan = final_plan(allocation.split_team_prize(events, results, rosters))
+    assert re.search(r"SortMergeJoin\(skew=true\).*team_id", plan)
 
 
 def route(spark, keys: list) -> dict:
