@@ -1,7 +1,7 @@
-"""Monthly prize forecasts from a damped trend and a seasonal profile.
+"""Monthly prize forecasts: a recent level, carried forward by damped growth, times a season.
 
-A single game's months are spiky, so its own trend and season are trusted only in part; the rest
-comes from the market of all games. Everything is a closed-form aggregate over game months.
+A single game's months are spiky, so its own growth and season are believed only as far as the
+data bears them out. Everything is a closed-form aggregate over game months.
 """
 
 from datetime import date
@@ -15,18 +15,19 @@ from prizeledger.operators.skew import join_on
 from prizeledger.schemas import MONEY_SUM
 from prizeledger.sources.tables import checkpointed
 
-# A month's weight in the trend halves with every year of its age.
-_HALF_LIFE_MONTHS = 12
+# A month's weight in the level halves with every six months of its age.
+_HALF_LIFE_MONTHS = 6
 
-# Each further month ahead keeps this much of the slope.
-_DAMPING = 0.9
+# Each further month ahead keeps this much of the growth.
+_DAMPING = 0.8
 
-# Shrinks the slope: the weighted variance of the months at which half of it is believed.
-_SLOPE_PRIOR = 40.0
+# How far a game's true yearly log growth is expected to stray from the market's.
+_GROWTH_SPREAD = 0.15
 
-# Shrinks seasons: a game's towards the market's, and the market's towards none, in months seen.
-_GAME_SEASON_PRIOR = 8.0
-_MARKET_SEASON_PRIOR = 4.0
+# A game's own growth needs this many months that paid both this year and last.
+_MIN_PAIRED_MONTHS = 6
+
+_GAME_MONTH = ["game_id", "month_number"]
 
 
 def forecast_monthly_prize(fact: DataFrame, as_of: date = AS_OF, months: int = 6) -> DataFrame:
@@ -37,26 +38,19 @@ def forecast_monthly_prize(fact: DataFrame, as_of: date = AS_OF, months: int = 6
     """
     first_month = as_of.replace(day=1)
     last_complete = F.add_months(F.lit(first_month), -1)
-    series = checkpointed(
-        monthly_series(fact.where(F.col("end_date") < first_month), through=last_complete).select(
-            "game_id",
-            F.month("month_start").alias("month_number"),
-            F.months_between("month_start", last_complete).alias("time"),
-            F.greatest(F.col("prize_usd").cast("double"), F.lit(0.0)).alias("prize"),
-        )
-    )
-    market, seasons = _seasons(series)
-    trends = _trends(join_on(series, seasons, ["game_id", "month_number"]))
+    history = checkpointed(_history(fact.where(F.col("end_date") < first_month), last_complete))
+    market_growth, repeatability = history.agg(_yearly_growth(), _repeatability()).first()
+    seasons = _seasons(history, max(repeatability or 0.0, 0.0))
+    trends = _trends(history, _growth(history, market_growth or 0.0), seasons)
 
     steps = _DAMPING * (1 - F.pow(_DAMPING, "months_ahead")) / (1 - _DAMPING)
-    trend = F.greatest(F.col("level") + F.col("slope") * steps, F.lit(0.0))
-    index = F.coalesce("seasonal_index", "market_index", F.lit(1.0))
+    trend = F.col("level") * F.exp(F.col("growth") * steps)
+    index = F.coalesce("seasonal_index", F.lit(1.0))
     return (
         trends.withColumn("months_ahead", F.explode(F.lit(list(range(1, months + 1)))))
         .withColumn("month_start", F.add_months(last_complete, "months_ahead"))
         .withColumn("month_number", F.month("month_start"))
-        .transform(join_on, seasons, ["game_id", "month_number"], "left")
-        .join(market, "month_number", "left")
+        .transform(join_on, seasons, _GAME_MONTH, "left")
         .select(
             "game_id",
             "month_start",
@@ -68,40 +62,68 @@ def forecast_monthly_prize(fact: DataFrame, as_of: date = AS_OF, months: int = 6
     )
 
 
-def _seasons(series: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The market's index per calendar month, and each game's.
-
-    Both compare a month with the mean of the year around it, so that growth isn't taken for season.
-    """
-    year_around = Window.partitionBy("game_id").orderBy("time").rowsBetween(-6, 5)
-    full_year = F.count("*").over(year_around) == 12
-    relative = F.when(full_year, F.try_divide("prize", F.avg("prize").over(year_around)))
-    seen = (
-        series.withColumn("relative", relative)
-        .groupBy("game_id", "month_number")
-        .agg(F.sum("relative").alias("relative"), F.count("relative").alias("months"))
-        .fillna({"relative": 0.0})
+def _history(fact: DataFrame, last_complete: Column) -> DataFrame:
+    """Each game month's ``prize`` and ``swing`` around its year's mean, now and a year earlier."""
+    in_time = Window.partitionBy("game_id").orderBy("time")
+    year_around = in_time.rowsBetween(-6, 5)
+    swing = F.try_divide("prize", F.avg("prize").over(year_around)) - 1
+    return (
+        monthly_series(fact, through=last_complete)
+        .select(
+            "game_id",
+            F.month("month_start").alias("month_number"),
+            F.months_between("month_start", last_complete).alias("time"),
+            F.greatest(F.col("prize_usd").cast("double"), F.lit(0.0)).alias("prize"),
+        )
+        .withColumn("swing", F.when(F.count("*").over(year_around) == 12, swing))
+        .withColumn("prize_before", F.lag("prize", 12).over(in_time))
+        .withColumn("swing_before", F.lag("swing", 12).over(in_time))
     )
 
-    def shrunk(relative: Column, months: Column, prior: Column, weight: float) -> Column:
-        return (relative + weight * prior) / (months + weight)
 
-    market_index = shrunk(F.sum("relative"), F.sum("months"), F.lit(1.0), _MARKET_SEASON_PRIOR)
-    market = seen.groupBy("month_number").agg(market_index.alias("market_index"))
-    own = shrunk(F.col("relative"), F.col("months"), F.col("market_index"), _GAME_SEASON_PRIOR)
-    games = seen.join(market, "month_number")
-    return market, games.select("game_id", "month_number", own.alias("seasonal_index"))
+def _paired(value: Column) -> Column:
+    """Aggregate: the sum over those of the last twelve months that have a month a year earlier."""
+    return F.sum(F.when((F.col("time") > -12) & F.isnotnull("prize_before"), value))
+
+
+def _yearly_growth() -> Column:
+    """Aggregate: log growth between like months, which no season can distort."""
+    return F.log(F.try_divide(_paired(F.col("prize")), _paired(F.col("prize_before"))))
 
 
-def _trends(series: DataFrame) -> DataFrame:
-    """Each game's ``level`` in the last complete month and its ``slope``, net of season."""
-    time, prize = F.col("time"), F.col("prize") / F.col("seasonal_index")
-    weight = F.pow(2.0, time / _HALF_LIFE_MONTHS)
+def _repeatability() -> Column:
+    """Aggregate: how well a month's swing agrees with that of a year earlier, at most 1."""
+    now, before = F.col("swing"), F.col("swing_before")
+    return F.try_divide(2 * F.sum(now * before), F.sum(now * now + before * before))
 
-    def mean(value: Column) -> Column:
-        return F.sum(weight * value) / F.sum(weight)
 
-    covariance = mean(time * prize) - mean(time) * mean(prize)
-    slope = covariance / (mean(time * time) - mean(time) ** 2 + _SLOPE_PRIOR)
-    level = mean(prize) - slope * mean(time)
-    return series.groupBy("game_id").agg(level.alias("level"), slope.alias("slope"))
+def _seasons(history: DataFrame, repeatability: float) -> DataFrame:
+    """Each game's mean swing per calendar month, believed the more the more years it rests on."""
+    years = F.greatest(F.count("swing"), F.lit(1))
+    swing = F.sum("swing") * repeatability / (1 + (years - 1) * repeatability)
+    index = F.coalesce(1 + swing, F.lit(1.0)).alias("seasonal_index")
+    return history.groupBy(_GAME_MONTH).agg(index)
+
+
+def _growth(history: DataFrame, market_growth: float) -> DataFrame:
+    """Each game's monthly log ``growth``: the steadier its own, the less of the market's."""
+    now, before, factor = F.col("prize"), F.col("prize_before"), F.exp(_yearly_growth())
+    misfit = _paired(now**2) - 2 * factor * _paired(now * before) + factor**2 * _paired(before**2)
+    variance = F.try_divide(misfit, _paired(now) ** 2)
+    enough = _paired((now * before > 0).cast("int")) >= _MIN_PAIRED_MONTHS
+    trust = _GROWTH_SPREAD**2 / (_GROWTH_SPREAD**2 + variance)
+    excess = F.when(enough, trust * (_yearly_growth() - market_growth)).otherwise(0.0)
+    return history.groupBy("game_id").agg(((market_growth + excess) / 12).alias("growth"))
+
+
+def _trends(history: DataFrame, growth: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Each game's ``growth``, and its ``level`` in the last complete month, net of season."""
+    weight = F.pow(2.0, F.col("time") / _HALF_LIFE_MONTHS)
+    shape = F.col("seasonal_index") * F.exp(F.col("growth") * F.col("time"))
+    level = F.try_divide(F.sum(weight * F.col("prize")), F.sum(weight * shape))
+    return (
+        history.transform(join_on, growth, ["game_id"])
+        .transform(join_on, seasons, _GAME_MONTH)
+        .groupBy("game_id", "growth")
+        .agg(F.coalesce(level, F.lit(0.0)).alias("level"))
+    )

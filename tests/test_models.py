@@ -136,7 +136,7 @@ def test_the_activation_grid_spans_the_history_only(spark):
     ]
 
 
-def test_the_monthly_forecast_beats_repeating_last_year(large_fact):
+def test_the_monthly_forecast_beats_last_years_months_and_their_mean(large_fact):
     series = monthly.monthly_series(large_fact).collect()
     paid = Counter({(game, month): float(prize) for game, month, prize in series})
     rows = forecast.forecast_monthly_prize(large_fact, as_of=date(2025, 3, 1)).collect()
@@ -148,6 +148,10 @@ def test_the_monthly_forecast_beats_repeating_last_year(large_fact):
     actual, predicted, last_year = np.array(cases).T
     assert (predicted >= 0).all()
     assert np.abs(predicted - actual).mean() < np.abs(last_year - actual).mean()
+    past_year = [date(2024 + (month < 3), month, 1) for month in range(1, 13)]
+    usual = np.array([np.mean([paid[row.game_id, month] for month in past_year]) for row in rows])
+    assert np.abs(predicted - actual).mean() < np.abs(usual - actual).mean()
+    assert abs(predicted.sum() - actual.sum()) < abs(usual.sum() - actual.sum())
 
 
 def test_the_monthly_forecast_follows_season_and_trend_and_ignores_the_open_month(spark):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from prizeledger.catalog import all_jobs
 from prizeledger.operators import allocation, ordering, skew, views
 from prizeledger.plans.model import read_fact
+from prizeledger.sources import tables
 from prizeledger.sources.tables import checkpointed
 from tests.tables import values
 
@@ -47,13 +48,29 @@ def test_filters_and_columns_reach_the_scan_of_a_stored_fact(spark, messy_dir, c
         "player_concentration",
         "row_fingerprints",
         "top_events",
+        "recon_triage",
+        "audit_sample",
+        "investment_screen",
+        "publish_analysis_views",
+        "momentum_measures_daily",
+        "duplicate_listings",
     ],
 )
-def test_reports_read_the_payouts_once_and_stay_in_the_jvm(spark, sample_dir, configure, name):
+def test_reports_read_the_payouts_once_and_stay_in_the_jvm(
+    spark, sample_dir, configure, monkeypatch, name
+):
+    """Counts the checkpoints too, but not the look at the key column for hot tournaments."""
     configure({"spark.sql.maxMetadataStringLength": 1000})
-    plan = final_plan(all_jobs()[name](spark, sample_dir))
-    assert plan.count("player_results.parquet") == 1
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan)
+    plans, materialize = [], tables.materialize
+
+    def record_and_write(rows: DataFrame, *target: str) -> DataFrame:
+        plans.append(final_plan(rows))
+        return materialize(rows, *target)
+
+    monkeypatch.setattr(tables, "materialize", record_and_write)
+    plans.append(final_plan(all_jobs()[name](spark, sample_dir)))
+    assert "".join(plans).count("player_results.parquet") == 1
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", "".join(plans))
 
 
 @pytest.fixture
