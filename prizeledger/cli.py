@@ -8,10 +8,15 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal, InvalidOperation
 from types import UnionType
 from typing import Any, Literal, get_args, get_origin
 
+from pyspark.errors import AnalysisException
+
 from prizeledger.catalog import Job, all_jobs
+from prizeledger.operators.quality import ConstraintError
+from prizeledger.plans.model import UnfinishedError
 from prizeledger.session import cluster_session, local_session
 
 
@@ -23,11 +28,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("prizeledger").setLevel(logging.INFO)
 
     spark = local_session(cores) if cores else cluster_session()
-    result = job(spark, **options)
-    if save_as:
-        result.write.parquet(save_as)
-    else:
-        result.show(rows, truncate=40)
+    try:
+        result = job(spark, **options)
+        if save_as:
+            result.write.parquet(save_as)
+        else:
+            result.show(rows, truncate=40)
+    except (AnalysisException, ConstraintError, UnfinishedError, FileExistsError) as error:
+        raise SystemExit(f"{job.__name__}: {error}") from error
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -68,6 +76,8 @@ def _conversion(annotation: Any) -> dict[str, Any]:
         return {"action": "store_true"}
     if annotation is date:
         return {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    if annotation is Decimal:
+        return {"type": _decimal}
     if origin is Literal:
         return {"choices": arguments}
     if origin is UnionType:
@@ -79,3 +89,10 @@ def _conversion(annotation: Any) -> dict[str, Any]:
 
         return {"type": comma_separated, "metavar": "A,B,..."}
     return {"type": annotation}
+
+
+def _decimal(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"not a number: {text!r}") from None

@@ -13,7 +13,8 @@ from prizeledger.sources.tables import checkpointed
 # Teammates are listed one by one only in teams up to this size; larger teams are counted.
 SQUAD_SIZE = 16
 
-_ITERATIONS_PER_CHECKPOINT = 2
+# Between two checkpoints the shuffles of the membership table are shared.
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def teammate_components(rosters: DataFrame) -> DataFrame:

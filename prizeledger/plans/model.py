@@ -20,6 +20,10 @@ RECON_TABLE = "prize_recon"
 RECON_VIEW = "v_prize_recon"
 
 
+class UnfinishedError(RuntimeError):
+    """The tables of a warehouse are partly old and partly new."""
+
+
 @dataclass(frozen=True)
 class Model:
     """The model of a folder of staged tables, derived on demand."""
@@ -105,7 +109,7 @@ class Warehouse(Model):
 def open_model(spark: SparkSession, data_dir: str) -> Model:
     """The stored model if ``data_dir`` is a warehouse, else the derived one."""
     if is_unfinished(spark, data_dir):
-        raise RuntimeError(f"The rebuild of {data_dir} has not finished; run it to its end first.")
+        raise UnfinishedError(f"The rebuild of {data_dir} has not finished; run it again first.")
     stored = is_committed(spark, f"{data_dir}/{CLEAN_FACT}")
     return (Warehouse if stored else Model)(spark, data_dir)
 

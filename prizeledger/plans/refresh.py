@@ -46,6 +46,7 @@ def warehouse_rebuild(
     source: Source = "archive",
     as_of: date = AS_OF,
     tolerance: Decimal = TOLERANCE,
+    keep_unnamed: bool = False,
 ) -> DataFrame:
     """Rebuild the warehouse from CSV files and publish its views; return the game scorecard.
 
@@ -53,8 +54,8 @@ def warehouse_rebuild(
     Afterwards ``out_dir`` can be given to any report as its data folder.
     """
     warehouse = Warehouse(spark, output_folder(spark, out_dir, "warehouse"))
-    rebuild = _Rebuild(warehouse, data_dir, source, tolerance)
-    run_key = f"rebuild {input_fingerprint(spark, *rebuild.inputs())} {source} {tolerance}"
+    rebuild = _Rebuild(warehouse, data_dir, source, tolerance, keep_unnamed)
+    run_key = [input_fingerprint(spark, *rebuild.inputs()), source, tolerance, keep_unnamed]
     run_stages(spark, warehouse.folder, run_key, rebuild.stages())
     publish_warehouse(warehouse, as_of)
     scorecard = reports.game_scorecard(warehouse.fact(), as_of)
@@ -70,6 +71,7 @@ def full_refresh(
     days: int = TRAILING_DAYS,
     games: str = "",
     tolerance: Decimal = TOLERANCE,
+    keep_unnamed: bool = False,
 ) -> DataFrame:
     """From stored responses to CSV files, warehouse and reports; return market size per game."""
     warehouse = Warehouse(spark, output_folder(spark, out_dir, "refresh"))
@@ -77,11 +79,11 @@ def full_refresh(
     ingest = partial(ingest_player_payouts, as_of=as_of, days=days, games=games)
     stages = {
         "ingest": partial(ingest, spark, data_dir, out_dir=exports),
-        **_Rebuild(warehouse, exports, "records", tolerance).stages(),
+        **_Rebuild(warehouse, exports, "records", tolerance, keep_unnamed).stages(),
         "report": partial(write_reports, warehouse, pages, as_of, tolerance),
     }
     responses = [f"{data_dir}/{name}.parquet" for name in ("api_responses", "game_responses")]
-    run_key = f"refresh {input_fingerprint(spark, *responses)} {as_of} {days} {tolerance} {games}"
+    run_key = [input_fingerprint(spark, *responses), as_of, days, games, tolerance, keep_unnamed]
     run_stages(spark, warehouse.folder, run_key, stages)
     publish_warehouse(warehouse, as_of)
     return (
@@ -148,6 +150,7 @@ class _Rebuild:
     data_dir: str
     source: Source
     tolerance: Decimal
+    keep_unnamed: bool
 
     def inputs(self) -> list[str]:
         tables = {"archive": ["csv_lines"], "tables": [kind.name for kind in FILE_KINDS]}
@@ -173,7 +176,8 @@ class _Rebuild:
         log.info("Loaded rows: %s", dict(report.select("table_name", "row_count").collect()))
 
     def deduplicate(self) -> None:
-        write_deduplicated(self.warehouse.staged("player_results"), self.warehouse.folder)
+        staged = self.warehouse.staged("player_results")
+        write_deduplicated(staged, self.warehouse.folder, self.keep_unnamed)
 
     def model(self) -> None:
         staged, folder = self.warehouse.staged, self.warehouse.folder

@@ -46,6 +46,11 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return _start({**LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def _start(settings: Mapping[str, str]) -> SparkSession:
     builder = SparkSession.builder.appName("prizeledger")
     return builder.config(map={**COMMON_SETTINGS, **settings}).getOrCreate()

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from prizeledger.functions.parsing import parse_as
 from prizeledger.schemas import TEXT
-from prizeledger.sources.folders import is_file
+from prizeledger.sources.folders import is_file, matching
 from prizeledger.sources.tables import broadcast_if_small
 
 # Spark's own defaults escape with backslashes and trim white space when writing.
@@ -86,7 +86,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _number_lines(text, {"line_text": F.col("value")}, skipped_headers=0)
 
 
-def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_records(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
     """The records of well-formed files, in file order. Quoted fields may hold line breaks."""
     fields = F.struct(*schema.names)
     record = {
@@ -96,7 +96,7 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
         "is_malformed": F.lit(False),
     }
     numbered = _number_lines(
-        _read_fields(spark, path, schema),
+        _read_fields(spark, matching(spark, pattern) or pattern, schema),
         {name: F.col(name) for name in schema.names},
         skipped_headers=1,
     )
@@ -132,7 +132,7 @@ def read_bundle(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     )
 
 
-def _read_fields(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read_fields(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     reader = spark.read.options(**_DIALECT)
     return reader.csv(path, _as_text(schema), header=True, multiLine=True, lineSep="\n")
 

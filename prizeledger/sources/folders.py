@@ -6,6 +6,8 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from prizeledger.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,17 +37,17 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def committed_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the direct subfolders whose write ran to its end."""
-    file_system, markers = _locate(spark, f"{folder}/*/_SUCCESS")
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers)]
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(path) or []]
 
 
-def read_note(spark: SparkSession, file: str) -> str:
-    """The text of a small control file, or the empty string if there is none."""
+def read_note(spark: SparkSession, file: str) -> str | None:
+    """The text of a small control file, if there is one."""
     file_system, path = _locate(spark, file)
     if not file_system.exists(path):
-        return ""
+        return None
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -68,7 +70,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="prizeledger-"))
     return context.getCheckpointDir()

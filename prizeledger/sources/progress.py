@@ -11,6 +11,9 @@ from prizeledger.sources.folders import read_note, write_note
 
 log = logging.getLogger(__name__)
 
+_NOTE = "_progress"
+_FINISHED = "finished"
+
 
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A value that changes when a file under the paths is added, removed or rewritten."""
@@ -19,7 +22,7 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
 
 
 def run_stages(
-    spark: SparkSession, folder: str, run_key: str, stages: Mapping[str, Callable[[], object]]
+    spark: SparkSession, folder: str, run_key: object, stages: Mapping[str, Callable[[], object]]
 ) -> None:
     """Run the stages in order, skipping those that a stopped run with this key had finished.
 
@@ -27,9 +30,9 @@ def run_stages(
     ``run_key`` describes the inputs and parameters: under another key the job starts afresh,
     as it does after a run that reached its end.
     """
-    note = f"{folder}/_progress"
-    heading = json.dumps(run_key)
-    recorded = read_note(spark, note).splitlines()
+    note = f"{folder}/{_NOTE}"
+    heading = json.dumps(run_key, default=str)
+    recorded = (read_note(spark, note) or "").splitlines()
     done = recorded[1:] if recorded[:1] == [heading] else []
     for name, stage in stages.items():
         if name in done:
@@ -39,9 +42,9 @@ def run_stages(
         log.info("Running stage %s", name)
         stage()
         done.append(name)
-    write_note(spark, note, "")
+    write_note(spark, note, _FINISHED)
 
 
 def is_unfinished(spark: SparkSession, folder: str) -> bool:
     """Whether a run in this folder has stopped or is still going."""
-    return bool(read_note(spark, f"{folder}/_progress"))
+    return read_note(spark, f"{folder}/{_NOTE}") not in (None, _FINISHED)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from prizeledger.sources.folders import committed_subfolders
+from prizeledger.sources.folders import matching
 from prizeledger.sources.tables import materialize
 
 _PREFIX = "v"
@@ -26,8 +26,8 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The committed version numbers, oldest first."""
-        names = committed_subfolders(self.spark, self.folder)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names)
+        markers = matching(self.spark, f"{self.folder}/{_PREFIX}[0-9]*/_SUCCESS")
+        return sorted(int(marker.split("/")[-2].removeprefix(_PREFIX)) for marker in markers)
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions together; by default those of all versions."""

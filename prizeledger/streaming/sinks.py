@@ -4,7 +4,8 @@ Every micro-batch is committed under its own number, so a batch that is repeated
 replaces itself. Writing a batch costs the size of the batch, not that of the table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,11 @@ from pyspark.sql.types import StructType
 
 from prizeledger.operators.skew import Transform, first_rows
 from prizeledger.schemas import COUNT
+from prizeledger.session import is_local
 from prizeledger.sources.versions import VersionedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class MergedTable:
     """A table kept as a snapshot plus later batches, which ``merge`` combines when it is read.
@@ -54,13 +58,14 @@ class MergedTable:
 
 def drain(stream: DataFrame, write: Callable[[DataFrame, int], None], folder: str) -> None:
     """Pass all that has arrived since the last run to ``write``, batch by batch, and stop."""
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(write)
         .trigger(availableNow=True)
-        .start()
     )
+    with _state_sized_to_machine(stream.sparkSession):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -79,3 +84,19 @@ def keep_current(changes: DataFrame, keys: Sequence[str], folder: str) -> DataFr
     table = MergedTable(changes.sparkSession, folder, stamped(changes, 0).schema, newest)
     drain(changes, lambda rows, batch_id: table.upsert(stamped(rows, batch_id), batch_id), folder)
     return table.read().drop("batch_id")
+
+
+@contextmanager
+def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start a stream with a state store per core unless the user chose a number.
+
+    State partitions are never coalesced, so Spark's default would commit 200 stores per batch.
+    """
+    if not is_local(spark) or spark.conf.get(_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)

@@ -32,6 +32,15 @@ def test_a_job_runs_from_the_command_line(spark, tmp_path, monkeypatch):
     assert values(spark.read.parquet(f"{tmp_path}/lens"), "prize_usd", "prize_share") == [(3, 1.0)]
 
 
+def test_mistakes_end_with_a_message_rather_than_a_trace(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "cluster_session", lambda: spark)
+    with pytest.raises(SystemExit, match="game_total: .*player_results.parquet"):
+        cli.main(["game_total", str(tmp_path)])
+    with pytest.raises(SystemExit):
+        cli.main(["recon_triage", str(tmp_path), "--tolerance", "five"])
+    assert "not a number: 'five'" in capsys.readouterr().err
+
+
 def test_scratch_files_go_to_the_configured_folder(spark, tmp_path):
     session = SimpleNamespace(
         conf={CHECKPOINT_SETTING: str(tmp_path)},

@@ -18,9 +18,10 @@ def check(spark, name: str, data_dir: str, tables_dir: str | None = None) -> Non
 
 @pytest.fixture(scope="module")
 def sample_warehouse(spark, sample_dir, tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("warehouse"))
-    refresh.warehouse_rebuild(spark, sample_dir, out_dir=folder, source="tables")
-    return folder
+    folder = tmp_path_factory.mktemp("warehouse")
+    refresh.warehouse_rebuild(spark, sample_dir, out_dir=str(folder), source="tables")
+    (folder / "recon_reviews.parquet").symlink_to(f"{sample_dir}/recon_reviews.parquet")
+    return str(folder)
 
 
 @pytest.mark.parametrize("name", JOBS)
