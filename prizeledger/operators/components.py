@@ -13,8 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after its smallest node; a node linked only to itself is one alone.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    joins the neighbour with the lowest hash. The graph shrinks by a constant factor even if it is
-    one long chain, so the passes are logarithmic in number and ever cheaper.
+    joins a nearby one with a low hash. The graph shrinks by a constant factor even if it is one
+    long chain, so the passes are logarithmic in number and ever cheaper.
     """
     links = checkpointed(_undirected(links))
     merges = []
@@ -39,18 +39,20 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``: the lowest hash around it, and then the lowest around that node."""
+    """Each node's ``leader``: its neighbour with the lowest lot, or that one's, if lower still.
+
+    Looking two steps ahead collapses a star in one pass, whatever the lot of its hub.
+    """
 
     def lot(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    better_end = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
-    nearest = (
-        links.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("leader"))
-        .groupBy("node")
-        .agg(F.min_by("leader", lot("leader")).alias("leader"))
-    )
-    return _follow(nearest, "leader", nearest)
+    both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "next"))
+    neighbour = F.min_by("next", F.when(F.col("next") != F.col("node"), lot("next")))
+    nearest = both_ways.groupBy("node").agg(F.coalesce(neighbour, "node").alias("next"))
+    leader = F.when(lot("next") < lot("beyond"), F.col("next")).otherwise(F.col("beyond"))
+    two_steps = join_on(nearest, nearest.toDF("next", "beyond"), ["next"], "left")
+    return two_steps.select("node", leader.alias("leader"))
 
 
 def _follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:

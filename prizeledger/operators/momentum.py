@@ -151,7 +151,8 @@ def momentum_measures_daily(fact: DataFrame, days: int = PERIOD_DAYS) -> DataFra
     last_anchor = daily.agg(F.max("end_date")).scalar()
     by_day = Window.partitionBy("game_id").orderBy("anchor_date")
     paid_so_far = F.when(F.sum("priced").over(by_day) > 0, F.sum("prize").over(by_day))
-    next_change = F.coalesce(F.lead("anchor_date").over(by_day), F.date_add("anchor_date", days))
+    # Only an empty window stays unchanged for longer, and ``days`` empty rows are all a lag needs.
+    next_change = F.least(F.lead("anchor_date").over(by_day), F.date_add("anchor_date", days))
     levels = _window_changes(views.known_only(daily), days).select(
         "game_id",
         paid_so_far.cast(MONEY_SUM).alias("prize_last"),

@@ -5,7 +5,6 @@ same folder again, a job goes on from the last committed version; a stopped run
 nothing, and a batch that was already applied does no harm.
 """
 
-import logging
 from decimal import Decimal
 from functools import partial
 
@@ -16,11 +15,10 @@ from prizeledger.operators import corrections, dedup
 from prizeledger.plans.model import read_staged
 from prizeledger.schemas import MONTHLY_SUMMARY, PAYOUT_KEY
 from prizeledger.sources.folders import output_folder
+from prizeledger.sources.progress import report_figures
 from prizeledger.sources.tables import checkpointed, read_table
 from prizeledger.sources.versions import VersionedTable
 
-log = logging.getLogger(__name__)
-
 
 def append_unique_payouts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
@@ -29,13 +27,14 @@ def append_unique_payouts(
 
     Each version of the table ``unique_payouts`` is one increment; stored rows are never rewritten.
     """
+    out_dir = output_folder(spark, out_dir, "corrections")
     updates = read_table(spark, data_dir, "result_updates")
-    table = _table(output_folder(spark, out_dir, "corrections"), "unique_payouts", updates)
+    table = _table(out_dir, "unique_payouts", updates)
     if not table.versions():
         table.commit(_loaded_payouts(spark, data_dir))
     accepted = table.commit(corrections.new_unique_rows(table.read(), updates))
     offered, added = updates.select("update_id").distinct().count(), accepted.count()
-    log.info("Appended %d payouts and refused %d", added, offered - added)
+    report_figures(spark, out_dir, "unique_payouts", appended=added, refused=offered - added)
     return accepted.drop("pulled_at")
 
 

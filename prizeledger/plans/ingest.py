@@ -1,6 +1,5 @@
 """Ingest: from the stored responses of the results service to three CSV files."""
 
-import logging
 from datetime import date
 from functools import partial
 
@@ -14,10 +13,9 @@ from prizeledger.schemas import TOURNAMENT
 from prizeledger.sources import payloads
 from prizeledger.sources.csv_files import write_csv
 from prizeledger.sources.folders import output_folder
+from prizeledger.sources.progress import report_figures
 from prizeledger.sources.tables import checkpointed, concurrently, materialize, read_table
 
-log = logging.getLogger(__name__)
-
 
 def ingest_player_payouts(
     spark: SparkSession,
@@ -77,7 +75,7 @@ def ingest_games(
     lookups = read_table(spark, data_dir, "game_responses")
     games = checkpointed(listings.game_lookup(listed, lookups))
     failed = materialize(listed.join(games, "game_id", "left_anti"), out_dir, "failed_game_lookups")
-    log.info("%d listed games have no usable lookup", failed.count())
+    report_figures(spark, out_dir, "failed_game_lookups", games=failed.count())
     _export(games, out_dir, "games", prefix)
     return games
 
@@ -199,5 +197,5 @@ def _in_listing_order(tournaments: DataFrame) -> DataFrame:
 
 
 def _export(rows: DataFrame, out_dir: str, name: str, prefix: str) -> None:
-    path = write_csv(rows, out_dir, name, prefix)
-    log.info("Wrote %d rows to %s", rows.count(), path)
+    write_csv(rows, out_dir, name, prefix)
+    report_figures(rows.sparkSession, out_dir, f"{prefix}{name}", rows_written=rows.count())

@@ -1,6 +1,6 @@
 """Jobs that fit a model and apply it. Those with held-out data log and store their score."""
 
-import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,33 +10,26 @@ from prizeledger.models import activation, anomalies, causes, forecast, pools, t
 from prizeledger.operators.reconcile import published_pools
 from prizeledger.plans.model import open_model, read_fact
 from prizeledger.sources.folders import output_folder
+from prizeledger.sources.progress import report_figures
 from prizeledger.sources.tables import materialize, read_table
 
-log = logging.getLogger(__name__)
-
 
 def mismatch_cause_classifier(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Learn from reviewed tournaments why payouts miss the pool, and propose a cause for each."""
-    model, out_dir = open_model(spark, data_dir), output_folder(spark, out_dir, "predictions")
-    reviews = read_table(spark, data_dir, "recon_reviews")
+    model, reviews = open_model(spark, data_dir), read_table(spark, data_dir, "recon_reviews")
     published = published_pools(model.staged("tournaments"))
     proposals = causes.propose_causes(model.payouts(), published, reviews)
-    proposals = materialize(proposals, out_dir, "mismatch_causes")
-    _report(causes.holdout_accuracy(proposals), out_dir, "mismatch_causes_score")
-    return proposals
+    return _store_and_score(proposals, causes.holdout_accuracy, out_dir, "mismatch_causes")
 
 
 def prize_pool_estimator(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Estimate each pool from the listing alone, so events without one can be sanity-checked."""
-    out_dir = output_folder(spark, out_dir, "predictions")
-    listings = open_model(spark, data_dir).listings()
-    estimates = materialize(pools.estimate_pools(listings), out_dir, "pool_estimates")
-    _report(pools.holdout_error(estimates), out_dir, "pool_estimates_score")
-    return estimates
+    estimates = pools.estimate_pools(open_model(spark, data_dir).listings())
+    return _store_and_score(estimates, pools.holdout_error, out_dir, "pool_estimates")
 
 
 def country_activation_forecast(
@@ -48,11 +41,8 @@ def country_activation_forecast(
     days: int = PERIOD_DAYS,
 ) -> DataFrame:
     """Predict in which countries each game pays out, back-tested on the latest period."""
-    out_dir = output_folder(spark, out_dir, "predictions")
     outlook = activation.forecast_activation(read_fact(spark, data_dir), as_of, days)
-    outlook = materialize(outlook, out_dir, "country_activation")
-    _report(activation.backtest_score(outlook), out_dir, "country_activation_score")
-    return outlook
+    return _store_and_score(outlook, activation.backtest_score, out_dir, "country_activation")
 
 
 def tournament_tiers(spark: SparkSession, data_dir: str, *, k: int = 4) -> DataFrame:
@@ -74,5 +64,11 @@ def payout_anomaly_scores(
     return anomalies.score_payouts(read_fact(spark, data_dir), review_score)
 
 
-def _report(score: DataFrame, out_dir: str, name: str) -> None:
-    log.info("%s: %s", name, materialize(score, out_dir, name).first().asDict())
+def _store_and_score(
+    predictions: DataFrame, score: Callable[[DataFrame], DataFrame], out_dir: str | None, name: str
+) -> DataFrame:
+    spark = predictions.sparkSession
+    out_dir = output_folder(spark, out_dir, "predictions")
+    stored = materialize(predictions, out_dir, name)
+    report_figures(spark, out_dir, name, **score(stored).first().asDict())
+    return stored

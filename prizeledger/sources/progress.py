@@ -1,4 +1,4 @@
-"""Remembering which stages of a long job are done, so that a stopped run can go on."""
+"""What a job records about itself: its finished stages, for a restart, and its key figures."""
 
 import json
 import logging
@@ -48,3 +48,9 @@ def run_stages(
 def is_unfinished(spark: SparkSession, folder: str) -> bool:
     """Whether a run in this folder has stopped or is still going."""
     return read_note(spark, f"{folder}/{_NOTE}") not in (None, _FINISHED)
+
+
+def report_figures(spark: SparkSession, folder: str, name: str, **figures: object) -> None:
+    """Log a few figures and keep them as ``<folder>/_figures/<name>.json``."""
+    log.info("%s: %s", name, figures)
+    write_note(spark, f"{folder}/_figures/{name}.json", json.dumps(figures))

@@ -1,5 +1,6 @@
 """Building small input tables from dictionaries. Columns that a row leaves out are null."""
 
+import json
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -64,6 +65,11 @@ def values(rows: DataFrame, *columns: str, order: str | None = None) -> list:
     return [row[0] if len(columns) == 1 else tuple(row) for row in found]
 
 
+def figures(out_dir: Path, name: str) -> dict:
+    """What a job has reported under a name."""
+    return json.loads((out_dir / "_figures" / f"{name}.json").read_text())
+
+
 def _convert(value, kind: DataType):
     if value is None:
         return None

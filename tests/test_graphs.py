@@ -5,12 +5,12 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations, permutations
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from prizeledger.operators import duplicates, network
-from prizeledger.operators.components import connected_components
+from prizeledger.operators import components, duplicates, network
 from prizeledger.plans import scouting
 from prizeledger.sources.tables import read_table
 from tests.comparison import assert_same_rows
@@ -84,11 +84,19 @@ def test_one_giant_team_is_never_paired(spark):
 
 def test_a_long_chain_is_one_component(spark):
     links = [(n, n + 1) for n in range(400)] + [(900, 900), (-5, 800), (800, -5)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long"))
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
     expected = [(n, 0, 401) for n in range(401)] + [(900, 900, 1), (-5, -5, 2), (800, -5, 2)]
     assert_same_rows(found.collect(), expected)
 
 
+def test_stars_collapse_in_a_single_pass(spark, monkeypatch):
+    elect = Mock(wraps=components._elect_leaders)
+    monkeypatch.setattr(components, "_elect_leaders", elect)
+    found = components.connected_components(spark.range(9_000).selectExpr("id % 9 a", "id b"))
+    assert found.groupBy("size").agg(F.count_distinct("component")).collect() == [(1_000, 9)]
+    assert elect.call_count == 1
+
+
 @pytest.mark.parametrize("threshold", ["0.8", "0.5"])
 def test_duplicate_listings_misses_no_pair(spark, threshold):
     rng = random.Random(11)

@@ -12,7 +12,7 @@ from prizeledger.operators import allocation, listings
 from prizeledger.plans import ingest
 from prizeledger.schemas import PAYOUT
 from prizeledger.sources import payloads
-from tests.tables import days_ago, table, usd, values, write_folder
+from tests.tables import days_ago, figures, table, usd, values, write_folder
 
 
 def response(endpoint: str, key: int, body) -> dict:
@@ -174,6 +174,7 @@ def test_the_ingest_writes_three_files_and_a_rerun_replaces_them(spark, tmp_path
     assert payout.items() >= {"player_id": "1", "prize_usd": "5.00", "game_name": "Game 1"}.items()
     assert [row["tournament_id"] for row in csv_rows(out / "x_tournaments.csv")] == ["1"]
     assert len(csv_rows(out / "x_games.csv")) == 2
+    assert figures(out, "x_player_results") == {"rows_written": 1}
     quarantine = spark.read.parquet(str(out / "quarantine/responses"))
     assert values(quarantine, "error_code", "body") == [(429, '{"ErrorCode": 429}')]
 

@@ -14,7 +14,7 @@ from prizeledger.plans import predictions
 from prizeledger.plans.model import open_model, read_fact
 from prizeledger.sources.tables import checkpointed, read_table
 from tests.comparison import assert_same_rows
-from tests.tables import days_ago, fact, table, values
+from tests.tables import days_ago, fact, figures, table, values
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,7 @@ def test_proposed_causes_beat_the_commonest_cause(spark, large_dir, tmp_path):
     baseline = max(Counter(row.reviewed_cause for row in test).values()) / len(test)
     assert len(test) >= 100
     assert accuracy >= baseline + 0.25
-    score = spark.read.parquet(f"{tmp_path}/mismatch_causes_score").first()
+    score = figures(tmp_path, "mismatch_causes").values()
     assert tuple(score) == pytest.approx((len(test), accuracy, baseline))
 
 
@@ -71,7 +71,7 @@ def test_pool_estimates_beat_the_median(spark, large_dir, tmp_path):
     error = np.abs(np.log(test.predicted_usd) - actual).mean()
     baseline = np.abs(np.log(train.total_usd_prize.astype(float).median()) - actual).mean()
     assert error <= 0.6 * baseline
-    score = spark.read.parquet(f"{tmp_path}/pool_estimates_score").first()
+    score = figures(tmp_path, "pool_estimates").values()
     assert tuple(score) == pytest.approx((len(test), error, baseline), rel=1e-2)
 
 

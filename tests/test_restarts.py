@@ -12,7 +12,7 @@ from prizeledger.sources.progress import input_fingerprint, run_stages
 from prizeledger.sources.tables import read_table
 from prizeledger.sources.versions import VersionedTable
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.tables import table, values, write_folder
+from tests.tables import figures, table, values, write_folder
 
 
 class Stopped(Exception):
@@ -107,12 +107,14 @@ def deliveries(tmp_path_factory, messy) -> list[str]:
     return [first, second, first]
 
 
-def test_appending_in_batches_adds_no_key_and_no_update_twice(spark, deliveries, tmp_path):
+def test_appending_in_batches_adds_no_key_and_no_update_twice(spark, messy, deliveries, tmp_path):
     accepted = [
         corrections.append_unique_payouts(spark, batch, out_dir=str(tmp_path)).count()
         for batch in deliveries
     ]
     assert accepted[0] > 0 and accepted[1] > 0 and accepted[2] == 0
+    repeated = {row["update_id"] for row in messy["result_updates"][::2]}
+    assert figures(tmp_path, "unique_payouts") == {"appended": 0, "refused": len(repeated)}
     stored = VersionedTable(spark, f"{tmp_path}/unique_payouts", TABLES["result_updates"]).read()
     assert stored.select("update_id").dropna().distinct().count() == sum(accepted)
     ids = ["tournament_id", "player_id", "game_id"]
