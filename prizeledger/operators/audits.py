@@ -11,13 +11,7 @@ from prizeledger.functions.codes import is_known, standard_country
 from prizeledger.functions.money import misses_pool, nonzero, or_zero, recon_status, total
 from prizeledger.functions.periods import is_recent, month_start
 from prizeledger.operators.cleaning import first_listings
-from prizeledger.operators.dedup import (
-    best_first,
-    counted_copies,
-    dedup_best,
-    deduplicate,
-    digest_names,
-)
+from prizeledger.operators.dedup import best_first, counted_copies, dedup_best, deduplicate
 from prizeledger.operators.reconcile import paid_totals, published_pools
 from prizeledger.operators.skew import join_on, per_group
 from prizeledger.schemas import MONEY_SUM, PAYOUT_KEY
@@ -36,7 +30,7 @@ def cleaning_waterfall(
         "recent": recent,
         "known": recent & is_known(standard_country()),
     }
-    tallies = _versions(digest_names(staged)).groupBy("tournament_id").agg(
+    tallies = _versions(staged).groupBy("tournament_id").agg(
         F.sum(copies).alias("loaded_rows"),
         total(F.col("prize_usd") * copies).alias("loaded_usd"),
         *[F.count_if(test).alias(f"{name}_rows") for name, test in subsets.items()],
@@ -72,7 +66,7 @@ def _versions(staged: DataFrame) -> DataFrame:
 
     def mark_best(rows: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*PAYOUT_KEY).orderBy(*best_first()))
-        return counted_copies(rows).withColumn("is_best", place == 1)
+        return counted_copies(rows.repartition("tournament_id")).withColumn("is_best", place == 1)
 
     def add_best(rows: DataFrame) -> DataFrame:
         """A hot key cannot be ranked in full, so its best row comes again, without copies."""
@@ -103,7 +97,7 @@ def unknown_slot_loss(
         .groupBy("tournament_id")
         .agg(F.count("*").alias("slots_loaded"), total(nonzero()).alias("slot_usd"))
     )
-    affected = join_on(digest_names(staged), slots, ["tournament_id"], "left_semi")
+    affected = join_on(staged, slots, ["tournament_id"], "left_semi")
     merged = (
         deduplicate(affected)
         .groupBy("tournament_id")

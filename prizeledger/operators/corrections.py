@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from prizeledger.defaults import TOLERANCE
 from prizeledger.functions.money import or_zero, recon_status, total
 from prizeledger.functions.periods import month_start
-from prizeledger.operators.dedup import deduplicate, digest_names
+from prizeledger.operators.dedup import deduplicate
 from prizeledger.operators.quality import labelled
 from prizeledger.operators.reconcile import clean_payouts, paid_totals, published_pools
 from prizeledger.operators.skew import first_rows, join_on
@@ -126,8 +126,8 @@ def correction_impact(
     staged: DataFrame, updates: DataFrame, tournaments: DataFrame, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
     """Each corrected tournament's money and reconciliation status before and after its pull."""
-    pulls = checkpointed(digest_names(latest_pulls(updates)))
-    before = paid_totals(deduplicate(of_tournaments(digest_names(staged), pulls)), "prize_before")
+    pulls = checkpointed(latest_pulls(updates))
+    before = paid_totals(deduplicate(of_tournaments(staged, pulls)), "prize_before")
     return (
         paid_totals(deduplicate(pulls), "prize_after")
         .join(before, "tournament_id", "left")
@@ -148,7 +148,7 @@ def monthly_summary(
 ) -> DataFrame:
     """The clean payouts and their money per month, game and country."""
     return (
-        clean_payouts(digest_names(staged), tournaments, tolerance)
+        clean_payouts(staged, tournaments, tolerance)
         .groupBy(month_start(), "game_id", "country_code")
         .agg(F.count("*").alias("payouts"), or_zero(total()).alias("prize_usd"))
     )

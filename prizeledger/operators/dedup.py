@@ -1,6 +1,13 @@
-"""De-duplication of staged payouts. It runs before cleaning, on the values as they were loaded."""
+"""De-duplication of staged payouts. It runs before cleaning, on the values as they were loaded.
 
-from pyspark.sql import Column, DataFrame
+There are two passes: exact copies go first, then rival versions of one payout. A player's rows
+in one tournament are told apart by a 64-bit digest of their content. That way the copied names,
+more than half of a row's bytes, stay out of the shuffle unless the caller reads them.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prizeledger.functions.codes import UNKNOWN_COUNTRY, team_flag
@@ -9,15 +16,24 @@ from prizeledger.operators.ordering import running_sums
 from prizeledger.operators.skew import first_rows, per_group
 from prizeledger.schemas import PAYOUT, PAYOUT_KEY
 
+_NAMES = ("game_name", "tournament_name")
+
 # Copies are numbered in bands of 2^18 load positions, which bounds the rows of a task.
 _BAND_BITS = 18
 
 
 def counted_copies(payouts: DataFrame) -> DataFrame:
     """The first of all rows that are equal in everything but ``row_seq``, and their ``copies``."""
-    values = [name for name in payouts.columns if name != "row_seq"]
-    first, copies = F.min("row_seq").alias("row_seq"), F.count("*").alias("copies")
-    return payouts.groupBy(values).agg(first, copies)
+    values = [name for name in payouts.columns if name not in ("row_seq", *_NAMES)]
+    return (
+        payouts.groupBy(*values, digest(*_NAMES))
+        .agg(
+            F.min("row_seq").alias("row_seq"),
+            F.count("*").alias("copies"),
+            *[F.any_value(name).alias(name) for name in _NAMES],
+        )
+        .select(*payouts.columns, "copies")
+    )
 
 
 def dedup_exact(payouts: DataFrame) -> DataFrame:
@@ -43,34 +59,54 @@ def best_first() -> list[Column]:
 
 def dedup_best(payouts: DataFrame) -> DataFrame:
     """Keep the best row by ``preference`` per tournament, player, game and stage."""
-    return first_rows(payouts, PAYOUT_KEY, best_first())
+    # The last three never decide. Being sorted by, they are never pruned either, so callers that
+    # read different columns of the result still share one shuffle.
+    order = [*best_first(), "country_code", "teamplay", "region_tag"]
+    return first_rows(payouts, PAYOUT_KEY, order)
 
 
-def both_passes(payouts: DataFrame, keep_unnamed: bool = False) -> DataFrame:
+def both_passes(
+    payouts: DataFrame, keep_unnamed: bool = False, colocated: bool = False
+) -> DataFrame:
     """Remove exact copies, then rival versions.
 
     Unnamed roster slots look like copies of one player and are merged, which loses their money.
-    ``keep_unnamed`` lets them all through instead.
+    ``keep_unnamed`` lets them all through instead. Each pass combines rows before it shuffles
+    them; ``colocated`` promises that every tournament fits a task, so that one sort does it all.
     """
     if keep_unnamed:
         unnamed = F.isnull("player_id")
-        return both_passes(payouts.where(~unnamed)).unionByName(payouts.where(unnamed))
-    return dedup_best(dedup_exact(payouts))
+        named = both_passes(payouts.where(~unnamed), colocated=colocated)
+        return named.unionByName(payouts.where(unnamed))
+    return _in_one_sort(payouts) if colocated else dedup_best(dedup_exact(payouts))
 
 
 def deduplicate(payouts: DataFrame, keep_unnamed: bool = False) -> DataFrame:
     """``both_passes`` in a single shuffle for all but the hot tournaments."""
-    return per_group(payouts, "tournament_id", lambda rows: both_passes(rows, keep_unnamed))
+    passes = partial(both_passes, keep_unnamed=keep_unnamed)
+    return per_group(payouts, "tournament_id", passes, colocated=partial(passes, colocated=True))
 
 
-def digest_names(payouts: DataFrame) -> DataFrame:
-    """Replace the two copied names, more than half of a row's bytes, by one 64-bit digest.
+def _in_one_sort(payouts: DataFrame) -> DataFrame:
+    """Sorted by key and content, copies follow their first row and rivals are neighbours.
 
-    For callers that don't return the names: de-duplication only asks whether they are equal
-    between rows that agree in everything else.
+    Most rows have no rival, and their preference is never computed.
     """
-    names = ("game_name", "tournament_name")
-    return payouts.withColumn("names_digest", digest(*names)).drop(*names)
+    content, player = F.col("content"), F.col("player_id")
+    in_order = Window.partitionBy("tournament_id").orderBy(*PAYOUT_KEY[1:], content, "row_seq")
+    before, after = (player.eqNullSafe(F.lag(player, step).over(in_order)) for step in (1, -1))
+    values = [name for name in PAYOUT.names if name not in _NAMES]
+    return (
+        payouts.withColumn("names", digest(*_NAMES))
+        .repartition("tournament_id")
+        .withColumn("content", digest(*values, "names"))
+        .withColumns({"previous": F.lag(content).over(in_order), "has_rival": before | after})
+        .where(~(F.col("has_rival") & content.eqNullSafe(F.col("previous"))))
+        .withColumn("rank", F.when(F.col("has_rival"), F.struct(*preference())))
+        .withColumn("best", F.max("rank").over(Window.partitionBy(*PAYOUT_KEY)))
+        .where(F.col("rank").eqNullSafe(F.col("best")))
+        .select(payouts.columns)
+    )
 
 
 def row_fingerprint(payouts: DataFrame) -> DataFrame:

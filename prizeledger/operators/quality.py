@@ -62,8 +62,8 @@ def key_violations(tournaments: DataFrame, games: DataFrame, payouts: DataFrame)
 
 
 def require_none(violations: DataFrame, constraint: str) -> None:
-    """Raise ``ConstraintError``, with a few examples, if a check found anything."""
-    examples = [row.asDict() for row in violations.take(3)]
+    """Raise ``ConstraintError``, with the worst examples, if a check found anything."""
+    examples = [row.asDict() for row in violations.orderBy(F.desc("row_count")).take(3)]
     if examples:
         raise ConstraintError(f"{constraint} is violated, for example by {examples}")
 

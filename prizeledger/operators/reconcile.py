@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,23 +60,23 @@ def judged_payouts(
     """
     pools = published_pools(tournaments)
     verdict = misses_pool("prize_players", "pool_usd", tolerance).alias("unreconciled")
-    columns = [name for name in PAYOUT.names if name in staged.columns]
 
-    def cleaned(rows: DataFrame) -> DataFrame:
-        return normalize_payouts(both_passes(rows, keep_unnamed).select(columns))
+    def cleaned(rows: DataFrame, colocated: bool) -> DataFrame:
+        return normalize_payouts(both_passes(rows, keep_unnamed, colocated).select(PAYOUT.names))
 
     def by_window(rows: DataFrame) -> DataFrame:
         paid = F.sum("prize_usd").over(Window.partitionBy("tournament_id"))
-        summed = cleaned(rows).withColumn("prize_players", paid)
-        return summed.join(pools, "tournament_id", "left").select(*columns, verdict)
+        summed = cleaned(rows, colocated=True).withColumn("prize_players", paid)
+        return summed.join(pools, "tournament_id", "left").select(*PAYOUT.names, verdict)
 
-    def by_join(rows: DataFrame) -> DataFrame:
-        payouts = cleaned(rows)
+    def by_join(rows: DataFrame, few: bool = False) -> DataFrame:
+        payouts = cleaned(rows, colocated=False)
         summed = paid_totals(payouts).join(pools, "tournament_id", "left")
-        return join_on(payouts, summed.select("tournament_id", verdict), ["tournament_id"])
+        verdicts = summed.select("tournament_id", verdict)
+        return join_on(payouts, F.broadcast(verdicts) if few else verdicts, ["tournament_id"])
 
     identified = staged.where(F.isnotnull("tournament_id"))
-    return per_group(identified, "tournament_id", spread=by_join, colocated=by_window)
+    return per_group(identified, "tournament_id", by_join, by_window, partial(by_join, few=True))
 
 
 def reconciled_only(judged: DataFrame) -> DataFrame:

@@ -21,31 +21,33 @@ _HEADROOM = 100
 
 
 def per_group(
-    rows: DataFrame, key: str, spread: Transform, colocated: Transform | None = None
+    rows: DataFrame,
+    key: str,
+    spread: Transform,
+    colocated: Transform,
+    spread_few: Transform | None = None,
 ) -> DataFrame:
     """Apply a transformation that looks at one ``key`` at a time, with few shuffles and no skew.
 
-    Ordinary groups are shuffled once by the key; every aggregation, window and join on keys that
-    include it then runs in place. Hot groups skip that shuffle and go through ``spread``, which
-    must combine rows before it shuffles them. ``colocated`` may give the same result in a way
-    that is only safe for ordinary groups, such as a window over the key.
+    The transformation comes in forms that give the same result. ``colocated`` gets the ordinary
+    groups. It may shuffle by the key, so that all its windows, aggregations and joins run in
+    place. ``spread`` gets the hot groups, and must combine rows by finer keys before it shuffles.
+    ``spread_few`` replaces it when there are at most 1,000 keys, so it may broadcast a row per key.
 
     Finding the hot groups runs one job that reads just the key column.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     sizes = rows.groupBy(key).agg(F.count("*").alias("size")).where(F.col("size") > hot_rows)
     largest = sizes.orderBy(F.desc("size")).take(_NAMED_KEYS)
+    if not largest:
+        return colocated(rows)
     if len(largest) == _NAMED_KEYS and largest[-1]["size"] > _HEADROOM * hot_rows:
         return spread(rows)
 
-    colocated = colocated or spread
-    if not largest:
-        return colocated(rows.repartition(key))
     hot_keys = [group[key] for group in largest]
     named = F.col(key).isin([value for value in hot_keys if value is not None])
     is_hot = named | F.isnull(key) if None in hot_keys else named & F.isnotnull(key)
-    ordinary = colocated(rows.where(~is_hot).repartition(key))
-    return ordinary.unionByName(spread(rows.where(is_hot)))
+    return colocated(rows.where(~is_hot)).unionByName((spread_few or spread)(rows.where(is_hot)))
 
 
 def join_on(

@@ -44,15 +44,15 @@ class Model:
         return cleaning.clean_tournaments(self.staged("tournaments"), self.staged("games"))
 
     def payouts(self) -> DataFrame:
-        """The de-duplicated payouts, not yet cleaned. The copied names may be missing."""
-        return dedup.deduplicate(dedup.digest_names(self.staged("player_results")))
+        """The de-duplicated payouts, not yet cleaned."""
+        return dedup.deduplicate(self.staged("player_results"))
 
     def recon(self) -> DataFrame:
         """Each tournament's pool against its payouts."""
         return reconcile.prize_recon(self.tournaments(), self.payouts())
 
     def fact(self) -> DataFrame:
-        """The clean payout fact. The copied names may be missing."""
+        """The clean payout fact."""
         return reconcile.reconciled_only(self._judged())
 
     def for_many_reports(self) -> "Model":
@@ -62,8 +62,7 @@ class Model:
         return _Checkpointed(self.spark, self.folder, judged)
 
     def _judged(self) -> DataFrame:
-        staged = dedup.digest_names(self.staged("player_results"))
-        return reconcile.judged_payouts(staged, self.staged("tournaments"))
+        return reconcile.judged_payouts(self.staged("player_results"), self.staged("tournaments"))
 
 
 @dataclass(frozen=True)

@@ -26,18 +26,19 @@ RIVALS = [
 ]
 
 
-@pytest.mark.parametrize("narrow", [False, True])
-def test_which_of_two_rival_rows_survives(spark, narrow):
+@pytest.mark.parametrize("colocated", [False, True])
+def test_which_of_two_rival_rows_survives(spark, colocated):
     usual = {"tournament_id": 1, "country_code": "us", "prize_usd": 100}
     rows = [{**usual, "player_id": n, **row} for n, case in enumerate(RIVALS) for row in case[:2]]
     staged = table(spark, "player_results", rows)
-    survivors = dedup.deduplicate(dedup.digest_names(staged) if narrow else staged)
+    survivors = dedup.both_passes(staged, colocated=colocated)
     assert values(survivors, "row_seq") == [2 * n + 1 + case[2] for n, case in enumerate(RIVALS)]
 
 
-def test_a_late_copy_does_not_revive_an_older_version(spark):
+@pytest.mark.parametrize("colocated", [False, True])
+def test_a_late_copy_does_not_revive_an_older_version(spark, colocated):
     staged = table(spark, "player_results", [{"country_code": code} for code in ("us", "de", "us")])
-    assert values(dedup.deduplicate(staged), "country_code") == ["de"]
+    assert values(dedup.both_passes(staged, colocated=colocated), "country_code") == ["de"]
 
 
 def test_unnamed_slots_merge_unless_they_are_kept(spark):

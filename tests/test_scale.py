@@ -30,6 +30,14 @@ def test_the_clean_fact_scans_and_shuffles_the_payouts_once(spark, sample_dir, c
     assert plan.count("Exchange") == 2
 
 
+def test_a_hot_tournament_is_never_shuffled_by_its_id(spark, sample_dir, configure):
+    configure({skew.HOT_ROWS_SETTING: 1_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = final_plan(views.game_country(read_fact(spark, sample_dir)))
+    assert plan.count("BroadcastHashJoin") == 1
+    assert "coalesce(tournament_id" not in "".join(re.findall("Exchange hashpartitioning.*", plan))
+    assert len(re.findall(r"- Exchange hashpartitioning\(.*player_id", plan)) == 2
+
+
 def test_filters_and_columns_reach_the_scan_of_a_stored_fact(spark, messy_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     plan = final_plan(views.game_country(checkpointed(read_fact(spark, messy_dir))))
