@@ -76,16 +76,20 @@ class _Checkpointed(Model):
         return reconcile.reconciled_only(self.judged)
 
 
-class Warehouse(Model):
+class _WarehouseStaging(Model):
+    """The model derived afresh from the staging tables of a warehouse."""
+
+    def staged(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/stg_{name}")
+
+
+class Warehouse(_WarehouseStaging):
     """The model as a warehouse rebuild has stored it."""
 
     def table(self, name: str) -> DataFrame:
         """Any stored table, by name."""
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
-    def staged(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/stg_{name}")
-
     def listings(self) -> DataFrame:
         return self.tournaments()
 
@@ -105,12 +109,16 @@ class Warehouse(Model):
         return self
 
 
-def open_model(spark: SparkSession, data_dir: str) -> Model:
-    """The stored model if ``data_dir`` is a warehouse, else the derived one."""
+def open_model(spark: SparkSession, data_dir: str, derive: bool = False) -> Model:
+    """The stored model if ``data_dir`` is a warehouse, else the derived one.
+
+    Jobs that replace model tables must ``derive`` them, lest they read what they overwrite.
+    """
     if is_unfinished(spark, data_dir):
         raise UnfinishedError(f"The rebuild of {data_dir} has not finished; run it again first.")
-    stored = is_committed(spark, f"{data_dir}/{CLEAN_FACT}")
-    return (Warehouse if stored else Model)(spark, data_dir)
+    if not is_committed(spark, f"{data_dir}/{CLEAN_FACT}"):
+        return Model(spark, data_dir)
+    return _WarehouseStaging(spark, data_dir) if derive else Warehouse(spark, data_dir)
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def build_star_schema(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Replace both dimensions and both facts; return their rows, money and rows without a game."""
-    model = open_model(spark, data_dir)
+    model = open_model(spark, data_dir, derive=True)
     payouts = dedup.deduplicate(model.staged("player_results"))
     out_dir = output_folder(spark, out_dir, "star")
     tables, violations = write_star(model.tournaments(), model.staged("games"), payouts, out_dir)
@@ -50,7 +50,7 @@ def store_reconciliation(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Store the reconciliation as a table, for readers who shouldn't pay for it on each query."""
-    recon = open_model(spark, data_dir).recon()
+    recon = open_model(spark, data_dir, derive=True).recon()
     return materialize(recon, output_folder(spark, out_dir, "star"), RECON_TABLE)
 
 

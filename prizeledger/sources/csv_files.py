@@ -148,28 +148,32 @@ def _replace_all(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
 def _number_lines(scan: DataFrame, kept: dict[str, Column], skipped_headers: int) -> DataFrame:
     """Number the rows of a file scan without sorting them.
 
-    A task reads its file splits in sequence, also when it is retried, so a row's place in its
-    split is known. Only the splits, one row each, are put in order to find where they start.
+    A task reads its file splits in sequence, so a row's place in its split is known. Only the
+    splits, one row each, are put in order to find where they end. The scan is checkpointed because
+    Spark cuts the files differently once the number of executors has changed.
     """
     split = ["path", "split_start"]
-    placed = scan.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("scan_id"),
-        *[value.alias(name) for name, value in kept.items()],
+    placed = checkpointed(
+        scan.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("scan_id"),
+            *[value.alias(name) for name, value in kept.items()],
+        )
     )
-    splits = placed.groupBy(split).agg(F.max("scan_id").alias("last"), F.count("*").alias("lines"))
-    in_folder = Window.orderBy(*split)
-    ends = splits.withColumns(
-        {
-            "last_id": F.sum("lines").over(in_folder),
-            "last_no": F.sum("lines").over(in_folder.partitionBy("path")) + skipped_headers,
-        }
+    # The parts of a folder that Spark wrote count as one file; part 100000 follows part 99999.
+    in_order = Window.orderBy("file_name", F.length("path"), *split)
+    ends = (
+        placed.groupBy(split)
+        .agg(F.max("scan_id").alias("last"), F.count("*").alias("lines"))
+        .withColumn("file_name", F.regexp_replace("path", r"(?<=\.csv)/part-[^/]*$", ""))
+        .withColumn("last_id", F.sum("lines").over(in_order))
+        .withColumn("last_no", F.sum("lines").over(in_order.partitionBy("file_name")))
     )
     from_end = F.col("last") - F.col("scan_id")
     return placed.join(broadcast_if_small(ends, _MAX_BROADCAST_SPLITS), split).select(
         (F.col("last_id") - from_end).alias("line_id"),
-        F.regexp_replace("path", r"(?<=\.csv)/part-[^/]*$", "").alias("file_name"),
-        (F.col("last_no") - from_end).alias("line_no"),
+        "file_name",
+        (F.col("last_no") - from_end + skipped_headers).alias("line_no"),
         *kept,
     )

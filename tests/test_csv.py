@@ -76,6 +76,7 @@ def test_lines_are_numbered_in_file_order_however_the_files_are_split(spark, tmp
         (tmp_path / f"{name}.csv").write_text("".join(f"{name}{n}\n" for n in range(size)))
     expected = [(n + 1, f"{name}{n}") for name, size in sizes.items() for n in range(size)]
     lines = csv_files.read_lines(spark, str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": 1_100})
     assert values(lines, "line_id", "line_no", "line_text") == [
         (line_id, *line) for line_id, line in enumerate(expected, start=1)
     ]

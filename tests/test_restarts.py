@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prizeledger.operators.corrections import latest_pulls, monthly_summary, replace_tournaments
-from prizeledger.plans import analysis, corrections, refresh, refresh_sql
+from prizeledger.plans import analysis, corrections, refresh, refresh_sql, warehouse, warehouse_sql
 from prizeledger.schemas import GAME, MONTHLY_SUMMARY, TABLES
 from prizeledger.sources.progress import input_fingerprint, run_stages
 from prizeledger.sources.tables import read_table
@@ -79,6 +79,13 @@ def test_a_stopped_rebuild_goes_on_where_it_was(spark, messy_dir, tmp_path, job,
     assert_same_rows(spark.sql("SELECT * FROM v_game_total").collect(), stored.collect())
 
 
+def test_the_star_can_be_rebuilt_inside_its_warehouse(spark, messy_dir, tmp_path):
+    folder = str(tmp_path)
+    refresh.warehouse_rebuild(spark, messy_dir, out_dir=folder, source="tables")
+    rebuilt = warehouse.build_star_schema(spark, folder, out_dir=folder)
+    assert_matches_sql(rebuilt, warehouse_sql.BUILD_STAR_SCHEMA, messy_dir)
+
+
 def test_a_second_report_refresh_replaces_the_tables(spark, messy_dir, tmp_path):
     first, second = (
         refresh.report_refresh(spark, messy_dir, out_dir=str(tmp_path)).collect() for _ in range(2)
