@@ -1,6 +1,7 @@
 """Loading CSV files into the three staging tables, and exporting those tables again."""
 
 import logging
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import Literal
 
@@ -35,13 +36,14 @@ def load_staging(
     * 'records': well-formed files whose quoted fields may hold line breaks, as the ingest writes.
     """
     out_dir = output_folder(spark, out_dir, "staging")
-    records = _records_by_kind(spark, data_dir, out_dir, source)
+    read_records = _record_reader(spark, data_dir, out_dir, source)
 
     def load(kind: FileKind) -> DataFrame:
-        staged, rejected = _load_table(records[kind], kind, out_dir)
+        records = read_records(kind)
+        staged, rejected = _load_table(records, kind, out_dir)
         first_rows = "\n".join(map(str, quality.preview(staged).collect()))
         log.info("First rows of %s:\n%s", kind.table, first_rows)
-        return loading.load_account(records[kind], staged, rejected, kind)
+        return loading.load_account(records, staged, rejected, kind)
 
     accounts = concurrently(spark, *[partial(load, kind) for kind in FILE_KINDS])
     return materialize(reduce(DataFrame.unionByName, accounts), out_dir, "load_report")
@@ -101,23 +103,17 @@ def preview(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     return quality.preview(read_staged(spark, data_dir, "player_results"), n)
 
 
-def _records_by_kind(
+def _record_reader(
     spark: SparkSession, data_dir: str, out_dir: str, source: CsvSource
-) -> dict[FileKind, DataFrame]:
+) -> Callable[[FileKind], DataFrame]:
+    """Do what the three kinds of file share, and return how to get the records of each."""
     if source == "lines":
-        lines = csv_files.read_lines(spark, data_dir)
-        return {kind: loading.records_of(lines, kind) for kind in FILE_KINDS}
+        return partial(loading.records_of, csv_files.read_lines(spark, data_dir))
     if source == "records":
-        return {
-            kind: csv_files.read_records(spark, f"{data_dir}/*{kind.ending}", kind.record)
-            for kind in FILE_KINDS
-        }
+        return lambda kind: csv_files.read_records(spark, f"{data_dir}/*{kind.ending}", kind.record)
     archive = read_table(spark, data_dir, "csv_lines")
     csv_files.write_bundle(archive, out_dir, [kind.ending for kind in FILE_KINDS])
-    return {
-        kind: loading.records_of(csv_files.read_bundle(spark, out_dir, kind.ending), kind)
-        for kind in FILE_KINDS
-    }
+    return lambda kind: loading.records_of(csv_files.read_bundle(spark, out_dir, kind.ending), kind)
 
 
 def _load_archived(

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from prizeledger.functions.parsing import parse_as
 from prizeledger.schemas import TEXT
 from prizeledger.sources.folders import is_file, matching
-from prizeledger.sources.tables import broadcast_if_small
+from prizeledger.sources.tables import broadcast_if_small, checkpointed
 
 # Spark's own defaults escape with backslashes and trim white space when writing.
 _DIALECT = {
