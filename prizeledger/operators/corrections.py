@@ -18,12 +18,37 @@ from prizeledger.operators.quality import labelled
 from prizeledger.operators.reconcile import clean_payouts, paid_totals, published_pools
 from prizeledger.operators.skew import first_rows, join_on
 from prizeledger.schemas import ID, INSTANT, PAYOUT, PAYOUT_KEY
-from prizeledger.sources.tables import checkpointed
+from prizeledger.sources.tables import broadcast_if_small, checkpointed
 
 SUMMARY_CELL = ("month_start", "game_id", "country_code")
 RESTATED_VALUES = ("end_date", "country_code", "prize_usd")
 
-_TOURNAMENT = ["tournament_id"]
+# About 100 MB as a hash table.
+_MAX_BROADCAST_IDS = 2_000_000
+
+
+class Touched:
+    """The tournaments that a batch of updates names.
+
+    A daily batch names few. They are then broadcast, and the stored table is divided without a
+    shuffle; for a larger batch it is shuffled by tournament.
+    """
+
+    def __init__(self, updates: DataFrame) -> None:
+        ids = updates.select("tournament_id").dropna().distinct()
+        self._ids = broadcast_if_small(ids, _MAX_BROADCAST_IDS)
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The rows of these tournaments."""
+        return join_on(rows, self._ids, ["tournament_id"], "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        return join_on(rows, self._ids, ["tournament_id"], "left_anti")
+
+    def replace(self, stored: DataFrame, pulls: DataFrame) -> DataFrame:
+        """The stored rows, with those of these tournaments replaced by ``pulls``."""
+        return self.outside(stored).unionByName(pulls.select(stored.columns))
 
 
 def as_feed_rows(payouts: DataFrame) -> DataFrame:
@@ -44,7 +69,8 @@ def new_unique_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
     keyed = F.isnotnull("tournament_id") & F.isnotnull("player_id") & F.isnotnull("game_id")
     firsts = first_rows(updates.where(keyed), PAYOUT_KEY, ["update_id"])
     unkeyed = updates.where(~keyed).distinct()
-    return join_on(firsts, stored.where(keyed), PAYOUT_KEY, "left_anti").unionByName(
+    rivals = Touched(updates).inside(stored.where(keyed))
+    return join_on(firsts, rivals, PAYOUT_KEY, "left_anti").unionByName(
         unkeyed.join(stored.where(~keyed), "update_id", "left_anti")
     )
 
@@ -53,7 +79,7 @@ def merge_corrections(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per key, from the most recent pull, with the ``outcome`` of the merge.
 
     Stored rows remember their pull and compete like any update, so an old or repeated batch
-    changes nothing. The merge is a single aggregation.
+    changes nothing. The merge is a single aggregation over the tournaments that the batch names.
     """
     values = [name for name in updates.columns if name not in PAYOUT_KEY]
     recency = F.struct("pulled_at", "prize_usd", "update_id")
@@ -63,42 +89,33 @@ def merge_corrections(stored: DataFrame, updates: DataFrame) -> DataFrame:
         .when(F.col("was") == F.struct(*RESTATED_VALUES), "unchanged")
         .otherwise("updated")
     )
-    return (
-        labelled("side", {"stored": stored, "update": updates})
-        .where(F.isnotnull("tournament_id"))
+    touched = Touched(updates)
+    merged = (
+        labelled("side", {"stored": touched.inside(stored), "update": updates})
         .groupBy(*PAYOUT_KEY)
         .agg(F.max_by(F.struct(*values), recency).alias("winner"), F.max(was).alias("was"))
         .select(*PAYOUT_KEY, "winner.*", "was")
         .select(*updates.columns, outcome.alias("outcome"))
     )
+    others = touched.outside(stored).withColumn("outcome", F.lit("unchanged"))
+    return merged.unionByName(others).where(F.isnotnull("tournament_id"))
 
 
 def latest_pulls(updates: DataFrame, applied: DataFrame | None = None) -> DataFrame:
     """The rows of each tournament's latest pull, once each, with ``update_id`` as ``row_seq``.
 
-    ``applied`` holds rows that earlier calls returned. They take part for the tournaments in
-    ``updates``, so an old pull never displaces a newer one, and a pull may arrive in pieces.
+    ``applied`` holds what earlier calls returned for the same tournaments. Those rows take part,
+    so an old pull never displaces a newer one, and a pull may arrive in pieces.
     """
     rows = updates.where(F.isnotnull("tournament_id")).withColumnRenamed("update_id", "row_seq")
     if applied is not None:
-        rows = rows.unionByName(of_tournaments(applied, rows))
+        rows = rows.unionByName(applied)
     latest = rows.groupBy("tournament_id").agg(F.max("pulled_at").alias("pulled_at"))
     return join_on(rows, latest, ["tournament_id", "pulled_at"], "left_semi").distinct()
 
 
-def of_tournaments(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose tournament occurs in ``others``."""
-    return join_on(rows, others.select(_TOURNAMENT).distinct(), _TOURNAMENT, "left_semi")
-
-
-def replace_tournaments(stored: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The stored rows, with every pulled tournament's rows replaced by those of its pull."""
-    untouched = join_on(stored, pulls.select(_TOURNAMENT).distinct(), _TOURNAMENT, "left_anti")
-    return untouched.unionByName(pulls.select(stored.columns))
-
-
-def replacement_report(before: DataFrame, pulls: DataFrame) -> DataFrame:
-    """Per tournament: its rows before and after ``replace_tournaments``, and the players lost."""
+def replacement_report(before: DataFrame, pulls: DataFrame, touched: Touched) -> DataFrame:
+    """Per tournament: its rows before and after ``Touched.replace``, and the players lost."""
     old, new = F.col("side") == "old", F.col("side") == "new"
     rows = labelled("side", {"old": before, "new": pulls.select(before.columns)})
     repulled = F.bool_or(new)
@@ -113,7 +130,7 @@ def replacement_report(before: DataFrame, pulls: DataFrame) -> DataFrame:
         )
     )
     removed = (
-        of_tournaments(rows.where(F.isnotnull("player_id")), pulls)
+        touched.inside(rows.where(F.isnotnull("player_id")))
         .groupBy("tournament_id", "player_id")
         .agg(F.bool_or(new).alias("stays"))
         .groupBy("tournament_id")
@@ -127,7 +144,7 @@ def correction_impact(
 ) -> DataFrame:
     """Each corrected tournament's money and reconciliation status before and after its pull."""
     pulls = checkpointed(latest_pulls(updates))
-    before = paid_totals(deduplicate(of_tournaments(staged, pulls)), "prize_before")
+    before = paid_totals(deduplicate(Touched(pulls).inside(staged)), "prize_before")
     return (
         paid_totals(deduplicate(pulls), "prize_after")
         .join(before, "tournament_id", "left")

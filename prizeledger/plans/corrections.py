@@ -61,8 +61,8 @@ def replace_repulled_tournaments(
     table = _table(out_dir, "current_payouts", staged)
     before = table.latest() if table.versions() else staged
     pulls = _PullHistory(table, read_table(spark, data_dir, "result_updates"))
-    pulls.commit(corrections.replace_tournaments(before, pulls.incoming))
-    return corrections.replacement_report(before, pulls.incoming)
+    pulls.commit(pulls.touched.replace(before, pulls.incoming))
+    return corrections.replacement_report(before, pulls.incoming, pulls.touched)
 
 
 def refresh_monthly_summary(
@@ -81,9 +81,8 @@ def refresh_monthly_summary(
     before = table.latest() if table.versions() else table.commit(summarise(staged))
 
     pulls = _PullHistory(table, read_table(spark, data_dir, "result_updates"))
-    current = corrections.replace_tournaments(staged, pulls.applied)
-    withdrawn = summarise(corrections.of_tournaments(current, pulls.incoming))
-    after = pulls.commit(corrections.restate_summary(before, withdrawn, summarise(pulls.incoming)))
+    withdrawn, added = summarise(pulls.outgoing(staged)), summarise(pulls.incoming)
+    after = pulls.commit(corrections.restate_summary(before, withdrawn, added))
     return corrections.changed_cells(before, after)
 
 
@@ -100,7 +99,7 @@ def correction_impact(
 
 
 class _PullHistory:
-    """The pulls that a table already reflects (``applied``) and those it is to get (``incoming``).
+    """The pulls that a table already reflects, and the ``incoming`` ones that it is to get.
 
     The history is stored beside the table, under the same version numbers. It is written first,
     and counts only once the table's version is committed, so the two never disagree.
@@ -111,13 +110,20 @@ class _PullHistory:
         self._table = table
         self._history = VersionedTable(table.spark, f"{table.folder}_pulls", layout)
         current = set(table.versions()[-1:]) & set(self._history.versions())
-        self.applied = self._history.read(list(current))
-        self.incoming = checkpointed(corrections.latest_pulls(updates, self.applied))
+        self._applied = self._history.read(list(current))
+        self.touched = corrections.Touched(updates)
+        self._earlier = self.touched.inside(self._applied)
+        self.incoming = checkpointed(corrections.latest_pulls(updates, self._earlier))
+
+    def outgoing(self, staged: DataFrame) -> DataFrame:
+        """What the touched tournaments have been so far: an earlier pull, or their staged rows."""
+        loaded = self.touched.inside(staged)
+        return corrections.Touched(self._earlier).replace(loaded, self._earlier)
 
     def commit(self, rows: DataFrame) -> DataFrame:
         """Commit ``rows``, which must reflect the incoming pulls, as the table's next version."""
         version = self._table.next_version()
-        self._history.commit(corrections.replace_tournaments(self.applied, self.incoming), version)
+        self._history.commit(self.touched.replace(self._applied, self.incoming), version)
         return self._table.commit(rows, version)
 
 

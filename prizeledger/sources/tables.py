@@ -43,8 +43,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Compute the rows, and mark them for broadcast only if there are at most ``max_rows``."""
-    rows = checkpointed(rows)
+    """Count the rows, and mark them for broadcast only if there are at most ``max_rows``."""
     return rows.hint("broadcast") if rows.count() <= max_rows else rows
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from prizeledger.operators.corrections import latest_pulls, monthly_summary, replace_tournaments
+from prizeledger.operators.corrections import Touched, latest_pulls, monthly_summary
 from prizeledger.plans import analysis, corrections, refresh, refresh_sql, warehouse, warehouse_sql
 from prizeledger.schemas import GAME, MONTHLY_SUMMARY, TABLES
 from prizeledger.sources.progress import input_fingerprint, run_stages
@@ -157,6 +157,6 @@ def test_the_restated_summary_equals_a_full_rebuild(spark, messy_dir, deliveries
         read_table(spark, messy_dir, name)
         for name in ("player_results", "result_updates", "tournaments")
     )
-    rebuilt = monthly_summary(replace_tournaments(staged, latest_pulls(updates)), tournaments)
+    rebuilt = monthly_summary(Touched(updates).replace(staged, latest_pulls(updates)), tournaments)
     stored = VersionedTable(spark, f"{tmp_path}/monthly_summary", MONTHLY_SUMMARY).latest()
     assert_same_rows(stored.collect(), rebuilt.collect())

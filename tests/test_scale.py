@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.catalog import all_jobs
-from prizeledger.operators import allocation, ordering, skew, views
+from prizeledger.operators import allocation, corrections, ordering, skew, views
 from prizeledger.plans.model import read_fact
 from prizeledger.sources import tables
 from prizeledger.sources.tables import checkpointed
@@ -114,6 +114,15 @@ def test_the_prize_split_spreads_a_huge_roster(skewed):
     assert re.search(r"SortMergeJoin\(skew=true\).*team_id", plan)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_the_tournaments_of_a_batch_are_broadcast_only_if_few(skewed, monkeypatch, limit, join):
+    monkeypatch.setattr(corrections, "_MAX_BROADCAST_IDS", limit)
+    stored = skewed.withColumnRenamed("key", "tournament_id")
+    others = corrections.Touched(stored.where("id < 3")).outside(stored)
+    assert join in final_plan(others)
+    assert others.count() == 39_998
+
+
 def route(spark, keys: list) -> dict:
     """Which way ``per_group`` sends each key."""
 
