@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prizeledger.defaults import TOLERANCE
 from prizeledger.operators import corrections, dedup
 from prizeledger.plans.model import read_staged
-from prizeledger.schemas import MONTHLY_SUMMARY, PAYOUT_KEY
+from prizeledger.schemas import MONTHLY_SUMMARY, PAYOUT_KEY, TABLES
 from prizeledger.sources.folders import output_folder
 from prizeledger.sources.progress import report_figures
 from prizeledger.sources.tables import checkpointed, read_table
@@ -29,9 +29,7 @@ def append_unique_payouts(
     """
     out_dir = output_folder(spark, out_dir, "corrections")
     updates = read_table(spark, data_dir, "result_updates")
-    table = _table(out_dir, "unique_payouts", updates)
-    if not table.versions():
-        table.commit(_loaded_payouts(spark, data_dir))
+    table = _keyed_payouts(spark, data_dir, f"{out_dir}/unique_payouts")
     accepted = table.commit(corrections.new_unique_rows(table.read(), updates))
     offered, added = updates.select("update_id").distinct().count(), accepted.count()
     report_figures(spark, out_dir, "unique_payouts", appended=added, refused=offered - added)
@@ -42,10 +40,10 @@ def upsert_payout_corrections(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed into the table ``merged_payouts``; the most recent pull wins per key."""
+    out_dir = output_folder(spark, out_dir, "corrections")
     updates = read_table(spark, data_dir, "result_updates")
-    table = _table(output_folder(spark, out_dir, "corrections"), "merged_payouts", updates)
-    stored = table.latest() if table.versions() else _loaded_payouts(spark, data_dir)
-    merged = table.commit(corrections.merge_corrections(stored, updates))
+    table = _keyed_payouts(spark, data_dir, f"{out_dir}/merged_payouts")
+    merged = table.commit(corrections.merge_corrections(table.latest(), updates))
     return merged.select(*PAYOUT_KEY, *corrections.RESTATED_VALUES, "outcome")
 
 
@@ -58,7 +56,7 @@ def replace_repulled_tournaments(
     """
     out_dir = output_folder(spark, out_dir, "corrections")
     staged = read_staged(spark, data_dir, "player_results")
-    table = _table(out_dir, "current_payouts", staged)
+    table = VersionedTable(spark, f"{out_dir}/current_payouts", staged.schema)
     before = table.latest() if table.versions() else staged
     pulls = _PullHistory(table, read_table(spark, data_dir, "result_updates"))
     pulls.commit(pulls.touched.replace(before, pulls.incoming))
@@ -127,10 +125,10 @@ class _PullHistory:
         return self._table.commit(rows, version)
 
 
-def _table(out_dir: str, name: str, like: DataFrame) -> VersionedTable:
-    return VersionedTable(like.sparkSession, f"{out_dir}/{name}", like.schema)
-
-
-def _loaded_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = read_staged(spark, data_dir, "player_results")
-    return corrections.as_feed_rows(dedup.deduplicate(staged))
+def _keyed_payouts(spark: SparkSession, data_dir: str, folder: str) -> VersionedTable:
+    """A payout table in the feed's layout. A new one starts as the de-duplicated staged rows."""
+    table = VersionedTable(spark, folder, TABLES["result_updates"])
+    if not table.versions():
+        staged = read_staged(spark, data_dir, "player_results")
+        table.commit(corrections.as_feed_rows(dedup.deduplicate(staged)))
+    return table

@@ -1,6 +1,11 @@
 """Every job that has a SQL statement must return what DuckDB computes from it."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
+
 import pytest
+from pyspark.sql import SparkSession
 
 from prizeledger.catalog import all_jobs
 from prizeledger.operators.skew import HOT_ROWS_SETTING
@@ -16,25 +21,44 @@ def check(spark, name: str, data_dir: str, tables_dir: str | None = None) -> Non
     assert_matches_sql(job(spark, data_dir), statement_of(job), tables_dir or data_dir)
 
 
+def side_by_side(request, fixture: str, run: Callable[[SparkSession, str], None]) -> dict:
+    """Run the checks of all selected tests that use the fixture, each in a session of its own.
+
+    On small tables a job mostly waits for Spark to plan it, so several fit on the cores at once.
+    """
+    spark = request.getfixturevalue("spark")
+    tests = [test for test in request.session.items if fixture in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, spark.newSession(), name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def messy_checks(request, messy_dir) -> dict[str, Future]:
+    return side_by_side(request, "messy_checks", partial(check, data_dir=messy_dir))
+
+
 @pytest.fixture(scope="module")
-def sample_warehouse(spark, sample_dir, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("warehouse")
-    refresh.warehouse_rebuild(spark, sample_dir, out_dir=str(folder), source="tables")
-    (folder / "recon_reviews.parquet").symlink_to(f"{sample_dir}/recon_reviews.parquet")
-    return str(folder)
+def sample_checks(request, spark, sample_dir, tmp_path_factory) -> dict[str, Future]:
+    warehouse = tmp_path_factory.mktemp("warehouse")
+    refresh.warehouse_rebuild(spark, sample_dir, out_dir=str(warehouse), source="tables")
+    (warehouse / "recon_reviews.parquet").symlink_to(f"{sample_dir}/recon_reviews.parquet")
+
+    def run(session: SparkSession, name: str) -> None:
+        stored = JOBS[name].__module__ in READ_ONLY_MODULES
+        check(session, name, str(warehouse) if stored else sample_dir, sample_dir)
+
+    return side_by_side(request, "sample_checks", run)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_messy_tables(spark, messy_dir, name):
-    check(spark, name, messy_dir)
+def test_on_messy_tables(messy_checks, name):
+    messy_checks[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables_with_reports_reading_the_stored_warehouse(
-    spark, sample_dir, sample_warehouse, name
-):
-    stored = JOBS[name].__module__ in READ_ONLY_MODULES
-    check(spark, name, sample_warehouse if stored else sample_dir, sample_dir)
+def test_on_sample_tables_with_reports_reading_the_stored_warehouse(sample_checks, name):
+    sample_checks[name].result()
 
 
 @pytest.mark.parametrize(
