@@ -79,12 +79,7 @@ def _page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame
 
 
 def _teammate_counts(members: DataFrame, squad_size: int) -> DataFrame:
-    """The exact number of distinct teammates of each player.
-
-    Players who are in just the same large teams form a cohort. All of a cohort meet the same
-    people there, so those are counted once per cohort. Squad mates are added unless they are
-    among them.
-    """
+    """The exact number of distinct teammates of each player."""
     is_squad = F.col("team_size") <= squad_size
     squad_mates = (
         members.where(is_squad)
@@ -97,26 +92,42 @@ def _teammate_counts(members: DataFrame, squad_size: int) -> DataFrame:
     crowds = members.where(~is_squad)
     if crowds.isEmpty():
         return squad_mates.groupBy("player_id").agg(F.count("*").alias("teammates"))
+    return _counts_with_crowds(crowds, squad_mates)
+
+
+def _counts_with_crowds(crowds: DataFrame, squad_mates: DataFrame) -> DataFrame:
+    """Count the teammates in large teams without listing them, and add the other squad mates.
+
+    Players who are in just the same large teams form a cohort and are counted as one. A cohort's
+    largest team, its home, counts by its size; only its other teams are looked into.
+    """
+    cohorts = checkpointed(crowds.groupBy("player_id").agg(set_digest(*TEAM_KEY).alias("cohort")))
+    present = checkpointed(
+        crowds.join(cohorts, "player_id")
+        .groupBy("cohort", F.struct("team_size", *TEAM_KEY).alias("team"))
+        .agg(F.count("*").alias("mates"))
+    )
+    homes = present.groupBy("cohort").agg(F.max("team").alias("team"))
+    hosts = present.withColumnRenamed("cohort", "met")
+
+    def not_at_home(pairs: DataFrame) -> DataFrame:
+        at_home = join_on(pairs, homes, ["cohort"], "left")
+        return join_on(at_home, hosts, ["team", "met"], "left_anti").drop("team")
 
-    cohorts, meetings = _cohorts(crowds)
-    sizes = cohorts.groupBy(F.col("cohort").alias("met")).agg(F.count("*").alias("size"))
+    away = join_on(present.drop("mates"), homes, ["cohort", "team"], "left_anti")
+    meetings = checkpointed(not_at_home(away.join(hosts, "team").drop("team").distinct()))
     reach = (
-        join_on(meetings, sizes, ["met"]).groupBy("cohort").agg((F.sum("size") - 1).alias("mates"))
+        homes.select("cohort", (F.col("team.team_size") - 1).alias("mates"))
+        .unionByName(meetings.drop("met"))
+        .groupBy("cohort")
+        .agg(F.sum("mates").alias("mates"))
     )
-    in_crowds = join_on(cohorts, reach, ["cohort"]).select("player_id", "mates")
     only_in_squads = (
         squad_mates.join(cohorts, "player_id", "left")
         .join(cohorts.toDF("mate", "met"), "mate", "left")
+        .transform(not_at_home)
         .transform(join_on, meetings, ["cohort", "met"], "left_anti")
         .select("player_id", F.lit(1).alias("mates"))
     )
-    both = in_crowds.unionByName(only_in_squads)
+    both = join_on(cohorts, reach, ["cohort"]).drop("cohort").unionByName(only_in_squads)
     return both.groupBy("player_id").agg(F.sum("mates").alias("teammates"))
-
-
-def _cohorts(crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each player's ``cohort``, a 128-bit digest of their teams, and whom each has ``met``."""
-    cohorts = checkpointed(crowds.groupBy("player_id").agg(set_digest(*TEAM_KEY).alias("cohort")))
-    present = crowds.join(cohorts, "player_id").select(*TEAM_KEY, "cohort").distinct()
-    together = present.join(present.withColumnRenamed("cohort", "met"), list(TEAM_KEY))
-    return cohorts, checkpointed(together.select("cohort", "met").distinct())

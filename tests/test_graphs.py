@@ -76,8 +76,11 @@ def test_overlapping_large_teams_are_counted_exactly(spark):
 
 
 def test_one_giant_team_is_never_paired(spark):
-    ids = {"tournament_id": F.lit(1), "team_id": F.lit(1), "player_id": F.col("id")}
-    influence = network.player_influence(spark.range(100_000).withColumns(ids), iterations=1)
+    everyone_and_a_team_of_twenty = "explode(array(-1L, id div 20)) team_id"
+    rosters = spark.range(100_000).selectExpr(
+        "1L tournament_id", everyone_and_a_team_of_twenty, "id player_id"
+    )
+    influence = network.player_influence(rosters, iterations=1)
     summary = influence.agg(F.min("teammates"), F.max("teammates"), F.sum("influence")).first()
     assert summary == (99_999, 99_999, pytest.approx(1))
 
