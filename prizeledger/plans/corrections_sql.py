@@ -21,6 +21,8 @@ QUALIFY pulled_at = max(pulled_at) OVER (PARTITION BY tournament_id))"""
 _REPLACED = f"""(
 SELECT * FROM player_results ANTI JOIN {_PULLS} USING (tournament_id) UNION ALL FROM {_PULLS})"""
 
+CORRECTED_PAYOUTS = reconciled(_REPLACED)
+
 
 def _status(paid: str) -> str:
     return f"""CASE WHEN {paid} IS NULL OR coalesce(pool_usd, 0) = 0 THEN 'unchecked'
@@ -63,7 +65,7 @@ SELECT {MONTH} AS month_start, game_id, country_code,
     coalesce({summed("restated")}, 0) AS prize_after
 FROM (
     SELECT *, false AS restated FROM ({CLEAN_PAYOUTS})
-    UNION ALL SELECT *, true FROM ({reconciled(_REPLACED)}))
+    UNION ALL SELECT *, true FROM ({CORRECTED_PAYOUTS}))
 GROUP BY ALL HAVING payouts_before <> payouts_after OR prize_before <> prize_after"""
 
 CORRECTION_IMPACT = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from prizeledger.defaults import AS_OF, TOLERANCE, TRAILING_DAYS
 from prizeledger.functions.money import total
-from prizeledger.operators import cleaning, quality, reconcile, reports, star, views
+from prizeledger.operators import cleaning, corrections, quality, reconcile, reports, star, views
 from prizeledger.operators.loading import FILE_KINDS
 from prizeledger.plans.analysis import publish_views
 from prizeledger.plans.cleaning import write_deduplicated
@@ -31,7 +31,14 @@ from prizeledger.plans.warehouse import write_star
 from prizeledger.schemas import MONEY_SUM
 from prizeledger.sources.folders import output_folder
 from prizeledger.sources.progress import input_fingerprint, run_stages
-from prizeledger.sources.tables import concurrently, materialize, materialize_all, register_views
+from prizeledger.sources.tables import (
+    checkpointed,
+    concurrently,
+    materialize,
+    materialize_all,
+    read_table,
+    register_views,
+)
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +51,7 @@ def warehouse_rebuild(
     *,
     out_dir: str | None = None,
     source: Source = "archive",
+    updates_dir: str | None = None,
     as_of: date = AS_OF,
     tolerance: Decimal = TOLERANCE,
     keep_unnamed: bool = False,
@@ -51,10 +59,11 @@ def warehouse_rebuild(
     """Rebuild the warehouse from CSV files and publish its views; return the game scorecard.
 
     ``source`` is as in ``load_staging``, or 'tables' to start from the staged Parquet tables.
+    With ``updates_dir``, the latest pulls in its ``result_updates`` replace the loaded payouts.
     Afterwards ``out_dir`` can be given to any report as its data folder.
     """
     warehouse = Warehouse(spark, output_folder(spark, out_dir, "warehouse"))
-    rebuild = _Rebuild(warehouse, data_dir, source, tolerance, keep_unnamed)
+    rebuild = _Rebuild(warehouse, data_dir, source, tolerance, keep_unnamed, updates_dir)
     run_key = [input_fingerprint(spark, *rebuild.inputs()), source, tolerance, keep_unnamed]
     run_stages(spark, warehouse.folder, run_key, rebuild.stages())
     publish_warehouse(warehouse, as_of)
@@ -151,11 +160,13 @@ class _Rebuild:
     source: Source
     tolerance: Decimal
     keep_unnamed: bool
+    updates_dir: str | None = None
 
     def inputs(self) -> list[str]:
         tables = {"archive": ["csv_lines"], "tables": [kind.name for kind in FILE_KINDS]}
         paths = [f"{self.data_dir}/{name}.parquet" for name in tables.get(self.source, [])]
-        return paths or [self.data_dir]
+        feed = [f"{self.updates_dir}/result_updates.parquet"] if self.updates_dir else []
+        return (paths or [self.data_dir]) + feed
 
     def stages(self) -> dict[str, Callable[[], None]]:
         return {
@@ -177,6 +188,10 @@ class _Rebuild:
 
     def deduplicate(self) -> None:
         staged = self.warehouse.staged("player_results")
+        if self.updates_dir:
+            updates = read_table(self.warehouse.spark, self.updates_dir, "result_updates")
+            pulls = checkpointed(corrections.latest_pulls(updates))
+            staged = corrections.Touched(pulls).replace(staged, pulls)
         write_deduplicated(staged, self.warehouse.folder, self.keep_unnamed)
 
     def model(self) -> None:

@@ -113,7 +113,8 @@ def write_bundle(lines: DataFrame, folder: str, endings: Sequence[str]) -> None:
     record = _replace_all(F.coalesce("line_text", F.lit("")), _LINE_ESCAPES)
     line = F.concat_ws(",", "line_id", "line_no", F.url_encode("file_name"), record)
     bundled = lines.select(ending.alias("file"), line).where(F.col("file").isNotNull())
-    bundled.write.mode("overwrite").partitionBy("file").text(f"{folder}/csv_bundle")
+    writer = bundled.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("file").text(f"{folder}/csv_bundle")
 
 
 def read_bundle(spark: SparkSession, folder: str, ending: str) -> DataFrame:

@@ -31,6 +31,12 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Leave the marker of a finished write, on clusters where Spark is told not to."""
+    if not is_committed(spark, folder):
+        write_note(spark, f"{folder}/_SUCCESS", "")
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether there is a single file at the location, rather than a folder or nothing."""
     file_system, path = _locate(spark, location)

@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from prizeledger.schemas import TABLES
-from prizeledger.sources.folders import scratch_folder
+from prizeledger.sources.folders import mark_committed, scratch_folder
 
 Result = TypeVar("Result")
 
@@ -23,6 +23,7 @@ def materialize(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the rows as the table ``<folder>/<name>``, replacing it, and return that table."""
     path = f"{folder}/{name}"
     rows.write.mode("overwrite").parquet(path)
+    mark_committed(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

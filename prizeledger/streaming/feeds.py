@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from prizeledger.schemas import TABLES
-from prizeledger.sources.folders import is_committed, is_file
+from prizeledger.sources.folders import is_committed, is_file, mark_committed
 
 # However large the backlog is, no micro-batch takes more files.
 _MAX_FILES_PER_BATCH = 1_000
@@ -39,3 +39,4 @@ def _split(table: DataFrame, folder: str, batches: int) -> None:
     per_task = max(per_batch / cores, _MIN_ROWS_PER_TASK)
     rows_per_file = math.ceil(min(per_batch, per_task))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
+    mark_committed(table.sparkSession, folder)

@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from prizeledger.operators.corrections import Touched, latest_pulls, monthly_summary
-from prizeledger.plans import analysis, corrections, refresh, refresh_sql, warehouse, warehouse_sql
+from prizeledger.plans import (
+    analysis,
+    corrections,
+    corrections_sql,
+    refresh,
+    refresh_sql,
+    warehouse,
+    warehouse_sql,
+)
 from prizeledger.schemas import GAME, MONTHLY_SUMMARY, TABLES
 from prizeledger.sources.progress import input_fingerprint, run_stages
 from prizeledger.sources.tables import read_table
@@ -86,6 +94,12 @@ def test_the_star_can_be_rebuilt_inside_its_warehouse(spark, messy_dir, tmp_path
     assert_matches_sql(rebuilt, warehouse_sql.BUILD_STAR_SCHEMA, messy_dir)
 
 
+def test_a_rebuild_can_take_in_the_corrections(spark, messy_dir):
+    refresh.warehouse_rebuild(spark, messy_dir, source="tables", updates_dir=messy_dir)
+    clean = spark.table("fact_player_result_clean")
+    assert_matches_sql(clean, corrections_sql.CORRECTED_PAYOUTS, messy_dir)
+
+
 def test_a_second_report_refresh_replaces_the_tables(spark, messy_dir, tmp_path):
     first, second = (
         refresh.report_refresh(spark, messy_dir, out_dir=str(tmp_path)).collect() for _ in range(2)
@@ -103,6 +117,13 @@ def test_a_failed_commit_leaves_the_old_version_readable(spark, tmp_path):
     assert (games.versions(), values(games.latest(), "game_id")) == ([0, 1], [2])
 
 
+def test_commits_count_on_a_cluster_without_success_markers(spark, tmp_path, configure):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    games = VersionedTable(spark, str(tmp_path), GAME)
+    games.commit(table(spark, "games", [{"game_id": 1}]))
+    assert values(games.latest(), "game_id") == [1]
+
+
 @pytest.fixture(scope="module")
 def deliveries(tmp_path_factory, messy) -> list[str]:
     """The feed in two halves that cut through pulls, and then the first half once more."""
