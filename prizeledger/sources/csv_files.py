@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from prizeledger.functions.parsing import parse_as
 from prizeledger.schemas import TEXT
-from prizeledger.sources.folders import is_file, matching
+from prizeledger.sources.folders import claim, matching
 from prizeledger.sources.tables import broadcast_if_small, checkpointed
 
 # Spark's own defaults escape with backslashes and trim white space when writing.
@@ -41,9 +41,7 @@ def write_csv(rows: DataFrame, folder: str, name: str, prefix: str = "") -> str:
 
     Null and the empty string both become an empty field. Returns the path.
     """
-    path = f"{folder}/{prefix}{name}.csv"
-    if is_file(rows.sparkSession, path):
-        raise FileExistsError(f"{path} is a plain file, not an earlier export; it is left alone.")
+    path = claim(rows.sparkSession, folder, f"{prefix}{name}.csv")
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_PART)
     writer.csv(path, mode="overwrite", header=True, lineSep="\n")
     return path
@@ -114,7 +112,7 @@ def write_bundle(lines: DataFrame, folder: str, endings: Sequence[str]) -> None:
     line = F.concat_ws(",", "line_id", "line_no", F.url_encode("file_name"), record)
     bundled = lines.select(ending.alias("file"), line).where(F.col("file").isNotNull())
     writer = bundled.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("file").text(f"{folder}/csv_bundle")
+    writer.partitionBy("file").text(claim(lines.sparkSession, folder, "csv_bundle"))
 
 
 def read_bundle(spark: SparkSession, folder: str, ending: str) -> DataFrame:

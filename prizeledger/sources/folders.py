@@ -25,10 +25,25 @@ def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return out_dir or scratch_folder(spark, label)
 
 
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """Reserve ``<folder>/<name>`` as an output of this library, and return that path.
+
+    Only a claimed output is ever replaced. Whatever else lies there raises ``FileExistsError``,
+    so a mistyped folder cannot cost anyone their files.
+    """
+    output = f"{folder}/{name}"
+    parent, _, leaf = output.rpartition("/")
+    marker = f"{parent}/_{leaf}.claimed"
+    if not _exists(spark, marker):
+        if _exists(spark, output):
+            raise FileExistsError(f"{output} is not an earlier output of ours; it is left alone.")
+        write_note(spark, marker, "")
+    return output
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
-    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+    return _exists(spark, f"{folder}/_SUCCESS")
 
 
 def mark_committed(spark: SparkSession, folder: str) -> None:
@@ -82,6 +97,11 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from prizeledger.schemas import TABLES
-from prizeledger.sources.folders import mark_committed, scratch_folder
+from prizeledger.sources.folders import claim, mark_committed, scratch_folder
 
 Result = TypeVar("Result")
 
@@ -20,11 +20,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the rows as the table ``<folder>/<name>``, replacing it, and return that table."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    mark_committed(rows.sparkSession, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write the table ``<folder>/<name>`` in place of an earlier run's, and return it."""
+    return _write(rows, claim(rows.sparkSession, folder, name))
 
 
 def materialize_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -40,7 +37,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Unlike ``DataFrame.checkpoint``
     it leaves a table whose true size Spark knows when it picks the next join strategy.
     """
-    return materialize(rows, scratch_folder(rows.sparkSession, "checkpoint"), "rows")
+    return _write(rows, scratch_folder(rows.sparkSession, "checkpoint"))
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
@@ -59,3 +56,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(path)
+    mark_committed(rows.sparkSession, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from prizeledger.schemas import TABLES
-from prizeledger.sources.folders import is_committed, is_file, mark_committed
+from prizeledger.sources.folders import claim, is_committed, is_file, mark_committed
 
 # However large the backlog is, no micro-batch takes more files.
 _MAX_FILES_PER_BATCH = 1_000
@@ -26,7 +26,7 @@ def read_feed(
     if is_file(spark, path):
         table, path = reader.parquet(path), f"{out_dir}/landing/{name}"
         if not is_committed(spark, path):
-            _split(table, path, batches)
+            _split(table, claim(spark, f"{out_dir}/landing", name), batches)
     files = math.ceil(len(reader.parquet(path).inputFiles()) / batches)
     files_per_batch = min(max(files, 1), _MAX_FILES_PER_BATCH)
     stream = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)

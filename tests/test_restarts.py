@@ -107,6 +107,14 @@ def test_a_second_report_refresh_replaces_the_tables(spark, messy_dir, tmp_path)
     assert_same_rows(first, second)
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, messy_dir, tmp_path):
+    (tmp_path / "dim_date").mkdir()
+    (tmp_path / "dim_date" / "part-0").write_text("someone else's")
+    with pytest.raises(FileExistsError):
+        warehouse.dim_date(spark, messy_dir, out_dir=str(tmp_path))
+    assert (tmp_path / "dim_date" / "part-0").read_text() == "someone else's"
+
+
 def test_a_failed_commit_leaves_the_old_version_readable(spark, tmp_path):
     games = VersionedTable(spark, str(tmp_path), GAME)
     rows = games.commit(table(spark, "games", [{"game_id": 1}]))

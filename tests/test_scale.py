@@ -69,13 +69,13 @@ def test_reports_read_the_payouts_once_and_stay_in_the_jvm(
 ):
     """Counts the checkpoints too, but not the look at the key column for hot tournaments."""
     configure({"spark.sql.maxMetadataStringLength": 1000})
-    plans, materialize = [], tables.materialize
+    plans, write = [], tables._write
 
-    def record_and_write(rows: DataFrame, *target: str) -> DataFrame:
+    def record_and_write(rows: DataFrame, path: str) -> DataFrame:
         plans.append(final_plan(rows))
-        return materialize(rows, *target)
+        return write(rows, path)
 
-    monkeypatch.setattr(tables, "materialize", record_and_write)
+    monkeypatch.setattr(tables, "_write", record_and_write)
     plans.append(final_plan(all_jobs()[name](spark, sample_dir)))
     assert "".join(plans).count("player_results.parquet") == 1
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", "".join(plans))
