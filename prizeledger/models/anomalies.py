@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.operators.skew import join_on
+from prizeledger.schemas import PAYOUT_KEY
 from prizeledger.sources.tables import checkpointed
 
 REVIEW_SCORE = 4.0
@@ -33,7 +34,7 @@ def score_payouts(fact: DataFrame, review_score: float = REVIEW_SCORE) -> DataFr
 
     Equal payouts of a tournament are scored once, as a rung of its prize ladder.
     """
-    columns = [*_RUNG, "player_id", "stage_tag"]
+    columns = [*PAYOUT_KEY, "teamplay", "prize_usd"]
     payouts = checkpointed(fact.where(F.isnotnull("prize_usd")).select(columns))
     rungs = checkpointed(payouts.groupBy(_RUNG).agg(F.count("*").alias("heads")))
     parts = {
