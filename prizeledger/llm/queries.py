@@ -4,17 +4,29 @@ import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prizeledger.llm import packing, token_counts, token_files
+from prizeledger.llm import (
+    exact_dedup,
+    language,
+    mixing,
+    neighbours,
+    packing,
+    secret_scan,
+    token_counts,
+    token_files,
+)
 from prizeledger.llm.arrays import bounds_of
 from prizeledger.llm.batches import Batches, Columns, map_batches
+from prizeledger.llm.jaccard_join import jaccard_join
+from prizeledger.llm.repeats import remove_repeats
 from prizeledger.llm.tokenizing import ID_TYPE, tokenizer_path
 from prizeledger.sources.folders import output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+SOURCE_WEIGHTS = (3, 1, 2)
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -22,6 +34,86 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the pattern matches."""
+    docs = read_corpus(spark, data_dir)
+    found = secret_scan.scan_secrets(docs, secret_scan.frequent_identifiers(docs))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def counted(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(*kinds: str) -> Column:
+        def written(span: Column) -> Column:
+            return F.format_string("%s:%d:%d", span["kind"], span["start"], span["end"])
+
+        return F.array_join(F.transform(of_kinds(*kinds), written), ",")
+
+    return found.select(
+        "doc_id",
+        *map(counted, secret_scan.PATTERNS),
+        F.sha2(listed(*secret_scan.PATTERNS), 256).alias("base_sha256"),
+        listed(*secret_scan.KINDS).alias("spans"),
+        counted(secret_scan.NOVEL),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
+    return remove_repeats(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of all that equal it but for the case of A to Z."""
+    verdicts = exact_dedup.find_copies(read_corpus(spark, data_dir))
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document and each web page; a row has a ``doc_id`` or a ``page_id``.
+
+    The text model is fitted on a sample of the documents' labels, which are no evidence otherwise.
+    """
+    docs, pages = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "pages")
+    rows = language.document_evidence(docs).unionByName(
+        language.page_evidence(pages), allowMissingColumns=True
+    )
+    return language.identify_languages(rows, language.fit_text_model(docs), ["doc_id", "page_id"])
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five words."""
+    return jaccard_join(read_corpus(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words go into a mix of 150% of the corpus."""
+    mix = mixing_plan(read_corpus(spark, data_dir))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def mixing_plan(docs: DataFrame) -> DataFrame:
+    """Mix the documents by words, with the sources weighing 3, 1 and 2 in turn."""
+    sizes = mixing.word_sizes(docs)
+    return mixing.mix_sources(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, every: int = 50) -> DataFrame:
+    """The five nearest of all embeddings, for each one whose id is divisible by ``every``."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % every == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries)
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
