@@ -71,7 +71,8 @@ class CentroidGraph:
         steps = 2 ** np.arange(count.bit_length())
         jumps = (np.arange(count)[:, None] + np.append(steps, -steps)) % count
         degree = min(_NEAREST_LINKS, count - 1)
-        nearest = [np.argpartition(-centroids @ own, degree)[: degree + 1].copy() for own in centroids]
+        by_distance = (np.argpartition(centroids @ -own, degree) for own in centroids)
+        nearest = [order[: degree + 1].copy() for order in by_distance]
         self._links = np.hstack([nearest, jumps]).astype(np.int32)
         self._entries = np.arange(0, count, max(int(count**0.5), 1))
 

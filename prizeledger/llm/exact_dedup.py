@@ -1,8 +1,8 @@
 """Exact de-duplication of a corpus that grows by immutable snapshots.
 
-Each batch is sealed once: its digests are grouped into exact buckets, and static binary fuse filters
-are built over them. A later batch is screened against those filters. Only the positives are joined
-to the buckets, and only documents that then share a digest have their bytes compared.
+Each batch is sealed once: its digests are grouped into exact buckets, and static binary fuse
+filters are built over them. A later batch is screened against those filters. Only the positives are
+joined to the buckets, and only documents that then share a digest have their bytes compared.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -77,7 +77,8 @@ def seal(
     shards = max(ceil(buckets.count() / shard_keys), 1)
     keys = _sharded(buckets, shards).drop("digest").repartition("shard")
     schema = "shard long, shards long, seed int, segment int, table binary"
-    map_batches(keys.sortWithinPartitions("shard"), build, schema).write.parquet(f"{folder}/filters")
+    filters = map_batches(keys.sortWithinPartitions("shard"), build, schema)
+    filters.write.parquet(f"{folder}/filters")
     return snapshot
 
 

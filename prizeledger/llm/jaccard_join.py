@@ -3,8 +3,8 @@
 1. Documents with the same shingles collapse into one representative.
 2. Representatives that agree in a band of their MinHash signatures share a bucket. A large bucket
    is cut into blocks, and each two blocks make a *tile*, so that no task meets an unbounded group.
-3. In each tile, signatures are compared a few values at a time, and a pair is dropped as soon as its
-   posterior chance of reaching the threshold is below the tolerance.
+3. In each tile, signatures are compared a few values at a time, and a pair is dropped as soon as
+   its posterior chance of reaching the threshold is below the tolerance.
 4. Only documents with a surviving pair have their texts fetched, and these pairs are verified.
 
 Pairs never leave a task. A tile reports each document's number of links and one document that it
@@ -94,7 +94,7 @@ def jaccard_join(
 
 
 def _tiles(sets: DataFrame, block_size: int) -> DataFrame:
-    """The sets that share a bucket, once for each ``tile`` they are in, with ``band`` and ``part``."""
+    """The sets that share a bucket, once per ``tile``, with their ``band`` and ``part``."""
     band_bytes = minhash.BAND_HASHES * minhash.VALUE_TYPE.itemsize
     band = F.explode(F.sequence(F.lit(0), F.lit(minhash.BANDS - 1))).alias("band")
     values = F.substring("signature", F.col("band") * band_bytes + 1, band_bytes)

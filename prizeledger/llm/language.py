@@ -101,8 +101,9 @@ def fit_text_model(docs: DataFrame, sample_per_language: int = 1_000) -> TextMod
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """``page_id``, the visible ``text``, the ``declared`` language and the ``host`` of web pages."""
+    """``page_id``, the visible ``text``, the ``declared`` language and the ``host`` of pages."""
     markup = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
+    host = r"^\s*(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
     declarations = [
         r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([\w-]+)""",
         r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*\bcontent\s*=\s*["']?([\w-]+)""",
@@ -112,7 +113,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
         "page_id",
         F.regexp_replace("html", markup, " ").alias("text"),
         F.coalesce(*declared).alias("declared"),
-        F.regexp_extract("url", r"^\s*(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:\s]*)", 1).alias("host"),
+        F.regexp_extract("url", host, 1).alias("host"),
     )
 
 
@@ -179,9 +180,8 @@ def identify_languages(
         leaned = F.zip_with(F.lit(names), base_rate, lean)
         return F.when(language.isin(names), leaned).otherwise(base_rate)
 
-    suffix = F.col("suffix")
-    usual = F.coalesce(*[F.when(suffix.isin(*ends), code) for code, ends in SUFFIX_LANGUAGES.items()])
-    fused = smoothed(scored, "suffix", leaning(usual, _SUFFIX_TRUST), "prior")
+    usual = [F.when(F.col("suffix").isin(*ends), code) for code, ends in SUFFIX_LANGUAGES.items()]
+    fused = smoothed(scored, "suffix", leaning(F.coalesce(*usual), _SUFFIX_TRUST), "prior")
     fused = smoothed(fused, "domain", F.col("prior"), "prior")
     fused = smoothed(fused, "host", F.col("prior"), "prior")
     fused = smoothed(fused, "declared", leaning(F.col("declared"), _DECLARED_TRUST), "as_declared")

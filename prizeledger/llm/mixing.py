@@ -71,7 +71,7 @@ def mix_sources(
     seed: int = 0,
     band_docs: int = 100_000,
 ) -> DataFrame:
-    """Add ``source_size``, ``target``, ``copies`` and ``taken`` to rows like those of ``word_sizes``.
+    """Add ``source_size``, ``target``, ``copies`` and ``taken`` to the rows of ``word_sizes``.
 
     ``weights`` has a ``weight`` per ``source``, and a null source is one like any other. Documents
     go in whole and at most ``max_passes`` times, so a source misses its rounded target only where
@@ -106,7 +106,8 @@ def mix_sources(
     placed = running_sums(drawn, "length", "lot", band, {"place": F.lit(1)})
     copies = F.col("passes") + (F.col("place") <= F.col("quota")).cast("long")
     described = ["doc_id", "source", "size", "source_size", "target"]
-    return placed.select(*described, copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    taken = copies * F.col("size")
+    return placed.select(*described, copies.alias("copies"), taken.alias("taken"))
 
 
 def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:

@@ -80,8 +80,8 @@ def build_index(
         .agg(F.ceil(F.count("*") / shard_size).alias("shards"), F.max("is_home").alias("needed"))
         .where("needed")
     )
-    shard = F.shiftleft("list", 32) + F.pmod(F.xxhash64("vec_id"), "shards")
-    postings = posted.join(F.broadcast(lists), "list").select(shard.alias("shard"), *vectors.columns)
+    shard = (F.shiftleft("list", 32) + F.pmod(F.xxhash64("vec_id"), "shards")).alias("shard")
+    postings = posted.join(F.broadcast(lists), "list").select(shard, *vectors.columns)
     directory = lists.toArrow().sort_by("list")
     numbers, shards = directory["list"].to_numpy(), directory["shards"].to_numpy()
     return VectorIndex(postings, CentroidGraph(centroids[numbers]), numbers << 32, shards)
@@ -94,7 +94,7 @@ def search(
     distance_ratio: float = 1.35,
     min_lists: int | None = None,
 ) -> DataFrame:
-    """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
+    """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and cosine ``score``.
 
     A query opens all lists within ``distance_ratio`` of its nearest, and at least ``min_lists``:
     by default twice the root of their number, which suits even vectors without any clusters. It

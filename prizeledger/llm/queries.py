@@ -35,7 +35,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the pattern matches."""
+    """Each document's secrets as ``kind:start:end``, and counts and a digest of the matches."""
     docs = read_corpus(spark, data_dir)
     found = secret_scan.scan_secrets(docs, secret_scan.frequent_identifiers(docs))
 

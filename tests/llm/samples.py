@@ -23,8 +23,8 @@ SYLLABLES = {
 
 def prose(seed: int, words: int, lang: str = "en") -> str:
     """Invented words that sound like the language."""
-    lots = random.Random(seed)
-    return " ".join("".join(lots.choices(SYLLABLES[lang], k=lots.randint(1, 4))) for _ in range(words))
+    lots, sounds = random.Random(seed), SYLLABLES[lang]
+    return " ".join("".join(lots.choices(sounds, k=lots.randint(1, 4))) for _ in range(words))
 
 
 def table(rows: Sequence[str | None | dict]) -> pa.Table:

@@ -12,7 +12,8 @@ from tests.llm.samples import by_id, documents, folder_with, prose
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 17, 1_000, 11_500, 200_000])
 def test_a_filter_holds_its_keys_and_few_others(size):
-    keys, others = np.split(np.random.default_rng(size).integers(-(2**63), 2**63, size + 50_000), [size])
+    drawn = np.random.default_rng(size).integers(-(2**63), 2**63, size + 50_000)
+    keys, others = np.split(drawn, [size])
     fuse = FuseFilter.of(np.append(keys, keys[:5]))
     assert fuse.may_hold(keys).all()
     assert fuse.may_hold(others).mean() < 0.006
@@ -22,7 +23,8 @@ def test_a_filter_holds_its_keys_and_few_others(size):
 def assert_like_sql(spark, data_dir: str) -> None:
     with duckdb.connect() as database:
         database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        expected, result = database.sql(queries_sql.EXACT_COPIES), queries.exact_copies(spark, data_dir)
+        expected = database.sql(queries_sql.EXACT_COPIES)
+        result = queries.exact_copies(spark, data_dir)
         assert result.columns == expected.columns
         assert sorted(map(tuple, result.collect())) == sorted(expected.fetchall())
 
@@ -40,7 +42,7 @@ def test_odd_texts_match_sql(spark, tmp_path):
 
 def test_texts_that_only_share_a_digest_stay_apart(spark):
     docs = documents(spark, ["aa", "ab", "b", "AB", "ac", "ba"])
-    verdicts = exact_dedup.find_copies(docs, digest=lambda text: F.left(text, F.lit(1)).cast("binary"))
+    verdicts = exact_dedup.find_copies(docs, digest=lambda text: text.substr(1, 1).cast("binary"))
     assert by_id(verdicts, "keep_id") == {0: 0, 1: 3, 2: 2, 3: 3, 4: 4, 5: 5}
 
 

@@ -30,6 +30,10 @@ def brute_force(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     return {doc_id: (min(classes[doc_id]), links[doc_id]) for doc_id in sets}
 
 
+def numbered(family: int, words: int) -> str:
+    return " ".join(f"{family}x{word}" for word in range(words))
+
+
 def edited(text: str, seed: int, edits: int) -> str:
     lots, words = random.Random(seed), text.split()
     for place in lots.sample(range(len(words)), edits):
@@ -41,13 +45,13 @@ def edited(text: str, seed: int, edits: int) -> str:
 def test_links_and_classes_match_all_pairs(spark, block_size):
     words = [f"w{i}" for i in range(400)]
     chain = [" ".join(words[start : start + 100]) for start in range(0, 300, 8)]
-    at_the_threshold = [" ".join(f"{i}x{j}" for j in range(n)) for i in range(30) for n in (84, 104, 105)]
+    at_the_threshold = [numbered(i, n) for i in range(30) for n in (84, 104, 105)]
     crowd = [edited(prose(1, 200), seed, 1 + seed % 4) for seed in range(120)]
     long = prose(2, 200_000)
     odd = [None, "", " \n", "one", "ONE", "one two", "two one", long, edited(long, 1, 50)]
     texts = [*chain, *at_the_threshold, *crowd, *[crowd[0].upper()] * 40, *odd]
-    found = by_id(jaccard_join(documents(spark, texts), block_size=block_size), "class_id", "n_links")
-    assert found == brute_force(dict(enumerate(texts)))
+    joined = jaccard_join(documents(spark, texts), block_size=block_size)
+    assert by_id(joined, "class_id", "n_links") == brute_force(dict(enumerate(texts)))
 
 
 def test_the_sample_matches_all_pairs(spark, sample_dir):
@@ -82,7 +86,7 @@ def test_a_pair_survives_only_if_likely_and_in_its_first_band():
 
 
 def test_signature_values_agree_like_independent_trials():
-    texts = [" ".join(f"{i}x{j}" for j in range(n)) for i in range(1_500) for n in (84, 104)]
+    texts = [numbered(i, n) for i in range(1_500) for n in (84, 104)]
     joined = b"".join(map(minhash.signature, minhash.shingle_sets(pa.array(texts), 5)))
     values = np.frombuffer(joined, minhash.VALUE_TYPE).reshape(-1, 2, minhash.HASHES)
     matches = (values[:, 0] == values[:, 1]).sum(axis=1)

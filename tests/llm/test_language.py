@@ -48,15 +48,16 @@ def test_each_kind_of_evidence_settles_an_ambiguous_text(spark, model):
     }
     rows = [(i, *row) for i, row in enumerate([*cases, *german, *french, *english])]
     evidence = spark.createDataFrame(rows, "doc_id long, text string, declared string, host string")
-    verdicts = by_id(language.identify_languages(evidence, model, min_confidence=0), "language", "accepted")
+    judged = language.identify_languages(evidence, model, min_confidence=0)
+    verdicts = by_id(judged.where(F.col("doc_id") < len(cases)), "language", "accepted")
     assert model.languages == ("de", "en", "fr")
-    assert [verdicts[i] for i in range(len(cases))] == [(code, code != "und") for code in cases.values()]
+    assert verdicts == dict(enumerate((code, code != "und") for code in cases.values()))
 
 
 def test_pages_give_their_visible_text_declaration_and_host(spark):
     pages = [
         (1, "https://me@Shop.example.de:81/a?b", "<html lang='de-AT'><script>a='</p>'</script>Tag"),
-        (2, "example.org/x", '<meta content="fr" http-equiv="Content-Language"><!-- no -->oui&amp;'),
+        (2, "example.org", '<meta content="fr" http-equiv="Content-Language"><!-- no -->oui&amp;'),
         (3, "not an address", "yes<style>never closed"),
         (4, None, None),
     ]
@@ -84,7 +85,8 @@ def test_without_any_label_nothing_is_rejected(spark):
 
 def test_the_query_covers_all_documents_and_pages(spark, sample_dir):
     result = queries.corpus_languages(spark, sample_dir)
-    counted = result.agg(F.count("doc_id"), F.count("page_id"), F.avg(F.col("accepted").cast("int")))
+    counted = result.selectExpr("count(doc_id)", "count(page_id)", "avg(int(accepted))")
     *sizes, accepted = counted.first()
-    assert sizes == [queries.read_corpus(spark, sample_dir, name).count() for name in ("documents", "pages")]
+    tables = [queries.read_corpus(spark, sample_dir, name) for name in ("documents", "pages")]
+    assert sizes == [rows.count() for rows in tables]
     assert accepted > 0.99

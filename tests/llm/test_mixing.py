@@ -11,9 +11,11 @@ from hypothesis import strategies as st
 from prizeledger.llm import mixing, queries
 from tests.llm.samples import by_id, documents, texts_in
 
+histograms = st.dictionaries(st.integers(0, 60), st.integers(1, 3), min_size=1, max_size=5)
+
 
 @settings(max_examples=200)
-@given(st.dictionaries(st.integers(0, 60), st.integers(1, 3), min_size=1, max_size=5), st.floats(0, 1))
+@given(histograms, st.floats(0, 1))
 def test_the_knapsack_comes_as_near_as_any_choice(histogram, share):
     sizes, counts = np.array(sorted(histogram.items())).T
     budget = int(share * (sizes @ counts))

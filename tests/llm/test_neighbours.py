@@ -57,7 +57,7 @@ def test_every_row_is_indexed_and_recall_is_measured(spark):
 
 def test_lists_are_balanced_and_the_graph_finds_the_nearest():
     lots = np.random.default_rng(0)
-    points = centroids.unit(np.vstack([lots.normal(size=(3_000, 16)), lots.normal(4, 1, (3_000, 16))]))
+    points = centroids.unit(np.vstack([lots.normal(centre, 1, (3_000, 16)) for centre in (0, 4)]))
     fitted = centroids.balanced_centroids(points, 100)
     homes = (points @ fitted.T).argmax(axis=1)
     assert np.bincount(homes).max() < 2 * 60
@@ -77,7 +77,7 @@ def test_copies_tie_by_id_across_the_shards_of_a_hot_list(spark):
 
 def test_unusable_vectors_take_no_part(spark):
     sound = [[1, 0], [1e-300, 1e-300], [-1e300, 0], [-1e300, 0]]
-    unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")], [1, 0, 0], [1, 0]]
+    unusable = [None, [], [0, 0], [1, None], [1, np.nan], [1, np.inf], [1, 0, 0], [1, 0]]
     rows = vectors(spark, sound + unusable, ids=[0, 1, 2, 2, *range(4, 11), None])
     found = neighbours_of(neighbours.search(neighbours.build_index(rows), rows))
     assert found == {0: [1, 2], 1: [0, 2], 2: [1, 0]}
@@ -87,5 +87,6 @@ def test_unusable_vectors_take_no_part(spark):
 def test_without_candidates_there_are_no_rows(spark, points):
     rows = vectors(spark, points)
     result = neighbours.search(neighbours.build_index(rows), rows)
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    kinds = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
+    assert dict(result.dtypes) == kinds
     assert result.isEmpty()

@@ -1,8 +1,8 @@
 """Repeat removal against a set of all strings."""
 
-import hashlib
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -83,7 +83,7 @@ def test_ids_decide_what_is_earlier(spark):
 def test_the_sample_matches_brute_force(spark, sample_dir):
     texts = texts_in(sample_dir)
     expected = {
-        doc_id: (len(texts[doc_id].encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        doc_id: (len(texts[doc_id].encode()) - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, (spans, kept) in brute_force(texts, 100).items()
     }
     result = queries.repeated_passages(spark, sample_dir)

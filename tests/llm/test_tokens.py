@@ -46,7 +46,8 @@ def checksum(ids: list[int]) -> int:
 def test_array_merging_counts_like_the_library(spark, file):
     texts = odd_texts()
     counts = token_counts.count_tokens(documents(spark, texts), file)
-    expected = zip((len((text or "").encode()) for text in texts), map(len, library_ids(file, texts)))
+    sizes = [len((text or "").encode()) for text in texts]
+    expected = zip(sizes, map(len, library_ids(file, texts)))
     assert by_id(counts, "n_bytes", "n_tokens") == dict(enumerate(expected))
 
 
