@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from prizeledger.llm.arrays import bounds_of, cut_bytes, ranges
 from prizeledger.llm.batches import Batches, Columns, extended, map_batches, runs, text_portions
-from prizeledger.llm.corpus import staged, texts
+from prizeledger.llm.corpus import texts
 from prizeledger.llm.tokenizing import ID_TYPE, PORTION_BYTES, encode, read_definition
 
 SEQUENCE_LENGTH = 2048
@@ -46,23 +46,25 @@ def cut_pieces(
 
 def pack_pieces(
     pieces: DataFrame,
+    expected: int,
     capacity: int = SEQUENCE_LENGTH,
     open_bins: int = 4_096,
-    stream_pieces: int = 50_000,
+    stream_pieces: int = 16_384,
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     The pieces are dealt by hash to streams of about ``stream_pieces``, and each stream is packed in
     one pass with at most ``open_bins`` sequences open. A stream arrives in waves of about as many
-    pieces as there are bins, longest first, so that short pieces find the gaps still open.
+    pieces as there are bins, longest first, so that short pieces find the gaps still open. Their
+    ``expected`` number only sizes the streams, so the number of documents will do, and nothing has
+    to be tokenized twice or stored.
 
     Ties go by ``doc_id`` and ``piece``, so neither the partitioning nor a retried task changes the
     result. Other columns are carried along, and ones with the added names are replaced.
     """
-    pieces = staged(pieces.drop("sequence_id", "offset", "_stream"))
-    total = max(pieces.count(), 1)
-    streams = ceil(total / stream_pieces)
-    waves = ceil(total / streams / open_bins)
+    pieces = pieces.drop("sequence_id", "offset", "_stream")
+    streams = max(ceil(expected / stream_pieces), 1)
+    waves = max(ceil(expected / streams / open_bins), 1)
 
     def pack(batches: Batches) -> Iterator[Columns]:
         for stream, slices in groupby(runs(batches, "_stream"), lambda run: run["_stream"][0]):
@@ -74,8 +76,8 @@ def pack_pieces(
 
     lot = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(streams * waves))
     arriving = (
-        pieces.withColumn("_stream", lot % streams)
-        .repartition(streams, "_stream")
+        pieces.withColumn("_stream", (lot % streams).cast("int"))
+        .repartitionById(streams, "_stream")
         .sortWithinPartitions("_stream", lot, F.desc("length"), "doc_id", "piece", *pieces.columns)
     )
     return map_batches(arriving, pack, extended(pieces, "sequence_id long, offset long"))

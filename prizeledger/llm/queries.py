@@ -117,14 +117,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str, every: int = 50) -> Data
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_plan(read_corpus(spark, data_dir), tokenizer_dir)
+    """Where each piece lies in the training sequences, with a checksum in place of its ids."""
+    docs = read_corpus(spark, data_dir)
+    return packing.pack_pieces(checked_pieces(docs, tokenizer_dir).drop("ids"), docs.count())
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the documents, with a checksum in place of each piece's ids."""
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of word tokens, each with its ``ids`` and their checksum."""
     pieces = packing.cut_pieces(docs, tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def token_file_index(

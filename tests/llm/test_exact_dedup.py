@@ -3,7 +3,6 @@
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from prizeledger.llm import exact_dedup, queries, queries_sql
 from prizeledger.llm.fuse_filter import FuseFilter

@@ -142,7 +142,7 @@ def test_open_bins_follow_plain_best_fit(limit):
 def test_sequences_give_the_documents_back(spark):
     texts = odd_texts()[:600]
     pieces = packing.cut_pieces(documents(spark, texts), WORD_FILE, capacity=64)
-    options = {"capacity": 64, "open_bins": 8, "stream_pieces": 400}
+    options = {"expected": 1_500, "capacity": 64, "open_bins": 8, "stream_pieces": 400}
     packed = packing.pack_pieces(pieces, **options)
     joined = packing.join_sequences(packed).collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in joined}
@@ -172,5 +172,6 @@ def test_repeated_rows_and_rows_without_an_id_all_count(spark):
     docs = documents(spark, [{"doc_id": 1, "text": "a b"}] * 2 + [{"doc_id": None, "text": "a"}])
     counts = token_counts.count_tokens(docs, WORD_FILE)
     assert sorted(row.n_tokens for row in counts.collect()) == [1, 2, 2]
-    placed = queries.packing_plan(docs).orderBy("offset").select("doc_id", "offset").collect()
+    packed = packing.pack_pieces(packing.cut_pieces(docs, WORD_FILE), expected=3)
+    placed = packed.orderBy("offset").select("doc_id", "offset").collect()
     assert placed == [(1, 0), (1, 3), (None, 6)]
