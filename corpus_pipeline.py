@@ -9,7 +9,7 @@ repeats documents on purpose.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prizeledger.llm import language, mixing, queries
+from prizeledger.llm import language, mixing, packing, queries
 from prizeledger.llm.corpus import identified, staged, without
 from prizeledger.llm.exact_dedup import find_copies
 from prizeledger.llm.jaccard_join import jaccard_join
@@ -38,8 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences of at most 2,048."""
-    return queries.packing_plan(docs)
+    """Place the token ids of every row, repeats included, in sequences of at most 2,048.
+
+    Returns one row per piece; ``packing.join_sequences`` makes that one row per sequence.
+    """
+    return packing.pack_pieces(queries.checked_pieces(docs), docs.count())
 
 
 STAGES = [
