@@ -49,7 +49,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, hot_contexts: int = 100_0
     prefix_free.trigger_width(length)
     docs = identified(texts(docs))
     schema = f"key long, context long, {_SPANS}, state byte"
-    parse = map_batches(docs, partial(_parse, length=length), schema)
+    # In a fixed order, a task that is run again cuts the same slices and sends the same rows.
+    parse = map_batches(docs.sortWithinPartitions("doc_id"), partial(_parse, length=length), schema)
 
     in_order = Window.partitionBy("key").orderBy("context", "doc_id", "start")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
