@@ -14,6 +14,11 @@ from prizeledger.sources.tables import checkpointed
 
 _PAIR = ["game_id", "country_code"]
 
+METHOD = "logistic regression on the period before, with smoothed pay rates as its prior"
+
+# All pairs' smoothed rates together weigh as much as so many observed outcomes.
+_PRIOR_PAIRS = 2.0
+
 
 def forecast_activation(fact: DataFrame, as_of: date = AS_OF, days: int = PERIOD_DAYS) -> DataFrame:
     """The ``probability`` that each game pays in each country in the ``days`` before ``as_of``.
@@ -21,23 +26,27 @@ def forecast_activation(fact: DataFrame, as_of: date = AS_OF, days: int = PERIOD
     Only payouts before that period are used: the model learns how the period before it followed
     from what was known then. ``paid_next`` is what really happened, for the back-test. To look
     ahead instead, give an ``as_of`` that lies ``days`` in the future.
+
+    Each pair's smoothed pay rate joins the outcomes as a lightly weighted example. The shorter the
+    history, the more the fit rests on those, so one method serves for any length of it.
     """
     target = Period.before(as_of, days)
     paid = known_only(fact).where(F.col("prize_usd") > 0).dropna(subset=["game_id", "end_date"])
     pay_days = checkpointed(daily_totals(paid))
-    train = checkpointed(_outlook(pay_days, target.previous()))
-    outlook = _outlook(pay_days, target)
+    outlook = checkpointed(_outlook(pay_days, target))
+    pairs, described = outlook.count(), [*_PAIR, "paid_before", "paid_next"]
+    if not pairs:
+        return outlook.select(*described, F.col("by_rate").alias("probability"))
 
-    rate = train.agg(F.avg(F.col("paid_next").cast("double"))).first()[0]
-    if rate in (None, 0.0, 1.0):
-        # Too little history to learn from: pairs that paid before are expected to pay again.
-        guess = F.when(F.col("paid_before"), 0.75).otherwise(0.25)
-        scored = outlook.withColumn("prediction", guess)
-    else:
-        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-3)
-        model = logistic.fit(train.withColumn("label", F.col("paid_next").cast("double")))
-        scored = model.transform(outlook)
-    return scored.drop("features").withColumnRenamed("prediction", "probability")
+    outcomes = _outlook(pay_days, target.previous()).select(
+        "features", F.col("paid_next").cast("double").alias("label"), F.lit(1.0).alias("weight")
+    )
+    train = outcomes.union(outlook.select("features", "by_rate", F.lit(_PRIOR_PAIRS / pairs)))
+    logistic = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=0.001, tol=1e-3
+    )
+    scored = logistic.fit(checkpointed(train)).transform(outlook)
+    return scored.select(*described, F.col("prediction").alias("probability"))
 
 
 def backtest_score(forecast: DataFrame) -> DataFrame:
@@ -72,6 +81,10 @@ def _outlook(pay_days: DataFrame, target: Period) -> DataFrame:
     seen = pay_days.where(past)
     # The list of countries is short, so each game takes it along as a value.
     countries = seen.agg(F.collect_set("country_code")).scalar()
+    # Not fewer days than are forecast, lest a brief history make every pair a certainty.
+    since = F.least(F.min("end_date"), F.lit(target.previous().first))
+    span = F.date_diff(F.lit(target.first), since)
+    history = F.struct(F.count("*").alias("pay_days"), span.alias("days"))
     grid = (
         seen.select("game_id")
         .distinct()
@@ -82,10 +95,20 @@ def _outlook(pay_days: DataFrame, target: Period) -> DataFrame:
         grid.join(pairs, _PAIR, "left")
         .fillna({"pay_days": 0, "recent_pay_days": 0, "paid_next": False})
         .withColumn("paid_before", F.col("pay_days") > 0)
-        .select(*_PAIR, "paid_before", "paid_next", _features(target).alias("features"))
+        .withColumn("history", seen.agg(history).scalar())
+        .withColumns({"features": _features(target), "by_rate": _chance_by_rate(target)})
+        .select(*_PAIR, "paid_before", "paid_next", "features", "by_rate")
     )
 
 
+def _chance_by_rate(target: Period) -> Column:
+    """The chance of a pay day at the pair's past rate, smoothed by its game's and country's."""
+    of_game, of_country = (F.sum("pay_days").over(Window.partitionBy(side)) for side in _PAIR)
+    smoothed = (F.col("pay_days") + of_game * of_country / F.col("history.pay_days")) / 2
+    observed, ahead = F.col("history.days"), (target.last - target.first).days + 1
+    return 1 - F.pow(observed / (observed + ahead), smoothed)
+
+
 def _features(target: Period) -> Column:
     game, country = Window.partitionBy("game_id"), Window.partitionBy("country_code")
     counts = [F.col("pay_days"), F.col("recent_pay_days")]

@@ -12,8 +12,9 @@ REVIEW_SCORE = 4.0
 # Added to the variance of log amounts, so that a cent's difference among equal payouts is no alarm.
 _VARIANCE_FLOOR = 0.25
 
-# Fewer other payouts than this say too little about a tournament or game.
-_MIN_PEERS = 4
+# A game counts as so many further payouts of each of its tournaments, and so does the market for
+# each game. The fewer payouts a group has, the more it is judged by the one around it.
+_PRIOR_PEERS = 0.25
 
 # Money taken from a player always deserves a look.
 _NEGATIVE_SCORE = 10.0
@@ -37,17 +38,21 @@ def score_payouts(fact: DataFrame, review_score: float = REVIEW_SCORE) -> DataFr
     columns = [*PAYOUT_KEY, "teamplay", "prize_usd"]
     payouts = checkpointed(fact.where(F.isnotnull("prize_usd")).select(columns))
     rungs = checkpointed(payouts.groupBy(_RUNG).agg(F.count("*").alias("heads")))
+    log = F.log("prize_usd")
+    in_game = _peers("of_game", prior=_peers("of_market", prior=(log, log * log)))
     parts = {
-        "tournament": _deviation("of_tournament"),
-        "game": _deviation("of_game"),
+        "tournament": _deviation(*_peers("of_tournament", prior=in_game)),
+        "game": _deviation(*in_game),
         "team": _lone_share("of_tournament"),
         "negative": F.when(F.col("prize_usd") < 0, _NEGATIVE_SCORE).otherwise(0.0),
     }
     score = F.greatest(*[f"{name}_score" for name in parts])
     reason = F.coalesce(*[F.when(F.col(f"{name}_score") == score, name) for name in parts])
+    positive = rungs.where(F.col("prize_usd") > 0)
     scored = (
-        rungs.transform(_with_peers, rungs, "tournament_id", "of_tournament")
-        .transform(_with_peers, rungs, "game_id", "of_game")
+        rungs.withColumn("of_market", positive.agg(_moments()).scalar())
+        .transform(_with_moments, positive, "tournament_id", "of_tournament")
+        .transform(_with_moments, positive, "game_id", "of_game")
         .select(*_RUNG, *[part.alias(f"{name}_score") for name, part in parts.items()])
         .withColumn("anomaly_score", score)
         .withColumn("needs_review", score >= review_score)
@@ -57,26 +62,35 @@ def score_payouts(fact: DataFrame, review_score: float = REVIEW_SCORE) -> DataFr
     return join_on(payouts, scored, _RUNG).drop("teamplay")
 
 
-def _with_peers(rows: DataFrame, rungs: DataFrame, key: str, name: str) -> DataFrame:
-    """Attach, as the struct ``name``, the moments of the log amounts that share the ``key``."""
+def _moments() -> Column:
+    """Aggregate: the moments of the rungs' log amounts."""
     heads, log = F.col("heads"), F.log("prize_usd")
-    moments = F.struct(
+    return F.struct(
         F.sum(heads).alias("count"),
         F.sum(heads * log).alias("sum"),
         F.sum(heads * log * log).alias("squares"),
         F.count_if(heads == 1).alias("lone"),
     )
-    peers = rungs.where(F.col("prize_usd") > 0).groupBy(key).agg(moments.alias(name))
-    return join_on(rows, peers, [key], "left")
 
 
-def _deviation(name: str) -> Column:
-    """The distance from the peers. The payout itself is left out, so that it can't mask itself."""
-    peers, log = F.col(name), F.log("prize_usd")
-    others = F.when(peers["count"] > _MIN_PEERS, peers["count"] - 1)
-    mean = (peers["sum"] - log) / others
-    variance = (peers["squares"] - log * log) / others - mean * mean
-    return F.coalesce(F.abs(log - mean) / F.sqrt(variance + _VARIANCE_FLOOR), F.lit(0.0))
+def _with_moments(rows: DataFrame, rungs: DataFrame, key: str, name: str) -> DataFrame:
+    return join_on(rows, rungs.groupBy(key).agg(_moments().alias(name)), [key], "left")
+
+
+def _peers(name: str, prior: tuple[Column, Column]) -> tuple[Column, Column]:
+    """The mean and mean square of a group's log amounts, shrunk towards the prior's.
+
+    The payout itself is left out, so that it can't mask itself.
+    """
+    group, log = F.col(name), F.log("prize_usd")
+    others = group["count"] - 1 + _PRIOR_PEERS
+    mean = (group["sum"] - log + _PRIOR_PEERS * prior[0]) / others
+    return mean, (group["squares"] - log * log + _PRIOR_PEERS * prior[1]) / others
+
+
+def _deviation(mean: Column, square: Column) -> Column:
+    spread = F.sqrt(square - mean * mean + _VARIANCE_FLOOR)
+    return F.coalesce(F.abs(F.log("prize_usd") - mean) / spread, F.lit(0.0))
 
 
 def _lone_share(name: str) -> Column:

@@ -24,8 +24,9 @@ _DAMPING = 0.8
 # How far a game's true yearly log growth is expected to stray from the market's.
 _GROWTH_SPREAD = 0.15
 
-# A game's own growth needs this many months that paid both this year and last.
-_MIN_PAIRED_MONTHS = 6
+# The variance of a growth that rests on one pair of months. A few months may agree by chance, so
+# this doubt is added to their scatter and fades as there are more.
+_LONE_MONTH_VARIANCE = 1.0
 
 _GAME_MONTH = ["game_id", "month_number"]
 
@@ -109,10 +110,11 @@ def _growth(history: DataFrame, market_growth: float) -> DataFrame:
     """Each game's monthly log ``growth``: the steadier its own, the less of the market's."""
     now, before, factor = F.col("prize"), F.col("prize_before"), F.exp(_yearly_growth())
     misfit = _paired(now**2) - 2 * factor * _paired(now * before) + factor**2 * _paired(before**2)
-    variance = F.try_divide(misfit, _paired(now) ** 2)
-    enough = _paired((now * before > 0).cast("int")) >= _MIN_PAIRED_MONTHS
+    months = _paired((now * before > 0).cast("int"))
+    doubt = F.try_divide(F.lit(_LONE_MONTH_VARIANCE), months**2)
+    variance = F.try_divide(misfit, _paired(now) ** 2) + doubt
     trust = _GROWTH_SPREAD**2 / (_GROWTH_SPREAD**2 + variance)
-    excess = F.when(enough, trust * (_yearly_growth() - market_growth)).otherwise(0.0)
+    excess = F.coalesce(trust * (_yearly_growth() - market_growth), F.lit(0.0))
     return history.groupBy("game_id").agg(((market_growth + excess) / 12).alias("growth"))
 
 

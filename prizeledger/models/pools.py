@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +11,21 @@ from prizeledger.functions.codes import team_flag, venue_kind
 from prizeledger.models.features import holdout_split
 from prizeledger.sources.tables import checkpointed
 
-# With this few terms the normal equations are solved after one pass over the listings.
-VOCABULARY_SIZE = 500
+_ITERATIONS = 50
 
 # The ridge penalty, as the number of average listings that each term is assumed to have seen.
-_PRIOR_LISTINGS = 2.0
+_PRIOR_LISTINGS = 1.0
 
 # A published pool lies between a cent and what its column can hold.
 _LOG_POOL_RANGE = (math.log(0.01), math.log(1e12))
 
 
-def estimate_pools(listings: DataFrame) -> DataFrame:
-    """``predicted_usd`` for every listing, learnt from the published pools of the 'train' split."""
+def estimate_pools(listings: DataFrame, weights: int = 2**17) -> DataFrame:
+    """``predicted_usd`` for every listing, learnt from the published pools of the 'train' split.
+
+    Every term counts, however rare: it is hashed to one of the ``weights``, so that no vocabulary
+    is kept anywhere.
+    """
     published = F.col("total_usd_prize") > 0
     split = F.when(published, holdout_split()).otherwise("unpublished")
     described = checkpointed(
@@ -30,14 +33,21 @@ def estimate_pools(listings: DataFrame) -> DataFrame:
             "tournament_id", split.alias("split"), "total_usd_prize", _terms().alias("terms")
         )
     )
-    train = described.where(F.col("split") == "train")
-    train_rows = train.count()
+    train = described.where(F.col("split") == "train").withColumn("label", F.log("total_usd_prize"))
+    train_rows, spread = train.agg(F.count("*"), F.stddev_pop("label")).first()
     if train_rows == 0:
         return described.drop("terms").withColumn("predicted_usd", F.lit(None).cast("double"))
 
-    encoder = CountVectorizerModel.from_vocabulary(_vocabulary(train), "terms", "features")
-    ridge = LinearRegression(regParam=_PRIOR_LISTINGS / train_rows, standardization=False)
-    model = ridge.fit(encoder.transform(train).withColumn("label", F.log("total_usd_prize")))
+    encoder = HashingTF(inputCol="terms", outputCol="features", numFeatures=weights)
+    ridge = LinearRegression(
+        # Spark divides the penalty by the spread of the labels.
+        regParam=_PRIOR_LISTINGS * spread / train_rows,
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=_ITERATIONS,
+        tol=1e-4,
+    )
+    model = ridge.fit(encoder.transform(train))
     low, high = map(F.lit, _LOG_POOL_RANGE)
     estimate = F.exp(F.least(F.greatest("prediction", low), high))
     return model.transform(encoder.transform(described)).select(
@@ -70,8 +80,3 @@ def _terms() -> Column:
     named = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]
     name = F.lower(F.coalesce("tournament_name", F.lit("")))
     return F.array_union(F.array(*named), F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}]+"), 0))
-
-
-def _vocabulary(train: DataFrame) -> list[str]:
-    counts = train.select(F.explode("terms").alias("term")).groupBy("term").count()
-    return [row["term"] for row in counts.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]

@@ -42,7 +42,9 @@ def country_activation_forecast(
 ) -> DataFrame:
     """Predict in which countries each game pays out, back-tested on the latest period."""
     outlook = activation.forecast_activation(read_fact(spark, data_dir), as_of, days)
-    return _store_and_score(outlook, activation.backtest_score, out_dir, "country_activation")
+    return _store_and_score(
+        outlook, activation.backtest_score, out_dir, "country_activation", method=activation.METHOD
+    )
 
 
 def tournament_tiers(spark: SparkSession, data_dir: str, *, k: int = 4) -> DataFrame:
@@ -65,10 +67,14 @@ def payout_anomaly_scores(
 
 
 def _store_and_score(
-    predictions: DataFrame, score: Callable[[DataFrame], DataFrame], out_dir: str | None, name: str
+    predictions: DataFrame,
+    score: Callable[[DataFrame], DataFrame],
+    out_dir: str | None,
+    name: str,
+    **notes: str,
 ) -> DataFrame:
     spark = predictions.sparkSession
     out_dir = output_folder(spark, out_dir, "predictions")
     stored = materialize(predictions, out_dir, name)
-    report_figures(spark, out_dir, name, **score(stored).first().asDict())
+    report_figures(spark, out_dir, name, **score(stored).first().asDict(), **notes)
     return stored

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -83,6 +84,20 @@ def test_pools_are_learnt_from_training_rows_alone(spark, pool, estimate):
     assert values(estimates, "predicted_usd") == [estimate] * 3
 
 
+def test_a_rare_term_among_thousands_moves_its_estimate(spark):
+    words = ["".join(letters) for letters in product("abcdefghijk", repeat=3)]
+    names = [*words, *words, *words, "zenith", "zenith"]
+    listed = [
+        {"tournament_id": 5 * n + 1, "tournament_name": name, "total_usd_prize": pool}
+        for n, name in enumerate(names)
+        for pool in [100_000 if name == "zenith" else 100]
+    ]
+    listed += [{"tournament_id": -n, "tournament_name": names[-n]} for n in (1, 3)]
+    estimates = pools.estimate_pools(table(spark, "tournaments", listed)).where("tournament_id < 0")
+    usual, rare = values(estimates, "predicted_usd", order="tournament_id")
+    assert len(words) > 1_000 and rare > 10 * usual
+
+
 def test_tiers_are_compact_converged_and_ordered(spark, sample_dir):
     rows = predictions.tournament_tiers(spark, sample_dir).toPandas()
     points = np.log1p(rows[["prize_usd", "payouts", "countries"]].astype(float).to_numpy())
@@ -136,6 +151,47 @@ def test_the_activation_grid_spans_the_history_only(spark):
     ]
 
 
+def test_a_short_history_still_gives_probabilities_that_follow_it(spark):
+    def chances(us_days: int) -> list[float]:
+        rows = [{"end_date": days_ago(181 + day)} for day in range(us_days)]
+        rows += [{"game_id": 2, "country_code": "BR", "end_date": days_ago(181)}]
+        outlook = activation.forecast_activation(fact(spark, [{**r, "prize_usd": 1} for r in rows]))
+        return [row.probability for row in outlook.orderBy("game_id", "country_code").collect()]
+
+    (never, often, once, _), (_, twice, _, _) = chances(8), chances(2)
+    assert 0 < never < once < twice < often < 1
+
+
+def test_over_three_cut_offs_the_forecast_beats_the_last_three_months(large_fact):
+    series = monthly.monthly_series(large_fact).collect()
+    paid = Counter({(game, 12 * day.year + day.month): float(prize) for game, day, prize in series})
+    errors = []
+    for as_of in (date(2024, 9, 1), date(2024, 12, 1), date(2025, 3, 1)):
+        last = 12 * as_of.year + as_of.month - 1
+        cases = [
+            (paid[game, last + row.months_ahead], float(row.forecast_usd), usual)
+            for row in forecast.forecast_monthly_prize(large_fact, as_of).collect()
+            for game in [row.game_id]
+            for usual in [np.mean([paid[game, last - back] for back in range(3)])]
+        ]
+        actual, *guesses = np.array(cases).T
+        errors.append([np.abs(guess - actual).sum() / actual.sum() for guess in guesses])
+    own, baseline = np.array(errors).T
+    # The plain mean wins narrowly at one cut-off; it must not win overall or by much.
+    assert own.mean() < baseline.mean() and (own < 1.1 * baseline).all()
+
+
+def test_five_paired_months_of_growth_move_the_forecast(spark):
+    history = [
+        {"game_id": game, "end_date": date(2024 + n // 12, n % 12 + 1, 15), "prize_usd": prize}
+        for n in range(3, 20)
+        for game, prize in ((1, round(100 * 1.05**n)), (2, 10**7))
+    ]
+    ahead = forecast.forecast_monthly_prize(fact(spark, history)).where("game_id = 1")
+    first, *_, last = map(float, values(ahead, "trend_usd", order="month_start"))
+    assert 1.02 < last / first < 1.05**5
+
+
 def test_the_monthly_forecast_beats_last_years_months_and_their_mean(large_fact):
     series = monthly.monthly_series(large_fact).collect()
     paid = Counter({(game, month): float(prize) for game, month, prize in series})
@@ -191,6 +247,15 @@ def test_planted_errors_are_flagged_for_the_right_reason(spark):
     ]
 
 
+def test_an_error_among_three_payouts_raises_the_tournament_score(spark):
+    ladders = {1: [50, 30, 20], 2: [5_000, 30, 20], 3: [9_000, 6_000, 3_000], 4: [40]}
+    rows = [{"tournament_id": key, "prize_usd": prize} for key in ladders for prize in ladders[key]]
+    scored = anomalies.score_payouts(fact(spark, rows))
+    scores = dict(values(scored, "prize_usd", "tournament_score"))
+    assert scores.pop(5_000) > anomalies.REVIEW_SCORE
+    assert 0 < scores[40] <= max(scores.values()) < 2
+
+
 def test_misplaced_decimal_points_stand_out_in_real_payouts(large_fact):
     slipped = F.xxhash64("tournament_id", "player_id") % 1_000 == 0
     prize = F.when(slipped, F.col("prize_usd") * 100).otherwise(F.col("prize_usd"))
