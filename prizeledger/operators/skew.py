@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prizeledger.functions.columns import ColumnOrName
+from prizeledger.sources.tables import broadcast_if_small, checkpointed
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -14,10 +15,9 @@ Transform = Callable[[DataFrame], DataFrame]
 HOT_ROWS_SETTING = "spark.prizeledger.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
 
-# At most this many hot keys are named in a filter. The groups behind them may still share a
-# task as long as none is more than _HEADROOM times the hot size.
+# Up to this many hot keys are named in a filter, which reaches the scan. More are kept as a table.
 _NAMED_KEYS = 1_000
-_HEADROOM = 100
+_MAX_BROADCAST_KEYS = 2_000_000
 
 
 def per_group(
@@ -34,17 +34,18 @@ def per_group(
     place. ``spread`` gets the hot groups, and must combine rows by finer keys before it shuffles.
     ``spread_few`` replaces it when there are at most 1,000 keys, so it may broadcast a row per key.
 
-    Finding the hot groups runs one job that reads just the key column.
+    Finding the hot groups reads just the key column. All of them are spread, however many.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     sizes = rows.groupBy(key).agg(F.count("*").alias("size")).where(F.col("size") > hot_rows)
-    largest = sizes.orderBy(F.desc("size")).take(_NAMED_KEYS)
-    if not largest:
+    hot_keys = [group[key] for group in sizes.orderBy(key).take(_NAMED_KEYS + 1)]
+    if not hot_keys:
         return colocated(rows)
-    if len(largest) == _NAMED_KEYS and largest[-1]["size"] > _HEADROOM * hot_rows:
-        return spread(rows)
+    if len(hot_keys) > _NAMED_KEYS:
+        hot = broadcast_if_small(checkpointed(sizes.select(key)), _MAX_BROADCAST_KEYS)
+        ordinary = colocated(join_on(rows, hot, [key], "left_anti"))
+        return ordinary.unionByName(spread(join_on(rows, hot, [key], "left_semi")))
 
-    hot_keys = [group[key] for group in largest]
     named = F.col(key).isin([value for value in hot_keys if value is not None])
     is_hot = named | F.isnull(key) if None in hot_keys else named & F.isnotnull(key)
     return colocated(rows.where(~is_hot)).unionByName((spread_few or spread)(rows.where(is_hot)))
