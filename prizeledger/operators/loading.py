@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from prizeledger.operators.quality import duplicate_keys, require_none
 from prizeledger.operators.skew import first_rows
 from prizeledger.schemas import GAME, PAYOUT, TABLES, TOURNAMENT
 from prizeledger.sources.csv_files import split_lines, typed_fields
@@ -42,9 +43,9 @@ def records_of(lines: DataFrame, kind: FileKind) -> DataFrame:
 
 
 def staged_rows(records: DataFrame, kind: FileKind) -> DataFrame:
-    """The rows that load, with the line id as ``row_seq``. The first line of each key wins."""
+    """The rows that load, led by their ``row_seq``. The first line of each key wins."""
     readable = records.where(F.col("is_data") & ~F.col("is_malformed"))
-    rows = readable.select(F.col("line_id").alias("row_seq"), *typed_fields(kind.record))
+    rows = readable.select("row_seq", *typed_fields(kind.record))
     if kind.key is None:
         return rows
     return first_rows(rows.where(F.isnotnull(kind.key)), [kind.key], ["row_seq"])
@@ -55,7 +56,9 @@ def rejected_lines(records: DataFrame, staged: DataFrame, kind: FileKind) -> Dat
     data, line = records.where("is_data"), TABLES["csv_lines"].names
     if kind.key is None:
         return data.where("is_malformed").select(*line, F.lit("malformed").alias("reason"))
-    left_out = data.join(staged.select(F.col("row_seq").alias("line_id")), "line_id", "left_anti")
+    readable_seq = F.when(~F.col("is_malformed"), F.col("row_seq"))
+    loaded = staged.select(F.col("row_seq").alias("loaded_seq"))
+    left_out = data.join(loaded, readable_seq == F.col("loaded_seq"), "left_anti")
     reason = (
         F.when(F.col("is_malformed"), "malformed")
         .when(F.isnull(kind.key), "missing_key")
@@ -64,6 +67,13 @@ def rejected_lines(records: DataFrame, staged: DataFrame, kind: FileKind) -> Dat
     return left_out.select("*", *typed_fields(kind.record)).select(*line, reason.alias("reason"))
 
 
+def require_one_load_order(records: DataFrame, kind: FileKind) -> None:
+    """Raise ``ConstraintError`` if files that bring their own ``row_seq`` clash with others."""
+    if "is_numbered" in records.columns and not records.where("is_numbered").isEmpty():
+        readable = records.where(F.col("is_data") & ~F.col("is_malformed"))
+        require_none(duplicate_keys(readable, ["row_seq"]), f"The load order of {kind.table}")
+
+
 def load_account(
     records: DataFrame, staged: DataFrame, rejected: DataFrame, kind: FileKind
 ) -> DataFrame:

@@ -32,8 +32,11 @@ def load_staging(
     ``source`` says what ``data_dir`` holds:
 
     * 'archive': the table ``csv_lines``, which is first laid out as files under ``out_dir``;
-    * 'lines': files with one record per line, which may be large or damaged;
-    * 'records': well-formed files whose quoted fields may hold line breaks, as the ingest writes.
+    * 'records': files whose quoted fields may hold line breaks, as the ingest and export write;
+    * 'lines': files that are known to have one record per line.
+
+    Files may be large or damaged. Fields bind by position; a leading column ``row_seq``, as in an
+    export, gives the load order.
     """
     out_dir = output_folder(spark, out_dir, "staging")
     read_records = _record_reader(spark, data_dir, out_dir, source)
@@ -107,10 +110,9 @@ def _record_reader(
     spark: SparkSession, data_dir: str, out_dir: str, source: CsvSource
 ) -> Callable[[FileKind], DataFrame]:
     """Do what the three kinds of file share, and return how to get the records of each."""
-    if source == "lines":
-        return partial(loading.records_of, csv_files.read_lines(spark, data_dir))
-    if source == "records":
-        return lambda kind: csv_files.read_records(spark, f"{data_dir}/*{kind.ending}", kind.record)
+    if source != "archive":
+        read = csv_files.read_records if source == "records" else csv_files.read_lines
+        return partial(loading.records_of, read(spark, data_dir))
     archive = read_table(spark, data_dir, "csv_lines")
     csv_files.write_bundle(archive, out_dir, [kind.ending for kind in FILE_KINDS])
     return lambda kind: loading.records_of(csv_files.read_bundle(spark, out_dir, kind.ending), kind)
@@ -126,6 +128,7 @@ def _load_archived(
 
 def _load_table(records: DataFrame, kind: FileKind, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write one staging table and the quarantine of its rejected lines; return both."""
+    loading.require_one_load_order(records, kind)
     staged = materialize(loading.staged_rows(records, kind), out_dir, kind.table)
     rejected = loading.rejected_lines(records, staged, kind)
     return staged, materialize(rejected, out_dir, f"quarantine/{kind.table}")

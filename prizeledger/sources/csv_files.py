@@ -1,9 +1,9 @@
 """CSV in the usual dialect: commas, optional double quotes, inner quotes doubled, UTF-8.
 
 Loading starts from *lines*: rows of ``line_id`` (load order), ``file_name``, ``line_no`` (1 is
-the header) and ``line_text`` (one record). They come from plain files (``read_lines``), from an
-archive table, or from a bundle (``write_bundle`` and ``read_bundle``). *Records* are lines that
-have been split into fields (``split_lines``, or ``read_records`` straight from files).
+the header) and ``line_text`` (one record). They come from files (``read_lines`` or
+``read_records``), from an archive table, or from a bundle (``write_bundle`` and ``read_bundle``).
+``split_lines`` then splits them into fields.
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from prizeledger.functions.parsing import parse_as
-from prizeledger.schemas import TEXT
-from prizeledger.sources.folders import claim, matching
+from prizeledger.schemas import ID, TEXT
+from prizeledger.sources.folders import claim
 from prizeledger.sources.tables import broadcast_if_small, checkpointed
 
 # Spark's own defaults escape with backslashes and trim white space when writing.
@@ -29,6 +29,18 @@ _DIALECT = {
 # A file with quoted line breaks is read by one task, so no written part may grow large.
 _RECORDS_PER_PART = 1_000_000
 
+# A quote that stays open for more lines than this counts as never closed.
+_MAX_RECORD_LINES = 1_000
+
+# A whole record, and a line that ends inside a quoted field.
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED}"|[^",]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+_OPENING_LINE = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
+
+# The header of an exported staging table, whose first column is the load order.
+_NUMBERED_HEADER = r'\A\x{FEFF}?"?row_seq"?,'
+
 # At the default split size this many splits are 250 TB of text, and 300 MB to broadcast.
 _MAX_BROADCAST_SPLITS = 2_000_000
 
@@ -49,22 +61,28 @@ def write_csv(rows: DataFrame, folder: str, name: str, prefix: str = "") -> str:
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read well-formed files by column position. Quoted fields may hold line breaks."""
-    fields = _read_fields(spark, path, schema).select(F.struct("*").alias("fields"))
-    return fields.select(typed_fields(schema))
+    reader = spark.read.options(**_DIALECT)
+    fields = reader.csv(path, _as_text(schema), header=True, multiLine=True, lineSep="\n")
+    return fields.select(F.struct("*").alias("fields")).select(typed_fields(schema))
 
 
 def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the text ``fields`` of each line, whether it ``is_data``, and if it ``is_malformed``.
+    """Add each line's text ``fields``, its ``row_seq``, and if it ``is_data`` and ``is_malformed``.
 
     Missing fields are null and extra ones are ignored. Headers and empty lines are no data. A line
-    with an odd number of quotes is malformed: it was cut off inside a quoted field.
+    with an odd number of quotes is malformed: it was cut off inside a quoted field. The load order
+    is the line id, unless the file ``is_numbered``; a line there needs a readable number.
     """
-    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    is_numbered = F.col("is_numbered") if "is_numbered" in lines.columns else F.lit(False)
+    number = parse_as(F.btrim(F.substring_index("line_text", ",", 1), F.lit('"')), ID)
+    unnumbered = F.regexp_replace("line_text", r"\A[^,]*,?", "")
+    record = F.when(is_numbered, unnumbered).otherwise(F.col("line_text"))
     return lines.withColumns(
         {
-            "fields": F.from_csv("line_text", _as_text(schema).simpleString(), _DIALECT),
+            "fields": F.from_csv(record, _as_text(schema).simpleString(), _DIALECT),
+            "row_seq": F.when(is_numbered, number).otherwise(F.col("line_id")),
             "is_data": (F.col("line_no") != 1) & (F.col("line_text") != ""),
-            "is_malformed": quotes % 2 == 1,
+            "is_malformed": _has_odd_quotes() | (is_numbered & number.isNull()),
         }
     )
 
@@ -75,30 +93,25 @@ def typed_fields(schema: StructType) -> list[Column]:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files under a folder, in the order of path and position.
+    """The lines of all CSV files under a folder, in the order of path and position.
 
-    One line is one record, so large files are read in parallel and a cut-off line cannot
-    swallow its neighbours.
+    One line is one record, whatever its quotes. Large files are read in parallel.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text(folder)
-    return _number_lines(text, {"line_text": F.col("value")}, skipped_headers=0)
-
-
-def read_records(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
-    """The records of well-formed files, in file order. Quoted fields may hold line breaks."""
-    fields = F.struct(*schema.names)
-    record = {
-        "line_text": F.to_csv(fields, _DIALECT),
-        "fields": fields,
-        "is_data": F.lit(True),
-        "is_malformed": F.lit(False),
-    }
-    numbered = _number_lines(
-        _read_fields(spark, matching(spark, pattern) or pattern, schema),
-        {name: F.col(name) for name in schema.names},
-        skipped_headers=1,
-    )
-    return numbered.withColumns(record).drop(*schema.names)
+    return _number_lines(_scan(spark, folder))
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_lines`` for files whose quoted fields may hold line breaks; LF or CRLF ends a record.
+
+    Lines are joined only where they make up a well-formed record. So a quote that is never closed
+    swallows nothing: its line stays alone and is malformed. Only the few lines with an odd number
+    of quotes are sorted, and only those that they enclose are shuffled.
+    """
+    lines = _number_lines(_scan(spark, folder, line_end="\n"))
+    joined = checkpointed(_multiline_records(lines))
+    used = joined.select(F.explode(F.sequence("line_id", "last_line")).alias("line_id"))
+    records = lines.join(used, "line_id", "left_anti").unionByName(joined.drop("last_line"))
+    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
 
 def write_bundle(lines: DataFrame, folder: str, endings: Sequence[str]) -> None:
@@ -131,9 +144,39 @@ def read_bundle(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     )
 
 
-def _read_fields(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
-    reader = spark.read.options(**_DIALECT)
-    return reader.csv(path, _as_text(schema), header=True, multiLine=True, lineSep="\n")
+def _scan(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    reader = spark.read.options(pathGlobFilter="*.csv*", recursiveFileLookup=True)
+    return reader.text(folder, lineSep=line_end)
+
+
+def _has_odd_quotes() -> Column:
+    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    return quotes % 2 == 1
+
+
+def _multiline_records(lines: DataFrame) -> DataFrame:
+    """The records that run from a line which opens a quote to the closing ``last_line``."""
+    in_file = Window.partitionBy("file_name").orderBy("line_id")
+    odd = lines.where(_has_odd_quotes()).withColumn("last_line", F.lead("line_id").over(in_file))
+    is_near = F.col("last_line") - F.col("line_id") < _MAX_RECORD_LINES
+    spans = odd.where(F.col("line_text").rlike(_OPENING_LINE) & is_near).drop("line_text")
+    parts = checkpointed(spans.withColumn("part", F.explode(F.sequence("line_id", "last_line"))))
+    in_order = F.array_sort(F.collect_list(F.struct("part", "line_text")))
+    records = (
+        parts.join(lines.select(F.col("line_id").alias("part"), "line_text"), "part")
+        .groupBy(spans.columns)
+        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
+        .where(F.col("line_text").rlike(_RECORD))
+    )
+    # A closing line may look like an opening one. In a chain of such records, every other counts.
+    starts_chain = ~F.lag("last_line").over(in_file).eqNullSafe(F.col("line_id"))
+    return (
+        records.withColumn("place", F.row_number().over(in_file))
+        .withColumn("chain", F.when(starts_chain, F.col("place")))
+        .withColumn("chain", F.max("chain").over(in_file))
+        .where((F.col("place") - F.col("chain")) % 2 == 0)
+        .drop("place", "chain")
+    )
 
 
 def _as_text(schema: StructType) -> StructType:
@@ -144,8 +187,8 @@ def _replace_all(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
     return reduce(lambda done, pair: F.replace(done, *map(F.lit, pair)), pairs, text)
 
 
-def _number_lines(scan: DataFrame, kept: dict[str, Column], skipped_headers: int) -> DataFrame:
-    """Number the rows of a file scan without sorting them.
+def _number_lines(scan: DataFrame) -> DataFrame:
+    """Number the lines of a file scan without sorting them, and tell if their file ``is_numbered``.
 
     A task reads its file splits in sequence, so a row's place in its split is known. Only the
     splits, one row each, are put in order to find where they end. The scan is checkpointed because
@@ -157,22 +200,30 @@ def _number_lines(scan: DataFrame, kept: dict[str, Column], skipped_headers: int
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("scan_id"),
-            *[value.alias(name) for name, value in kept.items()],
+            F.col("value").alias("line_text"),
         )
     )
     # The parts of a folder that Spark wrote count as one file; part 100000 follows part 99999.
     in_order = Window.orderBy("file_name", F.length("path"), *split)
+    in_part = Window.partitionBy("path").orderBy("split_start")
+    numbered_header = F.min(F.when(F.col("line_text").rlike(_NUMBERED_HEADER), F.col("scan_id")))
     ends = (
         placed.groupBy(split)
-        .agg(F.max("scan_id").alias("last"), F.count("*").alias("lines"))
+        .agg(
+            F.max("scan_id").alias("last"),
+            F.count("*").alias("lines"),
+            numbered_header.eqNullSafe(F.min("scan_id")).alias("is_numbered"),
+        )
         .withColumn("file_name", F.regexp_replace("path", r"(?<=\.csv)/part-[^/]*$", ""))
         .withColumn("last_id", F.sum("lines").over(in_order))
-        .withColumn("last_no", F.sum("lines").over(in_order.partitionBy("file_name")))
+        .withColumn("last_no", F.sum("lines").over(in_part))
+        .withColumn("is_numbered", F.first("is_numbered").over(in_part))
     )
     from_end = F.col("last") - F.col("scan_id")
-    return placed.join(broadcast_if_small(ends, _MAX_BROADCAST_SPLITS), split).select(
+    return placed.join(broadcast_if_small(checkpointed(ends), _MAX_BROADCAST_SPLITS), split).select(
         (F.col("last_id") - from_end).alias("line_id"),
         "file_name",
-        (F.col("last_no") - from_end + skipped_headers).alias("line_no"),
-        *kept,
+        (F.col("last_no") - from_end).alias("line_no"),
+        "line_text",
+        "is_numbered",
     )

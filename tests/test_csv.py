@@ -8,9 +8,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from prizeledger.operators.cleaning import first_listings
+from prizeledger.operators.quality import ConstraintError
 from prizeledger.plans import staging
 from prizeledger.schemas import GAME, PAYOUT, TABLES
 from prizeledger.sources import csv_files
+from prizeledger.sources.tables import read_table
+from tests.comparison import assert_same_rows
 from tests.tables import table, usd, values
 
 awkward_text = st.text(st.sampled_from('"""\\,, \t\r\n#%0Aaé星\''), max_size=8)
@@ -56,7 +60,7 @@ def test_written_files_are_read_back_without_loss(spark, tmp_path, pairs):
     expected = [(first or None, last or None) for first, last in pairs]
     loaded = csv_files.load_csv(spark, path, schema)
     assert values(loaded, "game_name", "stage_tag", order="row_seq") == expected
-    records = csv_files.read_records(spark, path, schema)
+    records = csv_files.split_lines(csv_files.read_records(spark, path), PAYOUT).where("is_data")
     assert values(records, "fields.game_name", "fields.stage_tag", order="line_id") == expected
 
 
@@ -82,7 +86,8 @@ def test_lines_are_numbered_in_file_order_however_the_files_are_split(spark, tmp
     ]
 
 
-def test_a_folder_of_plain_files_loads_and_every_rejected_line_is_kept(spark, tmp_path):
+@pytest.mark.parametrize("source", ["lines", "records"])
+def test_a_folder_of_plain_files_loads_and_every_rejected_line_is_kept(spark, tmp_path, source):
     files = {
         "1_games.csv": "id,name\n1,First\n2,\n",
         "2_games.csv": "id,name\r\n1,Second\r\n3.0,Third\r\n",
@@ -95,7 +100,7 @@ def test_a_folder_of_plain_files_loads_and_every_rejected_line_is_kept(spark, tm
     for name, text in files.items():
         (folder / name).write_bytes(text.encode())
 
-    report = staging.load_staging(spark, str(folder), out_dir=out, source="lines")
+    report = staging.load_staging(spark, str(folder), out_dir=out, source=source)
     assert values(report, *report.columns) == [
         ("stg_games", 2, 4, 0, 1, 3),
         ("stg_player_results", 1, 2, 0, 0, 2),
@@ -118,3 +123,43 @@ def test_an_export_never_replaces_a_plain_file(spark, tmp_path):
     with pytest.raises(FileExistsError):
         csv_files.write_csv(table(spark, "games", []), str(tmp_path), "games")
     assert (tmp_path / "games.csv").read_text() == "id\n1\n"
+
+
+def test_an_export_loads_back_as_the_staged_rows(spark, messy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_RECORDS_PER_PART", 100)
+    files, out = f"{tmp_path}/files", f"{tmp_path}/out"
+    staging.export_csv_files(spark, messy_dir, out_dir=files)
+    report = staging.load_staging(spark, files, out_dir=out, source="records")
+    assert values(report, "malformed") == [0, 0, 0]
+    for name in ("tournaments", "games", "player_results"):
+        staged = read_table(spark, messy_dir, name).replace("", None)
+        expected = first_listings(staged) if name == "tournaments" else staged
+        loaded = spark.read.parquet(f"{out}/stg_{name}").select(staged.columns)
+        assert_same_rows(loaded.collect(), expected.collect())
+
+    staging.export_csv_files(spark, messy_dir, out_dir=files, prefix="again_")
+    with pytest.raises(ConstraintError, match="load order"):
+        staging.load_staging(spark, files, out_dir=out, source="records")
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quoted_breaks_survive_and_open_quotes_swallow_nothing(spark, tmp_path, configure, end):
+    configure({"spark.sql.files.maxPartitionBytes": 20, "spark.sql.files.openCostInBytes": 1})
+    records = [
+        *("id,name", '1,"Cup\n2025\nFinal"', "2,", '3,"cut off', "4,Plain", '5,"A ""B"""'),
+        *('6,"\n"', '7,"\r\n\n,"', '8,"cut again', '9,"two\nlines"', '10,"cut at the end'),
+    ]
+    (tmp_path / "games.csv").write_bytes(end.join(records).encode())
+    lines = csv_files.split_lines(csv_files.read_records(spark, str(tmp_path)), GAME)
+    sound = lines.where("is_data AND NOT is_malformed").select(csv_files.typed_fields(GAME))
+    assert dict(sound.collect()) == {
+        1: "Cup\n2025\nFinal",
+        2: None,
+        4: "Plain",
+        5: 'A "B"',
+        6: "\n",
+        7: "\r\n\n,",
+        9: "two\nlines",
+    }
+    malformed = values(lines.where("is_malformed"), "line_text", order="line_id")
+    assert malformed == ['3,"cut off', '8,"cut again', '10,"cut at the end']
