@@ -67,17 +67,19 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def failure_reason() -> Column:
     """Why ``body`` is unusable, 'api_error' or 'unreadable'; null for a good body."""
-    # Spark's parser stops after the first value and forgives what follows. It reaches the
-    # marker behind the body only if the body is one complete value.
+    # Spark's parser stops after the first value and forgives what follows. Only one complete value
+    # lets it reach a marker behind the body and is also the single element of an array.
     framed = F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}'))
     complete = F.from_json(framed, "complete boolean", _STRICT_JSON)["complete"]
+    values = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]")))
+    is_unreadable = ~_opens_with("[{") | complete.isNull() | ~values.eqNullSafe(1)
     has_error = F.array_contains(F.json_object_keys("body"), ERROR_FIELDS["error_code"].json_name)
-    return F.when(~_opens_with("[{") | complete.isNull(), "unreadable").when(has_error, "api_error")
+    return F.when(is_unreadable, "unreadable").when(has_error, "api_error")
 
 
 def record_count() -> Column:
     """The number of records in a good ``body``."""
-    return F.when(_opens_with("["), F.json_array_length("body")).otherwise(1)
+    return F.size(_records(_record_schema(ERROR_FIELDS)))
 
 
 def good_responses(responses: DataFrame) -> DataFrame:
@@ -96,11 +98,12 @@ def parse_payloads(
 ) -> DataFrame:
     """One row per record of each good body, numbered from 1 in ``record_no``.
 
-    With ``keep_empty``, an empty array leaves one row whose ``record_no`` is null.
+    Elements that are no objects are skipped. With ``keep_empty``, a body without records leaves one
+    row whose ``record_no`` is null.
     """
     flatten = F.posexplode_outer if keep_empty else F.posexplode
     carried = [name for name in good.columns if name != "body"]
-    records = F.from_json("body", ArrayType(_record_schema(fields)), _STRICT_JSON)
+    records = _records(_record_schema(fields))
     return good.select(*carried, flatten(records).alias("position", "record")).select(
         *carried, (F.col("position") + 1).alias("record_no"), *_unpack("record", fields)
     )
@@ -133,18 +136,31 @@ def _opens_with(brackets: str) -> Column:
     return F.regexp_extract("body", r"\A\s*(\S)", 1).isin(*brackets)
 
 
+def _records(schema: StructType) -> Column:
+    """The objects in a good ``body``. One with a stray element is split before it is parsed."""
+    elements = F.transform(F.from_json("body", "array<variant>"), lambda value: F.to_json(value))
+    objects = F.filter(elements, lambda text: text.startswith("{"))
+    one_by_one = F.transform(objects, lambda text: F.from_json(text, schema, _STRICT_JSON))
+    at_once = F.from_json("body", ArrayType(schema), _STRICT_JSON)
+    return F.array_compact(F.coalesce(at_once, one_by_one))
+
+
 def _record_schema(fields: Mapping[str, Field]) -> StructType:
     # Whole numbers are read as decimals, since the integer readers refuse 123.0.
     return StructType(
         [
-            StructField(json_name, DecimalType(20, 0) if isinstance(kind, IntegralType) else kind)
+            StructField(json_name, DecimalType(38, 18) if isinstance(kind, IntegralType) else kind)
             for json_name, kind in fields.values()
         ]
     )
 
 
 def _unpack(record: str, fields: Mapping[str, Field]) -> list[Column]:
+    def typed(value: Column, kind: DataType) -> Column:
+        cast = value.try_cast(kind)
+        return F.when(cast == value, cast) if isinstance(kind, IntegralType) else cast
+
     return [
-        F.col(record)[json_name].try_cast(kind).alias(name)
+        typed(F.col(record)[json_name], kind).alias(name)
         for name, (json_name, kind) in fields.items()
     ]

@@ -64,6 +64,16 @@ def test_a_mistyped_field_costs_only_that_value(spark):
     ]
 
 
+def test_a_stray_element_or_fraction_costs_only_itself(spark):
+    records = [{"PlayerId": 1}, 5, None, '{"PlayerId": 9}', [{"PlayerId": 9}], {"PlayerId": 7.5}]
+    records.append({"PlayerId": 2, "PrizeUSD": 1.005})
+    bodies = table(spark, "api_responses", [response("solo_results", 1, records)])
+    parsed = payloads.parse_payloads(payloads.good_responses(bodies), payloads.RESULT_FIELDS)
+    found = values(parsed, "record_no", "player_id", "prize_usd")
+    assert found == [(1, 1, None), (2, None, None), (3, 2, usd("1.01"))]
+    assert bodies.select(payloads.record_count()).first()[0] == 3
+
+
 def test_the_start_date_decides_only_without_an_end_date(spark):
     page = [
         listing(1, EndDate="2024-09-07T00:00:00"),
