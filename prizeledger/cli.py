@@ -1,12 +1,13 @@
 """The command line: ``python -m prizeledger JOB DATA_DIR [options]``.
 
-A job's keyword parameters are its options.
+A job's keyword parameters are its options, and so are the slicers of its ``selection``.
 """
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
 from decimal import Decimal, InvalidOperation
 from types import UnionType
@@ -16,6 +17,7 @@ from pyspark.errors import AnalysisException
 
 from prizeledger.catalog import Job, all_jobs
 from prizeledger.operators.quality import ConstraintError
+from prizeledger.operators.star import Selection
 from prizeledger.plans.model import UnfinishedError
 from prizeledger.session import cluster_session, local_session
 
@@ -24,12 +26,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and show or store what it returns."""
     options = vars(build_parser().parse_args(argv))
     job, cores, save_as, rows = (options.pop(name) for name in ("job", "local", "save_as", "show"))
+    statement = options.pop("sql")
+    if "selection" in inspect.signature(job).parameters:
+        options["selection"] = Selection(*[options.pop(field.name) for field in fields(Selection)])
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("prizeledger").setLevel(logging.INFO)
 
     spark = local_session(cores) if cores else cluster_session()
     try:
         result = job(spark, **options)
+        if statement:
+            result = spark.sql(statement)
         if save_as:
             result.write.parquet(save_as)
         else:
@@ -55,15 +62,19 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    def add_option(name: str, annotation: Any, default: Any) -> None:
+        flag, conversion = f"--{name.replace('_', '-')}", _conversion(annotation)
+        command.add_argument(flag, default=default, help="default: %(default)s", **conversion)
+
     command.set_defaults(job=job)
     command.add_argument("data_dir", help="folder of the input tables, or a built warehouse")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            default=parameter.default,
-            help="default: %(default)s",
-            **_conversion(parameter.annotation),
-        )
+        if parameter.annotation is Selection:
+            for slicer in fields(Selection):
+                add_option(slicer.name, slicer.type, getattr(parameter.default, slicer.name))
+        else:
+            add_option(parameter.name, parameter.annotation, parameter.default)
+    command.add_argument("--sql", help="return this query on the views that the job publishes")
     command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     command.add_argument("--save-as", metavar="PATH", help="store the result as Parquet")

@@ -30,6 +30,12 @@ def is_known(code: ColumnOrName = "country_code") -> Column:
     return column(code) != UNKNOWN_COUNTRY
 
 
+def is_among_countries(chosen: Sequence[str]) -> Column:
+    """Whether a standardised code is one of these, however they are spelt. None means any."""
+    codes = [standard_country(F.lit(code)) for code in chosen]
+    return F.col("country_code").isin(codes) if codes else F.lit(True)
+
+
 def known_countries() -> Column:
     """Aggregate: the exact number of distinct known countries."""
     return F.count_distinct(F.when(is_known(), F.col("country_code")))

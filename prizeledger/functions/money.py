@@ -51,6 +51,18 @@ def equal_share(amount: ColumnOrName, heads: ColumnOrName) -> Column:
     return F.try_divide(amount, heads).cast(MONEY)
 
 
+def weighted_share(amount: str, members: str, heads: str, weight: str, all_weights: str) -> Column:
+    """``amount * members / heads * weight / all_weights``, rounded once, halves away from zero."""
+
+    def whole(value: Column) -> Column:
+        return value.cast("decimal(38, 0)")
+
+    part = whole(F.abs(amount) * 100) * F.col(members) * whole(F.col(weight) * 100)
+    parts = F.col(heads) * whole(F.col(all_weights) * 100)
+    in_cents = F.call_function("div", 2 * part + parts, 2 * parts)
+    return (F.signum(amount).cast("int") * in_cents * Decimal("0.01")).cast(MONEY)
+
+
 def misses_pool(
     paid: ColumnOrName, pool: ColumnOrName, tolerance: Decimal | float = TOLERANCE
 ) -> Column:

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.functions.codes import UNKNOWN_COUNTRY
-from prizeledger.functions.money import equal_share, record_amount
+from prizeledger.functions.money import equal_share, record_amount, weighted_share
 from prizeledger.operators.listings import tag_region_stage
 from prizeledger.operators.skew import join_on
 from prizeledger.schemas import ID, PAYOUT, TEAM_KEY
 
-# Slots are generated in blocks, so that a wild count never becomes one giant array.
+# Slots are generated in blocks, so that a wild count is neither one array nor one task.
 _SLOT_BLOCK = 10_000
 
 
@@ -36,17 +36,7 @@ def team_shares(team_results: DataFrame, rosters: DataFrame) -> DataFrame:
 
     The share is rounded to cents and the remainder is not redistributed.
     """
-    # Joined on a struct, the shares are shuffled afresh when they meet the rosters. Only then
-    # can adaptive execution split a huge roster.
-    team = F.struct(*TEAM_KEY).alias("team")
-    sizes = rosters.groupBy(*TEAM_KEY).agg(team, F.count("*").alias("known_players"))
-    sized = team_results.select("*", team).join(sizes.drop(*TEAM_KEY), "team", "left")
-    heads = F.coalesce("known_players", F.lit(0)) + unknown_players()
-    return sized.select(
-        *TEAM_KEY,
-        unknown_players().alias("unknown_players"),
-        equal_share(record_amount(), heads).alias("prize_usd"),
-    )
+    return _with_rosters(team_results, rosters).select(*TEAM_KEY, "unknown_players", "prize_usd")
 
 
 def expand_unknown_slots(shares: DataFrame) -> DataFrame:
@@ -56,6 +46,8 @@ def expand_unknown_slots(shares: DataFrame) -> DataFrame:
     return (
         shares.where(F.col("unknown_players") > 0)
         .withColumn("remaining", F.explode(remaining))
+        # With a fixed number of partitions, Spark does not merge the few rows into one again.
+        .repartition(shares.sparkSession.sparkContext.defaultParallelism, *TEAM_KEY, "remaining")
         .select(
             *TEAM_KEY,
             F.lit(None).cast(ID).alias("player_id"),
@@ -70,11 +62,34 @@ def split_team_prize(events: DataFrame, team_results: DataFrame, rosters: DataFr
     shares = team_shares(team_results, rosters)
     members = rosters.select(*TEAM_KEY, "player_id", "country_code")
     named = join_on(members, shares.drop("unknown_players"), TEAM_KEY)
-    heads = named.withColumn("unknown_slot", F.lit(False)).unionByName(
-        expand_unknown_slots(shares).withColumn("unknown_slot", F.lit(True))
+    return _team_payouts(events, named, expand_unknown_slots(shares))
+
+
+def weighted_team_split(
+    events: DataFrame, team_results: DataFrame, rosters: DataFrame, roster_shares: DataFrame
+) -> DataFrame:
+    """``split_team_prize``, but by the published weights where a team has them (``weighted``).
+
+    A player's latest weight counts. A team has a distribution if every member has a weight, none is
+    negative and not all are zero. Its members then divide the sum of their equal shares by weight.
+    Unnamed slots always keep an equal share.
+    """
+    member = [*TEAM_KEY, "player_id"]
+    latest = F.max_by("share_weight", "share_id").alias("weight")
+    weights = roster_shares.dropna(subset="player_id").groupBy(member).agg(latest)
+    members = join_on(rosters.select(*member, "country_code"), weights, member, "left")
+
+    is_complete = (F.count_if(F.col("weight") >= 0) == F.count("*")) & (F.sum("weight") > 0)
+    all_weights = F.when(is_complete, F.sum("weight")).alias("all_weights")
+    shares = _with_rosters(team_results, members, all_weights)
+    weighted = F.isnotnull("all_weights")
+    by_weight = weighted_share("amount", "known_players", "heads", "weight", "all_weights")
+    prize = F.when(weighted, by_weight).otherwise(F.col("prize_usd"))
+    named = join_on(members, shares, TEAM_KEY).select(
+        *member, "country_code", prize.alias("prize_usd"), weighted.alias("weighted")
     )
-    team_events = events.where(F.col("teamplay") != 0).withColumn("teamplay", F.lit(1))
-    return join_on(heads, team_events, ["tournament_id"])
+    slots = expand_unknown_slots(shares).withColumn("weighted", F.lit(False))
+    return _team_payouts(events, named, slots)
 
 
 def player_payouts(
@@ -84,3 +99,27 @@ def player_payouts(
     tagged = tag_region_stage(events)
     solo = solo_payouts(tagged, solo_results).select(PAYOUT.names)
     return solo.unionByName(split_team_prize(tagged, team_results, rosters).select(PAYOUT.names))
+
+
+def _with_rosters(team_results: DataFrame, rosters: DataFrame, *figures: Column) -> DataFrame:
+    """Each result's ``amount``, its ``heads`` and equal share, and more figures of its roster."""
+    # Joined on a struct, the shares are shuffled afresh when they meet the rosters. Only then
+    # can adaptive execution split a huge roster.
+    team = F.struct(*TEAM_KEY).alias("team")
+    sizes = rosters.groupBy(*TEAM_KEY).agg(team, F.count("*").alias("known_players"), *figures)
+    results = team_results.select(
+        *TEAM_KEY, team, record_amount().alias("amount"), unknown_players().alias("unknown_players")
+    )
+    return (
+        results.join(sizes.drop(*TEAM_KEY), "team", "left")
+        .withColumn("heads", F.coalesce("known_players", F.lit(0)) + F.col("unknown_players"))
+        .withColumn("prize_usd", equal_share("amount", "heads"))
+    )
+
+
+def _team_payouts(events: DataFrame, named: DataFrame, slots: DataFrame) -> DataFrame:
+    heads = named.withColumn("unknown_slot", F.lit(False)).unionByName(
+        slots.withColumn("unknown_slot", F.lit(True))
+    )
+    team_events = events.where(F.col("teamplay") != 0).withColumn("teamplay", F.lit(1))
+    return join_on(heads, team_events, ["tournament_id"])

@@ -19,7 +19,11 @@ from prizeledger.sources.tables import checkpointed
 
 
 def cleaning_waterfall(
-    staged: DataFrame, tournaments: DataFrame, as_of: date = AS_OF, tolerance: Decimal = TOLERANCE
+    staged: DataFrame,
+    tournaments: DataFrame,
+    as_of: date = AS_OF,
+    tolerance: Decimal = TOLERANCE,
+    keep_unnamed: bool = False,
 ) -> DataFrame:
     """The rows, tournaments and money left after each step from loading to reporting."""
     copies, best = F.col("copies"), F.col("is_best")
@@ -30,7 +34,10 @@ def cleaning_waterfall(
         "recent": recent,
         "known": recent & is_known(standard_country()),
     }
-    tallies = _versions(staged).groupBy("tournament_id").agg(
+    is_spared = F.isnull("player_id") & F.lit(keep_unnamed)
+    versions = _versions(staged.where(~is_spared))
+    spared = staged.where(is_spared).withColumns({"copies": F.lit(1), "is_best": F.lit(True)})
+    tallies = versions.union(spared.select(versions.columns)).groupBy("tournament_id").agg(
         F.sum(copies).alias("loaded_rows"),
         total(F.col("prize_usd") * copies).alias("loaded_usd"),
         *[F.count_if(test).alias(f"{name}_rows") for name, test in subsets.items()],

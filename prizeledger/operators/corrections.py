@@ -79,7 +79,7 @@ def merge_corrections(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per key, from the most recent pull, with the ``outcome`` of the merge.
 
     Stored rows remember their pull and compete like any update, so an old or repeated batch
-    changes nothing. The merge is a single aggregation over the tournaments that the batch names.
+    changes nothing. The merge is one aggregation; give it only the tournaments that are touched.
     """
     values = [name for name in updates.columns if name not in PAYOUT_KEY]
     recency = F.struct("pulled_at", "prize_usd", "update_id")
@@ -89,16 +89,14 @@ def merge_corrections(stored: DataFrame, updates: DataFrame) -> DataFrame:
         .when(F.col("was") == F.struct(*RESTATED_VALUES), "unchanged")
         .otherwise("updated")
     )
-    touched = Touched(updates)
-    merged = (
-        labelled("side", {"stored": touched.inside(stored), "update": updates})
+    return (
+        labelled("side", {"stored": stored, "update": updates})
+        .where(F.isnotnull("tournament_id"))
         .groupBy(*PAYOUT_KEY)
         .agg(F.max_by(F.struct(*values), recency).alias("winner"), F.max(was).alias("was"))
         .select(*PAYOUT_KEY, "winner.*", "was")
         .select(*updates.columns, outcome.alias("outcome"))
     )
-    others = touched.outside(stored).withColumn("outcome", F.lit("unchanged"))
-    return merged.unionByName(others).where(F.isnotnull("tournament_id"))
 
 
 def latest_pulls(updates: DataFrame, applied: DataFrame | None = None) -> DataFrame:
@@ -114,6 +112,12 @@ def latest_pulls(updates: DataFrame, applied: DataFrame | None = None) -> DataFr
     return join_on(rows, latest, ["tournament_id", "pulled_at"], "left_semi").distinct()
 
 
+def incoming_pulls(updates: DataFrame, applied: DataFrame) -> tuple[Touched, DataFrame]:
+    """The tournaments that a batch names, and their latest pulls counting the ``applied`` ones."""
+    touched = Touched(updates)
+    return touched, checkpointed(latest_pulls(updates, touched.inside(applied)))
+
+
 def replacement_report(before: DataFrame, pulls: DataFrame, touched: Touched) -> DataFrame:
     """Per tournament: its rows before and after ``Touched.replace``, and the players lost."""
     old, new = F.col("side") == "old", F.col("side") == "new"
@@ -140,13 +144,17 @@ def replacement_report(before: DataFrame, pulls: DataFrame, touched: Touched) ->
 
 
 def correction_impact(
-    staged: DataFrame, updates: DataFrame, tournaments: DataFrame, tolerance: Decimal = TOLERANCE
+    staged: DataFrame,
+    updates: DataFrame,
+    tournaments: DataFrame,
+    tolerance: Decimal = TOLERANCE,
+    keep_unnamed: bool = False,
 ) -> DataFrame:
     """Each corrected tournament's money and reconciliation status before and after its pull."""
     pulls = checkpointed(latest_pulls(updates))
-    before = paid_totals(deduplicate(Touched(pulls).inside(staged)), "prize_before")
+    before = paid_totals(deduplicate(Touched(pulls).inside(staged), keep_unnamed), "prize_before")
     return (
-        paid_totals(deduplicate(pulls), "prize_after")
+        paid_totals(deduplicate(pulls, keep_unnamed), "prize_after")
         .join(before, "tournament_id", "left")
         .join(published_pools(tournaments), "tournament_id", "left")
         .select(
@@ -161,11 +169,14 @@ def correction_impact(
 
 
 def monthly_summary(
-    staged: DataFrame, tournaments: DataFrame, tolerance: Decimal = TOLERANCE
+    staged: DataFrame,
+    tournaments: DataFrame,
+    tolerance: Decimal = TOLERANCE,
+    keep_unnamed: bool = False,
 ) -> DataFrame:
     """The clean payouts and their money per month, game and country."""
     return (
-        clean_payouts(staged, tournaments, tolerance)
+        clean_payouts(staged, tournaments, tolerance, keep_unnamed)
         .groupBy(month_start(), "game_id", "country_code")
         .agg(F.count("*").alias("payouts"), or_zero(total()).alias("prize_usd"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prizeledger.defaults import AS_OF, PERIOD_DAYS, TOP_COUNTRIES
-from prizeledger.functions.codes import is_known
+from prizeledger.functions.codes import is_among_countries, is_known
 from prizeledger.functions.concentration import (
     country_place,
     herfindahl_index,
@@ -133,7 +133,7 @@ def country_pareto(
     group = Window.partitionBy(*by)
     by_prize = group.orderBy(F.desc("prize_usd"))
     running = F.sum("prize_usd").over(by_prize).cast(MONEY_SUM)
-    is_selected = F.col("country_code").isin(*selected) if selected else F.lit(True)
+    is_selected = is_among_countries(selected)
     paid = (
         known_only(fact)
         .groupBy(*by, "country_code")

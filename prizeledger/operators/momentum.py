@@ -130,7 +130,7 @@ def momentum_windows(fact: DataFrame, as_of: date = AS_OF) -> DataFrame:
     gain = difference("prize_now", "prize_before")
     return (
         views.known_only(fact)
-        .where(Period(year.previous().first, year.last).holds())
+        .transform(views.ending_within, year.previous().first, year.last)
         .groupBy("game_id", "country_code")
         .agg(F.array(*figures).alias("figures"))
         .select("game_id", "country_code", F.inline("figures"))

@@ -4,12 +4,13 @@ All take the clean payout fact. They aggregate first, so their windows run over
 or months, never over payouts.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prizeledger.defaults import AS_OF, TOP_COUNTRIES
+from prizeledger.defaults import AS_OF, PERIOD_DAYS, TOP_COUNTRIES
 from prizeledger.functions.codes import is_known, known_countries, standard_country, venue_kind
 from prizeledger.functions.concentration import country_place, herfindahl_index, top_share
 from prizeledger.functions.money import ratio, total
@@ -23,7 +24,9 @@ from prizeledger.sources.tables import checkpointed
 _BY_SCOPE = ("scope", "game_id")
 
 
-def kpi_overview(fact: DataFrame, as_of: date = AS_OF) -> DataFrame:
+def kpi_overview(
+    fact: DataFrame, as_of: date = AS_OF, days: int = PERIOD_DAYS, top: int = TOP_COUNTRIES
+) -> DataFrame:
     """The six KPI cards, for the whole market and for each game."""
     cards = {
         "total_prize": "total_prize",
@@ -34,11 +37,11 @@ def kpi_overview(fact: DataFrame, as_of: date = AS_OF) -> DataFrame:
         "top_country_share": "top5_share",
     }
     cells = (
-        _with_market_row(_market_and_games(measures.country_cells(fact, ["game_id"], as_of)))
+        _with_market_row(_market_and_games(measures.country_cells(fact, ["game_id"], as_of, days)))
         .groupBy(*_BY_SCOPE, "country_code")
         .agg(*[F.sum(name).alias(name) for name in measures.CELL_FIGURES])
     )
-    return measures.from_cells(cells, _BY_SCOPE, list(cards)).withColumnsRenamed(cards)
+    return measures.from_cells(cells, _BY_SCOPE, list(cards), top).withColumnsRenamed(cards)
 
 
 def game_scorecard(fact: DataFrame, as_of: date = AS_OF) -> DataFrame:
@@ -68,10 +71,10 @@ def game_scorecard(fact: DataFrame, as_of: date = AS_OF) -> DataFrame:
     )
 
 
-def country_pareto(fact: DataFrame) -> DataFrame:
-    """The country Pareto curve of the whole market and of each game."""
+def country_pareto(fact: DataFrame, selected: Sequence[str] = ()) -> DataFrame:
+    """The Pareto curve of the market and of each game, adding up all or the selected countries."""
     markets = fact.groupBy("game_id", "country_code").agg(total().alias("prize_usd"))
-    return measures.country_pareto(_market_and_games(markets), _BY_SCOPE)
+    return measures.country_pareto(_market_and_games(markets), _BY_SCOPE, selected)
 
 
 def market_snapshot(fact: DataFrame) -> DataFrame:

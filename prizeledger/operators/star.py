@@ -1,24 +1,34 @@
 """The star schema: two facts, with game, country and calendar as dimensions."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prizeledger.functions.codes import standard_country
+from prizeledger.functions.codes import is_among_countries, standard_country
 from prizeledger.functions.money import total
 from prizeledger.operators.cleaning import normalize_payouts, trim_text
+from prizeledger.operators.views import ending_within
 from prizeledger.schemas import GAME, PAYOUT
 
 
 @dataclass(frozen=True)
 class Selection:
-    """What a report's slicers select. An empty slicer selects everything."""
+    """What a report's slicers select. An empty slicer selects everything.
+
+    Games go by name, countries by their code in any case or padding. Both days are included.
+    """
 
     games: tuple[str, ...] = ()
     countries: tuple[str, ...] = ()
     years: tuple[int, ...] = ()
     months: tuple[int, ...] = ()
+    first_day: date | None = None
+    last_day: date | None = None
+
+
+EVERYTHING = Selection()
 
 
 def fact_player_result(deduplicated: DataFrame) -> DataFrame:
@@ -40,9 +50,16 @@ def dim_country(deduplicated: DataFrame) -> DataFrame:
 def dim_date(payouts: DataFrame) -> DataFrame:
     """One row per day from the first to the last ``end_date``, without gaps."""
     span = payouts.agg(F.min("end_date").alias("first"), F.max("end_date").alias("last"))
-    day = F.col("calendar_date")
-    return span.select(F.explode(F.sequence("first", "last")).alias("calendar_date")).withColumns(
+    days = span.select(F.explode(F.sequence("first", "last")).alias("end_date"))
+    return with_calendar(days).drop("end_date")
+
+
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add the columns of ``dim_date`` for each ``end_date``. They need no join."""
+    day = F.col("end_date")
+    return rows.withColumns(
         {
+            "calendar_date": day,
             "calendar_year": F.year(day),
             "month_name": F.date_format(day, "MMMM"),
             "month_number": F.month(day),
@@ -63,13 +80,20 @@ def slice_by_game(fact: DataFrame, games: DataFrame, selection: Selection) -> Da
     return fact.join(selected_games(games, selection), "game_id", "left_semi")
 
 
+def slice_by_day(rows: DataFrame, selection: Selection) -> DataFrame:
+    """Apply the calendar slicers to ``end_date``."""
+    if selection.years:
+        first, last = min(selection.years), max(selection.years)
+        rows = ending_within(rows, date(first, 1, 1), date(last, 12, 31))
+    return ending_within(rows, selection.first_day, selection.last_day).where(
+        _among(F.year("end_date"), selection.years) & _among(F.month("end_date"), selection.months)
+    )
+
+
 def slice_payouts(fact: DataFrame, games: DataFrame, selection: Selection) -> DataFrame:
     """Apply all slicers to the payout fact; any measure can then be taken on the result."""
-    return slice_by_game(fact, games, selection).where(
-        _among(F.col("country_code"), selection.countries)
-        & _among(F.year("end_date"), selection.years)
-        & _among(F.month("end_date"), selection.months)
-    )
+    sliced = slice_by_game(slice_by_day(fact, selection), games, selection)
+    return sliced.where(is_among_countries(selection.countries))
 
 
 def star_slice(

@@ -4,7 +4,7 @@ Games are grouped by id alone, so spellings of a name never split one; ``with_ga
 the name afterwards. A null id is a group of its own.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +13,27 @@ from prizeledger.defaults import AS_OF, PERIOD_DAYS, TOP_COUNTRIES, TRAILING_DAY
 from prizeledger.functions.codes import is_known, known_countries
 from prizeledger.functions.concentration import country_place, herfindahl_index, top_share
 from prizeledger.functions.money import difference, or_zero, total
-from prizeledger.functions.periods import Period, is_recent
+from prizeledger.functions.periods import Period
 from prizeledger.operators.ordering import top_places
+from prizeledger.schemas import END_MONTH
+
+
+def ending_within(fact: DataFrame, first: date | None, last: date | None = None) -> DataFrame:
+    """The payouts that end on these days or between them. None is an open end.
+
+    A fact that is stored by month gets the same bounds on its months, so others are never opened.
+    """
+    for name in ("end_date", END_MONTH) if END_MONTH in fact.columns else ("end_date",):
+        if first:
+            fact = fact.where(F.col(name) >= (first.replace(day=1) if name == END_MONTH else first))
+        if last:
+            fact = fact.where(F.col(name) <= last)
+    return fact
 
 
 def trailing_window(fact: DataFrame, as_of: date = AS_OF, days: int = TRAILING_DAYS) -> DataFrame:
     """The payouts that end at most ``days`` before ``as_of``, or after it."""
-    return fact.where(is_recent("end_date", as_of, days))
+    return ending_within(fact, as_of - timedelta(days))
 
 
 def known_only(fact: DataFrame) -> DataFrame:
@@ -79,7 +93,7 @@ def game_concentration(
 def assign_periods(fact: DataFrame, as_of: date = AS_OF, days: int = PERIOD_DAYS) -> DataFrame:
     """The payouts of the ``period`` 'P1', the ``days`` before ``as_of``, or 'P0' before that."""
     current = Period.before(as_of, days)
-    both = fact.where(Period.before(as_of, 2 * days).holds())
+    both = ending_within(fact, current.previous().first, current.last)
     return both.withColumn("period", F.when(current.holds(), "P1").otherwise("P0"))
 
 

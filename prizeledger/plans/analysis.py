@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from prizeledger.defaults import AS_OF, PERIOD_DAYS, TRAILING_DAYS
 from prizeledger.operators import quality, views
 from prizeledger.plans.model import Model, open_model, read_fact, read_staged
+from prizeledger.schemas import END_MONTH
 from prizeledger.sources.tables import register_views
 
 ANALYSIS_VIEWS = {
@@ -116,7 +117,7 @@ def top_games_by_velocity(
 
 
 def publish_analysis_views(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, n: int = 10
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, n: int = 10
 ) -> DataFrame:
     """Publish the five ``v_game_*`` views for SQL users; return four top lists read from them."""
     publish_views(open_model(spark, data_dir), as_of)
@@ -135,14 +136,17 @@ def publish_analysis_views(
     return quality.labelled("board", boards)
 
 
-def published_view_sizes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def published_view_sizes(
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
+) -> DataFrame:
     """Publish the five ``v_game_*`` views and return the number of rows behind each name."""
     publish_views(open_model(spark, data_dir), as_of)
     return quality.row_counts({name: spark.table(name) for name in ANALYSIS_VIEWS})
 
 
-def publish_views(model: Model, as_of: date = AS_OF) -> None:
-    """Register the analysis views of a model in its session, replacing earlier ones."""
+def publish_views(model: Model, as_of: date | None = None) -> None:
+    """Register the analysis views in the model's session, by default as of the model's own day."""
+    as_of = as_of or model.settings.as_of
     fact, games = model.for_many_reports().fact(), model.staged("games")
     figures = {name: view(fact, as_of) for name, view in ANALYSIS_VIEWS.items()}
     register_views({name: views.with_game_name(rows, games) for name, rows in figures.items()})
@@ -153,4 +157,4 @@ def _named(view: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _payout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_fact(spark, data_dir).drop("game_name", "tournament_name")
+    return read_fact(spark, data_dir).drop("game_name", "tournament_name", END_MONTH)

@@ -6,18 +6,22 @@ The first three jobs write their result. The others apply a single rule, to see
 from pyspark.sql import DataFrame, SparkSession
 
 from prizeledger.operators import cleaning, dedup, quality
-from prizeledger.plans.model import open_model, read_staged
+from prizeledger.plans.model import DEDUPLICATED, Model, open_model, read_staged
 from prizeledger.schemas import PAYOUT_KEY
 from prizeledger.sources.folders import output_folder
 from prizeledger.sources.tables import materialize
 
 
 def dedup_payouts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, keep_unnamed: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    keep_unnamed: bool | None = None,
 ) -> DataFrame:
     """Write the staged payouts without exact copies and with only the best row of each key."""
-    staged = read_staged(spark, data_dir, "player_results")
-    return write_deduplicated(staged, output_folder(spark, out_dir, "cleaning"), keep_unnamed)
+    model = open_model(spark, data_dir, keep_unnamed=keep_unnamed)
+    return write_deduplicated(model, output_folder(spark, out_dir, "cleaning"))
 
 
 def clean_tournaments(
@@ -101,9 +105,10 @@ def backfill_game_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.backfill_game_name(model.staged("tournaments"), model.staged("games"))
 
 
-def write_deduplicated(staged: DataFrame, out_dir: str, keep_unnamed: bool = False) -> DataFrame:
+def write_deduplicated(model: Model, out_dir: str) -> DataFrame:
     """Replace the de-duplicated staging table, and verify that it holds no key twice."""
-    table = materialize(dedup.deduplicate(staged, keep_unnamed), out_dir, "dedup_player_results")
+    staged, keep_unnamed = model.staged("player_results"), model.settings.keep_unnamed
+    table = materialize(dedup.deduplicate(staged, keep_unnamed), out_dir, DEDUPLICATED)
     guarded = table.dropna(subset="player_id") if keep_unnamed else table
     quality.require_none(quality.duplicate_keys(guarded, PAYOUT_KEY), "The unique payout key")
     return table

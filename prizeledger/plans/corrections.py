@@ -1,24 +1,29 @@
-"""Incremental jobs that bring stored tables up to date with the feed ``result_updates``.
+"""Incremental jobs that bring tables of their own up to date with the feed ``result_updates``.
 
-Each keeps a versioned table under ``out_dir``, which starts from the staged payouts. Given the
-same folder again, a job goes on from the last committed version; a stopped run has changed
-nothing, and a batch that was already applied does no harm.
+Each keeps a table under ``out_dir``, which starts from the staged payouts. After that a batch
+writes only what it changes. Given the same folder again, a job goes on from the last committed
+batch; a stopped run has changed nothing, and a batch that was already applied does no harm.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from prizeledger.defaults import TOLERANCE
-from prizeledger.operators import corrections, dedup
-from prizeledger.plans.model import read_staged
-from prizeledger.schemas import MONTHLY_SUMMARY, PAYOUT_KEY, TABLES
-from prizeledger.sources.folders import output_folder
+from prizeledger.operators import corrections, history
+from prizeledger.plans.model import PULLS, open_model, read_staged, tolerance_of
+from prizeledger.schemas import PAYOUT_KEY, PULL_ROW, TABLES
+from prizeledger.sources.folders import is_committed, output_folder
+from prizeledger.sources.patches import Patches
 from prizeledger.sources.progress import report_figures
-from prizeledger.sources.tables import checkpointed, read_table
+from prizeledger.sources.tables import checkpointed, materialize, no_rows, read_table
 from prizeledger.sources.versions import VersionedTable
 
+_BASE = "base"
+_SUMMARY = "summary"
+
 
 def append_unique_payouts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
@@ -29,7 +34,9 @@ def append_unique_payouts(
     """
     out_dir = output_folder(spark, out_dir, "corrections")
     updates = read_table(spark, data_dir, "result_updates")
-    table = _keyed_payouts(spark, data_dir, f"{out_dir}/unique_payouts")
+    table = VersionedTable(spark, f"{out_dir}/unique_payouts", TABLES["result_updates"])
+    if not table.versions():
+        table.commit(_keyed_payouts(spark, data_dir))
     accepted = table.commit(corrections.new_unique_rows(table.read(), updates))
     offered, added = updates.select("update_id").distinct().count(), accepted.count()
     report_figures(spark, out_dir, "unique_payouts", appended=added, refused=offered - added)
@@ -40,11 +47,14 @@ def upsert_payout_corrections(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed into the table ``merged_payouts``; the most recent pull wins per key."""
-    out_dir = output_folder(spark, out_dir, "corrections")
-    updates = read_table(spark, data_dir, "result_updates")
-    table = _keyed_payouts(spark, data_dir, f"{out_dir}/merged_payouts")
-    merged = table.commit(corrections.merge_corrections(table.latest(), updates))
-    return merged.select(*PAYOUT_KEY, *corrections.RESTATED_VALUES, "outcome")
+    folder = f"{output_folder(spark, out_dir, 'corrections')}/merged_payouts"
+    _seed(spark, folder, lambda: _keyed_payouts(spark, data_dir).dropna(subset="tournament_id"))
+    stored, updates = read_corrected(spark, folder), read_table(spark, data_dir, "result_updates")
+    touched = corrections.Touched(updates)
+    merged = checkpointed(corrections.merge_corrections(touched.inside(stored), updates))
+    Patches.open(spark, folder).commit(merged, {PULLS: merged.drop("outcome")})
+    table = touched.replace(stored.withColumn("outcome", F.lit("unchanged")), merged)
+    return table.select(*PAYOUT_KEY, *corrections.RESTATED_VALUES, "outcome")
 
 
 def replace_repulled_tournaments(
@@ -54,13 +64,12 @@ def replace_repulled_tournaments(
 
     Unlike a merge by key, this also removes disqualified players from ``current_payouts``.
     """
-    out_dir = output_folder(spark, out_dir, "corrections")
-    staged = read_staged(spark, data_dir, "player_results")
-    table = VersionedTable(spark, f"{out_dir}/current_payouts", staged.schema)
-    before = table.latest() if table.versions() else staged
-    pulls = _PullHistory(table, read_table(spark, data_dir, "result_updates"))
-    pulls.commit(pulls.touched.replace(before, pulls.incoming))
-    return corrections.replacement_report(before, pulls.incoming, pulls.touched)
+    folder = f"{output_folder(spark, out_dir, 'corrections')}/current_payouts"
+    _seed(spark, folder, partial(read_staged, spark, data_dir, "player_results"))
+    before, patches = read_corrected(spark, folder), Patches.open(spark, folder)
+    touched, pulls = _incoming(patches, data_dir)
+    patches.commit(pulls, {PULLS: pulls})
+    return corrections.replacement_report(before, pulls, touched)
 
 
 def refresh_monthly_summary(
@@ -71,64 +80,68 @@ def refresh_monthly_summary(
     Only the first run summarises all payouts. Later runs clean just the repulled tournaments, so
     they need the same staged tables; after a new load, start in a new folder.
     """
-    staged = read_staged(spark, data_dir, "player_results")
-    tournaments = read_staged(spark, data_dir, "tournaments")
-    summarise = partial(corrections.monthly_summary, tournaments=tournaments)
-    folder = f"{output_folder(spark, out_dir, 'corrections')}/monthly_summary"
-    table = VersionedTable(spark, folder, MONTHLY_SUMMARY)
-    before = table.latest() if table.versions() else table.commit(summarise(staged))
+    model = open_model(spark, data_dir)
+    staged, rules = model.staged("player_results"), model.settings
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        tournaments = model.staged("tournaments")
+        return corrections.monthly_summary(rows, tournaments, rules.tolerance, rules.keep_unnamed)
 
-    pulls = _PullHistory(table, read_table(spark, data_dir, "result_updates"))
-    withdrawn, added = summarise(pulls.outgoing(staged)), summarise(pulls.incoming)
-    after = pulls.commit(corrections.restate_summary(before, withdrawn, added))
-    return corrections.changed_cells(before, after)
+    folder = f"{output_folder(spark, out_dir, 'corrections')}/monthly_summary"
+    _seed(spark, folder, partial(summarise, staged))
+    before, patches = read_summary(spark, folder), Patches.open(spark, folder)
+    touched, pulls = _incoming(patches, data_dir)
+    withdrawn = summarise(touched.inside(patches.apply(PULLS, staged)))
+    after = corrections.restate_summary(before, withdrawn, summarise(pulls))
+    patches.commit(pulls, {PULLS: pulls}, lambda _: {_SUMMARY: after})
+    return corrections.changed_cells(before, read_summary(spark, folder))
 
 
 def correction_impact(
-    spark: SparkSession, data_dir: str, *, tolerance: Decimal = TOLERANCE
+    spark: SparkSession, data_dir: str, *, tolerance: Decimal | None = None
 ) -> DataFrame:
     """Which tournaments the corrections would move into or out of the reconciled set."""
+    model = open_model(spark, data_dir)
     return corrections.correction_impact(
-        read_staged(spark, data_dir, "player_results"),
+        model.staged("player_results"),
         read_table(spark, data_dir, "result_updates"),
-        read_staged(spark, data_dir, "tournaments"),
-        tolerance,
+        model.staged("tournaments"),
+        tolerance_of(model, tolerance),
+        model.settings.keep_unnamed,
     )
 
 
-class _PullHistory:
-    """The pulls that a table already reflects, and the ``incoming`` ones that it is to get.
+def payout_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Write every version of each payout with its time of validity.
 
-    The history is stored beside the table, under the same version numbers. It is written first,
-    and counts only once the table's version is committed, so the two never disagree.
+    ``operators.history.payouts_at`` reads the payouts of any moment from this table.
     """
+    loaded = open_model(spark, data_dir).loaded("player_results")
+    versions = history.payout_history(loaded, read_table(spark, data_dir, "result_updates"))
+    return materialize(versions, output_folder(spark, out_dir, "corrections"), "payout_history")
 
-    def __init__(self, table: VersionedTable, updates: DataFrame) -> None:
-        layout = updates.withColumnRenamed("update_id", "row_seq").schema
-        self._table = table
-        self._history = VersionedTable(table.spark, f"{table.folder}_pulls", layout)
-        current = set(table.versions()[-1:]) & set(self._history.versions())
-        self._applied = self._history.read(list(current))
-        self.touched = corrections.Touched(updates)
-        self._earlier = self.touched.inside(self._applied)
-        self.incoming = checkpointed(corrections.latest_pulls(updates, self._earlier))
-
-    def outgoing(self, staged: DataFrame) -> DataFrame:
-        """What the touched tournaments have been so far: an earlier pull, or their staged rows."""
-        loaded = self.touched.inside(staged)
-        return corrections.Touched(self._earlier).replace(loaded, self._earlier)
-
-    def commit(self, rows: DataFrame) -> DataFrame:
-        """Commit ``rows``, which must reflect the incoming pulls, as the table's next version."""
-        version = self._table.next_version()
-        self._history.commit(self.touched.replace(self._applied, self.incoming), version)
-        return self._table.commit(rows, version)
-
-
-def _keyed_payouts(spark: SparkSession, data_dir: str, folder: str) -> VersionedTable:
-    """A payout table in the feed's layout. A new one starts as the de-duplicated staged rows."""
-    table = VersionedTable(spark, folder, TABLES["result_updates"])
-    if not table.versions():
-        staged = read_staged(spark, data_dir, "player_results")
-        table.commit(corrections.as_feed_rows(dedup.deduplicate(staged)))
-    return table
+
+def read_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``merged_payouts`` or ``current_payouts`` as of its last committed batch."""
+    return Patches.open(spark, folder).apply(PULLS, spark.read.parquet(f"{folder}/{_BASE}"))
+
+
+def read_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``monthly_summary`` as of its last committed batch."""
+    return Patches.open(spark, folder).newest(_SUMMARY, spark.read.parquet(f"{folder}/{_BASE}"))
+
+
+def _seed(spark: SparkSession, folder: str, first_rows: Callable[[], DataFrame]) -> None:
+    if not is_committed(spark, f"{folder}/{_BASE}"):
+        materialize(first_rows(), folder, _BASE)
+
+
+def _incoming(patches: Patches, data_dir: str) -> tuple[corrections.Touched, DataFrame]:
+    updates = read_table(patches.spark, data_dir, "result_updates")
+    applied = patches.apply(PULLS, no_rows(patches.spark, PULL_ROW))
+    return corrections.incoming_pulls(updates, applied)
+
+
+def _keyed_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One payout per key, in the feed's layout. A warehouse may have them stored already."""
+    return corrections.as_feed_rows(open_model(spark, data_dir, keep_unnamed=False).payouts())

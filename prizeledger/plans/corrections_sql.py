@@ -1,7 +1,8 @@
 """What a first run of each correction job returns, stated in DuckDB SQL."""
 
-from prizeledger.plans.cleaning_sql import DEDUP_PAYOUTS
+from prizeledger.plans.cleaning_sql import DEDUP_PAYOUTS, PAYOUT_RULES
 from prizeledger.plans.fragments_sql import (
+    BEST_FIRST,
     FIRST_LISTINGS,
     MONTH,
     PAYOUT_COLUMNS,
@@ -18,10 +19,10 @@ SELECT DISTINCT update_id AS row_seq, {PAYOUT_COLUMNS} FROM result_updates
 WHERE tournament_id IS NOT NULL
 QUALIFY pulled_at = max(pulled_at) OVER (PARTITION BY tournament_id))"""
 
-_REPLACED = f"""(
+CORRECTED_STAGING = f"""(
 SELECT * FROM player_results ANTI JOIN {_PULLS} USING (tournament_id) UNION ALL FROM {_PULLS})"""
 
-CORRECTED_PAYOUTS = reconciled(_REPLACED)
+CORRECTED_PAYOUTS = reconciled(CORRECTED_STAGING)
 
 
 def _status(paid: str) -> str:
@@ -48,7 +49,7 @@ FROM versions WINDOW same_key AS (PARTITION BY {PAYOUT_KEY})
 QUALIFY row_number() OVER (same_key ORDER BY pulled_at DESC, prize_usd DESC, update_id DESC) = 1"""
 
 REPLACE_REPULLED_TOURNAMENTS = f"""
-WITH resulting AS {_REPLACED},
+WITH resulting AS {CORRECTED_STAGING},
 lost AS (
     SELECT tournament_id, player_id FROM player_results
     EXCEPT SELECT tournament_id, player_id FROM resulting)
@@ -76,3 +77,33 @@ FROM (
     FROM ({paid_by(_PULLS)}) pulled
     LEFT JOIN ({paid_by("player_results")}) loaded USING (tournament_id)
     LEFT JOIN ({FIRST_LISTINGS}) USING (tournament_id))"""
+
+PAYOUT_HISTORY = f"""
+WITH copies AS (
+    SELECT min(coalesce(row_seq, update_id)) AS first_seq, pulled_at, {PAYOUT_COLUMNS}
+    FROM (FROM player_results UNION ALL BY NAME FROM result_updates)
+    WHERE tournament_id IS NOT NULL GROUP BY ALL),
+best AS (
+    SELECT * FROM copies QUALIFY row_number() OVER (
+        PARTITION BY {PAYOUT_KEY}, pulled_at ORDER BY {BEST_FIRST}, first_seq DESC) = 1),
+held AS (
+    SELECT * REPLACE ({PAYOUT_RULES}), {_KEY} AS payout,
+        dense_rank() OVER (PARTITION BY tournament_id ORDER BY pulled_at NULLS FIRST) AS step
+    FROM best),
+runs AS (
+    SELECT payout, {PAYOUT_KEY}, end_date, country_code, prize_usd, island,
+        min(step) AS first_step, max(step) + 1 AS next_step
+    FROM (
+        SELECT *, step - row_number() OVER (
+            PARTITION BY payout, end_date, country_code, prize_usd ORDER BY step) AS island
+        FROM held)
+    GROUP BY ALL),
+steps AS (SELECT DISTINCT tournament_id AS id, step, pulled_at::TIMESTAMP AS moment FROM held)
+SELECT {PAYOUT_KEY}, (rank() OVER (PARTITION BY payout ORDER BY first_step))::INT AS version,
+    end_date, country_code, prize_usd,
+    (SELECT moment FROM steps WHERE id = tournament_id AND step = first_step) AS valid_from,
+    (SELECT moment FROM steps WHERE id = tournament_id AND step = next_step) AS valid_to,
+    CASE WHEN (payout, next_step) IN (SELECT (payout, step) FROM held) THEN 'restated'
+        WHEN (tournament_id, next_step) IN (SELECT (id, step) FROM steps) THEN 'removed'
+        ELSE 'current' END AS status
+FROM runs"""

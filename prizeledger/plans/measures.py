@@ -1,12 +1,18 @@
-"""The report's measures as queries. ``by`` names the columns of the clean fact to group by."""
+"""The report's measures as queries.
 
+``by`` names the columns to group by, of the clean fact or of the calendar. ``selection`` holds the
+slicers, all of which filter the payouts before they are measured.
+"""
+
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prizeledger.defaults import AS_OF
+from prizeledger.defaults import AS_OF, PERIOD_DAYS, TOP_COUNTRIES
 from prizeledger.operators import measures, star
-from prizeledger.plans.model import open_model, read_fact
+from prizeledger.operators.star import EVERYTHING, Selection
+from prizeledger.plans.model import open_model, read_selected
 
 Grain = tuple[str, ...]
 
@@ -36,122 +42,210 @@ def star_slice(
 ) -> DataFrame:
     """Answer a slicer selection: all of it filters payouts, only the games filter tournaments."""
     model = open_model(spark, data_dir)
-    selection = star.Selection(games, countries, years, months)
+    selection = Selection(games, countries, years, months)
     return star.star_slice(model.fact(), model.listings(), model.staged("games"), selection)
 
 
-def core_measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def core_measures_cube(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Prize, tournaments and countries for every combination of game, year and country."""
-    return measures.core_measures_cube(read_fact(spark, data_dir))
+    return measures.core_measures_cube(read_selected(spark, data_dir, selection))
 
 
 def concentration_measures(
-    spark: SparkSession, data_dir: str, *, by: Grain = ("tournament_id",)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: Grain = ("tournament_id",),
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
     """The top-five measures, which keep ties, and the Herfindahl index side by side."""
     names = ["known_prize", "top_country_prize", "top_country_share", "hhi"]
-    measured = measures.evaluate(read_fact(spark, data_dir), by, names)
+    measured = measures.evaluate(read_selected(spark, data_dir, selection), by, names)
     return measured.toDF(*by, "known_prize", "top5_prize", "top5_share", "hhi")
 
 
-def total_prize(spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME) -> DataFrame:
+def total_prize(
+    spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME, selection: Selection = EVERYTHING
+) -> DataFrame:
     """All prize money, unknown countries included."""
-    return measures.evaluate(read_fact(spark, data_dir), by, ["total_prize"])
+    return measures.evaluate(read_selected(spark, data_dir, selection), by, ["total_prize"])
 
 
-def known_prize(spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME) -> DataFrame:
+def known_prize(
+    spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The prize money of known countries."""
-    return measures.evaluate(read_fact(spark, data_dir), by, ["known_prize"])
+    return measures.evaluate(read_selected(spark, data_dir, selection), by, ["known_prize"])
 
 
-def country_count(spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME) -> DataFrame:
+def country_count(
+    spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The number of known countries, whatever their prizes."""
-    return measures.evaluate(read_fact(spark, data_dir), by, ["country_count"])
+    return measures.evaluate(read_selected(spark, data_dir, selection), by, ["country_count"])
 
 
-def top_country_prize(spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME) -> DataFrame:
-    """The prize money of the five largest known countries, ties at the cut kept."""
-    return measures.evaluate(read_fact(spark, data_dir), by, ["top_country_prize"])
+def top_country_prize(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: Grain = PER_GAME,
+    selection: Selection = EVERYTHING,
+    top: int = TOP_COUNTRIES,
+) -> DataFrame:
+    """The prize money of the ``top`` largest known countries, ties at the cut kept."""
+    fact = read_selected(spark, data_dir, selection)
+    return measures.evaluate(fact, by, ["top_country_prize"], top=top)
 
 
-def top_country_share(spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME) -> DataFrame:
-    """The top five countries' share of the known prize money."""
-    return measures.evaluate(read_fact(spark, data_dir), by, ["top_country_share"])
+def top_country_share(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: Grain = PER_GAME,
+    selection: Selection = EVERYTHING,
+    top: int = TOP_COUNTRIES,
+) -> DataFrame:
+    """The ``top`` countries' share of the known prize money."""
+    fact = read_selected(spark, data_dir, selection)
+    return measures.evaluate(fact, by, ["top_country_share"], top=top)
 
 
-def hhi(spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME) -> DataFrame:
+def hhi(
+    spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The Herfindahl index of the known countries' shares, from 0 to 1."""
-    return measures.evaluate(read_fact(spark, data_dir), by, ["hhi"])
+    return measures.evaluate(read_selected(spark, data_dir, selection), by, ["hhi"])
 
 
 def prize_last(
-    spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: Grain = PER_GAME,
+    selection: Selection = EVERYTHING,
+    as_of: date = AS_OF,
+    days: int = PERIOD_DAYS,
 ) -> DataFrame:
-    """The known prize money of the 180 days that end with the as-of day."""
-    return measures.evaluate(read_fact(spark, data_dir), by, ["prize_last"], as_of)
+    """The known prize money of the ``days`` days that end with the as-of day."""
+    fact = read_selected(spark, data_dir, selection)
+    return measures.evaluate(fact, by, ["prize_last"], as_of, days)
 
 
 def prize_prev(
-    spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: Grain = PER_GAME,
+    selection: Selection = EVERYTHING,
+    as_of: date = AS_OF,
+    days: int = PERIOD_DAYS,
 ) -> DataFrame:
-    """The known prize money of the 180 days before the last 180."""
-    return measures.evaluate(read_fact(spark, data_dir), by, ["prize_prev"], as_of)
+    """The known prize money of the ``days`` days before the last period."""
+    fact = read_selected(spark, data_dir, selection)
+    return measures.evaluate(fact, by, ["prize_prev"], as_of, days)
 
 
 def prize_delta(
-    spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: Grain = PER_GAME,
+    selection: Selection = EVERYTHING,
+    as_of: date = AS_OF,
+    days: int = PERIOD_DAYS,
 ) -> DataFrame:
     """The change in known prize money between the two periods."""
-    return measures.evaluate(read_fact(spark, data_dir), by, ["prize_delta"], as_of)
+    fact = read_selected(spark, data_dir, selection)
+    return measures.evaluate(fact, by, ["prize_delta"], as_of, days)
 
 
 def countries_last(
-    spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: Grain = PER_GAME,
+    selection: Selection = EVERYTHING,
+    as_of: date = AS_OF,
+    days: int = PERIOD_DAYS,
 ) -> DataFrame:
-    """The known countries of the 180 days that end with the as-of day."""
-    return measures.evaluate(read_fact(spark, data_dir), by, ["countries_last"], as_of)
+    """The known countries of the ``days`` days that end with the as-of day."""
+    fact = read_selected(spark, data_dir, selection)
+    return measures.evaluate(fact, by, ["countries_last"], as_of, days)
 
 
 def countries_prev(
-    spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: Grain = PER_GAME,
+    selection: Selection = EVERYTHING,
+    as_of: date = AS_OF,
+    days: int = PERIOD_DAYS,
 ) -> DataFrame:
-    """The known countries of the 180 days before the last 180."""
-    return measures.evaluate(read_fact(spark, data_dir), by, ["countries_prev"], as_of)
+    """The known countries of the ``days`` days before the last period."""
+    fact = read_selected(spark, data_dir, selection)
+    return measures.evaluate(fact, by, ["countries_prev"], as_of, days)
 
 
 def countries_delta(
-    spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: Grain = PER_GAME,
+    selection: Selection = EVERYTHING,
+    as_of: date = AS_OF,
+    days: int = PERIOD_DAYS,
 ) -> DataFrame:
     """The change in the number of known countries between the two periods."""
-    return measures.evaluate(read_fact(spark, data_dir), by, ["countries_delta"], as_of)
+    fact = read_selected(spark, data_dir, selection)
+    return measures.evaluate(fact, by, ["countries_delta"], as_of, days)
 
 
-def tournament_count(spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME) -> DataFrame:
+def tournament_count(
+    spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The number of distinct tournaments that have payouts."""
-    return measures.tournament_count(read_fact(spark, data_dir), by)
+    return measures.tournament_count(read_selected(spark, data_dir, selection), by)
 
 
 def prize_by_country(
-    spark: SparkSession, data_dir: str, *, by: Grain = ("game_id", "country_code")
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: Grain = ("game_id", "country_code"),
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
     """The prize money of groups that hold exactly one country, if it is known."""
-    return measures.evaluate(read_fact(spark, data_dir), by, ["prize_by_country"])
+    return measures.evaluate(read_selected(spark, data_dir, selection), by, ["prize_by_country"])
 
 
-def country_rank(spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME) -> DataFrame:
+def country_rank(
+    spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Each paid country's dense rank by prize money."""
-    return _pareto_column(spark, data_dir, by, "prize_rank")
+    return _pareto_column(spark, data_dir, by, selection, "prize_rank")
 
 
-def cumulative_prize(spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME) -> DataFrame:
+def cumulative_prize(
+    spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The Pareto curve in dollars: the money of as many countries as each one's rank."""
-    return _pareto_column(spark, data_dir, by, "cumulative_prize")
+    return _pareto_column(spark, data_dir, by, selection, "cumulative_prize")
 
 
-def cumulative_share(spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME) -> DataFrame:
+def cumulative_share(
+    spark: SparkSession, data_dir: str, *, by: Grain = PER_GAME, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The Pareto curve as a share of the known prize money."""
-    return _pareto_column(spark, data_dir, by, "cumulative_share")
+    return _pareto_column(spark, data_dir, by, selection, "cumulative_share")
 
 
-def _pareto_column(spark: SparkSession, data_dir: str, by: Grain, name: str) -> DataFrame:
-    return measures.country_pareto(read_fact(spark, data_dir), by).select(*by, "country_code", name)
+def _pareto_column(
+    spark: SparkSession, data_dir: str, by: Grain, selection: Selection, name: str
+) -> DataFrame:
+    """Ranks and divisors span all countries; the country slicer limits only what is added up."""
+    fact = read_selected(spark, data_dir, replace(selection, countries=()))
+    return measures.country_pareto(fact, by, selection.countries).select(*by, "country_code", name)

@@ -2,39 +2,76 @@
 
 A query's ``data_dir`` may hold just the staged tables, or be the output of a warehouse rebuild.
 In the second case de-duplication and reconciliation are already paid for, and a report is one
-pruned scan of the stored fact.
+pruned scan of the stored fact. A warehouse keeps its settings and the pulls applied to it, so all
+jobs see the same state of it.
 """
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import asdict, dataclass, replace
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prizeledger.operators import cleaning, dedup, reconcile
-from prizeledger.schemas import TABLES
-from prizeledger.sources.folders import is_committed
+from prizeledger.defaults import AS_OF, TOLERANCE
+from prizeledger.operators import cleaning, dedup, reconcile, star
+from prizeledger.schemas import PULL_ROW, STORED_FACT, TABLES
+from prizeledger.sources.folders import is_committed, read_note, write_note
+from prizeledger.sources.patches import Patches
 from prizeledger.sources.progress import is_unfinished
-from prizeledger.sources.tables import checkpointed, read_table
+from prizeledger.sources.tables import checkpointed, no_rows, read_table
 
+PAYOUT_FACT = "fact_player_result"
 CLEAN_FACT = "fact_player_result_clean"
+DEDUPLICATED = "dedup_player_results"
 RECON_TABLE = "prize_recon"
 RECON_VIEW = "v_prize_recon"
+REVIEW_QUEUE = "review/unreconciled"
+PULLS = "pulls"
+
+# The stored tables that late pulls restate tournament by tournament, and those they replace whole.
+_RESTATED = (DEDUPLICATED, PAYOUT_FACT, CLEAN_FACT, RECON_TABLE, REVIEW_QUEUE)
+_REPLACED = ("dim_country", "dim_date")
+
+_SETTINGS_NOTE = "_settings.json"
 
 
 class UnfinishedError(RuntimeError):
     """The tables of a warehouse are partly old and partly new."""
 
 
+@dataclass(frozen=True)
+class Settings:
+    """The rules by which a model is derived, and the day that its views are as of."""
+
+    as_of: date = AS_OF
+    tolerance: Decimal = TOLERANCE
+    keep_unnamed: bool = False
+
+    def overridden(self, **given: object) -> Settings:
+        """These settings, but for the given values that are not None."""
+        return replace(self, **{name: value for name, value in given.items() if value is not None})
+
+
 @dataclass(frozen=True)
 class Model:
     """The model of a folder of staged tables, derived on demand."""
 
     spark: SparkSession
     folder: str
+    settings: Settings
 
-    def staged(self, name: str) -> DataFrame:
+    def loaded(self, name: str) -> DataFrame:
         """'tournaments', 'games' or 'player_results', as loaded."""
         return read_table(self.spark, self.folder, name)
 
+    def staged(self, name: str) -> DataFrame:
+        """The same tables, with the pulls that have been applied since."""
+        return self.loaded(name)
+
     def listings(self) -> DataFrame:
         """One row per tournament. Its text may be uncleaned."""
         return cleaning.first_listings(self.staged("tournaments"))
@@ -45,24 +82,26 @@ class Model:
 
     def payouts(self) -> DataFrame:
         """The de-duplicated payouts, not yet cleaned."""
-        return dedup.deduplicate(self.staged("player_results"))
+        return dedup.deduplicate(self.staged("player_results"), self.settings.keep_unnamed)
 
     def recon(self) -> DataFrame:
         """Each tournament's pool against its payouts."""
         return reconcile.prize_recon(self.tournaments(), self.payouts())
 
     def fact(self) -> DataFrame:
-        """The clean payout fact."""
+        """The clean payout fact. A stored one also has its partition column, ``end_month``."""
         return reconcile.reconciled_only(self._judged())
 
-    def for_many_reports(self) -> "Model":
+    def for_many_reports(self) -> Model:
         """A model whose money by tournament, game, day and country is cheap to read many times."""
         columns = ["tournament_id", "game_id", "end_date", "country_code", "prize_usd"]
         judged = checkpointed(self._judged().select(*columns, "unreconciled"))
-        return _Checkpointed(self.spark, self.folder, judged)
+        return _Checkpointed(self.spark, self.folder, self.settings, judged)
 
     def _judged(self) -> DataFrame:
-        return reconcile.judged_payouts(self.staged("player_results"), self.staged("tournaments"))
+        staged = self.staged("player_results"), self.staged("tournaments")
+        rules = self.settings
+        return reconcile.judged_payouts(*staged, rules.tolerance, rules.keep_unnamed)
 
 
 @dataclass(frozen=True)
@@ -76,19 +115,63 @@ class _Checkpointed(Model):
         return reconcile.reconciled_only(self.judged)
 
 
+@dataclass(frozen=True)
 class _WarehouseStaging(Model):
-    """The model derived afresh from the staging tables of a warehouse."""
+    """The model derived afresh from the staging tables of a warehouse.
 
-    def staged(self, name: str) -> DataFrame:
+    ``built_in`` holds the pulls that the rebuild took in, and ``updates`` all later ones.
+    """
+
+    built_in: Patches
+    updates: Patches
+
+    def loaded(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/stg_{name}")
 
+    def staged(self, name: str) -> DataFrame:
+        return self._pulled(self.loaded(name)) if name == "player_results" else self.loaded(name)
+
+    def pulls(self) -> DataFrame:
+        """The latest applied pull of each tournament that has had one."""
+        return self._pulled(no_rows(self.spark, PULL_ROW))
+
+    def for_many_reports(self) -> Model:
+        return self
+
+    def _pulled(self, rows: DataFrame) -> DataFrame:
+        return self.updates.apply(PULLS, self.built_in.apply(PULLS, rows))
+
 
 class Warehouse(_WarehouseStaging):
-    """The model as a warehouse rebuild has stored it."""
+    """The model as a rebuild has stored it and later updates have patched it."""
+
+    @classmethod
+    def begin(cls, spark: SparkSession, folder: str, settings: Settings) -> None:
+        """Record the settings of a new build, to which no earlier pull applies."""
+        note = {"build": uuid.uuid4().hex, **asdict(settings)}
+        write_note(spark, f"{folder}/{_SETTINGS_NOTE}", json.dumps(note, default=str))
+
+    @classmethod
+    def find(cls, spark: SparkSession, folder: str) -> Warehouse | None:
+        """The warehouse that was begun in the folder, if any."""
+        text = read_note(spark, f"{folder}/{_SETTINGS_NOTE}")
+        if text is None:
+            return None
+        note = json.loads(text)
+        as_of, tolerance = date.fromisoformat(note["as_of"]), Decimal(str(note["tolerance"]))
+        of_build = f"{folder}/patches/{note['build']}"
+        patches = [Patches.open(spark, f"{of_build}/{kind}") for kind in ("built_in", "updates")]
+        return cls(spark, folder, Settings(as_of, tolerance, note["keep_unnamed"]), *patches)
 
     def table(self, name: str) -> DataFrame:
-        """Any stored table, by name."""
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        """Any stored table, by name, as the updates have left it."""
+        reader = self.spark.read
+        if name in (PAYOUT_FACT, CLEAN_FACT):
+            reader = reader.schema(STORED_FACT)
+        built = reader.parquet(f"{self.folder}/{name}")
+        if name in _REPLACED:
+            return self.updates.newest(name, built)
+        return self.updates.apply(name, built) if name in _RESTATED else built
 
     def listings(self) -> DataFrame:
         return self.tournaments()
@@ -97,7 +180,7 @@ class Warehouse(_WarehouseStaging):
         return self.table("fact_tournament")
 
     def payouts(self) -> DataFrame:
-        return self.table("dedup_player_results")
+        return self.table(DEDUPLICATED)
 
     def recon(self) -> DataFrame:
         return self.table(RECON_TABLE)
@@ -105,20 +188,25 @@ class Warehouse(_WarehouseStaging):
     def fact(self) -> DataFrame:
         return self.table(CLEAN_FACT)
 
-    def for_many_reports(self) -> Model:
-        return self
 
-
-def open_model(spark: SparkSession, data_dir: str, derive: bool = False) -> Model:
+def open_model(spark: SparkSession, data_dir: str, derive: bool = False, **given: object) -> Model:
     """The stored model if ``data_dir`` is a warehouse, else the derived one.
 
-    Jobs that replace model tables must ``derive`` them, lest they read what they overwrite.
+    Settings that are ``given`` replace the warehouse's or the defaults; a warehouse that was built
+    with others is derived anew. Jobs that replace model tables must ``derive`` them in any case,
+    lest they read what they overwrite.
     """
     if is_unfinished(spark, data_dir):
         raise UnfinishedError(f"The rebuild of {data_dir} has not finished; run it again first.")
-    if not is_committed(spark, f"{data_dir}/{CLEAN_FACT}"):
-        return Model(spark, data_dir)
-    return _WarehouseStaging(spark, data_dir) if derive else Warehouse(spark, data_dir)
+    stored = Warehouse.find(spark, data_dir)
+    if stored is None:
+        if is_committed(spark, f"{data_dir}/{CLEAN_FACT}"):
+            raise UnfinishedError(f"{data_dir} does not say how it was built; rebuild it first.")
+        return Model(spark, data_dir, Settings().overridden(**given))
+    settings = stored.settings.overridden(**given)
+    if derive or settings != stored.settings:
+        return _WarehouseStaging(spark, data_dir, settings, stored.built_in, stored.updates)
+    return stored
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +214,18 @@ def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_model(spark, data_dir).fact()
 
 
+def read_selected(spark: SparkSession, data_dir: str, selection: star.Selection) -> DataFrame:
+    """The clean payouts that the slicers select, with the columns of the calendar."""
+    model = open_model(spark, data_dir)
+    games = model.staged("games") if selection.games else no_rows(spark, TABLES["games"])
+    return star.with_calendar(star.slice_payouts(model.fact(), games, selection))
+
+
 def read_staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the three staged tables of a data folder."""
     return open_model(spark, data_dir).staged(name)
+
+
+def tolerance_of(model: Model, given: Decimal | None = None) -> Decimal:
+    """The given tolerance, or else the one that the model was built with."""
+    return model.settings.overridden(tolerance=given).tolerance

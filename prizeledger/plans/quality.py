@@ -5,9 +5,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prizeledger.defaults import AS_OF, TOLERANCE
+from prizeledger.defaults import AS_OF
 from prizeledger.operators import audits, duplicates, quality, reconcile
-from prizeledger.plans.model import open_model, read_staged
+from prizeledger.plans.model import open_model, read_staged, tolerance_of
 from prizeledger.sources.tables import read_table
 
 
@@ -59,10 +59,11 @@ def negative_prizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recon_triage(
-    spark: SparkSession, data_dir: str, *, tolerance: Decimal = TOLERANCE
+    spark: SparkSession, data_dir: str, *, tolerance: Decimal | None = None
 ) -> DataFrame:
     """The review queue of tournaments whose payouts miss the pool, worst first."""
-    return reconcile.recon_triage(open_model(spark, data_dir).recon(), tolerance)
+    model = open_model(spark, data_dir)
+    return reconcile.recon_triage(model.recon(), tolerance_of(model, tolerance))
 
 
 def recon_summary(
@@ -75,29 +76,32 @@ def recon_summary(
 
 
 def unresolved_mismatches(
-    spark: SparkSession, data_dir: str, *, tolerance: Decimal = TOLERANCE, target: float = 0.01
+    spark: SparkSession, data_dir: str, *, tolerance: Decimal | None = None, target: float = 0.01
 ) -> DataFrame:
     """Per month, the share of tournaments whose mismatch no review has explained yet."""
     model, reviews = open_model(spark, data_dir), read_table(spark, data_dir, "recon_reviews")
+    tolerance = tolerance_of(model, tolerance)
     statuses = audits.monthly_statuses(model.listings(), model.payouts(), tolerance)
     return audits.unresolved_mismatches(statuses, reviews, target)
 
 
 def unknown_slot_loss(
-    spark: SparkSession, data_dir: str, *, tolerance: Decimal = TOLERANCE
+    spark: SparkSession, data_dir: str, *, tolerance: Decimal | None = None
 ) -> DataFrame:
     """The money lost by merging unnamed roster slots, and who fails reconciliation for it."""
-    staged = open_model(spark, data_dir).staged
-    return audits.unknown_slot_loss(staged("player_results"), staged("tournaments"), tolerance)
+    model = open_model(spark, data_dir)
+    payouts, tournaments = model.staged("player_results"), model.staged("tournaments")
+    return audits.unknown_slot_loss(payouts, tournaments, tolerance_of(model, tolerance))
 
 
 def cleaning_waterfall(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, tolerance: Decimal = TOLERANCE
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, tolerance: Decimal | None = None
 ) -> DataFrame:
     """What each cleaning step leaves of the payouts, tournaments and money."""
-    staged = open_model(spark, data_dir).staged
-    payouts, tournaments = staged("player_results"), staged("tournaments")
-    return audits.cleaning_waterfall(payouts, tournaments, as_of, tolerance)
+    model = open_model(spark, data_dir, tolerance=tolerance)
+    payouts, tournaments = model.staged("player_results"), model.staged("tournaments")
+    rules = model.settings.tolerance, model.settings.keep_unnamed
+    return audits.cleaning_waterfall(payouts, tournaments, as_of, *rules)
 
 
 def payout_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +115,7 @@ def audit_sample(
 ) -> DataFrame:
     """A repeatable monthly sample of flagged, sound and unchecked tournaments to review."""
     model = open_model(spark, data_dir)
-    statuses = audits.monthly_statuses(model.listings(), model.payouts())
+    statuses = audits.monthly_statuses(model.listings(), model.payouts(), tolerance_of(model))
     return audits.audit_sample(statuses, per_stratum, seed)
 
 

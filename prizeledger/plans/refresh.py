@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -13,29 +13,47 @@ from pyspark.sql import functions as F
 
 from prizeledger.defaults import AS_OF, TOLERANCE, TRAILING_DAYS
 from prizeledger.functions.money import total
-from prizeledger.operators import cleaning, corrections, quality, reconcile, reports, star, views
+from prizeledger.functions.periods import month_start
+from prizeledger.operators import (
+    cleaning,
+    corrections,
+    dedup,
+    quality,
+    reconcile,
+    reports,
+    star,
+    views,
+)
 from prizeledger.operators.loading import FILE_KINDS
-from prizeledger.plans.analysis import publish_views
+from prizeledger.operators.skew import join_on
+from prizeledger.plans.analysis import ANALYSIS_VIEWS, publish_views
 from prizeledger.plans.cleaning import write_deduplicated
 from prizeledger.plans.ingest import ingest_player_payouts
 from prizeledger.plans.model import (
     CLEAN_FACT,
+    DEDUPLICATED,
+    PAYOUT_FACT,
+    PULLS,
     RECON_TABLE,
     RECON_VIEW,
+    REVIEW_QUEUE,
     Model,
+    Settings,
     Warehouse,
     open_model,
 )
 from prizeledger.plans.staging import CsvSource, load_staging
 from prizeledger.plans.warehouse import write_star
-from prizeledger.schemas import MONEY_SUM
+from prizeledger.schemas import COUNT, END_MONTH, MONEY_SUM
 from prizeledger.sources.folders import output_folder
-from prizeledger.sources.progress import input_fingerprint, run_stages
+from prizeledger.sources.patches import Patches
+from prizeledger.sources.progress import can_resume, input_fingerprint, is_unfinished, run_stages
 from prizeledger.sources.tables import (
     checkpointed,
     concurrently,
     materialize,
     materialize_all,
+    materialize_by_month,
     read_table,
     register_views,
 )
@@ -44,6 +62,12 @@ log = logging.getLogger(__name__)
 
 Source = Literal[CsvSource, "tables"]
 
+STAR_TABLES = ("dim_game", "dim_country", "dim_date", "fact_tournament", PAYOUT_FACT)
+PUBLISHED_NAMES = (*STAR_TABLES, RECON_VIEW, CLEAN_FACT, *ANALYSIS_VIEWS)
+
+# An object's control total is the sum of the first of these columns that it has.
+_CONTROL_COLUMNS = ("prize_usd", "total_usd_prize", "prize_players", "prize_p1")
+
 
 def warehouse_rebuild(
     spark: SparkSession,
@@ -60,13 +84,14 @@ def warehouse_rebuild(
 
     ``source`` is as in ``load_staging``, or 'tables' to start from the staged Parquet tables.
     With ``updates_dir``, the latest pulls in its ``result_updates`` replace the loaded payouts.
-    Afterwards ``out_dir`` can be given to any report as its data folder.
+    Pulls that were applied to an earlier build in ``out_dir`` no longer count. Afterwards that
+    folder can be given to any job as its data folder, and the job follows its settings.
     """
-    warehouse = Warehouse(spark, output_folder(spark, out_dir, "warehouse"))
-    rebuild = _Rebuild(warehouse, data_dir, source, tolerance, keep_unnamed, updates_dir)
-    run_key = [input_fingerprint(spark, *rebuild.inputs()), source, tolerance, keep_unnamed]
-    run_stages(spark, warehouse.folder, run_key, rebuild.stages())
-    publish_warehouse(warehouse, as_of)
+    folder = output_folder(spark, out_dir, "warehouse")
+    settings = Settings(as_of, tolerance, keep_unnamed)
+    rebuild = _Rebuild(spark, data_dir, folder, source, settings, updates_dir)
+    run_stages(spark, folder, rebuild.run_key(), rebuild.stages())
+    warehouse = publish(rebuild.warehouse)
     scorecard = reports.game_scorecard(warehouse.fact(), as_of)
     return views.with_game_name(scorecard, warehouse.staged("games"))
 
@@ -83,18 +108,19 @@ def full_refresh(
     keep_unnamed: bool = False,
 ) -> DataFrame:
     """From stored responses to CSV files, warehouse and reports; return market size per game."""
-    warehouse = Warehouse(spark, output_folder(spark, out_dir, "refresh"))
-    exports, pages = f"{warehouse.folder}/exports", f"{warehouse.folder}/reports"
+    folder = output_folder(spark, out_dir, "refresh")
+    exports, settings = f"{folder}/exports", Settings(as_of, tolerance, keep_unnamed)
     ingest = partial(ingest_player_payouts, as_of=as_of, days=days, games=games)
+    rebuild = _Rebuild(spark, exports, folder, "records", settings)
     stages = {
         "ingest": partial(ingest, spark, data_dir, out_dir=exports),
-        **_Rebuild(warehouse, exports, "records", tolerance, keep_unnamed).stages(),
-        "report": partial(write_reports, warehouse, pages, as_of, tolerance),
+        **rebuild.stages(),
+        "report": lambda: write_reports(rebuild.warehouse, f"{folder}/reports"),
     }
     responses = [f"{data_dir}/{name}.parquet" for name in ("api_responses", "game_responses")]
-    run_key = [input_fingerprint(spark, *responses), as_of, days, games, tolerance, keep_unnamed]
-    run_stages(spark, warehouse.folder, run_key, stages)
-    publish_warehouse(warehouse, as_of)
+    run_key = [input_fingerprint(spark, *responses), days, games, *astuple(settings)]
+    run_stages(spark, folder, run_key, stages)
+    warehouse = publish(rebuild.warehouse)
     return (
         views.trailing_window(warehouse.fact(), as_of, days)
         .groupBy("game_id")
@@ -106,8 +132,55 @@ def full_refresh(
     )
 
 
+def warehouse_update(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    updates_dir: str | None = None,
+    batches: int = 3,
+) -> DataFrame:
+    """Absorb late pulls into a stored warehouse without a rebuild; return its figures per month.
+
+    The warehouse is ``data_dir`` itself or lies in ``out_dir``, where it is first built from the
+    staged tables if need be. The pulls are the ``result_updates`` of ``updates_dir`` or
+    ``data_dir``. They are committed in so many ``batches``, each of which writes only its own
+    tournaments. After a stop, run it again: a pull that is already applied changes nothing.
+    """
+    warehouse = _stored_or_built(spark, data_dir, out_dir)
+    updates = read_table(spark, updates_dir or data_dir, "result_updates")
+    batch_of_pull = F.pmod(F.xxhash64("tournament_id", "pulled_at"), F.lit(batches))
+    for batch in range(batches):
+        warehouse = absorb_pulls(warehouse, updates.where(batch_of_pull == batch))
+    return _monthly_figures(publish(warehouse))
+
+
+def publish_warehouse(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Make a warehouse's tables and views queryable by name; return control figures of each.
+
+    The warehouse is ``data_dir`` itself or lies in ``out_dir``, where it is first built from the
+    staged tables if need be. The names last for the session; any later one gets them the same way.
+    """
+    publish(_stored_or_built(spark, data_dir, out_dir))
+    games = spark.table("dim_game").select("game_id", F.lit(True).alias("has_game"))
+
+    def figures(rows: DataFrame) -> DataFrame:
+        amounts = [total(name) for name in _CONTROL_COLUMNS if name in rows.columns]
+        by_game = "game_id" in rows.columns
+        return (rows.join(games, "game_id", "left") if by_game else rows).agg(
+            F.count("*").alias("row_count"),
+            (amounts[0] if amounts else F.lit(None).cast(MONEY_SUM)).alias("control_usd"),
+            (F.count("has_game") if by_game else F.lit(None).cast(COUNT)).alias("rows_with_game"),
+        )
+
+    objects = {name: figures(spark.table(name)) for name in PUBLISHED_NAMES}
+    return quality.labelled("object_name", objects)
+
+
 def report_refresh(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Replace the six report tables; return the rows and a control total of each, as written."""
     out_dir = output_folder(spark, out_dir, "reports")
@@ -127,12 +200,10 @@ def report_refresh(
     return quality.labelled("table_name", figures)
 
 
-def write_reports(
-    model: Model, out_dir: str, as_of: date, tolerance: Decimal = TOLERANCE
-) -> dict[str, DataFrame]:
+def write_reports(model: Model, out_dir: str, as_of: date | None = None) -> dict[str, DataFrame]:
     """Replace the tables behind the report pages, all from one state of the payouts."""
     model = model.for_many_reports()
-    fact = model.fact()
+    fact, as_of = model.fact(), as_of or model.settings.as_of
     scorecard = reports.game_scorecard(fact, as_of)
     tables = {
         "dim_date": star.dim_date(model.staged("player_results")),
@@ -140,79 +211,155 @@ def write_reports(
         "game_scorecard": views.with_game_name(scorecard, model.staged("games")),
         "country_prize_map": reports.country_prize_map(fact, as_of),
         "country_pareto": reports.country_pareto(fact),
-        "recon_triage": reconcile.recon_triage(model.recon(), tolerance),
+        "recon_triage": reconcile.recon_triage(model.recon(), model.settings.tolerance),
     }
     return materialize_all(tables, out_dir)
 
 
-def publish_warehouse(warehouse: Warehouse, as_of: date = AS_OF) -> None:
-    """Register the reconciliation, the clean fact and the analysis views for SQL users."""
-    register_views({RECON_VIEW: warehouse.recon(), CLEAN_FACT: warehouse.fact()})
-    publish_views(warehouse, as_of)
+def publish(warehouse: Warehouse) -> Warehouse:
+    """Register all ``PUBLISHED_NAMES`` for SQL users, and hand the warehouse back."""
+    stored = {name: warehouse.table(name).drop(END_MONTH) for name in (*STAR_TABLES, CLEAN_FACT)}
+    register_views({**stored, RECON_VIEW: warehouse.recon()})
+    publish_views(warehouse)
+    return warehouse
+
+
+def absorb_pulls(warehouse: Warehouse, updates: DataFrame) -> Warehouse:
+    """Commit one batch of the feed to all of a warehouse's tables, and return the new state.
+
+    Every rule looks at one tournament at a time, so restating the pulled ones equals a rebuild.
+    The countries and the calendar span all tournaments; each takes a scan of one column.
+    """
+    touched, pulls = corrections.incoming_pulls(updates, warehouse.pulls())
+    rules = warehouse.settings
+    payouts = checkpointed(dedup.deduplicate(pulls.drop("pulled_at"), rules.keep_unnamed))
+    fact = star.fact_player_result(payouts).withColumn(END_MONTH, month_start())
+    recon = checkpointed(reconcile.prize_recon(touched.inside(warehouse.tournaments()), fact))
+    failed = reconcile.unreconciled(recon, rules.tolerance)
+    restated = {
+        PULLS: pulls,
+        DEDUPLICATED: payouts,
+        PAYOUT_FACT: fact,
+        RECON_TABLE: recon,
+        REVIEW_QUEUE: failed,
+        CLEAN_FACT: fact.join(failed, "tournament_id", "left_anti"),
+    }
+
+    def dimensions(patches: Patches) -> dict[str, DataFrame]:
+        after = replace(warehouse, updates=patches)
+        return {
+            "dim_country": star.dim_country(after.payouts()),
+            "dim_date": star.dim_date(after.staged("player_results")),
+        }
+
+    return replace(warehouse, updates=warehouse.updates.commit(pulls, restated, dimensions))
+
+
+def _stored_or_built(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
+    given = open_model(spark, data_dir)
+    if isinstance(given, Warehouse) and out_dir in (None, data_dir):
+        return given
+    folder = output_folder(spark, out_dir, "warehouse")
+    rebuild = _Rebuild(spark, data_dir, folder, "tables", Settings())
+    is_stopped = is_unfinished(spark, folder) and can_resume(spark, folder, rebuild.run_key())
+    if is_stopped or Warehouse.find(spark, folder) is None:
+        run_stages(spark, folder, rebuild.run_key(), rebuild.stages())
+    return open_model(spark, folder)
+
+
+def _monthly_figures(warehouse: Warehouse) -> DataFrame:
+    queue = warehouse.table(REVIEW_QUEUE).select("tournament_id", F.lit(True).alias("flagged"))
+    paid = (
+        warehouse.table(PAYOUT_FACT)
+        .groupBy(month_start(), "tournament_id")
+        .agg(F.count("*").alias("payouts"), total().alias("prize_usd"))
+        .join(queue, "tournament_id", "left")
+        .groupBy("month_start")
+        .agg(
+            F.sum("payouts").alias("payouts"),
+            total().alias("prize_usd"),
+            F.count("flagged").alias("flagged_tournaments"),
+        )
+    )
+    clean = warehouse.fact().groupBy(month_start())
+    clean = clean.agg(F.count("*").alias("clean_rows"), total().alias("clean_prize_usd"))
+    days = warehouse.table("dim_date").groupBy(month_start("calendar_date"))
+    days = days.agg(F.count("*").alias("calendar_days"))
+    return (
+        paid.transform(join_on, clean, ["month_start"], "left")
+        .transform(join_on, days, ["month_start"], "left")
+        .fillna(0, ["clean_rows", "calendar_days"])
+        .select(*paid.columns[:3], *clean.columns[1:], "flagged_tournaments", "calendar_days")
+    )
 
 
 @dataclass(frozen=True)
 class _Rebuild:
     """The stages of a rebuild. Each reads stored tables and replaces its own."""
 
-    warehouse: Warehouse
+    spark: SparkSession
     data_dir: str
+    folder: str
     source: Source
-    tolerance: Decimal
-    keep_unnamed: bool
+    settings: Settings
     updates_dir: str | None = None
 
-    def inputs(self) -> list[str]:
+    @property
+    def warehouse(self) -> Warehouse:
+        return Warehouse.find(self.spark, self.folder)
+
+    def run_key(self) -> list:
         tables = {"archive": ["csv_lines"], "tables": [kind.name for kind in FILE_KINDS]}
         paths = [f"{self.data_dir}/{name}.parquet" for name in tables.get(self.source, [])]
         feed = [f"{self.updates_dir}/result_updates.parquet"] if self.updates_dir else []
-        return (paths or [self.data_dir]) + feed
+        inputs = input_fingerprint(self.spark, *(paths or [self.data_dir]), *feed)
+        return [inputs, self.source, *astuple(self.settings)]
 
-    def stages(self) -> dict[str, Callable[[], None]]:
+    def stages(self) -> dict[str, Callable[[], object]]:
         return {
+            "begin": partial(Warehouse.begin, self.spark, self.folder, self.settings),
             "load": self.load,
-            "deduplicate": self.deduplicate,
+            "correct": self.correct,
+            "deduplicate": lambda: write_deduplicated(self.warehouse, self.folder),
             "model": self.model,
             "reconcile": self.reconcile,
         }
 
     def load(self) -> None:
-        spark, folder = self.warehouse.spark, self.warehouse.folder
+        spark, folder = self.spark, self.folder
         if self.source == "tables":
-            given = Model(spark, self.data_dir)
-            staged = {kind.table: given.staged(kind.name) for kind in FILE_KINDS}
+            given = partial(read_table, spark, self.data_dir)
+            staged = {kind.table: given(kind.name) for kind in FILE_KINDS}
             report = quality.row_counts(materialize_all(staged, folder))
         else:
             report = load_staging(spark, self.data_dir, out_dir=folder, source=self.source)
         log.info("Loaded rows: %s", dict(report.select("table_name", "row_count").collect()))
 
-    def deduplicate(self) -> None:
-        staged = self.warehouse.staged("player_results")
+    def correct(self) -> None:
         if self.updates_dir:
-            updates = read_table(self.warehouse.spark, self.updates_dir, "result_updates")
-            pulls = checkpointed(corrections.latest_pulls(updates))
-            staged = corrections.Touched(pulls).replace(staged, pulls)
-        write_deduplicated(staged, self.warehouse.folder, self.keep_unnamed)
+            updates = read_table(self.spark, self.updates_dir, "result_updates")
+            self.warehouse.built_in.commit(updates, {PULLS: corrections.latest_pulls(updates)})
 
     def model(self) -> None:
-        staged, folder = self.warehouse.staged, self.warehouse.folder
-        tournaments, games = staged("tournaments"), staged("games")
-        review = {
-            "bad_dates": quality.bad_dates(tournaments),
-            "key_violations": quality.key_violations(tournaments, games, staged("player_results")),
+        warehouse = self.warehouse
+        tournaments, games, staged = (warehouse.staged(kind.name) for kind in FILE_KINDS)
+        others = {
+            "dim_date": star.dim_date(staged),
+            "review/bad_dates": quality.bad_dates(tournaments),
+            "review/key_violations": quality.key_violations(tournaments, games, staged),
         }
         cleaned = cleaning.clean_tournaments(tournaments, games)
         concurrently(
-            self.warehouse.spark,
-            partial(write_star, cleaned, games, self.warehouse.payouts(), folder),
-            partial(materialize_all, review, f"{folder}/review"),
+            self.spark,
+            partial(write_star, cleaned, games, warehouse.payouts(), self.folder),
+            partial(materialize_all, others, self.folder),
         )
 
     def reconcile(self) -> None:
-        folder, payouts = self.warehouse.folder, self.warehouse.table("fact_player_result")
-        recon = reconcile.prize_recon(self.warehouse.tournaments(), payouts)
-        failed = reconcile.unreconciled(materialize(recon, folder, RECON_TABLE), self.tolerance)
-        failed = materialize(failed, folder, "review/unreconciled")
-        clean = payouts.join(failed, "tournament_id", "left_anti")
-        # Sorted by day, the files' statistics let date filters skip most of each file.
-        materialize(clean.sortWithinPartitions("end_date"), folder, CLEAN_FACT)
+        warehouse, folder = self.warehouse, self.folder
+        payouts = warehouse.table(PAYOUT_FACT)
+        recon = reconcile.prize_recon(warehouse.tournaments(), payouts)
+        recon = materialize(recon, folder, RECON_TABLE)
+        failed = reconcile.unreconciled(recon, self.settings.tolerance)
+        failed = materialize(failed, folder, REVIEW_QUEUE)
+        materialize_by_month(payouts.join(failed, "tournament_id", "left_anti"), folder, CLEAN_FACT)

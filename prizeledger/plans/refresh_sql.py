@@ -1,7 +1,9 @@
 """What the scheduled jobs return, stated in DuckDB SQL."""
 
+from prizeledger.plans import analysis_sql, warehouse_sql
 from prizeledger.plans.analysis_sql import TRAILING_WINDOW
-from prizeledger.plans.fragments_sql import summed
+from prizeledger.plans.corrections_sql import CORRECTED_STAGING
+from prizeledger.plans.fragments_sql import MONTH, summed
 from prizeledger.plans.ingest_sql import INGEST_PLAYER_PAYOUTS, INGEST_TOURNAMENTS
 from prizeledger.plans.quality_sql import RECON_TRIAGE
 from prizeledger.plans.reports_sql import (
@@ -41,3 +43,39 @@ REPORT_REFRESH = " UNION ALL ".join(
         ("recon_triage", summed(amount="prize_players"), RECON_TRIAGE),
     )
 )
+
+WAREHOUSE_UPDATE = f"""
+WITH corrected AS {CORRECTED_STAGING}
+SELECT * FROM (
+    WITH player_results AS (FROM corrected), calendar AS ({DIM_DATE}),
+    payouts AS (
+        SELECT *, {MONTH} AS month_start,
+            tournament_id IN (SELECT tournament_id FROM ({RECON_TRIAGE})) AS flagged
+        FROM ({warehouse_sql.FACT_PLAYER_RESULT}))
+    SELECT month_start, count(*) AS payouts, {summed()} AS prize_usd,
+        count(*) FILTER (NOT flagged) AS clean_rows, {summed("NOT flagged")} AS clean_prize_usd,
+        count(DISTINCT tournament_id) FILTER (flagged) AS flagged_tournaments,
+        (SELECT count(*) FROM calendar WHERE date_trunc('month', calendar_date) = month_start)
+            AS calendar_days
+    FROM payouts GROUP BY month_start)"""
+
+_WITH_GAME = f"count(*) FILTER (game_id IN (SELECT game_id FROM ({warehouse_sql.DIM_GAME})))"
+
+PUBLISH_WAREHOUSE = " UNION ALL ".join(
+    f"""SELECT '{name}' AS object_name, count(*) AS row_count,
+    {summed(amount=amount)} AS control_usd, ({with_game})::BIGINT AS rows_with_game FROM ({rows})"""
+    for name, amount, with_game, rows in (
+        ("dim_game", "NULL", _WITH_GAME, warehouse_sql.DIM_GAME),
+        ("dim_country", "NULL", "NULL", warehouse_sql.DIM_COUNTRY),
+        ("dim_date", "NULL", "NULL", DIM_DATE),
+        ("fact_tournament", "total_usd_prize", _WITH_GAME, warehouse_sql.FACT_TOURNAMENT),
+        ("fact_player_result", "prize_usd", _WITH_GAME, warehouse_sql.FACT_PLAYER_RESULT),
+        ("v_prize_recon", "prize_players", "NULL", warehouse_sql.PRIZE_RECONCILIATION),
+        ("fact_player_result_clean", "prize_usd", _WITH_GAME, warehouse_sql.CLEAN_PAYOUTS),
+        ("v_game_country", "prize_usd", _WITH_GAME, analysis_sql.GAME_COUNTRY),
+        ("v_game_total", "prize_usd", _WITH_GAME, analysis_sql.GAME_TOTAL),
+        ("v_game_concentration", "NULL", _WITH_GAME, analysis_sql.GAME_CONCENTRATION),
+        ("v_game_breadth", "NULL", _WITH_GAME, analysis_sql.GAME_BREADTH),
+        ("v_game_velocity", "prize_p1", _WITH_GAME, analysis_sql.GAME_VELOCITY),
+    )
+)

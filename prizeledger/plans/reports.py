@@ -1,17 +1,73 @@
 """The report pages: overview cards, drivers, map and deep dives."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prizeledger.defaults import AS_OF, TOP_COUNTRIES
-from prizeledger.operators import inequality, reports, views
-from prizeledger.plans.model import open_model, read_fact
-
-
-def kpi_overview(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """The six KPI cards for the whole market and for each game."""
-    return reports.kpi_overview(read_fact(spark, data_dir), as_of)
+from prizeledger.defaults import AS_OF, PERIOD_DAYS, TOP_COUNTRIES
+from prizeledger.operators import inequality, quality, regions, reports, selections, star, views
+from prizeledger.operators.star import EVERYTHING, Selection
+from prizeledger.plans.measures import FOCUS_GAMES
+from prizeledger.plans.model import open_model, read_fact, read_selected
+from prizeledger.sources.folders import output_folder
+from prizeledger.sources.tables import checkpointed, materialize, read_table
+
+# What the interactive report compares with the whole market when it opens.
+FOCUS = Selection(
+    games=FOCUS_GAMES,
+    countries=("US", "BR", "DE", "CN", "KR", "FR", "JP", "IN"),
+    first_day=date(2024, 4, 1),
+    last_day=AS_OF,
+)
+
+
+def kpi_overview(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: Selection = EVERYTHING,
+    as_of: date = AS_OF,
+    days: int = PERIOD_DAYS,
+    top: int = TOP_COUNTRIES,
+) -> DataFrame:
+    """The six KPI cards for all selected payouts and for each game."""
+    return reports.kpi_overview(read_selected(spark, data_dir, selection), as_of, days, top)
+
+
+def report_selection(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    selection: Selection = FOCUS,
+    grains: tuple[str, ...] = selections.GRAINS,
+    days: int = PERIOD_DAYS,
+    top: int = TOP_COUNTRIES,
+) -> DataFrame:
+    """Every KPI of the 'market' and of the selected 'focus', in total and by calendar attribute.
+
+    The country Pareto curves of both are written to the table ``selection_pareto``.
+    """
+    model = open_model(spark, data_dir).for_many_reports()
+    fact, games = model.fact(), model.staged("games")
+    calendar = checkpointed(star.dim_date(model.staged("player_results")))
+    curves, cards = {}, {}
+    for name, chosen in {"market": EVERYTHING, "focus": selection}.items():
+        curves[name] = selections.selection_pareto(fact, games, chosen)
+        cards[name] = selections.selection_kpis(fact, games, calendar, chosen, grains, days, top)
+    out_dir = output_folder(spark, out_dir, "reports")
+    materialize(quality.labelled("selection", curves), out_dir, "selection_pareto")
+    return quality.labelled("selection", cards)
+
+
+def macro_region_totals(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Write ``dim_region``; return money, reach and velocity by continent and publisher region."""
+    listed = regions.dim_region(read_table(spark, data_dir, "country_regions"))
+    listed = materialize(listed, output_folder(spark, out_dir, "star"), "dim_region")
+    return regions.macro_region_totals(read_fact(spark, data_dir), listed, as_of)
 
 
 def game_scorecard(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -20,9 +76,15 @@ def game_scorecard(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -
     return views.with_game_name(reports.game_scorecard(model.fact(), as_of), model.staged("games"))
 
 
-def country_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries ranked by prize with cumulative prize and share, overall and per game."""
-    return reports.country_pareto(read_fact(spark, data_dir))
+def country_pareto(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Countries ranked by prize with cumulative prize and share, overall and per game.
+
+    Ranks and divisors span all countries; the country slicer limits only what is added up.
+    """
+    fact = read_selected(spark, data_dir, replace(selection, countries=()))
+    return reports.country_pareto(fact, selection.countries)
 
 
 def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

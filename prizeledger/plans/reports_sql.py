@@ -10,14 +10,16 @@ from prizeledger.plans.analysis_sql import (
 from prizeledger.plans.fragments_sql import (
     FIRST_LISTINGS,
     KNOWN,
+    P0,
+    P1,
     money,
     named,
     placed,
     share,
     summed,
 )
-from prizeledger.plans.measures_sql import measured, pareto
-from prizeledger.plans.warehouse_sql import CLEAN_PAYOUTS
+from prizeledger.plans.measures_sql import PRIZE_CHANGE, STAR_SLICE, measured, pareto
+from prizeledger.plans.warehouse_sql import CLEAN_PAYOUTS, DIM_DATE
 
 _SCOPED = f"""
 SELECT * REPLACE (CASE WHEN scope = 'game' THEN game_id END AS game_id)
@@ -123,3 +125,49 @@ SELECT game_id, players, prize_usd,
     count(*) FILTER (richer_usd * 5 < prize_usd * 4) AS players_for_80pct,
     {share("sum(earned * (players + 1 - 2 * place))", "prize_usd")} / players AS gini
 FROM ladder GROUP BY game_id, players, prize_usd"""
+
+REPORT_SELECTION = f"""
+WITH kept AS (
+    SELECT * FROM (SELECT *, unnest(['market', 'focus']) AS selection FROM ({CLEAN_PAYOUTS}))
+    WHERE selection = 'market' OR game_id IN (SELECT game_id FROM ({STAR_SLICE}))
+        AND country_code IN ('US', 'BR', 'DE', 'CN', 'KR', 'FR', 'JP', 'IN')),
+days AS (
+    SELECT selection, calendar_date AS end_date,
+        unnest(['all', 'calendar_year', 'month_number', 'year_month']) AS kind,
+        unnest([0, calendar_year, month_number, year_month]) AS period
+    FROM (SELECT *, unnest(['market', 'focus']) AS selection FROM ({DIM_DATE}))
+    WHERE selection = 'market' OR calendar_date BETWEEN DATE '2024-04-01' AND DATE '2025-09-07'),
+periods AS (SELECT selection, kind, period, max(end_date) AS anchor_date FROM days GROUP BY ALL),
+shown AS (FROM kept JOIN days USING (selection, end_date)),
+levels AS ({measured("FROM shown", "selection, kind, period")}),
+windows AS (
+    SELECT selection, kind, period, {summed("age < 180")} AS prize_last,
+        {summed("age >= 180")} AS prize_prev, count(DISTINCT country_code) FILTER (age < 180)
+            - count(DISTINCT country_code) FILTER (age >= 180) AS gained
+    FROM (SELECT *, anchor_date - end_date AS age FROM periods JOIN kept USING (selection))
+    WHERE {KNOWN} AND age BETWEEN 0 AND 359 GROUP BY ALL),
+changes AS (SELECT selection, kind, period, gained, {PRIZE_CHANGE} AS d_prize FROM windows)
+SELECT selection, kind AS grain, period, anchor_date, total_prize,
+    coalesce(tournament_count, 0) AS tournaments, coalesce(country_count, 0) AS countries, hhi,
+    top_country_share AS top5_share, d_prize, coalesce(gained, 0) AS d_countries
+FROM periods LEFT JOIN levels USING (selection, kind, period)
+LEFT JOIN changes USING (selection, kind, period)"""
+
+MACRO_REGION_TOTALS = f"""
+WITH entries AS (
+    SELECT upper(trim(country_code, ' ')) AS code, continent, publisher_region FROM country_regions
+    WHERE code <> 'ZZ' QUALIFY row_seq = min(row_seq) OVER (PARTITION BY code)),
+placed AS (
+    SELECT *, unnest(['continent', 'publisher_region']) AS region_kind,
+        nullif(trim(unnest([continent, publisher_region]), ' '), '') AS region_name
+    FROM ({TRAILING_WINDOW}) LEFT JOIN entries ON code = country_code)
+SELECT region_kind, region_name, if(grouping(game_id) = 1, 'all', 'game') AS scope, game_id,
+    {summed()} AS prize_usd, count(DISTINCT tournament_id) AS tourneys,
+    count(DISTINCT country_code) FILTER ({KNOWN}) AS countries,
+    coalesce({summed(P1)}, 0) AS prize_p1, coalesce({summed(P0)}, 0) AS prize_p0,
+    {money("prize_p1 - prize_p0")} AS d_prize,
+    count(DISTINCT tournament_id) FILTER ({P1}) - count(DISTINCT tournament_id) FILTER ({P0})
+        AS d_tourneys,
+    count(DISTINCT country_code) FILTER ({P1} AND {KNOWN})
+        - count(DISTINCT country_code) FILTER ({P0} AND {KNOWN}) AS d_countries
+FROM placed GROUP BY region_kind, region_name, ROLLUP (game_id)"""

@@ -17,6 +17,7 @@ FOLLOWED_GAMES = (
 )
 
 _WHO_GETS_WHAT = ("player_id", "country_code", "prize_usd")
+_TEAM_PAYOUT = ("tournament_id", "team_id", "game_id", "end_date", *_WHO_GETS_WHAT, "unknown_slot")
 
 
 def filter_tournaments(
@@ -53,9 +54,14 @@ def solo_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_team_prize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's prize in a listed team tournament, split over its players and unnamed slots."""
     payouts = allocation.split_team_prize(_events(spark, data_dir), *_teams(spark, data_dir))
-    return payouts.select(
-        "tournament_id", "team_id", "game_id", "end_date", *_WHO_GETS_WHAT, "unknown_slot"
-    )
+    return payouts.select(*_TEAM_PAYOUT)
+
+
+def weighted_team_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's prize split by its official distribution if it has one, and else equally."""
+    weights = read_table(spark, data_dir, "roster_shares")
+    inputs = _events(spark, data_dir), *_teams(spark, data_dir), weights
+    return allocation.weighted_team_split(*inputs).select(*_TEAM_PAYOUT, "weighted")
 
 
 def expand_unknown_slots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,30 @@ SELECT tournament_id, team_id, game_id, end_date, player_id, country_code, prize
 FROM ({_TEAM_HEADS}) JOIN ({_EVENTS}) USING (tournament_id) WHERE teamplay = 1"""
 
 EXPAND_UNKNOWN_SLOTS = f"SELECT * EXCLUDE (unknown_slot) FROM ({_TEAM_HEADS}) WHERE unknown_slot"
+
+WEIGHTED_TEAM_SPLIT = f"""
+WITH members AS (
+    SELECT *, (
+        SELECT (share_weight * 100)::HUGEINT FROM roster_shares given
+        WHERE given.tournament_id = own.tournament_id AND given.player_id = own.player_id
+            AND given.team_id IS NOT DISTINCT FROM own.team_id
+        ORDER BY share_id DESC LIMIT 1) AS weight
+    FROM team_rosters own),
+teams AS (
+    SELECT *, count(*) OVER team AS size, sum(weight) OVER team AS weights,
+        bool_and(coalesce(weight >= 0, false)) OVER team AND weights > 0 AS weighted
+    FROM members WINDOW team AS (PARTITION BY tournament_id, team_id)),
+results AS (
+    SELECT tournament_id, team_id AS team, {AMOUNT} AS amount,
+        greatest(coalesce(unknown_player_count, 0), 0) AS slots
+    FROM team_results),
+named AS (
+    SELECT *, (abs(amount) * 100)::HUGEINT * if(weighted, size * weight, 1) AS part,
+        (size + slots) * if(weighted, weights, 1) AS parts
+    FROM teams JOIN results USING (tournament_id) WHERE team IS NOT DISTINCT FROM team_id)
+SELECT tournament_id, team_id, game_id, end_date, player_id, country_code,
+    (sign(amount) * ((2 * part + parts) // (2 * parts))::BIGINT * 0.01)::DECIMAL(14, 2)
+        AS prize_usd,
+    false AS unknown_slot, weighted
+FROM named JOIN ({_EVENTS}) USING (tournament_id) WHERE teamplay = 1
+UNION ALL SELECT *, false FROM ({SPLIT_TEAM_PRIZE}) WHERE unknown_slot"""

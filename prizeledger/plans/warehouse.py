@@ -6,13 +6,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prizeledger.defaults import TOLERANCE
 from prizeledger.functions.money import or_zero, total
-from prizeledger.operators import dedup, quality, reconcile, star
-from prizeledger.plans.model import CLEAN_FACT, RECON_TABLE, RECON_VIEW, open_model, read_staged
-from prizeledger.schemas import MONEY_SUM
+from prizeledger.operators import quality, star
+from prizeledger.plans.model import (
+    CLEAN_FACT,
+    PAYOUT_FACT,
+    RECON_TABLE,
+    RECON_VIEW,
+    open_model,
+    read_staged,
+)
+from prizeledger.schemas import END_MONTH, MONEY_SUM
 from prizeledger.sources.folders import output_folder
-from prizeledger.sources.tables import concurrently, materialize, materialize_all, register_views
+from prizeledger.sources.tables import (
+    concurrently,
+    materialize,
+    materialize_all,
+    materialize_by_month,
+    register_views,
+)
 
 _PRIMARY_KEYS = {
     "dim_game": "game_id",
@@ -27,8 +39,7 @@ def build_star_schema(
 ) -> DataFrame:
     """Replace both dimensions and both facts; return their rows, money and rows without a game."""
     model = open_model(spark, data_dir, derive=True)
-    payouts = dedup.deduplicate(model.staged("player_results"))
-    out_dir = output_folder(spark, out_dir, "star")
+    payouts, out_dir = model.payouts(), output_folder(spark, out_dir, "star")
     tables, violations = write_star(model.tournaments(), model.staged("games"), payouts, out_dir)
 
     def figures(name: str) -> DataFrame:
@@ -58,14 +69,12 @@ def clean_payouts(
     spark: SparkSession,
     data_dir: str,
     *,
-    tolerance: Decimal = TOLERANCE,
-    keep_unnamed: bool = False,
+    tolerance: Decimal | None = None,
+    keep_unnamed: bool | None = None,
 ) -> DataFrame:
     """The de-duplicated, cleaned and reconciled payouts, as view ``fact_player_result_clean``."""
-    model = open_model(spark, data_dir)
-    staged, tournaments = model.staged("player_results"), model.staged("tournaments")
-    clean = reconcile.clean_payouts(staged, tournaments, tolerance, keep_unnamed)
-    register_views({CLEAN_FACT: clean})
+    model = open_model(spark, data_dir, tolerance=tolerance, keep_unnamed=keep_unnamed)
+    register_views({CLEAN_FACT: model.fact().drop(END_MONTH)})
     return spark.table(CLEAN_FACT)
 
 
@@ -93,8 +102,7 @@ def fact_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_player_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payout fact before reconciliation."""
-    staged = read_staged(spark, data_dir, "player_results")
-    return star.fact_player_result(dedup.deduplicate(staged))
+    return star.fact_player_result(open_model(spark, data_dir).payouts())
 
 
 def write_star(
@@ -105,13 +113,17 @@ def write_star(
     A broken primary key raises ``ConstraintError``. Broken foreign keys are written to a review
     list and their rows stay. Returns the written tables and that list.
     """
-    facts = {"fact_tournament": tournaments, "fact_player_result": star.fact_player_result(payouts)}
-    facts = materialize_all(facts, out_dir)
+    listed, paid = concurrently(
+        games.sparkSession,
+        partial(materialize, tournaments, out_dir, "fact_tournament"),
+        partial(materialize_by_month, star.fact_player_result(payouts), out_dir, PAYOUT_FACT),
+    )
+    facts = {"fact_tournament": listed, PAYOUT_FACT: paid}
     # The written fact has all countries but those of the few payouts without a tournament.
-    countries = facts["fact_player_result"].select("country_code")
+    countries = paid.select("country_code")
     countries = countries.union(payouts.where(F.isnull("tournament_id")).select("country_code"))
     dimensions = {
-        "dim_game": star.dim_game(games, facts["fact_tournament"]),
+        "dim_game": star.dim_game(games, listed),
         "dim_country": star.dim_country(countries),
     }
     tables = materialize_all(dimensions, out_dir) | facts

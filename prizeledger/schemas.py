@@ -59,8 +59,12 @@ PAYOUT = _schema(
     stage_tag=TEXT,
 )
 
-MONTHLY_SUMMARY = _schema(
-    month_start=DAY, game_id=ID, country_code=TEXT, payouts=COUNT, prize_usd=MONEY_SUM
+PULL_ROW = _led_by(PAYOUT, row_seq=ID, pulled_at=INSTANT)
+
+# The stored payout facts are cleaned, and partitioned by the first day of their end date's month.
+END_MONTH = "end_month"
+STORED_FACT = _schema(
+    **{field.name: field.dataType for field in PAYOUT} | {"teamplay": INT, END_MONTH: DAY}
 )
 
 PAYOUT_KEY = ("tournament_id", "player_id", "game_id", "stage_tag")
@@ -84,4 +88,10 @@ TABLES = {
     ),
     "team_rosters": _schema(tournament_id=ID, team_id=ID, player_id=ID, country_code=TEXT),
     "recon_reviews": _schema(review_id=ID, tournament_id=ID, reviewed_at=INSTANT, cause=TEXT),
+    "country_regions": _schema(
+        row_seq=ID, country_code=TEXT, continent=TEXT, publisher_region=TEXT
+    ),
+    "roster_shares": _schema(
+        share_id=ID, tournament_id=ID, team_id=ID, player_id=ID, share_weight=MONEY
+    ),
 }

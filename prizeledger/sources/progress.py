@@ -50,6 +50,12 @@ def is_unfinished(spark: SparkSession, folder: str) -> bool:
     return read_note(spark, f"{folder}/{_NOTE}") not in (None, _FINISHED)
 
 
+def can_resume(spark: SparkSession, folder: str, run_key: object) -> bool:
+    """Whether the folder holds an unfinished run with this key."""
+    recorded = (read_note(spark, f"{folder}/{_NOTE}") or "").splitlines()
+    return recorded[:1] == [json.dumps(run_key, default=str)]
+
+
 def report_figures(spark: SparkSession, folder: str, name: str, **figures: object) -> None:
     """Log a few figures and keep them as ``<folder>/_figures/<name>.json``."""
     log.info("%s: %s", name, figures)

@@ -7,8 +7,10 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from prizeledger.schemas import TABLES
+from prizeledger.functions.periods import month_start
+from prizeledger.schemas import END_MONTH, TABLES
 from prizeledger.sources.folders import claim, mark_committed, scratch_folder
 
 Result = TypeVar("Result")
@@ -19,11 +21,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def materialize(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the table ``<folder>/<name>`` in place of an earlier run's, and return it."""
     return _write(rows, claim(rows.sparkSession, folder, name))
 
 
+def materialize_by_month(payouts: DataFrame, folder: str, name: str) -> DataFrame:
+    """``materialize`` in partitions by ``end_month``; undated rows have a partition of their own.
+
+    Rebalancing gives a small month one file and spreads a large one over as many tasks as it
+    needs. Sorted by day, the files' statistics then narrow a date filter down further.
+    """
+    monthly = payouts.withColumn(END_MONTH, month_start()).hint("rebalance", END_MONTH)
+    path = claim(payouts.sparkSession, folder, name)
+    return _write(monthly.sortWithinPartitions(END_MONTH, "end_date"), path, END_MONTH)
+
+
 def materialize_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """``materialize`` tables that don't depend on each other, all at once."""
     spark = next(iter(tables.values())).sparkSession
@@ -58,7 +76,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
         return [action.result() for action in running]
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("overwrite").parquet(path)
+def _write(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
     mark_committed(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

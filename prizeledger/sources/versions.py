@@ -7,11 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from prizeledger.sources.folders import matching
-from prizeledger.sources.tables import materialize
+from prizeledger.sources.tables import materialize, no_rows
 
 _PREFIX = "v"
 
 
+def version_folder(folder: str, version: int) -> str:
+    """Where one version lies."""
+    return f"{folder}/{_PREFIX}{version}"
+
+
+def committed_versions(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the versions that were written to the end, oldest first."""
+    markers = matching(spark, f"{folder}/{_PREFIX}[0-9]*/_SUCCESS")
+    return sorted(int(marker.split("/")[-2].removeprefix(_PREFIX)) for marker in markers)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """Numbered Parquet folders, of which readers see only those that were written to the end.
@@ -26,15 +37,14 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The committed version numbers, oldest first."""
-        markers = matching(self.spark, f"{self.folder}/{_PREFIX}[0-9]*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix(_PREFIX)) for marker in markers)
+        return committed_versions(self.spark, self.folder)
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions together; by default those of all versions."""
         versions = self.versions() if versions is None else versions
-        paths = [f"{self.folder}/{_PREFIX}{version}" for version in versions]
+        paths = [version_folder(self.folder, version) for version in versions]
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def latest(self) -> DataFrame:

@@ -3,6 +3,8 @@
 import importlib
 import importlib.util
 import math
+from datetime import datetime
+from decimal import Decimal
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -42,12 +44,23 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 def assert_same_rows(actual, expected) -> None:
     """The rows must be equal as bags."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def _plain(row) -> tuple:
+    """Equal values in one form: instants without their zone, which is UTC, and whole amounts."""
+
+    def plain(value):
+        if isinstance(value, datetime):
+            return value.replace(tzinfo=None)
+        return int(value) if isinstance(value, Decimal) and value == int(value) else value
+
+    return tuple(map(plain, row))
+
+
 def _sort_key(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 

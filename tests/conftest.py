@@ -48,13 +48,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_dir(data_root: str) -> str:
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root: str) -> str:
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -45,6 +45,9 @@ BAD_BODIES = [
     '[{"PlayerId": 1}',
     '{"PlayerId": 1',
     "[] and more",
+    '[{"PlayerId": 1}], "x": 2',
+    '{"PlayerId": 1}, "PlayerId": 2',
+    '{"PlayerId": 1}, {"PlayerId": 2}',
     "{'PlayerId': 1}",
     "42",
     '"text"',
@@ -75,6 +78,12 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "game_responses": _game_responses(rng),
         "csv_lines": _csv_lines(rng, files),
         "recon_reviews": [_review(rng) for _ in range(80)],
+        "country_regions": [_region(rng) for _ in range(14)],
+        "roster_shares": [
+            {**member, "share_weight": rng.choice([1, 1, 2, 33.33, 50, 0.01, 7, 0, -1, None])}
+            for member in [*results["team_rosters"][10:], *results["solo_results"]]
+            if rng.random() < 0.8
+        ],
     }
 
 
@@ -168,6 +177,12 @@ def _result(rng: random.Random) -> dict:
     }
 
 
+def _region(rng: random.Random) -> dict:
+    names = ["North", " North", "north", "South", "\tSouth", " ", "", None]
+    regions = {kind: rng.choice(names) for kind in ("continent", "publisher_region")}
+    return {"country_code": rng.choice(COUNTRIES), **regions}
+
+
 def _review(rng: random.Random) -> dict:
     return {
         "tournament_id": rng.randrange(1, 80),

@@ -15,7 +15,7 @@ from prizeledger.defaults import AS_OF
 from prizeledger.operators.cleaning import normalize_payouts
 from prizeledger.schemas import DAY, INSTANT, MONEY, TABLES
 
-_COUNTERS = ("row_seq", "response_id", "line_id", "review_id")
+_COUNTERS = ("row_seq", "response_id", "line_id", "review_id", "share_id")
 _EPOCH = datetime(2025, 1, 1, tzinfo=UTC)
 
 

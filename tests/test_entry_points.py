@@ -55,3 +55,32 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_measures_follow_the_slicers_at_a_calendar_grain(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "cluster_session", lambda: spark)
+    paid = [(1, "us", "01-31", 30), (2, "BR", "01-02", 10), (1, "de", "01-15", 60)]
+    paid += [(3, "us", "01-15", 99), (1, "br", "02-01", 5), (1, "us", "01-01", 99)]
+    payouts = [
+        {"tournament_id": n, "game_id": game, "country_code": code, "prize_usd": prize}
+        | {"end_date": f"2025-{day}"}
+        for n, (game, code, day, prize) in enumerate(paid)
+    ]
+    games = [{"game_id": n, "game_name": name} for n, name in enumerate("ABC", start=1)]
+    data_dir = write_folder(tmp_path / "in", player_results=payouts, games=games)
+
+    def run(job: str, *options: str):
+        slicers = ["--games", "A,B", "--countries", "us, br", "--first-day", "2025-01-02"]
+        cli.main([job, data_dir, *slicers, *options, "--save-as", f"{tmp_path}/{job}"])
+        return spark.read.parquet(f"{tmp_path}/{job}")
+
+    by_month = run("hhi", "--by", "year_month")
+    assert values(by_month, "year_month", "hhi") == [(202501, 0.625), (202502, 1.0)]
+    cards = run("kpi_overview", "--top", "1", "--months", "1").where("scope = 'all'")
+    assert values(cards, "total_prize", "top5_share") == [(40, 0.75)]
+    curve = run("country_pareto").where("scope = 'all'")
+    assert values(curve, "prize_rank", "country_code", "cumulative_share") == [
+        (1, "DE", 30 / 105),
+        (2, "US", 45 / 105),
+        (3, "BR", 45 / 105),
+    ]

@@ -15,7 +15,7 @@ from prizeledger.plans import (
     warehouse,
     warehouse_sql,
 )
-from prizeledger.schemas import GAME, MONTHLY_SUMMARY, TABLES
+from prizeledger.schemas import GAME, TABLES
 from prizeledger.sources.progress import input_fingerprint, run_stages
 from prizeledger.sources.tables import read_table
 from prizeledger.sources.versions import VersionedTable
@@ -158,20 +158,19 @@ def test_appending_in_batches_adds_no_key_and_no_update_twice(spark, messy, deli
 
 
 @pytest.mark.parametrize(
-    ("job", "name", "layout"),
+    ("job", "name"),
     [
-        (corrections.upsert_payout_corrections, "merged_payouts", "result_updates"),
-        (corrections.replace_repulled_tournaments, "current_payouts", "player_results"),
+        (corrections.upsert_payout_corrections, "merged_payouts"),
+        (corrections.replace_repulled_tournaments, "current_payouts"),
     ],
 )
 def test_batches_in_any_order_give_the_same_table(
-    spark, messy_dir, deliveries, tmp_path, job, name, layout
+    spark, messy_dir, deliveries, tmp_path, job, name
 ):
     def table_after(folder: str, batches: list[str]) -> list:
         for batch in batches:
             job(spark, batch, out_dir=f"{tmp_path}/{folder}")
-        stored = VersionedTable(spark, f"{tmp_path}/{folder}/{name}", TABLES[layout])
-        return stored.latest().collect()
+        return corrections.read_corrected(spark, f"{tmp_path}/{folder}/{name}").collect()
 
     assert_same_rows(table_after("stepwise", deliveries), table_after("at_once", [messy_dir]))
 
@@ -187,5 +186,5 @@ def test_the_restated_summary_equals_a_full_rebuild(spark, messy_dir, deliveries
         for name in ("player_results", "result_updates", "tournaments")
     )
     rebuilt = monthly_summary(Touched(updates).replace(staged, latest_pulls(updates)), tournaments)
-    stored = VersionedTable(spark, f"{tmp_path}/monthly_summary", MONTHLY_SUMMARY).latest()
+    stored = corrections.read_summary(spark, f"{tmp_path}/monthly_summary")
     assert_same_rows(stored.collect(), rebuilt.collect())

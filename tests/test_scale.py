@@ -13,7 +13,7 @@ from prizeledger.operators import allocation, corrections, ordering, skew, views
 from prizeledger.plans.model import read_fact
 from prizeledger.sources import tables
 from prizeledger.sources.tables import checkpointed
-from tests.tables import values
+from tests.tables import table, values
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -139,10 +139,27 @@ def test_only_hot_groups_take_the_spread_way(spark, configure):
     assert route(spark, [1, None, None, None]) == {1: "colocated", None: "spread"}
 
 
-def test_with_too_many_huge_groups_all_take_the_spread_way(spark, configure, monkeypatch):
-    configure({skew.HOT_ROWS_SETTING: 1})
-    monkeypatch.setattr(skew, "_NAMED_KEYS", 2)
-    assert set(route(spark, [1, 2, 3] * 101 + [4]).values()) == {"spread"}
+@pytest.mark.parametrize("limit", [2_000_000, 10])
+def test_hot_groups_are_spread_however_many_there_are(spark, configure, monkeypatch, limit):
+    configure({skew.HOT_ROWS_SETTING: 1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_KEYS", limit)
+    hot = [None, *range(1_001)]
+    assert route(spark, [*hot, *hot, -1]) == dict.fromkeys(hot, "spread") | {-1: "colocated"}
+
+
+def test_a_wild_slot_count_is_expanded_by_many_tasks(spark):
+    results = table(spark, "team_results", [{"prize_usd": 1, "unknown_player_count": 2_000_000}])
+    shares = allocation.team_shares(results, table(spark, "team_rosters", []))
+    per_task = allocation.expand_unknown_slots(shares).groupBy(F.spark_partition_id()).count()
+    sizes = values(per_task, "count")
+    assert sum(sizes) == 2_000_000 and max(sizes) < 500_000
+
+
+def test_a_large_month_is_written_by_many_tasks(skewed, tmp_path):
+    payouts = skewed.withColumn("end_date", F.expr("if(id < 10, null, date'2025-03-09')"))
+    assert tables.materialize_by_month(payouts, str(tmp_path), "fact").count() == 60_000
+    assert len(list(tmp_path.glob("fact/end_month=2025-03-01/part-*"))) >= 4
+    assert len(list(tmp_path.glob("fact/end_month=__HIVE*/part-*"))) == 1
 
 
 def test_places_run_through_all_ranges_of_a_distributed_sort(spark, configure):
