@@ -5,8 +5,8 @@ All vectors here have unit length, and a distance is one minus their cosine.
 
 import numpy as np
 
-_SPLIT_ROUNDS = 6
-_REFINE_ROUNDS = 6
+_SPLIT_STEPS = 6
+_REFINE_STEPS = 6
 _NEAREST_LINKS = 24
 
 
@@ -19,14 +19,14 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     """Centroids of about equally large clusters, with similar ones next to each other.
 
-    The sample is halved again and again along the line between two means. A few k-means rounds
+    The sample is halved again and again along the line between two means. A few k-means steps
     then polish the clusters, with a charge on those that grow too large.
     """
     clusters = _split(sample, count, np.random.default_rng(0))
     centroids = unit(np.array([cluster.mean(axis=0) for cluster in clusters]))
     charges = np.zeros(count, np.float32)
     blocks = np.array_split(sample, len(sample) // 1_024 + 1)
-    for _ in range(_REFINE_ROUNDS):
+    for _ in range(_REFINE_STEPS):
         homes = np.concatenate([(block @ centroids.T - charges).argmax(axis=1) for block in blocks])
         spread = 1 - np.einsum("ij,ij->i", sample, centroids[homes]).mean()
         load = np.bincount(homes, minlength=count) * count / len(sample)
@@ -103,7 +103,7 @@ def _split(points: np.ndarray, count: int, lots: np.random.Generator) -> list[np
         return [points]
     cut = len(points) * (count // 2) // count
     direction = lots.standard_normal(points.shape[1], np.float32)
-    for _ in range(_SPLIT_ROUNDS):
+    for _ in range(_SPLIT_STEPS):
         low, high = np.split(points[np.argpartition(points @ direction, cut)], [cut])
         direction = high.mean(axis=0) - low.mean(axis=0)
     return _split(low, count // 2, lots) + _split(high, count - count // 2, lots)

@@ -78,7 +78,7 @@ def pack_pieces(
     arriving = (
         pieces.withColumn("_stream", (lot % streams).cast("int"))
         .repartitionById(streams, "_stream")
-        .sortWithinPartitions("_stream", lot, F.desc("length"), "doc_id", "piece", *pieces.columns)
+        .sortWithinPartitions("_stream", lot, F.desc("length"), "doc_id", "piece")
     )
     return map_batches(arriving, pack, extended(pieces, "sequence_id long, offset long"))
 
