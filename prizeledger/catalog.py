@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -45,10 +46,15 @@ _MODULES = (
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of the job modules that starts with ``(spark, data_dir)``."""
+    """The jobs of all job modules."""
+    return jobs_of(*_MODULES)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of the modules that starts with ``(spark, data_dir)``."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

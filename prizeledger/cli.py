@@ -6,7 +6,7 @@ A job's keyword parameters are its options, and so are the slicers of its ``sele
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields
 from datetime import date
 from decimal import Decimal, InvalidOperation
@@ -22,9 +22,9 @@ from prizeledger.plans.model import UnfinishedError
 from prizeledger.session import cluster_session, local_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and show or store what it returns."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of the jobs, by default those of the catalog, and show or store what it returns."""
+    options = vars(build_parser(jobs).parse_args(argv))
     job, cores, save_as, rows = (options.pop(name) for name in ("job", "local", "save_as", "show"))
     statement = options.pop("sql")
     if "selection" in inspect.signature(job).parameters:
@@ -45,11 +45,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"{job.__name__}: {error}") from error
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser("prizeledger", description="Tournament prize money on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,

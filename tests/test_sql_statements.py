@@ -1,7 +1,6 @@
 """Every job that has a SQL statement must return what DuckDB computes from it."""
 
-from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from functools import partial
 
 import pytest
@@ -10,7 +9,7 @@ from pyspark.sql import SparkSession
 from prizeledger.catalog import all_jobs
 from prizeledger.operators.skew import HOT_ROWS_SETTING
 from prizeledger.plans import analysis, measures, quality, refresh, reports, trends
-from tests.comparison import assert_matches_sql, statement_of
+from tests.comparison import assert_matches_sql, side_by_side, statement_of
 
 JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 READ_ONLY_MODULES = {module.__name__ for module in (analysis, measures, quality, reports, trends)}
@@ -21,18 +20,6 @@ def check(spark, name: str, data_dir: str, tables_dir: str | None = None) -> Non
     assert_matches_sql(job(spark, data_dir), statement_of(job), tables_dir or data_dir)
 
 
-def side_by_side(request, fixture: str, run: Callable[[SparkSession, str], None]) -> dict:
-    """Run the checks of all selected tests that use the fixture, each in a session of its own.
-
-    On small tables a job mostly waits for Spark to plan it, so several fit on the cores at once.
-    """
-    spark = request.getfixturevalue("spark")
-    tests = [test for test in request.session.items if fixture in test.fixturenames]
-    names = [test.callspec.params["name"] for test in tests]
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, spark.newSession(), name) for name in names}
-
-
 @pytest.fixture(scope="module")
 def messy_checks(request, messy_dir) -> dict[str, Future]:
     return side_by_side(request, "messy_checks", partial(check, data_dir=messy_dir))

@@ -6,12 +6,15 @@ and 4 lie on either side of the 365 days, and 3 has neither a game nor a listing
 15% too much, 6 is undated, and 7 ends on the as-of day.
 """
 
+import json
+from concurrent.futures import Future
 from datetime import date
+from hashlib import sha256
 
 import pytest
 
 from prizeledger.catalog import all_jobs
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, side_by_side
 from tests.tables import days_ago, write_folder
 
 # Game, days before the as-of day, and team flag.
@@ -128,6 +131,35 @@ CASES = [
         "place, country_code, prize_usd",
         [(1, "US", 80), (2, "BR", 60), (3, "DE", 10), (4, "FR", 10), (5, "KR", 10)],
     ),
+    ("momentum_ranking", "place, game_id, d_prize", [(1, 1, 150), (2, None, -40), (3, 2, -60)]),
+    ("game_velocity_matched", "*", [(1, 100, 50, 1, 1, 6, 1, 50, 0, 5)]),
+    ("region_momentum", "*", [("EMEA", 100, 50, 1, 1, 6, 1, 50, 0, 5)]),
+    ("country_turnover", "*", [(1, 1, 5, 0, 0)]),
+    ("countries_delta", "*", [(1, 5), (2, 0), (None, 0)]),
+    ("unknown_exposure", "*", [(2, 30, 30 / 210)]),
+    (
+        "title_seasonality",
+        "* WHERE game_id = 1 AND month_number IN (3, 4, 9, 10) OR game_id IS NULL",
+        [(1, 3, 1, 50, 7 / 3), (1, 4, 1, 0, 0.0), (1, 9, 1, 100, 14 / 3), (None, 9, 1, 40, 1.0)],
+    ),
+    (
+        "unresolved_mismatches",
+        "* WHERE month_start > '2025-01-01'",
+        [(MARCH, 1, 0, 0, 0.0, True), (SEPTEMBER, 3, 1, 1, 1 / 3, False)],
+    ),
+    (
+        "audit_sample",
+        "month_start, recon_status, stratum_size, draw_no WHERE tournament_id NOT IN (2, 4)",
+        [(SEPTEMBER, "ok", 2, draw) for draw in (1, 2)]
+        + [(SEPTEMBER, "flagged", 1, 1), (None, "unchecked", 1, 1)],
+    ),
+    ("payout_alignment_audit", "*", [(5, 1, 0, 0, 1)]),
+    (
+        "row_fingerprint",
+        "fingerprint WHERE row_seq = 11",
+        [(sha256(b"3| Cup 3 |2024-09-07|2|br|40.00|?").hexdigest(),)],
+    ),
+    ("normalize_dates", "start_date, end_date, event_year", [(None, date(2024, 2, 29), 2024)]),
     ("dominant_country", "*", [(1, "US", 80, 80 / 140), (None, "BR", 40, 1.0)]),
     (
         "format_mix",
@@ -256,6 +288,14 @@ CASES = [
     ),
 ]
 
+# These jobs compare periods of another length than 180 days.
+PERIOD_LENGTHS = {
+    "momentum_ranking": 200,
+    "game_velocity_matched": 100,
+    "region_momentum": 100,
+    "country_turnover": 100,
+}
+
 
 def event(tournament: int | None) -> dict:
     game, age, flag = EVENTS[tournament]
@@ -272,7 +312,9 @@ def event(tournament: int | None) -> dict:
 
 
 def payout(tournament: int | None, player: int | None, country: str | None, prize: int) -> dict:
-    return {**event(tournament), "player_id": player, "country_code": country, "prize_usd": prize}
+    respelt = {"tournament_name": "cup 5"} if tournament == 5 else {}
+    paid = {"player_id": player, "country_code": country, "prize_usd": prize}
+    return event(tournament) | paid | respelt
 
 
 @pytest.fixture(scope="module")
@@ -284,6 +326,7 @@ def market(tmp_path_factory) -> str:
     ]
     regions = [(" us", "America", "North "), ("US", "Other", None), ("BR", "America", " ")]
     regions.append(("ZZ", "Nowhere", "Nowhere"))
+    page = [{"TournamentId": 1, "StartDate": "2025-02-29", "EndDate": "2024-02-29T23:00:00"}]
     results = [(1, 100, 1), (None, -0.05, 0)]
     weights = [(1, 1, 9), (1, 1, 3), (1, 2, 1), (1, 3, 5), (None, 1, 1)]
 
@@ -299,6 +342,7 @@ def market(tmp_path_factory) -> str:
         ],
         player_results=[payout(*row) for row in PAYOUTS],
         result_updates=updates * 2,
+        api_responses=[{"endpoint": "tournaments", "request_key": 0, "body": json.dumps(page)}],
         country_regions=rows("country_code continent publisher_region", regions),
         team_results=rows("team_id prize_usd unknown_player_count", results),
         team_rosters=rows("team_id player_id", [(1, 1), (1, 2), (None, 1), (None, 2)]),
@@ -306,9 +350,19 @@ def market(tmp_path_factory) -> str:
     )
 
 
-@pytest.mark.parametrize(("name", "part", "expected"), CASES, ids=[case[0] for case in CASES])
-def test_the_job_gives_the_figures_worked_out_by_hand(spark, market, name, part, expected):
-    columns, _, condition = part.partition(" WHERE ")
-    statement = f"SELECT {columns} FROM {{result}} WHERE {condition or True}"
-    found = spark.sql(statement, result=all_jobs()[name](spark, market)).collect()
-    assert_same_rows(found, expected)
+@pytest.fixture(scope="module")
+def worked_checks(request, market) -> dict[str, Future]:
+    def check(session, name: str) -> None:
+        _, part, expected = next(case for case in CASES if case[0] == name)
+        options = {"days": PERIOD_LENGTHS[name]} if name in PERIOD_LENGTHS else {}
+        columns, _, condition = part.partition(" WHERE ")
+        statement = f"SELECT {columns} FROM {{result}} WHERE {condition or True}"
+        result = all_jobs()[name](session, market, **options)
+        assert_same_rows(session.sql(statement, result=result).collect(), expected)
+
+    return side_by_side(request, "worked_checks", check)
+
+
+@pytest.mark.parametrize("name", [name for name, _, _ in CASES])
+def test_the_job_gives_the_figures_worked_out_by_hand(worked_checks, name):
+    worked_checks[name].result()
