@@ -19,6 +19,7 @@ from prizeledger.llm import (
 )
 from prizeledger.llm.arrays import bounds_of
 from prizeledger.llm.batches import Batches, Columns, map_batches
+from prizeledger.llm.corpus import read_corpus
 from prizeledger.llm.jaccard_join import jaccard_join
 from prizeledger.llm.repeats import remove_repeats
 from prizeledger.llm.tokenizing import ID_TYPE, tokenizer_path
@@ -29,11 +30,6 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet`` with all its columns."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, and counts and a digest of the matches."""
     docs = read_corpus(spark, data_dir)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prizeledger.llm import language, queries
+from prizeledger.llm.corpus import read_corpus
 from tests.llm.samples import SYLLABLES, by_id, documents, prose
 
 # A word that all the languages of these tests use equally often.
@@ -21,7 +22,7 @@ def model(spark) -> language.TextModel:
 
 
 def test_documents_outside_the_fit_are_identified(spark, sample_dir):
-    docs = queries.read_corpus(spark, sample_dir)
+    docs = read_corpus(spark, sample_dir)
     fitted = language.fit_text_model(docs.where("doc_id < 500"), sample_per_language=20)
     held_out = docs.where("doc_id >= 500")
     verdicts = language.identify_languages(language.document_evidence(held_out), fitted)
@@ -87,6 +88,6 @@ def test_the_query_covers_all_documents_and_pages(spark, sample_dir):
     result = queries.corpus_languages(spark, sample_dir)
     counted = result.selectExpr("count(doc_id)", "count(page_id)", "avg(int(accepted))")
     *sizes, accepted = counted.first()
-    tables = [queries.read_corpus(spark, sample_dir, name) for name in ("documents", "pages")]
+    tables = [read_corpus(spark, sample_dir, name) for name in ("documents", "pages")]
     assert sizes == [rows.count() for rows in tables]
     assert accepted > 0.99
