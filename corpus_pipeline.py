@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prizeledger.llm import language, mixing, packing, queries
-from prizeledger.llm.corpus import identified, staged, without
+from prizeledger.llm.corpus import identified, read_corpus, staged, without
 from prizeledger.llm.exact_dedup import find_copies
 from prizeledger.llm.jaccard_join import jaccard_join
 
@@ -56,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``<sf_dir>/documents.parquet``, each result stored as Parquet."""
-    docs = queries.read_corpus(spark, sf_dir)
+    docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
