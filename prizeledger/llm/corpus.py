@@ -37,6 +37,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def lot(key: str, seed: int = 0) -> Column:
+    """A number from 0 to below 1 that looks random but depends only on the key and the seed."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2**53
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and a non-null ``text``, so that no other column can get in the way."""
     return docs.select(F.col("doc_id").cast("long"), whole_text())

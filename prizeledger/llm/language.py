@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from prizeledger.llm.arrays import flat_bytes
 from prizeledger.llm.batches import Batches, Columns, map_batches, map_texts, text_portions
-from prizeledger.llm.corpus import identified, staged, stored_ids, whole_text, without
+from prizeledger.llm.corpus import identified, lot, staged, stored_ids, whole_text, without
 from prizeledger.operators.skew import join_on
 
 UNDETERMINED = "und"
@@ -77,13 +77,19 @@ def fit_text_model(docs: DataFrame, sample_per_language: int = 1_000) -> TextMod
     A label counts by its primary code, so ``pt-BR`` is ``pt``. Rows without one are left out.
     """
     labels = docs.select("doc_id", _primary_code(F.col("lang")).alias("label")).dropna()
-    lot = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    placed = labels.where(F.col("label") != UNDETERMINED).withColumn("n", F.row_number().over(lot))
-    sample = stored_ids(placed.where(F.col("n") <= sample_per_language).drop("n"))
-    languages = [row[0] for row in sample.select("label").distinct().take(_MAX_LANGUAGES + 1)]
-    if len(languages) > _MAX_LANGUAGES:
+    counted = labels.where(F.col("label") != UNDETERMINED).groupBy("label").count()
+    sizes = dict(counted.orderBy("label").take(_MAX_LANGUAGES + 1))
+    if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {_MAX_LANGUAGES} languages.")
-    languages.sort()
+    languages = list(sizes)
+    if not languages:
+        return TextModel((), np.empty((0, 2**_GRAM_BITS), np.float32))
+
+    # Only about twice the sample reaches a language's task, however large the language is.
+    size = F.map_from_arrays(F.lit(languages), F.lit(list(sizes.values())))[F.col("label")]
+    drawn = labels.where(lot("doc_id") * size < 2 * sample_per_language)
+    place = F.row_number().over(Window.partitionBy("label").orderBy(lot("doc_id"), "doc_id"))
+    sample = stored_ids(drawn.withColumn("place", place).where(f"place <= {sample_per_language}"))
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in text_portions(batches):
