@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from prizeledger.llm.arrays import bounds_of
 from prizeledger.llm.batches import Batches, Columns, map_batches, runs, whole_groups
-from prizeledger.llm.corpus import identified, staged, stored_ids, whole_text
+from prizeledger.llm.corpus import identified, lot, staged, stored_ids, whole_text
 from prizeledger.operators.ordering import all_places, running_sums
 from prizeledger.operators.skew import join_on
 
@@ -99,10 +99,10 @@ def mix_sources(
     in_order = lengths.repartition("key").sortWithinPartitions("key", "size")
     quotas = staged(map_batches(in_order, plan, schema))
 
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11)
+    draw = lot("doc_id", seed)
     drawn = join_on(sizes.select("doc_id", "source", "size"), quotas, ["source", "size"])
-    drawn = drawn.withColumns({"length": F.struct("key", "size"), "lot": F.struct(lot, "doc_id")})
-    band = F.floor(lot / 2**53 * F.ceil(F.col("count") / band_docs))
+    drawn = drawn.withColumns({"length": F.struct("key", "size"), "lot": F.struct(draw, "doc_id")})
+    band = F.floor(draw * F.ceil(F.col("count") / band_docs))
     placed = running_sums(drawn, "length", "lot", band, {"place": F.lit(1)})
     copies = F.col("passes") + (F.col("place") <= F.col("quota")).cast("long")
     described = ["doc_id", "source", "size", "source_size", "target"]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from prizeledger.llm.arrays import portions, ranges, run_bounds
 from prizeledger.llm.batches import Batches, Columns, map_batches, probe_shards
 from prizeledger.llm.centroids import CentroidGraph, balanced_centroids, closure, unit
-from prizeledger.llm.corpus import staged
+from prizeledger.llm.corpus import lot, staged
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _ROWS_AT_ONCE = 256
@@ -61,8 +61,7 @@ def build_index(
     width, total = usual
     vectors = vectors.where(F.size("vector") == width)
 
-    lot = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / 2**53
-    drawn = vectors.where(lot < 2 * sample_size / total).orderBy(lot, "vec_id", "vector")
+    drawn = vectors.where(lot("vec_id") < 2 * sample_size / total).orderBy(lot("vec_id"), "vector")
     sample = unit(_matrix(drawn.limit(sample_size).toArrow()["vector"].combine_chunks()))
     centroids = balanced_centroids(sample, min(ceil(total / list_size), max_lists, len(sample)))
 
