@@ -43,8 +43,8 @@ def closure(
     """The ``(point, list, is its nearest)`` under which the points are posted.
 
     A point on a boundary goes to up to ``replicas`` lists that are within ``ratio`` of its nearest.
-    It skips a list whose centroid is nearer to one already chosen than to the point, since a search
-    would open both anyway.
+    The replicas should lie in different directions, so it skips a list whose centroid is nearer to
+    that of another replica than to both the point and its nearest centroid.
     """
     distances = np.maximum(1 - points @ centroids.T, 0)
     replicas = min(replicas, len(centroids))
@@ -52,8 +52,9 @@ def closure(
     distances = np.take_along_axis(distances, nearest, axis=1)
     between = 1 - centroids[nearest] @ centroids[nearest].transpose(0, 2, 1)
     chosen = distances <= ratio * distances[:, :1]
-    for place in range(1, replicas):
-        shadowed = chosen[:, :place] & (between[:, place, :place] < distances[:, place, None])
+    for place in range(2, replicas):
+        direct = np.minimum(distances[:, place], between[:, place, 0])
+        shadowed = chosen[:, 1:place] & (between[:, place, 1:place] < direct[:, None])
         chosen[:, place] &= ~shadowed.any(axis=1)
     point, place = np.nonzero(chosen)
     return point, nearest[point, place], place == 0

@@ -74,9 +74,11 @@ def test_every_source_of_the_sample_comes_as_near_as_it_can(spark, sample_dir):
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
         targets[row.source] = row.target
-        sums = possible.get(row.source, {0})
-        possible[row.source] = {total + n * row.size for total in sums for n in range(3)}
+        # Bit n is set if some choice of the documents so far has n words.
+        sums = possible.get(row.source, 1)
+        possible[row.source] = sums | sums << row.size | sums << 2 * row.size
     assert sum(targets.values()) == pytest.approx(1.5 * sum(len(t.split()) for t in texts.values()))
     for source, target in targets.items():
-        best = min(abs(total - round(target)) for total in possible[source])
+        bits = enumerate(reversed(f"{possible[source]:b}"))
+        best = min(abs(total - round(target)) for total, bit in bits if bit == "1")
         assert abs(taken[source] - round(target)) == best
