@@ -29,7 +29,8 @@ def messy_checks(request, messy_dir) -> dict[str, Future]:
 def sample_checks(request, spark, sample_dir, tmp_path_factory) -> dict[str, Future]:
     warehouse = tmp_path_factory.mktemp("warehouse")
     refresh.warehouse_rebuild(spark, sample_dir, out_dir=str(warehouse), source="tables")
-    (warehouse / "recon_reviews.parquet").symlink_to(f"{sample_dir}/recon_reviews.parquet")
+    for name in ("recon_reviews.parquet", "country_regions.parquet"):
+        (warehouse / name).symlink_to(f"{sample_dir}/{name}")
 
     def run(session: SparkSession, name: str) -> None:
         stored = JOBS[name].__module__ in READ_ONLY_MODULES
