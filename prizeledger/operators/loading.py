@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from prizeledger.operators.quality import duplicate_keys, require_none
 from prizeledger.operators.skew import first_rows
-from prizeledger.schemas import GAME, PAYOUT, TABLES, TOURNAMENT
+from prizeledger.schemas import COUNT, GAME, PAYOUT, TABLES, TOURNAMENT
 from prizeledger.sources.csv_files import split_lines, typed_fields
 
 
@@ -39,7 +39,15 @@ FILE_KINDS = (TOURNAMENT_FILE, GAME_FILE, PAYOUT_FILE)
 
 def records_of(lines: DataFrame, kind: FileKind) -> DataFrame:
     """The lines that belong to files of one kind, split into that kind's fields."""
-    return split_lines(lines.where(F.col("file_name").endswith(kind.ending)), kind.record)
+    return split_lines(_lines_of(lines, kind), kind.record)
+
+
+def line_counts() -> list[Column]:
+    """Aggregates over records: their ``data_lines``, and how many of these are ``malformed``."""
+    return [
+        F.count_if("is_data").alias("data_lines"),
+        F.count_if(F.col("is_data") & F.col("is_malformed")).alias("malformed"),
+    ]
 
 
 def staged_rows(records: DataFrame, kind: FileKind) -> DataFrame:
@@ -75,19 +83,27 @@ def require_one_load_order(records: DataFrame, kind: FileKind) -> None:
 
 
 def load_account(
-    records: DataFrame, staged: DataFrame, rejected: DataFrame, kind: FileKind
+    lines: DataFrame, data_lines: int, staged: DataFrame, rejected: DataFrame, kind: FileKind
 ) -> DataFrame:
-    """One row that sets the lines read against those rejected and loaded, each counted apart."""
+    """One row that sets the lines read against those rejected and loaded, each counted apart.
+
+    Of ``lines`` only the file names are read.
+    """
     entries = (
-        records.select("file_name", "is_data")
+        _lines_of(lines, kind)
+        .select("file_name")
         .unionByName(rejected.select("reason"), allowMissingColumns=True)
         .unionByName(staged.select("row_seq"), allowMissingColumns=True)
     )
     return entries.agg(
         F.lit(kind.table).alias("table_name"),
         F.count_distinct("file_name").alias("files"),
-        F.count_if("is_data").alias("data_lines"),
+        F.lit(data_lines).cast(COUNT).alias("data_lines"),
         F.count_if(F.col("reason") == "malformed").alias("malformed"),
         F.count_if(F.col("reason") != "malformed").alias("key_rejected"),
         F.count("row_seq").alias("row_count"),
     )
+
+
+def _lines_of(lines: DataFrame, kind: FileKind) -> DataFrame:
+    return lines.where(F.col("file_name").endswith(kind.ending))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from functools import partial, reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from prizeledger.operators import loading, quality
 from prizeledger.operators.loading import FILE_KINDS, FileKind
@@ -13,7 +13,7 @@ from prizeledger.plans.model import read_staged
 from prizeledger.schemas import TABLES
 from prizeledger.sources import csv_files
 from prizeledger.sources.folders import output_folder
-from prizeledger.sources.tables import concurrently, materialize, read_table
+from prizeledger.sources.tables import checkpointed, concurrently, materialize, read_table
 
 log = logging.getLogger(__name__)
 
@@ -39,14 +39,13 @@ def load_staging(
     export, gives the load order.
     """
     out_dir = output_folder(spark, out_dir, "staging")
-    read_records = _record_reader(spark, data_dir, out_dir, source)
+    lines, read_lines = _open_lines(spark, data_dir, out_dir, source)
 
     def load(kind: FileKind) -> DataFrame:
-        records = read_records(kind)
-        staged, rejected = _load_table(records, kind, out_dir)
+        staged, rejected, data_lines = _load_table(read_lines(kind), kind, out_dir)
         first_rows = "\n".join(map(str, quality.preview(staged).collect()))
         log.info("First rows of %s:\n%s", kind.table, first_rows)
-        return loading.load_account(records, staged, rejected, kind)
+        return loading.load_account(lines, data_lines, staged, rejected, kind)
 
     accounts = concurrently(spark, *[partial(load, kind) for kind in FILE_KINDS])
     return materialize(reduce(DataFrame.unionByName, accounts), out_dir, "load_report")
@@ -106,29 +105,44 @@ def preview(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     return quality.preview(read_staged(spark, data_dir, "player_results"), n)
 
 
-def _record_reader(
+def _open_lines(
     spark: SparkSession, data_dir: str, out_dir: str, source: CsvSource
-) -> Callable[[FileKind], DataFrame]:
-    """Do what the three kinds of file share, and return how to get the records of each."""
+) -> tuple[DataFrame, Callable[[FileKind], DataFrame]]:
+    """The lines of all files, and how to get those that one kind of file is loaded from."""
     if source != "archive":
         read = csv_files.read_records if source == "records" else csv_files.read_lines
-        return partial(loading.records_of, read(spark, data_dir))
+        lines = read(spark, data_dir)
+        return lines, lambda kind: lines
     archive = read_table(spark, data_dir, "csv_lines")
     csv_files.write_bundle(archive, out_dir, [kind.ending for kind in FILE_KINDS])
-    return lambda kind: loading.records_of(csv_files.read_bundle(spark, out_dir, kind.ending), kind)
+    return archive, lambda kind: csv_files.read_bundle(spark, out_dir, kind.ending)
 
 
 def _load_archived(
     spark: SparkSession, data_dir: str, kind: FileKind, out_dir: str | None
 ) -> DataFrame:
-    records = loading.records_of(read_table(spark, data_dir, "csv_lines"), kind)
-    staged, _ = _load_table(records, kind, output_folder(spark, out_dir, "staging"))
+    lines = read_table(spark, data_dir, "csv_lines")
+    staged, *_ = _load_table(lines, kind, output_folder(spark, out_dir, "staging"))
     return staged
 
 
-def _load_table(records: DataFrame, kind: FileKind, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write one staging table and the quarantine of its rejected lines; return both."""
+def _load_table(lines: DataFrame, kind: FileKind, out_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """Write one staging table and its quarantine; return both and the number of data lines.
+
+    The first write parses and counts the lines. Payouts, the bulk of a load, go straight to their
+    table and are looked at again only if some were malformed. Lines with a key are kept as parsed,
+    since the losers of a key are known only afterwards. No shuffle lies between the count and its
+    write, so a repeated task is not counted twice.
+    """
+    records, tally = loading.records_of(lines, kind), Observation()
     loading.require_one_load_order(records, kind)
-    staged = materialize(loading.staged_rows(records, kind), out_dir, kind.table)
+    counted = records.observe(tally, *loading.line_counts())
+    if kind.key:
+        records = counted = checkpointed(counted)
+    staged = materialize(loading.staged_rows(counted, kind), out_dir, kind.table)
+
     rejected = loading.rejected_lines(records, staged, kind)
-    return staged, materialize(rejected, out_dir, f"quarantine/{kind.table}")
+    if not kind.key and not tally.get["malformed"]:
+        rejected = rejected.limit(0)
+    rejected = materialize(rejected, out_dir, f"quarantine/{kind.table}")
+    return staged, rejected, tally.get["data_lines"]
