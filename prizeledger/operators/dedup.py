@@ -87,6 +87,23 @@ def deduplicate(payouts: DataFrame, keep_unnamed: bool = False) -> DataFrame:
     return per_group(payouts, "tournament_id", passes, colocated=partial(passes, colocated=True))
 
 
+def deduplicate_and_count(payouts: DataFrame, keep_unnamed: bool = False) -> DataFrame:
+    """``deduplicate``, with ``key_rows``: the survivors of the row's key, which should be one.
+
+    The rows are counted where the passes have left them, so this takes no further shuffle.
+    Unnamed slots that are kept have no key, and no count.
+    """
+    is_exempt = F.isnull("player_id") & F.lit(keep_unnamed)
+    key_rows = F.count("*").over(Window.partitionBy(*PAYOUT_KEY))
+
+    def passes(rows: DataFrame, colocated: bool = False) -> DataFrame:
+        kept = both_passes(rows.where(~is_exempt), colocated=colocated)
+        counted = kept.withColumn("key_rows", key_rows)
+        return counted.unionByName(rows.where(is_exempt), allowMissingColumns=True)
+
+    return per_group(payouts, "tournament_id", passes, colocated=partial(passes, colocated=True))
+
+
 def _in_one_sort(payouts: DataFrame) -> DataFrame:
     """Sorted by key and content, copies follow their first row and rivals are neighbours.
 

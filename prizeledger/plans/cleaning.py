@@ -3,7 +3,8 @@
 The first three jobs write their result. The others apply a single rule, to see what it does.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from prizeledger.operators import cleaning, dedup, quality
 from prizeledger.plans.model import DEDUPLICATED, Model, open_model, read_staged
@@ -106,9 +107,15 @@ def backfill_game_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_deduplicated(model: Model, out_dir: str) -> DataFrame:
-    """Replace the de-duplicated staging table, and verify that it holds no key twice."""
+    """Replace the de-duplicated staging table, and verify that it holds no key twice.
+
+    The keys are checked on their way into the table. It is read again only to name offenders.
+    """
     staged, keep_unnamed = model.staged("player_results"), model.settings.keep_unnamed
-    table = materialize(dedup.deduplicate(staged, keep_unnamed), out_dir, DEDUPLICATED)
-    guarded = table.dropna(subset="player_id") if keep_unnamed else table
-    quality.require_none(quality.duplicate_keys(guarded, PAYOUT_KEY), "The unique payout key")
+    check, repeated = Observation(), F.count_if(F.col("key_rows") > 1).alias("repeated")
+    checked = dedup.deduplicate_and_count(staged, keep_unnamed).observe(check, repeated)
+    table = materialize(checked.drop("key_rows"), out_dir, DEDUPLICATED)
+    if check.get["repeated"]:
+        guarded = table.dropna(subset="player_id") if keep_unnamed else table
+        quality.require_none(quality.duplicate_keys(guarded, PAYOUT_KEY), "The unique payout key")
     return table

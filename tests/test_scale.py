@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.catalog import all_jobs
-from prizeledger.operators import allocation, corrections, ordering, skew, views
-from prizeledger.plans.model import read_fact
+from prizeledger.operators import allocation, corrections, dedup, ordering, skew, views
+from prizeledger.operators.quality import ConstraintError
+from prizeledger.plans import cleaning, staging
+from prizeledger.plans.model import read_fact, read_staged
 from prizeledger.sources import tables
 from prizeledger.sources.tables import checkpointed
-from tests.tables import table, values
+from tests.tables import table, values, write_folder
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -38,6 +40,39 @@ def test_a_hot_tournament_is_never_shuffled_by_its_id(spark, sample_dir, configu
     assert len(re.findall(r"- Exchange hashpartitioning\(.*player_id", plan)) == 2
 
 
+@pytest.mark.parametrize(("hot_rows", "keep_unnamed"), [(100_000, False), (1_000, True)])
+def test_counting_the_keys_adds_no_shuffle(spark, sample_dir, configure, hot_rows, keep_unnamed):
+    configure({skew.HOT_ROWS_SETTING: hot_rows})
+    staged = read_staged(spark, sample_dir, "player_results")
+    plain = dedup.deduplicate(staged, keep_unnamed).select("row_seq")
+    counted = dedup.deduplicate_and_count(staged, keep_unnamed).select("row_seq", "key_rows")
+    assert final_plan(counted).count("Exchange") == final_plan(plain).count("Exchange")
+    key_rows = dict(counted.collect())
+    assert sorted(key_rows) == sorted(row.row_seq for row in plain.collect())
+    assert set(key_rows.values()) == ({1, None} if keep_unnamed else {1})
+
+
+def test_a_key_that_is_left_twice_stops_the_job(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(dedup, "_in_one_sort", dedup.dedup_exact)
+    with pytest.raises(ConstraintError, match="unique payout key"):
+        cleaning.dedup_payouts(spark, messy_dir)
+
+
+def test_a_load_reads_sound_files_once(spark, tmp_path, monkeypatch):
+    names = ("games.csv", "tournaments.csv", "player_results.csv")
+    lines = [{"file_name": name, "line_no": 2, "line_text": "5,1"} for name in names * 2]
+    plans, write = [], tables._write
+
+    def record_and_write(rows: DataFrame, path: str) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return write(rows, path)
+
+    monkeypatch.setattr(tables, "_write", record_and_write)
+    report = staging.load_staging(spark, write_folder(tmp_path, csv_lines=lines))
+    assert values(report, "data_lines", "row_count", order="table_name") == [(2, 1), (2, 2), (2, 1)]
+    assert "".join(plans).count("FileScan text") == len(names)
+
+
 def test_filters_and_columns_reach_the_scan_of_a_stored_fact(spark, messy_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     plan = final_plan(views.game_country(checkpointed(read_fact(spark, messy_dir))))

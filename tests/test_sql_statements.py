@@ -71,6 +71,7 @@ def test_with_hot_tournaments(spark, messy_dir, configure, name):
     "name",
     [
         "load_staging",
+        "dedup_payouts",
         "report_refresh",
         "build_star_schema",
         "recon_summary",
