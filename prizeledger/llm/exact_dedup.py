@@ -109,17 +109,9 @@ def admit(batch: Snapshot, earlier: Sequence[Snapshot], normalize: Rule = ascii_
         shared = shared.union(known.select("digest"))
     shared = staged(shared.distinct())
 
-    def suspects(snapshot: Snapshot) -> DataFrame:
-        members = stored_ids(snapshot.table("members").join(shared, "digest"))
-        return snapshot.docs.join(members, "doc_id").withColumn("text", normalize(F.col("text")))
-
-    compared = staged(reduce(DataFrame.unionByName, map(suspects, [batch, *earlier])))
-    groups = compared.groupBy("digest", "text").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
     alone = batch.table("members").join(shared, "digest", "left_anti")
     alone = alone.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
-    verdicts = join_on(compared, groups, ["digest", "text"]).drop("text").unionByName(alone)
+    verdicts = _compare_bytes([batch, *earlier], shared, normalize).unionByName(alone)
     return verdicts.select("doc_id", "digest", "keep_id", "group_size")
 
 
@@ -146,6 +138,36 @@ def find_copies(docs: DataFrame, normalize: Rule = ascii_lower, digest: Rule = s
     return latest.withColumn("kept", F.col("doc_id") == F.col("keep_id"))
 
 
+def _compare_bytes(snapshots: Sequence[Snapshot], shared: DataFrame, normalize: Rule) -> DataFrame:
+    """Verdicts for the documents that have one of the ``shared`` digests.
+
+    Each task combines its equal texts before the shuffle, so a text travels once per task however
+    many copies it has. Where a digest proves to stand for one text, the verdict goes back by the
+    digest alone. Only the documents of the other digests are matched to theirs by text.
+    """
+
+    def members(snapshot: Snapshot, digests: DataFrame) -> DataFrame:
+        return snapshot.table("members").join(digests, "digest")
+
+    def fetched(digests: DataFrame) -> DataFrame:
+        parts = [part.docs.join(stored_ids(members(part, digests)), "doc_id") for part in snapshots]
+        return reduce(DataFrame.unionByName, parts).withColumn("text", normalize(F.col("text")))
+
+    def grouped(docs: DataFrame) -> DataFrame:
+        verdict = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        return docs.groupBy("digest", "text").agg(*verdict)
+
+    groups = staged(grouped(fetched(shared)).drop("text"))
+    indexed = reduce(DataFrame.unionByName, [part.table("members") for part in snapshots])
+    collided = groups.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    if collided.isEmpty():
+        return indexed.join(groups, "digest")
+    rivals = staged(fetched(collided))
+    by_text = join_on(rivals, grouped(rivals), ["digest", "text"]).drop("text")
+    by_digest = join_on(indexed, groups.join(collided, "digest", "left_anti"), ["digest"])
+    return by_digest.unionByName(by_text)
+
+
 def _sharded(digests: DataFrame, shards: int) -> DataFrame:
     key = F.xxhash64("digest")
     return digests.select(F.pmod(key, F.lit(shards)).alias("shard"), key.alias("key"), "digest")

@@ -40,9 +40,9 @@ def test_odd_texts_match_sql(spark, tmp_path):
 
 
 def test_texts_that_only_share_a_digest_stay_apart(spark):
-    docs = documents(spark, ["aa", "ab", "b", "AB", "ac", "ba"])
+    docs = documents(spark, ["aa", "ab", "b", "AB", "ac", "ba", "c", "C"])
     verdicts = exact_dedup.find_copies(docs, digest=lambda text: text.substr(1, 1).cast("binary"))
-    assert by_id(verdicts, "keep_id") == {0: 0, 1: 3, 2: 2, 3: 3, 4: 4, 5: 5}
+    assert by_id(verdicts, "keep_id") == {0: 0, 1: 3, 2: 2, 3: 3, 4: 4, 5: 5, 6: 7, 7: 7}
 
 
 def test_a_batch_revises_only_the_documents_it_touches(spark, tmp_path):
