@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from prizeledger.llm import language, mixing, packing, queries
 from prizeledger.llm.corpus import identified, read_corpus, staged, without
 from prizeledger.llm.exact_dedup import find_copies
-from prizeledger.llm.jaccard_join import jaccard_join
+from prizeledger.llm.jaccard_join import jaccard_classes
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near copies, keep the document with the smallest id."""
     docs = identified(docs)
-    return without(docs, jaccard_join(docs).where(F.col("doc_id") != F.col("class_id")))
+    return without(docs, jaccard_classes(docs).where(F.col("doc_id") != F.col("class_id")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,16 +8,18 @@
 4. Only documents with a surviving pair have their texts fetched, and these pairs are verified.
 
 Pairs never leave a task. A tile reports each document's number of links and one document that it
-is connected to, which is all that the counts and the classes need.
+is connected to, which is all that the counts and the classes need. ``jaccard_join`` counts links,
+so it visits every tile; ``jaccard_classes`` leaves out those that cannot change a class.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.llm import arrays, minhash
@@ -32,6 +34,7 @@ from prizeledger.llm.batches import (
 )
 from prizeledger.llm.corpus import identified, staged, stored_ids, texts
 from prizeledger.operators.components import connected_components
+from prizeledger.operators.skew import join_on
 
 # A row's part in its tile. Rows pair up with all later ones, except left with left and right with
 # right; a block that is compared with itself has only rows of the middle kind.
@@ -59,61 +62,150 @@ def jaccard_join(
     Null, empty and blank texts are copies of each other, and long texts count whole. Null and
     repeated ids follow ``corpus.identified``, other columns are ignored, and no rows give no rows.
     """
+    corpus = _sketch(docs, threshold, width, tolerance)
+    members = corpus.members(corpus.shared_buckets(block_size))
+    linked = corpus.links(_tiles(members, _dealt("blocks"), F.lit(0), F.col("blocks") - 1))
+
+    counts = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    verdicts = _with_classes(corpus.sets.join(counts, "doc_id", "left"), _connect(linked))
+    return corpus.for_all_copies(verdicts.withColumn("n_links", n_links), "class_id", "n_links")
+
+
+def jaccard_classes(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    tolerance: float = 1e-6,
+    block_size: int = 1_000,
+) -> DataFrame:
+    """Each ``doc_id`` with the ``class_id`` that ``jaccard_join`` gives it, odd rows included.
+
+    A crowd of near copies costs work in proportion to its size here, not to the square. First each
+    block meets only itself and its neighbours, which connects a crowd. Then the sets outside their
+    bucket's largest class meet the whole bucket. Every pair left out is in one class already.
+    """
+    corpus = _sketch(docs, threshold, width, tolerance)
+    buckets, own = corpus.shared_buckets(block_size), _dealt("blocks")
+    neighbours = F.greatest(own - 1, F.lit(0)), F.least(own + 1, F.col("blocks") - 1)
+    roots = _connect(corpus.links(_tiles(corpus.members(buckets), own, *neighbours)))
+
+    unfinished = buckets.where(F.col("blocks") > 2)
+    if not unfinished.isEmpty():
+        members = staged(_with_classes(corpus.members(unfinished), roots))
+        linked = corpus.links(_stray_tiles(members, block_size))
+        if not linked.isEmpty():
+            roots = _connect(roots.unionByName(linked.drop("links")))
+    return corpus.for_all_copies(_with_classes(corpus.sets, roots), "class_id")
+
+
+@dataclass(frozen=True)
+class _SketchedCorpus:
+    """The texts, each one's sketch, and the distinct shingle ``sets`` under their smallest ids."""
+
+    docs: DataFrame
+    sketches: DataFrame
+    sets: DataFrame
+    threshold: float
+    width: int
+    least: list[int]
+
+    def shared_buckets(self, block_size: int) -> DataFrame:
+        """Each ``bucket`` that holds more than one set, and its number of ``blocks``."""
+        sizes = self._banded().groupBy("bucket")
+        sizes = sizes.agg(F.count("*").alias("sets"), _blocks(block_size).alias("blocks"))
+        return staged(sizes.where(F.col("sets") > 1).drop("sets"))
+
+    def members(self, buckets: DataFrame) -> DataFrame:
+        """The sets in these buckets, once for each."""
+        inside = self._banded().drop("size").join(buckets, "bucket")
+        return inside.join(self.sets.drop("digest"), "doc_id")
+
+    def links(self, tiles: DataFrame) -> DataFrame:
+        """Per tile, each linked ``doc_id``, its ``links`` and a ``root`` it is connected to."""
+        prune = partial(_prune, least=self.least)
+        likely = staged(map_batches(_by_tile(tiles), prune, tiles.schema))
+        wanted = self.docs.join(stored_ids(likely.select("doc_id").distinct()), "doc_id")
+        verify = partial(_verify, least=self.least, threshold=self.threshold, width=self.width)
+        schema = "doc_id long, root long, links long"
+        return staged(map_batches(_by_tile(likely.join(wanted, "doc_id")), verify, schema))
+
+    def for_all_copies(self, verdicts: DataFrame, *columns: str) -> DataFrame:
+        """Hand some columns of the verdict on each set to all documents that have this set."""
+        return self.sketches.join(verdicts.drop("doc_id"), "digest").select("doc_id", *columns)
+
+    def _banded(self) -> DataFrame:
+        band_bytes = minhash.BAND_HASHES * minhash.VALUE_TYPE.itemsize
+        band = F.explode(F.sequence(F.lit(0), F.lit(minhash.BANDS - 1))).alias("band")
+        values = F.substring("signature", F.col("band") * band_bytes + 1, band_bytes)
+        bucket = F.xxhash64("band", values).alias("bucket")
+        return self.sets.select("*", band).select("doc_id", "size", "band", bucket)
+
+
+def _sketch(docs: DataFrame, threshold: float, width: int, tolerance: float) -> _SketchedCorpus:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     docs = identified(texts(docs))
-    least = minhash.least_matches(threshold, tolerance)
 
     def sketch(portion: pa.Array) -> Columns:
         sets = minhash.shingle_sets(portion, width)
         return [list(map(rule, sets)) for rule in (xxhash.xxh3_128_digest, len, minhash.signature)]
 
     sketches = staged(map_texts(docs, sketch, "digest binary, size int, signature binary"))
-    distinct = staged(
-        sketches.groupBy("digest", "size", "signature").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-        )
+    distinct = sketches.groupBy("digest", "size", "signature").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
+    least = minhash.least_matches(threshold, tolerance)
+    return _SketchedCorpus(docs, sketches, staged(distinct), threshold, width, least)
 
-    tiles = _tiles(distinct.drop("digest"), block_size)
-    likely = staged(map_batches(_by_tile(tiles), partial(_prune, least=least), tiles.schema))
-    wanted = docs.join(stored_ids(likely.select("doc_id").distinct()), "doc_id")
-    verify = partial(_verify, least=least, threshold=threshold, width=width)
-    schema = "doc_id long, root long, links long"
-    linked = staged(map_batches(_by_tile(likely.join(wanted, "doc_id")), verify, schema))
-
-    classes = connected_components(linked.select("doc_id", "root").toDF("a", "b"))
-    found = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    found = found.join(classes.select(F.col("node").alias("doc_id"), "component"), "doc_id")
-    verdicts = distinct.join(found, "doc_id", "left").select(
-        "digest",
-        F.coalesce("component", "doc_id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    return sketches.join(verdicts, "digest").select("doc_id", "class_id", "n_links")
+
+def _connect(linked: DataFrame) -> DataFrame:
+    """Each linked ``doc_id``, with the smallest id that it is connected to as its ``root``."""
+    components = connected_components(linked.select("doc_id", "root").toDF("a", "b"))
+    return components.select("node", "component").toDF("doc_id", "root")
+
+
+def _with_classes(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = sets.join(roots, "doc_id", "left")
+    return rooted.withColumn("class_id", F.coalesce("root", "doc_id")).drop("root")
+
+
+def _blocks(block_size: int, counted: Column | None = None) -> Column:
+    """The number of blocks that the sets of a group need: all sets, or the ``counted`` ones."""
+    size = F.col("size") if counted is None else F.when(counted, F.col("size"))
+    room = F.count(size) + F.sum(size) / _SHINGLES_PER_PLACE
+    return F.least(F.count(size), F.ceil(room / block_size))
+
+
+def _dealt(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks)
+
+
+def _tiles(members: DataFrame, own: Column, first: Column, last: Column) -> DataFrame:
+    """Each member once per ``tile`` of its ``own`` block with one from ``first`` to ``last``."""
+    other = F.col("other")
+    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile")
+    part = F.when(own < other, _LEFT).when(own > other, _RIGHT).otherwise(_BOTH).alias("part")
+    paired = members.withColumn("other", F.explode(F.sequence(first, last)))
+    return paired.select(tile, "band", part, "doc_id", "size", "signature", "copies")
 
 
-def _tiles(sets: DataFrame, block_size: int) -> DataFrame:
-    """The sets that share a bucket, once per ``tile``, with their ``band`` and ``part``."""
-    band_bytes = minhash.BAND_HASHES * minhash.VALUE_TYPE.itemsize
-    band = F.explode(F.sequence(F.lit(0), F.lit(minhash.BANDS - 1))).alias("band")
-    values = F.substring("signature", F.col("band") * band_bytes + 1, band_bytes)
-    banded = sets.select("*", band).withColumn("bucket", F.xxhash64("band", values))
+def _stray_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """The tiles of all pairs with a *stray*: a set outside the largest class of its bucket."""
+    classes = members.groupBy("bucket", "class_id").count()
+    largest = F.max(F.struct("count", "class_id"))["class_id"].alias("largest")
+    mixed = classes.groupBy("bucket").agg(largest, F.count("*").alias("classes"))
+    members = join_on(members, mixed.where(F.col("classes") > 1), ["bucket"])
 
-    room = F.count("*") + F.sum("size") / _SHINGLES_PER_PLACE
-    shared = (
-        banded.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.ceil(room / block_size).alias("blocks"))
-        .where(F.col("members") > 1)
+    is_stray = F.col("class_id") != F.col("largest")
+    blocks = members.groupBy("bucket").agg(
+        _blocks(block_size, is_stray).alias("strays"),
+        _blocks(block_size, ~is_stray).alias("others"),
     )
-    shared = staged(shared.select("bucket", F.least("members", "blocks").alias("blocks")))
-    members = banded.select("doc_id", "band", "bucket").join(shared, "bucket").join(sets, "doc_id")
-
-    own, other = F.pmod(F.xxhash64("doc_id"), "blocks"), F.col("other")
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    part = F.when(own < other, _LEFT).when(own > other, _RIGHT).otherwise(_BOTH)
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return paired.select(tile.alias("tile"), "band", part.alias("part"), *sets.columns)
+    # A bucket's blocks of strays come first. They meet all blocks, and the others meet only them.
+    own = F.when(is_stray, _dealt("strays")).otherwise(F.col("strays") + _dealt("others"))
+    last = F.col("strays") + F.when(is_stray, F.col("others")).otherwise(0) - 1
+    return _tiles(members.join(staged(blocks), "bucket"), own, F.lit(0), last)
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from prizeledger.llm import jaccard_join as joining
 from prizeledger.llm import minhash, queries
-from prizeledger.llm.jaccard_join import jaccard_join
+from prizeledger.llm.jaccard_join import jaccard_classes, jaccard_join
 from tests.llm.samples import by_id, documents, prose, texts_in
 
 
@@ -54,6 +55,33 @@ def test_links_and_classes_match_all_pairs(spark, block_size):
     assert by_id(joined, "class_id", "n_links") == brute_force(dict(enumerate(texts)))
 
 
+def test_classes_keep_the_links_between_distant_blocks(spark):
+    # All texts share a passage, and so buckets, but outside the crowd each has only its twin.
+    passage = numbered(0, 100)
+    twins = [f"{passage} {numbered(i, n)}" for i in range(1, 150) for n in (26, 27)]
+    crowd = [f"{passage} end{i}" for i in range(60)]
+    texts = [*twins, *crowd, *crowd[:5], None, "", "alone"]
+    found = by_id(jaccard_classes(documents(spark, texts), block_size=8), "class_id")
+    expected = brute_force(dict(enumerate(texts)))
+    assert found == {doc_id: class_id for doc_id, (class_id, _) in expected.items()}
+    assert len(set(found.values())) == 149 + 3
+
+
+def test_classes_of_a_crowd_take_work_in_proportion_to_it(spark, monkeypatch):
+    tile_rows, by_tile = [], joining._by_tile
+
+    def counted(rows):
+        tile_rows.append(rows.count())
+        return by_tile(rows)
+
+    monkeypatch.setattr(joining, "_by_tile", counted)
+    crowd = [f"{numbered(0, 100)} end{i}" for i in range(600)]
+    found = by_id(jaccard_classes(documents(spark, crowd), block_size=20), "class_id")
+    assert found == dict.fromkeys(range(600), 0)
+    # With all tiles, each set would go to about 36 of them per band.
+    assert max(tile_rows) <= 3 * minhash.BANDS * len(crowd)
+
+
 def test_the_sample_matches_all_pairs(spark, sample_dir):
     found = by_id(queries.near_copies(spark, sample_dir), "class_id", "n_links")
     assert found == brute_force(texts_in(sample_dir))
