@@ -20,11 +20,20 @@ Columns = Sequence[Sequence]
 
 _IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
 
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterator[Columns]], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields plain columns, which get the schema's types."""
+    """``mapInArrow`` for a function that yields plain columns, which get the schema's types.
+
+    A task holds each batch several times outside the heap, on its way to Python and back. So a
+    session that has no limit of its own for a batch's bytes is given ``BATCH_BYTES``.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
