@@ -71,6 +71,51 @@ def test_namibia_can_be_taken_off_the_unknown_list(spark):
     assert values(cleaning.normalize_country(staged, ["XX"]), "country_code") == ["NA", "ZZ", "ZZ"]
 
 
+@pytest.mark.parametrize(
+    ("rule", "column", "cases"),
+    [
+        (
+            cleaning.trim_text,
+            "tournament_name",
+            {"  A  Cup ": "A  Cup", "\tCup\n": "\tCup\n", "\xa0A ": "\xa0A", " ": "", None: None},
+        ),
+        (
+            cleaning.normalize_teamplay,
+            "teamplay",
+            dict.fromkeys(["1", "TRUE", " Yes", "y "], 1)
+            | dict.fromkeys(["0", "False", " no ", "N"], 0)
+            | dict.fromkeys(["2", "1.0", "t", "\t1", "", None]),
+        ),
+        (
+            cleaning.standardize_location,
+            "event_location",
+            dict.fromkeys(["online", " ONLINE "], "Online")
+            | {place: place for place in ("online, Town", " Town", "", None)},
+        ),
+    ],
+)
+def test_a_value_rule_changes_its_column_alone(spark, rule, column, cases):
+    staged = table(spark, "tournaments", [{"game_id": 1, column: value} for value in cases])
+    assert values(rule(staged), column, order="row_seq") == list(cases.values())
+    assert_same_rows(rule(staged).drop(column).collect(), staged.drop(column).collect())
+
+
+def test_the_year_follows_the_end_date_where_there_is_one(spark):
+    cases = [("2024-12-31", 2025), ("2025-01-01", None), (None, 1999), (None, None)]
+    rows = [{"start_date": "2020-01-01", "end_date": end, "event_year": own} for end, own in cases]
+    repaired = cleaning.repair_year(table(spark, "tournaments", rows))
+    assert values(repaired, "event_year", order="row_seq") == [2024, 2025, 1999, None]
+
+
+def test_only_missing_names_of_listed_games_are_filled(spark):
+    games = table(spark, "games", [{"game_id": 1, "game_name": "One"}, {"game_id": 2}])
+    cases = {(1, None): "One", (1, ""): "One", (1, "Own"): "Own"}
+    cases |= {(2, ""): None, (9, ""): "", (None, None): None}
+    staged = table(spark, "tournaments", [{"game_id": key, "game_name": own} for key, own in cases])
+    filled = cleaning.backfill_game_name(staged, games)
+    assert values(filled, "game_name", order="row_seq") == list(cases.values())
+
+
 def test_only_case_and_accents_are_folded(spark):
     decomposed = "cafe\N{COMBINING ACUTE ACCENT} cup"
     distinct = ["Cafe\N{NO-BREAK SPACE}Cup", "Straße", "Strasse", "アリ", "あり", "", None]
