@@ -57,7 +57,8 @@ def pack_pieces(
     one pass with at most ``open_bins`` sequences open. A stream arrives in waves of about as many
     pieces as there are bins, longest first, so that short pieces find the gaps still open. Their
     ``expected`` number only sizes the streams, so the number of documents will do, and nothing has
-    to be tokenized twice or stored.
+    to be tokenized twice or stored. With more streams than shuffle partitions, a task packs several
+    in turn.
 
     Ties go by ``doc_id`` and ``piece``, so neither the partitioning nor a retried task changes the
     result. Other columns are carried along, and ones with the added names are replaced.
@@ -65,6 +66,7 @@ def pack_pieces(
     pieces = pieces.drop("sequence_id", "offset", "_stream")
     streams = max(ceil(expected / stream_pieces), 1)
     waves = max(ceil(expected / streams / open_bins), 1)
+    tasks = min(streams, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def pack(batches: Batches) -> Iterator[Columns]:
         for stream, slices in groupby(runs(batches, "_stream"), lambda run: run["_stream"][0]):
@@ -77,7 +79,7 @@ def pack_pieces(
     lot = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(streams * waves))
     arriving = (
         pieces.withColumn("_stream", (lot % streams).cast("int"))
-        .repartitionById(streams, "_stream")
+        .repartitionById(tasks, "_stream")
         .sortWithinPartitions("_stream", lot, F.desc("length"), "doc_id", "piece")
     )
     return map_batches(arriving, pack, extended(pieces, "sequence_id long, offset long"))

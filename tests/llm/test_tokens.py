@@ -156,6 +156,17 @@ def test_sequences_give_the_documents_back(spark):
     assert sorted(packing.pack_pieces(pieces.repartition(5), **options).collect()) == placed
 
 
+def test_many_streams_share_the_shuffle_partitions(spark, configure):
+    pieces = spark.range(3_000).selectExpr("id AS doc_id", "0 AS piece", "id % 900 + 1 AS length")
+    placed = []
+    for partitions, tasks in ((3, 3), (100, 30)):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        packed = packing.pack_pieces(pieces, expected=3_000, stream_pieces=100)
+        assert packed.selectExpr("spark_partition_id()").distinct().count() == tasks
+        placed.append(by_id(packed, "sequence_id", "offset"))
+    assert placed[0] == placed[1]
+
+
 def test_the_sample_packs_within_a_sequence_of_the_bound(spark, sample_dir):
     texts = texts_in(sample_dir)
     ids = {doc_id: [*own, 0] for doc_id, own in zip(texts, library_ids(WORD_FILE, texts.values()))}
