@@ -40,6 +40,8 @@ def map_batches(
     def typed(batches: Batches) -> Batches:
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+            # Arrow keeps what it has freed, and NumPy, which allocates elsewhere, can't use it.
+            pa.default_memory_pool().release_unused()
 
     if is_local(rows.sparkSession):
         # Local workers don't inherit sys.path. A cluster gets the package from --py-files.

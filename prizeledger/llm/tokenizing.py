@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from prizeledger.llm.arrays import cut_bytes, flat_bytes
@@ -54,14 +55,16 @@ class WordCache:
     """Cuts texts into words that tokenize independently, and remembers a value for each word.
 
     Cuts lie only where the tokenizer always ends a pre-token. If its rules are not known to allow
-    that, each text stays one word. The memory is emptied when it is full.
+    that, each text stays one word. Words and values are held in two flat arrays, the most recently
+    seen first, so a full memory forgets the rare words and keeps the common ones.
     """
 
     def __init__(
         self, definition: str, compute: Callable[[list[str]], Iterable], kind: pa.DataType
     ) -> None:
         settings = json.loads(definition)
-        self._compute, self._kind, self._known = compute, kind, {}
+        self._compute = compute
+        self._known = pa.schema({"word": pa.string(), "value": kind}).empty_table()
         self._divisible = _is_divisible(settings)
         added = [token["content"].encode() for token in settings["added_tokens"]]
         self._solid = np.ones(256, bool)
@@ -74,7 +77,7 @@ class WordCache:
         cuts[bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = cut_bytes(data, word_bounds).view(pa.string()).dictionary_encode()
-        values = self._values(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        values = self._values(words.dictionary)
         return values.take(words.indices), np.searchsorted(word_bounds, bounds)
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
@@ -88,16 +91,20 @@ class WordCache:
             cuts[2:-1] |= graphic_before & (here == ord("\n")) & solid_after
         return cuts
 
-    def _values(self, words: list[str]) -> pa.Array:
-        values = list(map(self._known.get, words))
-        missing = [index for index, value in enumerate(values) if value is None]
-        if len(self._known) + len(missing) > _CACHED_WORDS:
-            self._known.clear()
-        for index, value in zip(missing, self._compute([words[index] for index in missing])):
-            values[index] = value
-            if len(words[index]) <= _LONGEST_CACHED_WORD:
-                self._known[words[index]] = value
-        return pa.array(values, self._kind)
+    def _values(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["word"], words)
+        seen = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), seen)
+        recalled = self._known["value"].filter(places.is_valid())
+        computed = pa.array(self._compute(words.take(missing).to_pylist()), recalled.type)
+        values = pa.concat_arrays([*recalled.chunks, computed])
+        values = values.take(np.argsort(np.append(seen, missing)))
+
+        recent = pa.table([words, values], schema=self._known.schema)
+        recent = recent.filter(pc.less_equal(pc.binary_length(words), _LONGEST_CACHED_WORD))
+        older = self._known.filter(places.is_null())
+        self._known = pa.concat_tables([recent, older])[:_CACHED_WORDS]
+        return values
 
 
 def encode(definition: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

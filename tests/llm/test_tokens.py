@@ -75,6 +75,21 @@ def test_texts_stay_whole_for_a_tokenizer_with_other_rules(tmp_path):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_a_full_word_cache_forgets_what_it_has_not_seen_for_longest(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 3)
+    asked, long = [], "x" * 41
+
+    def lengths(words: list[str]) -> list[int]:
+        asked.extend(words)
+        return [len(word) for word in words]
+
+    cache = tokenizing.WordCache(tokenizing.read_definition(WORD_FILE), lengths, pa.int64())
+    for words in (["a", "bb", long], ["ccc", "a"], [], ["dddd", "a", "dddd"], ["bb", long, "ccc"]):
+        found, _ = cache.look_up(pa.array(words, pa.string()))
+        assert found.to_pylist() == [len(word) for word in words]
+    assert asked == ["a", "bb", long, "ccc", "dddd", "bb", long]
+
+
 def test_token_files_round_trip_in_document_order(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts, path = odd_texts(), f"{tmp_path}/ids"
