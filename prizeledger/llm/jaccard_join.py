@@ -8,8 +8,9 @@
 4. Only documents with a surviving pair have their texts fetched, and these pairs are verified.
 
 Pairs never leave a task. A tile reports each document's number of links and one document that it
-is connected to, which is all that the counts and the classes need. ``jaccard_join`` counts links,
-so it visits every tile; ``jaccard_classes`` leaves out those that cannot change a class.
+is connected to, which is all that the counts and the classes need. Crowded buckets get no tiles for
+what is known already: ``jaccard_join`` leaves out the pairs that are proven links (see
+``cliques``), and ``jaccard_classes`` all that cannot change a class.
 """
 
 from collections.abc import Iterator
@@ -32,6 +33,7 @@ from prizeledger.llm.batches import (
     text_portions,
     whole_groups,
 )
+from prizeledger.llm.cliques import find_cliques
 from prizeledger.llm.corpus import identified, staged, stored_ids, texts
 from prizeledger.operators.components import connected_components
 from prizeledger.operators.skew import join_on
@@ -41,6 +43,8 @@ from prizeledger.operators.skew import join_on
 _LEFT, _BOTH, _RIGHT = range(3)
 # A document of this many shingles takes the room of two empty ones in a block.
 _SHINGLES_PER_PLACE = 500
+# A bucket of more blocks is crowded.
+_FEW_BLOCKS = 2
 _PAIRS_AT_ONCE = 50_000
 
 
@@ -63,8 +67,17 @@ def jaccard_join(
     repeated ids follow ``corpus.identified``, other columns are ignored, and no rows give no rows.
     """
     corpus = _sketch(docs, threshold, width, tolerance)
-    members = corpus.members(corpus.shared_buckets(block_size))
-    linked = corpus.links(_tiles(members, _dealt("blocks"), F.lit(0), F.col("blocks") - 1))
+    buckets = corpus.shared_buckets(block_size)
+    crowded = buckets.where(F.col("blocks") > _FEW_BLOCKS)
+    if crowded.isEmpty():
+        linked = corpus.links(_all_tiles(corpus.members(buckets)))
+    else:
+        crowds = staged(corpus.members(crowded))
+        others = corpus.members(buckets.where(F.col("blocks") <= _FEW_BLOCKS))
+        proven = find_cliques(corpus.docs, crowds, threshold, width)
+        crowds, others = (_with_classes(sets, proven.drop("links")) for sets in (crowds, others))
+        tiles = _stray_tiles(crowds, block_size).unionByName(_all_tiles(others))
+        linked = corpus.links(tiles).unionByName(proven)
 
     counts = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -90,7 +103,7 @@ def jaccard_classes(
     neighbours = F.greatest(own - 1, F.lit(0)), F.least(own + 1, F.col("blocks") - 1)
     roots = _connect(corpus.links(_tiles(corpus.members(buckets), own, *neighbours)))
 
-    unfinished = buckets.where(F.col("blocks") > 2)
+    unfinished = buckets.where(F.col("blocks") > _FEW_BLOCKS)
     if not unfinished.isEmpty():
         members = staged(_with_classes(corpus.members(unfinished), roots))
         linked = corpus.links(_stray_tiles(members, block_size))
@@ -117,12 +130,13 @@ class _SketchedCorpus:
         return staged(sizes.where(F.col("sets") > 1).drop("sets"))
 
     def members(self, buckets: DataFrame) -> DataFrame:
-        """The sets in these buckets, once for each."""
+        """The sets in these buckets, once for each, and each as a class of its own."""
         inside = self._banded().drop("size").join(buckets, "bucket")
-        return inside.join(self.sets.drop("digest"), "doc_id")
+        sets = inside.join(self.sets.drop("digest"), "doc_id")
+        return sets.withColumn("class_id", F.col("doc_id"))
 
     def links(self, tiles: DataFrame) -> DataFrame:
-        """Per tile, each linked ``doc_id``, its ``links`` and a ``root`` it is connected to."""
+        """Per tile, each ``doc_id`` with ``links`` to other classes, and a ``root`` it reaches."""
         prune = partial(_prune, least=self.least)
         likely = staged(map_batches(_by_tile(tiles), prune, tiles.schema))
         wanted = self.docs.join(stored_ids(likely.select("doc_id").distinct()), "doc_id")
@@ -187,7 +201,11 @@ def _tiles(members: DataFrame, own: Column, first: Column, last: Column) -> Data
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile")
     part = F.when(own < other, _LEFT).when(own > other, _RIGHT).otherwise(_BOTH).alias("part")
     paired = members.withColumn("other", F.explode(F.sequence(first, last)))
-    return paired.select(tile, "band", part, "doc_id", "size", "signature", "copies")
+    return paired.select(tile, "band", part, "doc_id", "class_id", "size", "signature", "copies")
+
+
+def _all_tiles(members: DataFrame) -> DataFrame:
+    return _tiles(members, _dealt("blocks"), F.lit(0), F.col("blocks") - 1)
 
 
 def _stray_tiles(members: DataFrame, block_size: int) -> DataFrame:
@@ -213,8 +231,8 @@ def _by_tile(rows: DataFrame) -> DataFrame:
 
 
 def _likely_pairs(tiles: pa.RecordBatch, least: list[int]) -> Iterator[np.ndarray]:
-    """The pairs of rows in whole tiles that pass the Bayesian test, a bounded number at a time."""
-    part, bands = tiles["part"].to_numpy(), tiles["band"].to_numpy()
+    """The pairs across classes in whole tiles that pass the Bayesian test, some at a time."""
+    part, bands, classes = (tiles[name].to_numpy() for name in ("part", "band", "class_id"))
     values, _ = arrays.flat_bytes(tiles["signature"])
     signatures = values.view(minhash.VALUE_TYPE).reshape(len(tiles), -1)
     bounds = arrays.run_bounds(tiles["tile"].to_numpy())
@@ -224,8 +242,10 @@ def _likely_pairs(tiles: pa.RecordBatch, least: list[int]) -> Iterator[np.ndarra
     partners = np.where(part == _RIGHT, 0, bounds[1:].repeat(sizes) - first)
     for low, high in arrays.portions(partners, _PAIRS_AT_ONCE):
         counts = partners[low:high]
-        pairs = [rows[low:high].repeat(counts), arrays.ranges(first[low:high], counts)]
-        yield minhash.surviving(signatures, bands, np.column_stack(pairs), least)
+        left, right = rows[low:high].repeat(counts), arrays.ranges(first[low:high], counts)
+        apart = classes[left] != classes[right]
+        pairs = np.column_stack([left[apart], right[apart]])
+        yield minhash.surviving(signatures, bands, pairs, least)
 
 
 def _prune(batches: Batches, least: list[int]) -> Iterator[Columns]:

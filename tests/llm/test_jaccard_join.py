@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from prizeledger.llm import cliques, minhash, queries
 from prizeledger.llm import jaccard_join as joining
-from prizeledger.llm import minhash, queries
 from prizeledger.llm.jaccard_join import jaccard_classes, jaccard_join
 from tests.llm.samples import by_id, documents, prose, texts_in
 
@@ -26,8 +26,9 @@ def brute_force(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
         if 5 * common >= 4 * (len(sets[a]) + len(sets[b]) - common):
             links[a] += 1
             links[b] += 1
-            joined = classes[a] | classes[b]
-            classes |= dict.fromkeys(joined, joined)
+            if b not in classes[a]:
+                joined = classes[a] | classes[b]
+                classes |= dict.fromkeys(joined, joined)
     return {doc_id: (min(classes[doc_id]), links[doc_id]) for doc_id in sets}
 
 
@@ -67,14 +68,20 @@ def test_classes_keep_the_links_between_distant_blocks(spark):
     assert len(set(found.values())) == 149 + 3
 
 
-def test_classes_of_a_crowd_take_work_in_proportion_to_it(spark, monkeypatch):
-    tile_rows, by_tile = [], joining._by_tile
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """The number of rows in each shuffle to tiles so far."""
+    counts, by_tile = [], joining._by_tile
 
     def counted(rows):
-        tile_rows.append(rows.count())
+        counts.append(rows.count())
         return by_tile(rows)
 
     monkeypatch.setattr(joining, "_by_tile", counted)
+    return counts
+
+
+def test_classes_of_a_crowd_take_work_in_proportion_to_it(spark, tile_rows):
     crowd = [f"{numbered(0, 100)} end{i}" for i in range(600)]
     found = by_id(jaccard_classes(documents(spark, crowd), block_size=20), "class_id")
     assert found == dict.fromkeys(range(600), 0)
@@ -82,6 +89,32 @@ def test_classes_of_a_crowd_take_work_in_proportion_to_it(spark, monkeypatch):
     assert max(tile_rows) <= 3 * minhash.BANDS * len(crowd)
 
 
+def test_links_of_close_crowds_are_counted_without_their_pairs(spark, tile_rows):
+    crowds = [edited(numbered(seed % 2, 100), seed, 1) for seed in range(900)]
+    fringe = [edited(numbered(0, 100), -seed, 2) for seed in range(1, 9)]
+    texts = [*crowds, *fringe, *crowds[:7], *fringe[:2]]
+    found = by_id(jaccard_join(documents(spark, texts), block_size=20), "class_id", "n_links")
+    assert found == brute_force(dict(enumerate(texts)))
+    # A set of a crowd needs one tile per band: that of a small bucket, or that with the fringe.
+    assert max(tile_rows) <= minhash.BANDS * len(texts)
+
+    corpus = joining._sketch(documents(spark, texts), threshold=0.8, width=5, tolerance=1e-6)
+    every_tile = joining._all_tiles(corpus.members(corpus.shared_buckets(block_size=20)))
+    assert every_tile.count() > 10 * max(tile_rows)
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.8, 0.9])
+def test_any_two_sets_of_a_clique_reach_the_threshold(threshold):
+    centre, sizes = np.arange(100), range(30)
+    # The worst case: the two lack different shingles, and share none of their other ones.
+    lows = [np.arange(-extra, 100 - lacking) for lacking in sizes for extra in sizes]
+    close = [set(own) for own in lows if cliques.is_close(own, centre, threshold)]
+    mirrored = [{99 - shingle for shingle in own} for own in close]
+    worst = min(len(a & b) / len(a | b) for a in close for b in mirrored)
+    assert threshold <= worst < threshold + 0.01
+    assert not cliques.is_close(centre, centre[:0], threshold)
+
+
 def test_the_sample_matches_all_pairs(spark, sample_dir):
     found = by_id(queries.near_copies(spark, sample_dir), "class_id", "n_links")
     assert found == brute_force(texts_in(sample_dir))
