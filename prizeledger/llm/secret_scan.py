@@ -3,12 +3,15 @@
 A key or password is the one string in its surroundings that nothing there predicts. So each
 candidate that follows a sensitive word is priced by the bytes it adds to a Zstandard frame that
 already holds the text around it and is primed with dictionaries of identifiers. Names, paths and
-placeholders come cheap, whereas random strings cost about their own length.
+placeholders come cheap, whereas a key costs about as much as any random string of its alphabet.
 """
 
+import random
 import re
+import string
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import batched, chain
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,20 @@ _CUE = (
 _CUE_REACH = 40
 _CONTEXT_CHARS = 512
 
+# The letters and digits that keys are drawn from, smallest alphabet first.
+_ALPHABETS = (
+    string.digits,
+    string.digits + "abcdef",
+    string.digits + "ABCDEF",
+    string.ascii_lowercase,
+    string.ascii_uppercase,
+    string.digits + string.ascii_lowercase,
+    string.digits + string.ascii_uppercase,
+    string.ascii_letters,
+    string.digits + string.ascii_letters,
+)
+_RANDOM_DRAWS = 3
+
 # Words that identifiers are commonly made of. They open every frame, so that its entropy code
 # suits names even where a candidate has little text around it.
 _COMMON_WORDS = """
@@ -58,6 +75,7 @@ system template temporary test token update user username validate value variabl
 _MATCHERS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _, _) in PATTERNS.items()}
 _CUE_MATCHER = re.compile(_CUE, re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.~!#$%^&*?-]{16,}={0,2}")
+_JOINED_WORDS = re.compile(r"[A-Za-z-]*+[/_.][A-Za-z/_.-]*+=?")
 _ANY_SIGN = "|".join([_CUE, *(pattern for pattern, _, _ in PATTERNS.values())])
 
 
@@ -68,7 +86,8 @@ def scan_secrets(
 
     Spans count code points, exclude their end, and are ordered by start, then as in ``KINDS``. A
     match of ``PATTERNS`` is reported whole. A ``novel`` span is a candidate that costs at least
-    ``min_novelty`` compressed bytes per character. Nothing is shuffled.
+    ``min_novelty`` times the compressed bytes of a random string of its alphabet and length, in
+    the same place. Nothing is shuffled.
 
     Every row gets a result, also a repeated one or one without an id. A null or empty text has no
     secrets, a long one is scanned whole, other columns are ignored, and no rows give no rows.
@@ -80,8 +99,7 @@ def scan_secrets(
         found = [[] for _ in range(len(portion))]
         for row in np.flatnonzero(pc.match_substring_regex(portion, _ANY_SIGN)):
             text = portion[row].as_py()
-            priced = ((NOVEL, *span, meter.novelty(text, *span)) for span in _candidates(text))
-            spans = chain(_matches(text), (span for span in priced if span[3] >= min_novelty))
+            spans = chain(_matches(text), _novel_spans(text, meter, min_novelty))
             found[row] = sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
         return [found]
 
@@ -109,18 +127,46 @@ class NoveltyMeter:
         content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(level=19, dict_data=content)
 
-    def novelty(self, text: str, start: int, end: int) -> float:
-        """Added bytes per character. Other copies of the part don't count as surroundings."""
-        part = text[start:end]
+    def novelty(self, part: str, around: str, place: int) -> float:
+        """The bytes that the part adds at a place of the text, as a share of a random string's.
+
+        Other copies of the part don't count as surroundings. A random string is charged at most
+        its own length, which is what it would take uncompressed.
+        """
         margin = _CONTEXT_CHARS + len(part)
-        before = text[max(start - margin, 0) : start].replace(part, "")[-_CONTEXT_CHARS:]
-        after = text[end : end + margin].replace(part, "")[:_CONTEXT_CHARS]
-        return (self._size(before + part + after) - self._size(before + after)) / len(part)
+        before = around[max(place - margin, 0) : place].replace(part, "")[-_CONTEXT_CHARS:]
+        after = around[place : place + margin].replace(part, "")[:_CONTEXT_CHARS]
+        empty = self._size(before + after)
+        chance = fmean(self._size(before + drawn + after) for drawn in _random_like(part)) - empty
+        return (self._size(before + part + after) - empty) / min(max(chance, 1), len(part))
 
     def _size(self, text: str) -> int:
         return len(self._compressor.compress((_COMMON_WORDS + text).encode()))
 
 
+def _random_like(part: str) -> list[str]:
+    """Random strings of the part's length and alphabet, the same ones in every run."""
+    signs = {char for char in part if not char.isalnum()}
+    plain = set(part) - signs
+    # Letters joined as in a name or a path show no narrow alphabet: no key is drawn that way.
+    alphabets = _ALPHABETS[-1:] if _JOINED_WORDS.fullmatch(part) else _ALPHABETS
+    alphabet = [*next(filter(plain.issubset, alphabets)), *sorted(signs)]
+    lots = random.Random(part)
+    return ["".join(lots.choices(alphabet, k=len(part))) for _ in range(_RANDOM_DRAWS)]
+
+
+def _novel_spans(text: str, meter: NoveltyMeter, min_novelty: float) -> Iterator[tuple]:
+    """Price each candidate with all others taken out, so that keys don't vouch for each other."""
+    spans = list(_candidates(text))
+    edges = [0, *chain.from_iterable(spans), len(text)]
+    around = "".join(text[start:end] for start, end in batched(edges, 2))
+    removed = 0
+    for start, end in spans:
+        if (novelty := meter.novelty(text[start:end], around, start - removed)) >= min_novelty:
+            yield NOVEL, start, end, novelty
+        removed += end - start
+
+
 def _matches(text: str) -> Iterator[tuple]:
     for kind, (_, group, least) in PATTERNS.items():
         for match in _MATCHERS[kind].finditer(text):

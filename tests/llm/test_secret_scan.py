@@ -5,6 +5,8 @@ import random
 import re
 import string
 
+import pytest
+
 from prizeledger.llm import queries, secret_scan
 from tests.llm.samples import by_id, documents, folder_with, prose, texts_in
 
@@ -56,6 +58,34 @@ def test_random_strings_in_sensitive_places_are_novel(spark):
     assert sum(key in found for key, found in zip(keys, novel_strings(spark, texts))) >= 147
 
 
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_letters + string.digits + "+/",
+        string.ascii_letters + string.digits,
+        string.ascii_lowercase + string.digits,
+        string.ascii_uppercase + "234567",
+        string.digits + "ABCDEF",
+    ],
+)
+def test_keys_among_other_keys_are_all_novel(spark, alphabet):
+    # The keys and the log lines are made up for the test.
+    keys = [made_up_key(i, 40, alphabet) for i in range(100)]
+    dump = [f"Authorization: Bearer {key}" for key in keys]
+    log = [f"request {made_up_key(100 + i, 40, alphabet)} {line}" for i, line in enumerate(dump)]
+    prefixed = [f"zz_demo_4711_{key}" for key in keys]
+    texts = [dump, dump[:3], log, [f"signing_key = {key}" for key in prefixed]]
+    found = novel_strings(spark, ["\n".join(lines) for lines in texts])
+    assert found == [keys, keys[:3], keys, prefixed]
+
+
+def test_names_among_keys_are_not_novel(spark):
+    # The keys are made up for the test.
+    keys = [made_up_key(i, 40) for i in range(20)]
+    values = [*keys[:10], "read_from_the_vault_at_startup", "/etc/service/credentials", *keys[10:]]
+    assert novel_strings(spark, ["\n".join(f"Bearer {value}" for value in values)]) == [keys]
+
+
 def test_names_placeholders_and_harmless_places_are_not_novel(spark):
     texts = [
         "token = replace_with_your_access_token_here",
