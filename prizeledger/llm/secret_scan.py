@@ -6,6 +6,7 @@ already holds the text around it and is primed with dictionaries of identifiers.
 placeholders come cheap, whereas a key costs about as much as any random string of its alphabet.
 """
 
+import math
 import random
 import re
 import string
@@ -39,9 +40,8 @@ KINDS = (*PATTERNS, NOVEL)
 # What makes a context sensitive: a telling word, or the password's place in an address.
 _CUE = (
     r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|credential|bearer|authorization|signature"
-    r"|cookie|key\b)|://[\w.-]{1,64}:"
+    r"|cookie|key(?:\b|_))|://[\w.-]{1,64}:"
 )
-_CUE_REACH = 40
 _CONTEXT_CHARS = 512
 
 # The letters and digits that keys are drawn from, smallest alphabet first.
@@ -73,11 +73,34 @@ system template temporary test token update user username validate value variabl
 """
 
 _MATCHERS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _, _) in PATTERNS.items()}
-_CUE_MATCHER = re.compile(_CUE, re.ASCII)
+# Three letters come up by chance in the middle of encoded data, and are no cue there.
+_BY_CHANCE = "(?<=[A-Za-z0-9+/]{16}(?i:pwd|key))[A-Za-z0-9+][A-Za-z0-9+/]{15}"
+# A cue, with the sign that joins it to the rest of an unbroken string.
+_CUE_MATCHER = re.compile(f"(?:{_CUE})(?!{_BY_CHANCE})(?:(?<=[A-Za-z])s?[/_.-])?", re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.~!#$%^&*?-]{16,}={0,2}")
+_SEGMENT = re.compile(r"[^/?&#]{16,}")
 _JOINED_WORDS = re.compile(r"[A-Za-z-]*+[/_.][A-Za-z/_.-]*+=?")
 _ANY_SIGN = "|".join([_CUE, *(pattern for pattern, _, _ in PATTERNS.values())])
 
+_LINE = re.compile(r"^([^\S\n]*+)(\S.*)", re.MULTILINE)
+_STATEMENT = re.compile("(?:async|def|class|if|elif|while|for|with|except|match|case) ")
+_BARE_VALUE = re.compile(r"""(?:[-+] ++)?(?:[a-z]?["'`][^\s"'`]*+["'`]|[\w+/.-]++=*+)[\s,;+\\)]*""")
+# The ends of a line that put an assigned value off to the next one, perhaps before a comment.
+_OPEN_END = re.compile(
+    r"""(?: (?: : | (?<![A-Za-z0-9+/=]{16})= ) \s*+        # a sign that is no base64 padding
+            (?: [a-z]{0,2}(?:"{3}|'{3}|["'`])              # an opening quote
+              | (?:![!\w]*+\s++)?[>|][-+\d]{0,2}           # a YAML block
+              | <<[-~]?["']?\w++["']? )?                   # a here-document
+          | \s\+ | \\                                      # a continued line
+        ) (?:\s++(?:\#|//).*|\s*+)$""",
+    re.VERBOSE,
+)
+_KEY_BLOCK_MARK = re.compile(r"----[- ](?:(BEGIN) (?![\w ]*PUBLIC)[\w ]*(?i:key)\b|END )")
+_LINE_GAP = r"""(?:\\[rn]|[\s"',]|\+\s)++"""
+_SHORT_LAST_LINE = re.compile(
+    rf"{_LINE_GAP}([A-Za-z0-9+/]{{1,15}}=*+){_LINE_GAP}(?:=\S{{4}}{_LINE_GAP})?----[- ]END "
+)
+
 
 def scan_secrets(
     docs: DataFrame, identifiers: Sequence[str] = (), min_novelty: float = 0.8
@@ -87,7 +110,9 @@ def scan_secrets(
     Spans count code points, exclude their end, and are ordered by start, then as in ``KINDS``. A
     match of ``PATTERNS`` is reported whole. A ``novel`` span is a candidate that costs at least
     ``min_novelty`` times the compressed bytes of a random string of its alphabet and length, in
-    the same place. Nothing is shuffled.
+    the same place. Candidates are the unbroken strings of 16 characters or more in the rest of a
+    line after a sensitive word, in a value assigned to it on later lines, and in a private key
+    block. Nothing is shuffled.
 
     Every row gets a result, also a repeated one or one without an id. A null or empty text has no
     secrets, a long one is scanned whole, other columns are ignored, and no rows give no rows.
@@ -160,11 +185,19 @@ def _novel_spans(text: str, meter: NoveltyMeter, min_novelty: float) -> Iterator
     spans = list(_candidates(text))
     edges = [0, *chain.from_iterable(spans), len(text)]
     around = "".join(text[start:end] for start, end in batched(edges, 2))
-    removed = 0
-    for start, end in spans:
-        if (novelty := meter.novelty(text[start:end], around, start - removed)) >= min_novelty:
-            yield NOVEL, start, end, novelty
-        removed += end - start
+    removed = reported = 0
+    for first, last in spans:
+        for start, end in _readings(text, first, last):
+            if start < reported:
+                continue
+            if (novelty := meter.novelty(text[start:end], around, first - removed)) >= min_novelty:
+                yield NOVEL, start, end, novelty
+                reported = end
+                # A key block's last line may be too short to price; it goes with the one before.
+                if tail := _SHORT_LAST_LINE.match(text, end):
+                    yield NOVEL, *tail.span(1), novelty
+                    reported = tail.end(1)
+        removed += last - first
 
 
 def _matches(text: str) -> Iterator[tuple]:
@@ -174,12 +207,52 @@ def _matches(text: str) -> Iterator[tuple]:
                 yield kind, *match.span(), None
 
 
+def _readings(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """A candidate, and the parts where a key may hide behind cheap text; outer ones come first.
+
+    Those are the segments of an address, and what follows each cue inside the candidate.
+    """
+    cues = (cue.span() for cue in _CUE_MATCHER.finditer(text, start, end))
+    edges = [*chain.from_iterable(cues), end]
+    parts = [(start, end), *batched(edges[1:], 2)]
+    whole = {part for part in parts if _CANDIDATE.fullmatch(text, *part)}
+    segments = {segment.span() for part in parts for segment in _SEGMENT.finditer(text, *part)}
+    return sorted(whole | segments, key=lambda span: (span[0], -span[1]))
+
+
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The long unbroken strings that begin shortly after a cue, on the same line."""
-    cue_ends = np.array([cue.end() for cue in _CUE_MATCHER.finditer(text)], np.int64)
-    for candidate in _CANDIDATE.finditer(text) if len(cue_ends) else ():
-        start = candidate.start()
-        if earlier := np.searchsorted(cue_ends, start, "right"):
-            cue_end = cue_ends[earlier - 1]
-            if start - cue_end <= _CUE_REACH and "\n" not in text[cue_end:start]:
-                yield candidate.span()
+    """The long unbroken strings in sensitive places, in order."""
+    for start, end in _sensitive_places(text):
+        for candidate in _CANDIDATE.finditer(text, start, end):
+            yield candidate.span()
+
+
+def _sensitive_places(text: str) -> Iterator[tuple[int, int]]:
+    """The rest of each line after a cue, the later lines of its value, and those of key blocks.
+
+    A value that is left open takes the next line, and goes on while lines are indented deeper or
+    hold a single string. A key block that is cut off reaches to the end of the text.
+    """
+    depth, awaited, in_block = None, False, False
+    for line in _LINE.finditer(text):
+        indent, content = len(line[1]), line[2]
+        if depth is not None and not (awaited or indent > depth or _BARE_VALUE.fullmatch(content)):
+            depth = None
+        cue = _CUE_MATCHER.search(text, *line.span())
+        if in_block or depth is not None:
+            yield line.span()
+        elif cue:
+            yield cue.end(), line.end()
+        awaited = cue is not None and _leaves_value_open(text[cue.end() : line.end()])
+        if awaited:
+            # What is indented under a statement is its body, not a value.
+            opened = math.inf if _STATEMENT.match(content) else indent
+            depth = opened if depth is None else min(depth, opened)
+        for mark in _KEY_BLOCK_MARK.finditer(content):
+            in_block = mark[1] is not None
+
+
+def _leaves_value_open(rest: str) -> bool:
+    """Whether the rest of a line after a cue begins an assignment and does not finish it."""
+    unclosed = sum(map(rest.count, "([{")) > sum(map(rest.count, ")]}"))
+    return (":" in rest or "=" in rest) and (unclosed or _OPEN_END.search(rest) is not None)

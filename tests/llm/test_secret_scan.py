@@ -86,6 +86,67 @@ def test_names_among_keys_are_not_novel(spark):
     assert novel_strings(spark, ["\n".join(f"Bearer {value}" for value in values)]) == [keys]
 
 
+def test_a_cue_reaches_its_value_on_later_lines_and_inside_its_own_string(spark):
+    # The keys and the addresses are made up for the test.
+    forms = [
+        '"client_secret":\n  "{0}",\n"commit": "{2}"',
+        "password: >\r\n  {0}\r\n\r\n  {1}\r\ncommit: {2}",
+        'token = (  # rotated\n"{0}"\n"{1}"\n)\ncommit = "{2}"',
+        "secrets:\n  mail: {0}\n  store: {1}\ncommit: {2}",
+        "export TOKEN=\\\n{0}\necho {2}",
+        "https://h.example/api/token/{0}",
+        "NOTION=secret_{0}",
+        "SHOP=key_{0}",
+        "The token for the staging deployment of our billing service is {0}\n{2}",
+    ]
+    keys = [made_up_key(i) for i in range(3)]
+    expected = [[keys[i] for i in (0, 1) if f"{{{i}}}" in form] for form in forms]
+    assert novel_strings(spark, [form.format(*keys) for form in forms]) == expected
+    names = ["replace_with_your_access_token_here", "x" * 24, keys[2]]
+    assert novel_strings(spark, [form.format(*names) for form in forms]) == [[]] * len(forms)
+
+
+def test_cheap_text_in_the_same_string_does_not_hide_a_key(spark):
+    # Made up for the test. A few words may pass as part of the key; many are left out of its span.
+    key, path = made_up_key(0), "/account/settings/profile/default/configuration/version"
+    prefix = "default_application_production_environment_secret_"
+    forms = [
+        (f"https://h.example/api/token/{key}{path * n}", f"cookie {prefix * n}{key}")
+        for n in (1, 5)
+    ]
+    found = novel_strings(spark, [*forms[0], *forms[1]])
+    assert [[key in span for span in spans] for spans in found[:2]] == [[True], [True]]
+    assert found[2:] == [[key], [key]]
+
+
+def test_function_bodies_and_encoded_data_are_no_sensitive_places(spark):
+    # The random strings are made up for the test.
+    texts = [
+        f"def lookup(key):\n    log()\n    commit = '{made_up_key(1)}'",
+        f"data:image/png;base64,{made_up_key(2)}pWd{made_up_key(3)}",
+    ]
+    assert novel_strings(spark, texts) == [[], []]
+
+
+def test_every_line_of_a_private_key_block_is_novel(spark):
+    # The blocks are made up for the test: random lines, no real key.
+    alphabet = string.ascii_letters + string.digits + "+/"
+    body = [*(made_up_key(i, 64, alphabet) for i in range(50)), "q7Zx0w=="]
+
+    def block(label: str, *headers: str) -> str:
+        lines = [f"-----BEGIN {label}-----", *headers, *body, f"-----END {label}-----"]
+        return "\n".join([*lines, made_up_key(99)])
+
+    texts = [
+        block("RSA PRIVATE KEY"),
+        block("PGP PRIVATE KEY BLOCK", "Version: 1", ""),
+        "\n".join(["-----BEGIN PRIVATE KEY-----", *body[:5]]),
+        block("PUBLIC KEY"),
+        block("CERTIFICATE"),
+    ]
+    assert novel_strings(spark, texts) == [body, body, body[:5], [], []]
+
+
 def test_names_placeholders_and_harmless_places_are_not_novel(spark):
     texts = [
         "token = replace_with_your_access_token_here",
