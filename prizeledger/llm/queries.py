@@ -33,7 +33,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, and counts and a digest of the matches."""
     docs = read_corpus(spark, data_dir)
-    found = secret_scan.scan_secrets(docs, secret_scan.frequent_identifiers(docs))
+    found = secret_scan.scan_corpus(docs)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -21,8 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prizeledger.llm.batches import Columns, map_texts
-from prizeledger.llm.corpus import texts
+from prizeledger.llm.batches import Batches, Columns, map_batches, map_texts
+from prizeledger.llm.corpus import staged, texts
 
 # Each kind's pattern, the group that holds the secret, and the least length of that group.
 PATTERNS = {
@@ -36,6 +36,7 @@ PATTERNS = {
 }
 NOVEL = "novel"
 KINDS = (*PATTERNS, NOVEL)
+_SPANS = "array<struct<kind:string,start:long,end:long,novelty:double>>"
 
 # What makes a context sensitive: a telling word, or the password's place in an address.
 _CUE = (
@@ -78,6 +79,10 @@ _BY_CHANCE = "(?<=[A-Za-z0-9+/]{16}(?i:pwd|key))[A-Za-z0-9+][A-Za-z0-9+/]{15}"
 # A cue, with the sign that joins it to the rest of an unbroken string.
 _CUE_MATCHER = re.compile(f"(?:{_CUE})(?!{_BY_CHANCE})(?:(?<=[A-Za-z])s?[/_.-])?", re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.~!#$%^&*?-]{16,}={0,2}")
+_NAME = "[a-z]{2,20}+(?:_[a-z]{2,20}+|[A-Z][a-z]{2,20}+){1,5}"
+_LONGEST_NAME = 20 + 5 * 21
+# A name as a part of a longer string, with the signs that join it to the rest.
+_NAME_MATCHER = re.compile(f"[/_.-]?(?<![A-Za-z0-9])({_NAME})(?![A-Za-z])[/_.-]?")
 _SEGMENT = re.compile(r"[^/?&#]{16,}")
 _JOINED_WORDS = re.compile(r"[A-Za-z-]*+[/_.][A-Za-z/_.-]*+=?")
 _ANY_SIGN = "|".join([_CUE, *(pattern for pattern, _, _ in PATTERNS.values())])
@@ -120,16 +125,55 @@ def scan_secrets(
     dictionary = " ".join(identifiers).encode()
 
     def scan(portion: pa.Array) -> Columns:
-        meter = NoveltyMeter(dictionary)
-        found = [[] for _ in range(len(portion))]
-        for row in np.flatnonzero(pc.match_substring_regex(portion, _ANY_SIGN)):
-            text = portion[row].as_py()
-            spans = chain(_matches(text), _novel_spans(text, meter, min_novelty))
-            found[row] = sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
-        return [found]
+        return [_scan_texts(portion, NoveltyMeter(dictionary), min_novelty)]
 
-    added = "secrets array<struct<kind:string,start:long,end:long,novelty:double>>"
-    return map_texts(texts(docs), scan, added)
+    return map_texts(texts(docs), scan, f"secrets {_SPANS}")
+
+
+def scan_corpus(
+    docs: DataFrame, min_novelty: float = 0.8, limit: int = 2_000, min_docs: int = 3
+) -> DataFrame:
+    """``scan_secrets``, knowing every identifier that stands in at least ``min_docs`` documents.
+
+    The ``limit`` most frequent ones prime all frames. Names in the spans that are still novel are
+    looked up in the whole table of counts, and a text with such a name is scanned again with it in
+    the dictionary. Only texts with a name in a novel span are stored and shuffled.
+    """
+    counts = staged(_identifier_counts(docs, min_docs))
+    dictionary = " ".join(_most_frequent(counts, limit)).encode()
+
+    def scan(portion: pa.Array) -> Columns:
+        found = _scan_texts(portion, NoveltyMeter(dictionary), min_novelty)
+        names = [
+            _novel_names(portion[row].as_py(), spans) if spans else []
+            for row, spans in enumerate(found)
+        ]
+        return [found, names, pc.if_else(pa.array(map(bool, names), pa.bool_()), portion, "")]
+
+    def scan_knowing(text: str, known: list[str] | None) -> list[tuple] | None:
+        if not known:
+            return None
+        meter = NoveltyMeter(b" ".join([dictionary, *map(str.encode, known)]))
+        return _scan_text(text, meter, min_novelty)
+
+    def scan_again(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            revised = map(scan_knowing, batch["text"].to_pylist(), batch["known"].to_pylist())
+            yield [batch["doc_id"], batch["secrets"], list(revised)]
+
+    scanned = map_texts(texts(docs), scan, f"secrets {_SPANS}, names array<string>, text string")
+    # Ids may repeat or be null, so rows are numbered.
+    scanned = staged(scanned.withColumn("row", F.monotonically_increasing_id()))
+    in_doubt = F.size("names") > 0
+    asked = scanned.select("row", F.explode("names").alias("name")).join(counts, "name", "semi")
+    known = asked.groupBy("row").agg(F.sort_array(F.collect_list("name")).alias("known"))
+    revised = map_batches(
+        scanned.where(in_doubt).join(known, "row", "left").drop("row", "names"),
+        scan_again,
+        f"doc_id long, secrets {_SPANS}, revised {_SPANS}",
+    )
+    settled = scanned.where(~in_doubt).select("doc_id", "secrets")
+    return settled.union(revised.select("doc_id", F.coalesce("revised", "secrets")))
 
 
 def frequent_identifiers(docs: DataFrame, limit: int = 2_000, min_docs: int = 3) -> list[str]:
@@ -137,12 +181,7 @@ def frequent_identifiers(docs: DataFrame, limit: int = 2_000, min_docs: int = 3)
 
     Names with digits are left out, so that a key does not become familiar by being leaked often.
     """
-    name = r"\b[a-z]{2,20}+(?:_[a-z]{2,20}+|[A-Z][a-z]{2,20}+){1,5}\b"
-    names = F.array_distinct(F.regexp_extract_all("text", F.lit(name), 0))
-    counts = texts(docs).select(F.explode(names).alias("name")).groupBy("name").count()
-    frequent = counts.where(F.col("count") >= min_docs).orderBy(F.desc("count"), "name")
-    # Matches near the end of a dictionary are the cheapest.
-    return [row["name"] for row in reversed(frequent.take(limit))]
+    return _most_frequent(_identifier_counts(docs, min_docs), limit)
 
 
 class NoveltyMeter:
@@ -169,6 +208,41 @@ class NoveltyMeter:
         return len(self._compressor.compress((_COMMON_WORDS + text).encode()))
 
 
+def _identifier_counts(docs: DataFrame, min_docs: int) -> DataFrame:
+    names = F.array_distinct(F.regexp_extract_all("text", F.lit(rf"\b{_NAME}\b"), 0))
+    counts = texts(docs).select(F.explode(names).alias("name")).groupBy("name").count()
+    return counts.where(F.col("count") >= min_docs)
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> list[str]:
+    # Matches near the end of a dictionary are the cheapest.
+    return [row["name"] for row in reversed(counts.orderBy(F.desc("count"), "name").take(limit))]
+
+
+def _scan_texts(portion: pa.Array, meter: NoveltyMeter, min_novelty: float) -> list[list[tuple]]:
+    found = [[] for _ in range(len(portion))]
+    for row in np.flatnonzero(pc.match_substring_regex(portion, _ANY_SIGN)):
+        found[row] = _scan_text(portion[row].as_py(), meter, min_novelty)
+    return found
+
+
+def _scan_text(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple]:
+    spans = chain(_matches(text), _novel_spans(text, meter, min_novelty))
+    return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+
+
+def _novel_names(text: str, spans: list[tuple]) -> list[str]:
+    """The names that overlap a novel span. A span that follows a cue may begin inside one."""
+    names = {
+        name[1]
+        for kind, start, end, _ in spans
+        if kind == NOVEL
+        for name in _NAME_MATCHER.finditer(text, max(start - _LONGEST_NAME, 0), end)
+        if name.end(1) > start
+    }
+    return sorted(names)
+
+
 def _random_like(part: str) -> list[str]:
     """Random strings of the part's length and alphabet, the same ones in every run."""
     signs = {char for char in part if not char.isalnum()}
@@ -210,11 +284,15 @@ def _matches(text: str) -> Iterator[tuple]:
 def _readings(text: str, start: int, end: int) -> list[tuple[int, int]]:
     """A candidate, and the parts where a key may hide behind cheap text; outer ones come first.
 
-    Those are the segments of an address, and what follows each cue inside the candidate.
+    Those are the segments of an address, and what stands between the candidate's cues or names.
     """
-    cues = (cue.span() for cue in _CUE_MATCHER.finditer(text, start, end))
-    edges = [*chain.from_iterable(cues), end]
-    parts = [(start, end), *batched(edges[1:], 2)]
+
+    def between(matcher: re.Pattern, first: int, last: int) -> list[tuple[int, int]]:
+        edges = chain.from_iterable(match.span() for match in matcher.finditer(text, first, last))
+        return list(batched([first, *edges, last], 2))
+
+    cued = between(_CUE_MATCHER, start, end)
+    parts = {(start, end), *cued, *(gap for part in cued for gap in between(_NAME_MATCHER, *part))}
     whole = {part for part in parts if _CANDIDATE.fullmatch(text, *part)}
     segments = {segment.span() for part in parts for segment in _SEGMENT.finditer(text, *part)}
     return sorted(whole | segments, key=lambda span: (span[0], -span[1]))

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+from collections import Counter
 
 import pytest
 
@@ -167,6 +168,30 @@ def test_identifiers_of_the_corpus_stop_being_novel(spark):
     assert novel_strings(spark, texts[-1:], identifiers=learned) == [[]]
 
 
+def test_a_recurring_name_is_known_whatever_its_rank(spark, tmp_path):
+    # The names and the key are made up for the test.
+    name, rare, key = "qzxJwvkXqjzbFhgmkVwpq", "vkqZxjwQpfzgKxwqjBzvm", made_up_key(7)
+    crowd = " ".join(f"get_{made_up_key(i, 8, string.ascii_lowercase)}" for i in range(2_100))
+    rows = [
+        *[{"doc_id": 0, "text": crowd}] * 9,
+        *[{"doc_id": doc_id, "text": f"cookie {name}"} for doc_id in (1, 1, None)],
+        {"doc_id": 1, "text": f"cookie {rare}"},
+        {"doc_id": 2, "text": f"cookie {name} {key} {'0' * 16}"},
+        {"doc_id": 3, "text": f"cookie {name}.{key}"},
+        {"doc_id": 4, "text": f"cookie self.{name}2"},
+    ]
+    result = queries.document_secrets(spark, folder_with(tmp_path, rows))
+    assert Counter(map(tuple, result.select("doc_id", "spans").collect())) == {
+        (0, ""): 9,
+        (1, ""): 2,
+        (None, ""): 1,
+        (1, "novel:7:28"): 1,
+        (2, "novel:29:61,hex:62:78"): 1,
+        (3, "novel:29:61"): 1,
+        (4, ""): 1,
+    }
+
+
 def test_repeated_rows_and_rows_without_an_id_are_all_scanned(spark):
     rows = [{"doc_id": doc_id, "text": "0" * 16} for doc_id in (1, 1, None)]
     found = secret_scan.scan_secrets(documents(spark, rows)).collect()
