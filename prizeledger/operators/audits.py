@@ -15,6 +15,7 @@ from prizeledger.operators.dedup import best_first, counted_copies, dedup_best,
 from prizeledger.operators.reconcile import paid_totals, published_pools
 from prizeledger.operators.skew import join_on, per_group
 from prizeledger.schemas import MONEY_SUM, PAYOUT_KEY
+from prizeledger.sizing import dealt_evenly, shuffled_by
 from prizeledger.sources.tables import checkpointed
 
 
@@ -73,11 +74,11 @@ def _versions(staged: DataFrame) -> DataFrame:
 
     def mark_best(rows: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*PAYOUT_KEY).orderBy(*best_first()))
-        return counted_copies(rows.repartition("tournament_id")).withColumn("is_best", place == 1)
+        return counted_copies(shuffled_by(rows, "tournament_id")).withColumn("is_best", place == 1)
 
     def add_best(rows: DataFrame) -> DataFrame:
         """A hot key cannot be ranked in full, so its best row comes again, without copies."""
-        versions = counted_copies(rows)
+        versions = counted_copies(dealt_evenly(rows, "row_seq"))
         winners = dedup_best(versions).withColumns({"copies": F.lit(0), "is_best": F.lit(True)})
         return versions.withColumn("is_best", F.lit(False)).unionByName(winners)
 
