@@ -15,6 +15,7 @@ from prizeledger.functions.hashing import digest
 from prizeledger.operators.ordering import running_sums
 from prizeledger.operators.skew import first_rows, per_group
 from prizeledger.schemas import PAYOUT, PAYOUT_KEY
+from prizeledger.sizing import dealt_evenly, shuffled_by
 
 _NAMES = ("game_name", "tournament_name")
 
@@ -71,14 +72,16 @@ def both_passes(
     """Remove exact copies, then rival versions.
 
     Unnamed roster slots look like copies of one player and are merged, which loses their money.
-    ``keep_unnamed`` lets them all through instead. Each pass combines rows before it shuffles
-    them; ``colocated`` promises that every tournament fits a task, so that one sort does it all.
+    ``keep_unnamed`` lets them all through instead. Each pass combines rows before it shuffles them
+    by key; ``colocated`` promises that every tournament fits a task, so that one sort does it all.
     """
     if keep_unnamed:
         unnamed = F.isnull("player_id")
         named = both_passes(payouts.where(~unnamed), colocated=colocated)
         return named.unionByName(payouts.where(unnamed))
-    return _in_one_sort(payouts) if colocated else dedup_best(dedup_exact(payouts))
+    if colocated:
+        return _in_one_sort(payouts)
+    return dedup_best(dedup_exact(dealt_evenly(payouts, "row_seq")))
 
 
 def deduplicate(payouts: DataFrame, keep_unnamed: bool = False) -> DataFrame:
@@ -115,7 +118,7 @@ def _in_one_sort(payouts: DataFrame) -> DataFrame:
     values = [name for name in PAYOUT.names if name not in _NAMES]
     return (
         payouts.withColumn("names", digest(*_NAMES))
-        .repartition("tournament_id")
+        .transform(shuffled_by, "tournament_id")
         .withColumn("content", digest(*values, "names"))
         .withColumns({"previous": F.lag(content).over(in_order), "has_rival": before | after})
         .where(~(F.col("has_rival") & content.eqNullSafe(F.col("previous"))))

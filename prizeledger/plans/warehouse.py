@@ -40,7 +40,8 @@ def build_star_schema(
     """Replace both dimensions and both facts; return their rows, money and rows without a game."""
     model = open_model(spark, data_dir, derive=True)
     payouts, out_dir = model.payouts(), output_folder(spark, out_dir, "star")
-    tables, violations = write_star(model.tournaments(), model.staged("games"), payouts, out_dir)
+    games, staged = model.staged("games"), model.staged("player_results")
+    tables, violations = write_star(model.tournaments(), games, payouts, out_dir, staged)
 
     def figures(name: str) -> DataFrame:
         orphans = violations.where(F.col("check_name") == f"{name}_game_fk").agg(F.sum("row_count"))
@@ -106,17 +107,23 @@ def fact_player_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_star(
-    tournaments: DataFrame, games: DataFrame, payouts: DataFrame, out_dir: str
+    tournaments: DataFrame,
+    games: DataFrame,
+    payouts: DataFrame,
+    out_dir: str,
+    staged: DataFrame | None = None,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Replace the star tables from cleaned tournaments, staged games and de-duplicated payouts.
 
     A broken primary key raises ``ConstraintError``. Broken foreign keys are written to a review
-    list and their rows stay. Returns the written tables and that list.
+    list and their rows stay. Returns the written tables and that list. If the payouts are not yet
+    stored, pass the ``staged`` ones too, so that sizing the write does not de-duplicate twice.
     """
+    results = star.fact_player_result(payouts)
     listed, paid = concurrently(
         games.sparkSession,
         partial(materialize, tournaments, out_dir, "fact_tournament"),
-        partial(materialize_by_month, star.fact_player_result(payouts), out_dir, PAYOUT_FACT),
+        partial(materialize_by_month, results, out_dir, PAYOUT_FACT, staged),
     )
     facts = {"fact_tournament": listed, PAYOUT_FACT: paid}
     # The written fact has all countries but those of the few payouts without a tournament.

@@ -1,20 +1,26 @@
 """Parquet tables and SQL views."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from prizeledger.functions.periods import month_start
 from prizeledger.schemas import END_MONTH, TABLES
+from prizeledger.sizing import task_rows
 from prizeledger.sources.folders import claim, mark_committed, scratch_folder
 
 Result = TypeVar("Result")
 
+_DAY_LAYOUT = pa.schema({"_day": pa.int32(), "_start": pa.int64(), "_size": pa.int64()})
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, with its declared schema."""
@@ -31,14 +37,18 @@ def materialize(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return _write(rows, claim(rows.sparkSession, folder, name))
 
 
-def materialize_by_month(payouts: DataFrame, folder: str, name: str) -> DataFrame:
+def materialize_by_month(
+    payouts: DataFrame, folder: str, name: str, source: DataFrame | None = None
+) -> DataFrame:
     """``materialize`` in partitions by ``end_month``; undated rows have a partition of their own.
 
-    Rebalancing gives a small month one file and spreads a large one over as many tasks as it
-    needs. Sorted by day, the files' statistics then narrow a date filter down further.
+    A small month gets one file, and a large one is spread over as many tasks as it needs. Sorted
+    by day, the files' statistics then narrow a date filter down further. The rows of each day are
+    counted first; if the payouts are costly to compute, name the ``source`` they are taken from.
     """
-    monthly = payouts.withColumn(END_MONTH, month_start()).hint("rebalance", END_MONTH)
     path = claim(payouts.sparkSession, folder, name)
+    monthly = _in_runs_of_days(payouts, payouts if source is None else source)
+    monthly = monthly.withColumn(END_MONTH, month_start())
     return _write(monthly.sortWithinPartitions(END_MONTH, "end_date"), path, END_MONTH)
 
 
@@ -76,6 +86,31 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
         return [action.result() for action in running]
 
 
+def _in_runs_of_days(payouts: DataFrame, source: DataFrame) -> DataFrame:
+    """Give each task about ``task_rows`` payouts at most, from consecutive days of one month.
+
+    The days are laid end to end, each with a place per row, and every month begins a new task.
+    A hash picks a row's place within its day, so a single day may fill many tasks.
+    """
+    spark, day = payouts.sparkSession, F.unix_date("end_date")
+    sizes = source.groupBy(F.unix_date(F.trunc("end_date", "month")), day).count().collect()
+    per_task, days, end, last_month = task_rows(spark), [], 0, None
+    for month, number, size in sorted(sizes, key=lambda row: (row[1] is not None, row[1])):
+        start = end if month == last_month else math.ceil(end / per_task) * per_task
+        days.append({"_day": number, "_start": start, "_size": size})
+        end, last_month = start + size, month
+
+    layout = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(days, _DAY_LAYOUT)))
+    place = F.col("_start") + F.pmod(F.xxhash64(*payouts.columns), "_size")
+    task = F.coalesce(F.floor(place / per_task), F.lit(0)).cast("int")
+    return (
+        payouts.join(layout, day.eqNullSafe(F.col("_day")), "left")
+        .select(*payouts.columns, task.alias("_task"))
+        .repartitionById(max(1, math.ceil(end / per_task)), "_task")
+        .drop("_task")
+    )
+
+
 def _write(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
     mark_committed(rows.sparkSession, path)

@@ -2,11 +2,13 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from prizeledger import sizing
-from prizeledger.operators import audits, skew
+from prizeledger.operators import audits, dedup, skew
 from prizeledger.sources import tables
 from tests.tables import table, values
 from tests.test_scale import final_plan
@@ -44,6 +46,11 @@ def fixed_tasks(plan: str, first_key: str) -> int:
     return max(map(int, re.findall(shuffle, plan)), default=0)
 
 
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that one task returns."""
+    return max(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+
+
 @pytest.mark.parametrize(("size", "rows"), [("64MB", 524_288), ("1k", 8), ("256", 2), ("1b", 1)])
 def test_the_rows_of_a_task_follow_the_advised_size(spark, configure, size, rows):
     configure({sizing.TASK_SIZE_SETTING: size})
@@ -56,3 +63,29 @@ def test_the_waterfall_counts_copies_in_small_tasks(spark, staged, configure, ho
     steps = audits.cleaning_waterfall(staged, table(spark, "tournaments", []))
     assert fixed_tasks(final_plan(steps), key) >= PAYOUTS / TASK_ROWS
     assert [step.row_count for step in sorted(steps.collect())] == [12_000, 8_000] + [4_000] * 5
+
+
+def test_both_passes_sort_in_small_tasks(staged):
+    kept = dedup.deduplicate(staged)
+    assert values(kept, "row_seq") == list(range(1, PAYOUTS, 3))
+    assert largest_task(kept) <= 2 * TASK_ROWS / 3
+
+
+def test_hot_tournaments_are_dealt_out_before_they_are_sorted(staged):
+    kept = dedup.both_passes(staged)
+    plan = final_plan(kept)
+    assert fixed_tasks(plan, "row_seq") >= PAYOUTS / TASK_ROWS
+    assert "Sort" not in plan.rpartition("Exchange")[2]
+    assert values(kept, "row_seq") == list(range(1, PAYOUTS, 3))
+
+
+def test_months_are_written_in_small_tasks_however_well_they_compress(staged, tmp_path):
+    stored = tables.materialize_by_month(staged, str(tmp_path), "fact")
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("fact/*/part-*")]
+    assert max(sizes) <= 1.25 * TASK_ROWS
+    assert sorted(stored.drop("end_month").collect()) == sorted(staged.collect())
+
+
+def test_days_that_the_source_lacks_are_written_too(staged, tmp_path):
+    stored = tables.materialize_by_month(staged, str(tmp_path), "fact", staged.limit(1))
+    assert stored.count() == PAYOUTS
