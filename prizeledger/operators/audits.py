@@ -11,7 +11,7 @@ from prizeledger.functions.codes import is_known, standard_country
 from prizeledger.functions.money import misses_pool, nonzero, or_zero, recon_status, total
 from prizeledger.functions.periods import is_recent, month_start
 from prizeledger.operators.cleaning import first_listings
-from prizeledger.operators.dedup import best_first, counted_copies, dedup_best, deduplicate
+from prizeledger.operators.dedup import best_first, best_versions, counted_copies, deduplicate
 from prizeledger.operators.reconcile import paid_totals, published_pools
 from prizeledger.operators.skew import join_on, per_group
 from prizeledger.schemas import MONEY_SUM, PAYOUT_KEY
@@ -79,7 +79,7 @@ def _versions(staged: DataFrame) -> DataFrame:
     def add_best(rows: DataFrame) -> DataFrame:
         """A hot key cannot be ranked in full, so its best row comes again, without copies."""
         versions = counted_copies(dealt_evenly(rows, "row_seq"))
-        winners = dedup_best(versions).withColumns({"copies": F.lit(0), "is_best": F.lit(True)})
+        winners = best_versions(versions).withColumns({"copies": F.lit(0), "is_best": F.lit(True)})
         return versions.withColumn("is_best", F.lit(False)).unionByName(winners)
 
     return per_group(staged, "tournament_id", spread=add_best, colocated=mark_best)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from prizeledger.functions.codes import UNKNOWN_COUNTRY, team_flag
 from prizeledger.functions.hashing import digest
 from prizeledger.operators.ordering import running_sums
-from prizeledger.operators.skew import first_rows, per_group
+from prizeledger.operators.skew import Transform, first_rows, per_group
 from prizeledger.schemas import PAYOUT, PAYOUT_KEY
 from prizeledger.sizing import dealt_evenly, shuffled_by
 
@@ -60,6 +60,11 @@ def best_first() -> list[Column]:
 
 def dedup_best(payouts: DataFrame) -> DataFrame:
     """Keep the best row by ``preference`` per tournament, player, game and stage."""
+    return _by_tournament(payouts, best_versions)
+
+
+def best_versions(payouts: DataFrame) -> DataFrame:
+    """``dedup_best`` for rows that already lie in tasks small enough to sort."""
     # The last three never decide. Being sorted by, they are never pruned either, so callers that
     # read different columns of the result still share one shuffle.
     order = [*best_first(), "country_code", "teamplay", "region_tag"]
@@ -81,7 +86,7 @@ def both_passes(
         return named.unionByName(payouts.where(unnamed))
     if colocated:
         return _in_one_sort(payouts)
-    return dedup_best(dedup_exact(dealt_evenly(payouts, "row_seq")))
+    return best_versions(dedup_exact(dealt_evenly(payouts, "row_seq")))
 
 
 def deduplicate(payouts: DataFrame, keep_unnamed: bool = False) -> DataFrame:
@@ -107,6 +112,16 @@ def deduplicate_and_count(payouts: DataFrame, keep_unnamed: bool = False) -> Dat
     return per_group(payouts, "tournament_id", passes, colocated=partial(passes, colocated=True))
 
 
+def _by_tournament(payouts: DataFrame, one_pass: Transform) -> DataFrame:
+    """Shuffle before a pass, which on its own would sort a whole file split in each task."""
+    return per_group(
+        payouts,
+        "tournament_id",
+        spread=lambda rows: one_pass(dealt_evenly(rows, "row_seq")),
+        colocated=lambda rows: one_pass(shuffled_by(rows, "tournament_id")),
+    )
+
+
 def _in_one_sort(payouts: DataFrame) -> DataFrame:
     """Sorted by key and content, copies follow their first row and rivals are neighbours.
 

@@ -89,3 +89,13 @@ def test_months_are_written_in_small_tasks_however_well_they_compress(staged, tm
 def test_days_that_the_source_lacks_are_written_too(staged, tmp_path):
     stored = tables.materialize_by_month(staged, str(tmp_path), "fact", staged.limit(1))
     assert stored.count() == PAYOUTS
+
+
+@pytest.mark.parametrize(("hot_rows", "key"), [(100, "tournament_id"), (10, "row_seq")])
+def test_best_rows_are_found_without_sorting_a_file_split(staged, configure, hot_rows, key):
+    configure({skew.HOT_ROWS_SETTING: hot_rows})
+    kept = dedup.dedup_best(staged)
+    plan = final_plan(kept)
+    assert fixed_tasks(plan, key) >= PAYOUTS / TASK_ROWS
+    assert "Sort" not in plan.rpartition("Exchange")[2]
+    assert values(kept, "row_seq") == list(range(2, PAYOUTS, 3))
