@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from prizeledger.functions.hashing import set_digest
 from prizeledger.operators.components import connected_components
 from prizeledger.operators.skew import join_on
+from prizeledger.sizing import shuffled_by
 from prizeledger.sources.tables import checkpointed
 
 MIN_SIMILARITY = Decimal("0.8")
@@ -89,7 +90,12 @@ def _shared_appearances(members: DataFrame, profiles: DataFrame) -> DataFrame:
     appearances = join_on(members, profiles.drop("players_digest"), ["tournament_id"]).withColumn(
         "block", blocks
     )
-    frequencies = appearances.groupBy(_APPEARANCE).agg(F.count("*").alias("frequency"))
+    # Nearly all appearances differ, so counting them before the shuffle would only fill memory.
+    frequencies = (
+        shuffled_by(appearances, *_APPEARANCE, at_most=2 * members.count())
+        .groupBy(_APPEARANCE)
+        .agg(F.count("*").alias("frequency"))
+    )
     return join_on(appearances, frequencies.where(F.col("frequency") > 1), _APPEARANCE)
 
 

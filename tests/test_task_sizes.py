@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger import sizing
-from prizeledger.operators import audits, dedup, skew
+from prizeledger.operators import audits, dedup, duplicates, skew
 from prizeledger.sources import tables
 from tests.tables import table, values
 from tests.test_scale import final_plan
@@ -40,6 +40,19 @@ def staged(spark, configure) -> DataFrame:
     return tables.checkpointed(table(spark, "player_results", rows).coalesce(1))
 
 
+@pytest.fixture
+def checkpoints(staged, monkeypatch) -> list[str]:
+    """The plans of all tables that are written after the staged payouts."""
+    plans, write = [], tables._write
+
+    def record_and_write(rows: DataFrame, path: str) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, path)
+
+    monkeypatch.setattr(tables, "_write", record_and_write)
+    return plans
+
+
 def fixed_tasks(plan: str, first_key: str) -> int:
     """The most partitions of a shuffle by the key that adaptive execution may not merge."""
     shuffle = rf"hashpartitioning\({first_key}#[^)]*, (\d+)\), REPARTITION_BY_NUM"
@@ -99,3 +112,9 @@ def test_best_rows_are_found_without_sorting_a_file_split(staged, configure, hot
     assert fixed_tasks(plan, key) >= PAYOUTS / TASK_ROWS
     assert "Sort" not in plan.rpartition("Exchange")[2]
     assert values(kept, "row_seq") == list(range(2, PAYOUTS, 3))
+
+
+def test_appearances_of_players_are_counted_in_small_tasks(staged, checkpoints):
+    groups = duplicates.duplicate_groups(staged)
+    assert values(groups, "tournament_id", "canonical_id") == [(n, n - n % 2) for n in range(1_000)]
+    assert fixed_tasks("".join(checkpoints), "game_id") >= 2 * 4_000 / TASK_ROWS
