@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prizeledger.functions.hashing import set_digest
 from prizeledger.operators.components import connected_components
-from prizeledger.operators.skew import join_on
+from prizeledger.operators.skew import join_on, per_group
 from prizeledger.sizing import shuffled_by
 from prizeledger.sources.tables import checkpointed
 
@@ -50,10 +50,18 @@ def duplicate_groups(payouts: DataFrame, threshold: Decimal = MIN_SIMILARITY) ->
 
 def _fields(payouts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each tournament's distinct players, and its game, day, size and 128-bit player digest."""
+
+    def per_player(rows: DataFrame) -> DataFrame:
+        firsts = F.min("game_id").alias("game_id"), F.min("end_date").alias("day")
+        return rows.groupBy("tournament_id", "player_id").agg(*firsts)
+
     entries = checkpointed(
-        payouts.where(F.isnotnull("tournament_id"))
-        .groupBy("tournament_id", "player_id")
-        .agg(F.min("game_id").alias("game_id"), F.min("end_date").alias("day"))
+        per_group(
+            payouts.where(F.isnotnull("tournament_id")),
+            "tournament_id",
+            spread=per_player,
+            colocated=lambda rows: per_player(shuffled_by(rows, "tournament_id")),
+        )
     )
     profiles = entries.groupBy("tournament_id").agg(
         F.min("game_id").alias("game_id"),
@@ -87,9 +95,13 @@ def _similar_pairs(members: DataFrame, profiles: DataFrame, threshold: Decimal)
 def _shared_appearances(members: DataFrame, profiles: DataFrame) -> DataFrame:
     """The few appearances of players who are in several tournaments of a block (``frequency``)."""
     blocks = F.explode(F.array("day", F.date_sub("day", 1)))
-    appearances = join_on(members, profiles.drop("players_digest"), ["tournament_id"]).withColumn(
-        "block", blocks
-    )
+    events = checkpointed(profiles.drop("players_digest"))
+    appearances = per_group(
+        members,
+        "tournament_id",
+        spread=lambda rows: join_on(rows, events, ["tournament_id"]),
+        colocated=lambda rows: shuffled_by(rows, "tournament_id").join(events, "tournament_id"),
+    ).withColumn("block", blocks)
     # Nearly all appearances differ, so counting them before the shuffle would only fill memory.
     frequencies = (
         shuffled_by(appearances, *_APPEARANCE, at_most=2 * members.count())

@@ -118,3 +118,9 @@ def test_appearances_of_players_are_counted_in_small_tasks(staged, checkpoints):
     groups = duplicates.duplicate_groups(staged)
     assert values(groups, "tournament_id", "canonical_id") == [(n, n - n % 2) for n in range(1_000)]
     assert fixed_tasks("".join(checkpoints), "game_id") >= 2 * 4_000 / TASK_ROWS
+
+
+def test_players_are_gathered_by_tournament_in_small_tasks(staged, checkpoints):
+    pairs = duplicates.duplicate_listings(staged)
+    assert values(pairs, "tournament_a", "tournament_b") == [(n, n + 1) for n in range(0, 1_000, 2)]
+    assert fixed_tasks(checkpoints[0], "tournament_id") >= PAYOUTS / TASK_ROWS
