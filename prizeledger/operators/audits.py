@@ -18,6 +18,8 @@ from prizeledger.schemas import MONEY_SUM, PAYOUT_KEY
 from prizeledger.sizing import dealt_evenly, shuffled_by
 from prizeledger.sources.tables import checkpointed
 
+_MAX_BROADCAST_IDS = 1_000_000
+
 
 def cleaning_waterfall(
     staged: DataFrame,
@@ -100,14 +102,19 @@ def unknown_slot_loss(
 ) -> DataFrame:
     """Per tournament with unnamed slots: its money and verdict with the slots merged and kept."""
     unnamed = F.isnull("player_id")
-    slots = (
+    slots = checkpointed(
         staged.where(unnamed & F.isnotnull("tournament_id"))
         .groupBy("tournament_id")
         .agg(F.count("*").alias("slots_loaded"), total(nonzero()).alias("slot_usd"))
     )
-    affected = join_on(staged, slots, ["tournament_id"], "left_semi")
+    # Picking the affected tournaments early pays only if it takes no shuffle. Otherwise the join
+    # to the slots drops the others at the end.
+    payouts = staged.where(F.isnotnull("tournament_id"))
+    if slots.count() <= _MAX_BROADCAST_IDS:
+        affected = F.broadcast(slots.select("tournament_id"))
+        payouts = payouts.join(affected, "tournament_id", "left_semi")
     merged = (
-        deduplicate(affected)
+        deduplicate(payouts)
         .groupBy("tournament_id")
         .agg(
             F.count_if(unnamed).alias("slots_merged"),

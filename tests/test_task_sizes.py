@@ -124,3 +124,14 @@ def test_players_are_gathered_by_tournament_in_small_tasks(staged, checkpoints):
     pairs = duplicates.duplicate_listings(staged)
     assert values(pairs, "tournament_a", "tournament_b") == [(n, n + 1) for n in range(0, 1_000, 2)]
     assert fixed_tasks(checkpoints[0], "tournament_id") >= PAYOUTS / TASK_ROWS
+
+
+@pytest.mark.parametrize("limit", [2, 1])
+def test_slot_losses_take_no_sort_to_pick_their_tournaments(spark, staged, monkeypatch, limit):
+    monkeypatch.setattr(audits, "_MAX_BROADCAST_IDS", limit)
+    listed = table(spark, "tournaments", [{"tournament_id": 0, "total_usd_prize": 55}])
+    losses = audits.unknown_slot_loss(staged, listed)
+    picks = re.findall(r"(\w+Join).*LeftSemi", final_plan(losses))
+    assert picks == (["BroadcastHashJoin"] if limit == 2 else [])
+    expected = [(0, 3, 1, 40, 55, True, False), (1, 3, 1, 40, 55, False, False)]
+    assert values(losses, *losses.columns) == expected
