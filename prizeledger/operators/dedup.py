@@ -39,7 +39,7 @@ def counted_copies(payouts: DataFrame) -> DataFrame:
 
 def dedup_exact(payouts: DataFrame) -> DataFrame:
     """Of rows that are equal in all but ``row_seq``, keep the one that was loaded first."""
-    return counted_copies(payouts).select(payouts.columns)
+    return _by_tournament(payouts, _first_copies)
 
 
 def preference(sequence: str = "row_seq") -> list[Column]:
@@ -86,7 +86,7 @@ def both_passes(
         return named.unionByName(payouts.where(unnamed))
     if colocated:
         return _in_one_sort(payouts)
-    return best_versions(dedup_exact(dealt_evenly(payouts, "row_seq")))
+    return best_versions(_first_copies(dealt_evenly(payouts, "row_seq")))
 
 
 def deduplicate(payouts: DataFrame, keep_unnamed: bool = False) -> DataFrame:
@@ -112,6 +112,10 @@ def deduplicate_and_count(payouts: DataFrame, keep_unnamed: bool = False) -> Dat
     return per_group(payouts, "tournament_id", passes, colocated=partial(passes, colocated=True))
 
 
+def _first_copies(payouts: DataFrame) -> DataFrame:
+    return counted_copies(payouts).select(payouts.columns)
+
+
 def _by_tournament(payouts: DataFrame, one_pass: Transform) -> DataFrame:
     """Shuffle before a pass, which on its own would sort a whole file split in each task."""
     return per_group(

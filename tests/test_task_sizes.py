@@ -135,3 +135,13 @@ def test_slot_losses_take_no_sort_to_pick_their_tournaments(spark, staged, monke
     assert picks == (["BroadcastHashJoin"] if limit == 2 else [])
     expected = [(0, 3, 1, 40, 55, True, False), (1, 3, 1, 40, 55, False, False)]
     assert values(losses, *losses.columns) == expected
+
+
+@pytest.mark.parametrize(("hot_rows", "key"), [(100, "tournament_id"), (10, "row_seq")])
+def test_copies_are_found_without_sorting_a_file_split(staged, configure, hot_rows, key):
+    configure({skew.HOT_ROWS_SETTING: hot_rows})
+    kept = dedup.dedup_exact(staged)
+    plan = final_plan(kept)
+    assert fixed_tasks(plan, key) >= PAYOUTS / TASK_ROWS
+    assert "Sort" not in plan.rpartition("Exchange")[2]
+    assert values(kept, "row_seq") == [n for n in range(1, PAYOUTS + 1) if n % 3 != 2]
