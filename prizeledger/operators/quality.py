@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from prizeledger.functions.money import or_zero, total
 from prizeledger.operators.skew import join_on
+from prizeledger.sources.tables import checkpointed
 
 
 class ConstraintError(RuntimeError):
@@ -42,21 +43,36 @@ def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
     return broken.withColumnRenamed(key, "key_value")
 
 
-def check_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The child's non-null keys that the parent lacks, as ``key_value`` and ``row_count``."""
-    used = _key_counts(child.where(F.isnotnull(key)), [key])
+def tally(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of each combination of the keys, stored so that checks share one scan."""
+    return checkpointed(_key_counts(rows, keys))
+
+
+def check_foreign_key(
+    child: DataFrame, parent: DataFrame, key: str, weight: str | None = None
+) -> DataFrame:
+    """The child's non-null keys that the parent lacks, as ``key_value`` and ``row_count``.
+
+    If the child is a ``tally``, ``weight`` names its column of counts.
+    """
+    used = _key_counts(child.where(F.isnotnull(key)), [key], weight)
     dangling = used.join(parent.select(key).distinct(), key, "left_anti")
     return dangling.withColumnRenamed(key, "key_value")
 
 
-def key_violations(tournaments: DataFrame, games: DataFrame, payouts: DataFrame) -> DataFrame:
-    """All primary and foreign key checks of the staged tables, by ``check_name``."""
+def key_violations(
+    tournaments: DataFrame, games: DataFrame, payouts: DataFrame, weight: str | None = None
+) -> DataFrame:
+    """All primary and foreign key checks of the staged tables, by ``check_name``.
+
+    If the payouts are a ``tally``, ``weight`` names its column of counts.
+    """
     checks = {
         "tournaments_pk": check_primary_key(tournaments, "tournament_id"),
         "games_pk": check_primary_key(games, "game_id"),
         "tournaments_game_fk": check_foreign_key(tournaments, games, "game_id"),
-        "payouts_game_fk": check_foreign_key(payouts, games, "game_id"),
-        "payouts_tournament_fk": check_foreign_key(payouts, tournaments, "tournament_id"),
+        "payouts_game_fk": check_foreign_key(payouts, games, "game_id", weight),
+        "payouts_tournament_fk": check_foreign_key(payouts, tournaments, "tournament_id", weight),
     }
     return labelled("check_name", checks)
 
@@ -87,5 +103,6 @@ def negative_prizes(payouts: DataFrame) -> DataFrame:
     return beside.select(*columns, money.alias("tournament_positive_usd"))
 
 
-def _key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+def _key_counts(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    counted = F.sum(weight) if weight else F.count("*")
+    return rows.groupBy(*keys).agg(counted.alias("row_count"))

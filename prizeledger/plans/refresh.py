@@ -5,8 +5,8 @@ from collections.abc import Callable
 from dataclasses import astuple, dataclass, replace
 from datetime import date
 from decimal import Decimal
-from functools import partial
-from typing import Literal
+from functools import cached_property, partial
+from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +69,32 @@ PUBLISHED_NAMES = (*STAR_TABLES, RECON_VIEW, CLEAN_FACT, *ANALYSIS_VIEWS)
 _CONTROL_COLUMNS = ("prize_usd", "total_usd_prize", "prize_players", "prize_p1")
 
 
+@dataclass(frozen=True)
+class _Outline:
+    """The distinct countries and end dates of the stored payouts, as small tables to patch.
+
+    Only the tournaments that a feed names can lose a country or a day to it. All others are merged
+    under a null id, which no patch replaces.
+    """
+
+    countries: DataFrame
+    days: DataFrame
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, updates: DataFrame) -> Self:
+        named = checkpointed(updates.select("tournament_id").dropna().distinct())
+
+        def distinct(payouts: DataFrame, name: str) -> DataFrame:
+            stored = payouts.select(F.col("tournament_id").alias("stored_id"), name)
+            matched = stored.join(named, F.col("stored_id") == F.col("tournament_id"), "left")
+            return checkpointed(matched.select("tournament_id", name).distinct())
+
+        return cls(
+            countries=distinct(warehouse.payouts(), "country_code"),
+            days=distinct(warehouse.staged("player_results"), "end_date"),
+        )
+
+
 def warehouse_rebuild(
     spark: SparkSession,
     data_dir: str,
@@ -150,8 +176,9 @@ def warehouse_update(
     warehouse = _stored_or_built(spark, data_dir, out_dir)
     updates = read_table(spark, updates_dir or data_dir, "result_updates")
     batch_of_pull = F.pmod(F.xxhash64("tournament_id", "pulled_at"), F.lit(batches))
+    outline = _Outline.of(warehouse, updates)
     for batch in range(batches):
-        warehouse = absorb_pulls(warehouse, updates.where(batch_of_pull == batch))
+        warehouse = absorb_pulls(warehouse, updates.where(batch_of_pull == batch), outline)
     return _monthly_figures(publish(warehouse))
 
 
@@ -224,12 +251,16 @@ def publish(warehouse: Warehouse) -> Warehouse:
     return warehouse
 
 
-def absorb_pulls(warehouse: Warehouse, updates: DataFrame) -> Warehouse:
+def absorb_pulls(
+    warehouse: Warehouse, updates: DataFrame, outline: _Outline | None = None
+) -> Warehouse:
     """Commit one batch of the feed to all of a warehouse's tables, and return the new state.
 
     Every rule looks at one tournament at a time, so restating the pulled ones equals a rebuild.
-    The countries and the calendar span all tournaments; each takes a scan of one column.
+    The countries and the calendar span all tournaments, and come from an ``outline`` of the stored
+    payouts. The batches of one feed can share that of the whole feed.
     """
+    outline = outline or _Outline.of(warehouse, updates)
     touched, pulls = corrections.incoming_pulls(updates, warehouse.pulls())
     rules = warehouse.settings
     payouts = checkpointed(dedup.deduplicate(pulls.drop("pulled_at"), rules.keep_unnamed))
@@ -246,10 +277,9 @@ def absorb_pulls(warehouse: Warehouse, updates: DataFrame) -> Warehouse:
     }
 
     def dimensions(patches: Patches) -> dict[str, DataFrame]:
-        after = replace(warehouse, updates=patches)
         return {
-            "dim_country": star.dim_country(after.payouts()),
-            "dim_date": star.dim_date(after.staged("player_results")),
+            "dim_country": star.dim_country(patches.apply(DEDUPLICATED, outline.countries)),
+            "dim_date": star.dim_date(patches.apply(PULLS, outline.days)),
         }
 
     return replace(warehouse, updates=warehouse.updates.commit(pulls, restated, dimensions))
@@ -308,6 +338,12 @@ class _Rebuild:
     def warehouse(self) -> Warehouse:
         return Warehouse.find(self.spark, self.folder)
 
+    @cached_property
+    def tally(self) -> DataFrame:
+        """The corrected staged payouts, counted once for the calendar, checks and task sizes."""
+        staged = self.warehouse.staged("player_results")
+        return quality.tally(staged, ["tournament_id", "game_id", "end_date"])
+
     def run_key(self) -> list:
         tables = {"archive": ["csv_lines"], "tables": [kind.name for kind in FILE_KINDS]}
         paths = [f"{self.data_dir}/{name}.parquet" for name in tables.get(self.source, [])]
@@ -341,17 +377,17 @@ class _Rebuild:
             self.warehouse.built_in.commit(updates, {PULLS: corrections.latest_pulls(updates)})
 
     def model(self) -> None:
-        warehouse = self.warehouse
-        tournaments, games, staged = (warehouse.staged(kind.name) for kind in FILE_KINDS)
+        warehouse, tally = self.warehouse, self.tally
+        tournaments, games = warehouse.staged("tournaments"), warehouse.staged("games")
         others = {
-            "dim_date": star.dim_date(staged),
+            "dim_date": star.dim_date(tally),
             "review/bad_dates": quality.bad_dates(tournaments),
-            "review/key_violations": quality.key_violations(tournaments, games, staged),
+            "review/key_violations": quality.key_violations(tournaments, games, tally, "row_count"),
         }
-        cleaned = cleaning.clean_tournaments(tournaments, games)
+        cleaned, payouts = cleaning.clean_tournaments(tournaments, games), warehouse.payouts()
         concurrently(
             self.spark,
-            partial(write_star, cleaned, games, warehouse.payouts(), self.folder),
+            partial(write_star, cleaned, games, payouts, self.folder, tally, "row_count"),
             partial(materialize_all, others, self.folder),
         )
 
@@ -362,4 +398,7 @@ class _Rebuild:
         recon = materialize(recon, folder, RECON_TABLE)
         failed = reconcile.unreconciled(recon, self.settings.tolerance)
         failed = materialize(failed, folder, REVIEW_QUEUE)
-        materialize_by_month(payouts.join(failed, "tournament_id", "left_anti"), folder, CLEAN_FACT)
+        clean, tally = (
+            rows.join(failed, "tournament_id", "left_anti") for rows in (payouts, self.tally)
+        )
+        materialize_by_month(clean, folder, CLEAN_FACT, tally, "row_count")

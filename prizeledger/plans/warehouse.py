@@ -112,22 +112,25 @@ def write_star(
     payouts: DataFrame,
     out_dir: str,
     staged: DataFrame | None = None,
+    weight: str | None = None,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Replace the star tables from cleaned tournaments, staged games and de-duplicated payouts.
 
     A broken primary key raises ``ConstraintError``. Broken foreign keys are written to a review
     list and their rows stay. Returns the written tables and that list. If the payouts are not yet
     stored, pass the ``staged`` ones too, so that sizing the write does not de-duplicate twice.
+    Their tally by ``end_date`` does as well, if ``weight`` names its column of counts.
     """
     results = star.fact_player_result(payouts)
     listed, paid = concurrently(
         games.sparkSession,
         partial(materialize, tournaments, out_dir, "fact_tournament"),
-        partial(materialize_by_month, results, out_dir, PAYOUT_FACT, staged),
+        partial(materialize_by_month, results, out_dir, PAYOUT_FACT, staged, weight),
     )
     facts = {"fact_tournament": listed, PAYOUT_FACT: paid}
+    paid_keys = quality.tally(paid, ["game_id", "country_code"])
     # The written fact has all countries but those of the few payouts without a tournament.
-    countries = paid.select("country_code")
+    countries = paid_keys.select("country_code")
     countries = countries.union(payouts.where(F.isnull("tournament_id")).select("country_code"))
     dimensions = {
         "dim_game": star.dim_game(games, listed),
@@ -135,17 +138,17 @@ def write_star(
     }
     tables = materialize_all(dimensions, out_dir) | facts
 
-    def foreign_key(fact: str, dimension: str) -> DataFrame:
-        return quality.check_foreign_key(tables[fact], tables[dimension], _PRIMARY_KEYS[dimension])
+    def foreign_key(fact: DataFrame, dimension: str, weight: str | None = None) -> DataFrame:
+        return quality.check_foreign_key(fact, tables[dimension], _PRIMARY_KEYS[dimension], weight)
 
     def require_primary_key(name: str) -> None:
         broken = quality.check_primary_key(tables[name], _PRIMARY_KEYS[name])
         quality.require_none(broken, f"The primary key of {name}")
 
     checks = {
-        "fact_tournament_game_fk": foreign_key("fact_tournament", "dim_game"),
-        "fact_player_result_game_fk": foreign_key("fact_player_result", "dim_game"),
-        "fact_player_result_country_fk": foreign_key("fact_player_result", "dim_country"),
+        "fact_tournament_game_fk": foreign_key(listed, "dim_game"),
+        "fact_player_result_game_fk": foreign_key(paid_keys, "dim_game", "row_count"),
+        "fact_player_result_country_fk": foreign_key(paid_keys, "dim_country", "row_count"),
     }
     violations, *_ = concurrently(
         games.sparkSession,

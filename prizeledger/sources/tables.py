@@ -38,16 +38,21 @@ def materialize(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def materialize_by_month(
-    payouts: DataFrame, folder: str, name: str, source: DataFrame | None = None
+    payouts: DataFrame,
+    folder: str,
+    name: str,
+    source: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """``materialize`` in partitions by ``end_month``; undated rows have a partition of their own.
 
     A small month gets one file, and a large one is spread over as many tasks as it needs. Sorted
     by day, the files' statistics then narrow a date filter down further. The rows of each day are
     counted first; if the payouts are costly to compute, name the ``source`` they are taken from.
+    If that is a tally, ``weight`` names its column of counts.
     """
     path = claim(payouts.sparkSession, folder, name)
-    monthly = _in_runs_of_days(payouts, payouts if source is None else source)
+    monthly = _in_runs_of_days(payouts, payouts if source is None else source, weight)
     monthly = monthly.withColumn(END_MONTH, month_start())
     return _write(monthly.sortWithinPartitions(END_MONTH, "end_date"), path, END_MONTH)
 
@@ -86,14 +91,15 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
         return [action.result() for action in running]
 
 
-def _in_runs_of_days(payouts: DataFrame, source: DataFrame) -> DataFrame:
+def _in_runs_of_days(payouts: DataFrame, source: DataFrame, weight: str | None) -> DataFrame:
     """Give each task about ``task_rows`` payouts at most, from consecutive days of one month.
 
     The days are laid end to end, each with a place per row, and every month begins a new task.
     A hash picks a row's place within its day, so a single day may fill many tasks.
     """
     spark, day = payouts.sparkSession, F.unix_date("end_date")
-    sizes = source.groupBy(F.unix_date(F.trunc("end_date", "month")), day).count().collect()
+    counted = F.sum(weight) if weight else F.count("*")
+    sizes = source.groupBy(F.unix_date(F.trunc("end_date", "month")), day).agg(counted).collect()
     per_task, days, end, last_month = task_rows(spark), [], 0, None
     for month, number, size in sorted(sizes, key=lambda row: (row[1] is not None, row[1])):
         start = end if month == last_month else math.ceil(end / per_task) * per_task
