row_fingerprints: number ordinary copies in one shuffle

Symptom: Every fingerprint was cut into bands in case it was hot, so the hashes, which don't compress, were shuffled three times to carry counts between bands.
Evidence: On 4.1 million payouts (0.04 GB) the job wrote and read 496 MB of shuffle, at 1,135 JVM CPU seconds a GB and 59 MB in the largest task.
Fix: Count the fingerprints in a fixed number of hash buckets and cut only crowded buckets into bands; all others are numbered where one shuffle leaves them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 426 s, shuffle 4.76 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.66 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 239 -> 168 MB; at 6 GB of input CPU 3103 -> 2275 s, shuffle 29.21 -> 9.76 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 6.24 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 648 -> 421 s, shuffle 4.56 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.67 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 239 -> 168 MB.

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from prizeledger.functions.codes import UNKNOWN_COUNTRY, team_flag
 from prizeledger.functions.hashing import digest
 from prizeledger.operators.ordering import running_sums
-from prizeledger.operators.skew import Transform, first_rows, per_group
+from prizeledger.operators.skew import Transform, first_rows, may_be_hot, per_group
 from prizeledger.schemas import PAYOUT, PAYOUT_KEY
 from prizeledger.sizing import dealt_evenly, shuffled_by
 
 _NAMES = ("game_name", "tournament_name")
 
-# Copies are numbered in bands of 2^18 load positions, which bounds the rows of a task.
+# Frequent copies are numbered in bands of 2^18 load positions, which bounds the rows of a task.
 _BAND_BITS = 18
 
 
@@ -155,9 +155,13 @@ def row_fingerprint(payouts: DataFrame) -> DataFrame:
 
 
 def number_copies(fingerprints: DataFrame) -> DataFrame:
-    """Add ``copy_no``, which counts the rows of each fingerprint in load order."""
+    """Add ``copy_no``, which counts the rows of each fingerprint in load order.
+
+    A first pass looks for hot fingerprints, so that all others take a single shuffle.
+    """
     # As bytes, a fingerprint is half as much to shuffle.
     packed = fingerprints.withColumn("fingerprint", F.unhex("fingerprint"))
     band = F.shiftright("row_seq", _BAND_BITS)
-    numbered = running_sums(packed, "fingerprint", "row_seq", band, {"copy_no": F.lit(1)})
+    is_hot = may_be_hot(packed, "fingerprint")
+    numbered = running_sums(packed, "fingerprint", "row_seq", band, {"copy_no": F.lit(1)}, is_hot)
     return numbered.withColumn("fingerprint", F.lower(F.hex("fingerprint")))

@@ -35,24 +35,32 @@ def all_places(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def running_sums(
-    rows: DataFrame, group: str, order: ColumnOrName, band: Column, sums: Mapping[str, Column]
+    rows: DataFrame,
+    group: str,
+    order: ColumnOrName,
+    band: Column,
+    sums: Mapping[str, Column],
+    is_large: Column | None = None,
 ) -> DataFrame:
     """Add running sums within each non-null ``group``, however large the group is.
 
     ``band`` cuts a group into pieces that fit a task and must never fall along ``order``. The
     sums run inside each band, and are then raised by the totals of the bands before it.
+    ``is_large``, a condition on the group, limits the cutting to the groups that need it. The
+    others are summed whole, and their totals take no further shuffle.
     """
+    is_large = F.lit(True) if is_large is None else is_large
     piece = [group, "_band"]
     inside = Window.partitionBy(*piece).orderBy(order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    banded = rows.withColumn("_band", band).withColumns(
+    banded = rows.withColumn("_band", F.when(is_large, band)).withColumns(
         {name: F.sum(value).over(so_far) for name, value in sums.items()}
         | {"_closes_band": F.lead(group).over(inside).isNull()}
     )
     earlier = Window.partitionBy(group).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*[F.sum(name).over(earlier).alias(name) for name in sums])
     carries = (
-        banded.where("_closes_band")
+        banded.where(is_large & F.col("_closes_band"))
         .select(*piece, carried.alias("_carry"), F.count("*").over(earlier).alias("_earlier"))
         .where(F.col("_earlier") > 0)
     )

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prizeledger.functions.columns import ColumnOrName
@@ -19,6 +19,9 @@ DEFAULT_HOT_ROWS = 100_000
 _NAMED_KEYS = 1_000
 _MAX_BROADCAST_KEYS = 2_000_000
 
+# Keys that seldom repeat are counted in so many buckets, whatever the size of the data.
+_KEY_BUCKETS = 4_096
+
 
 def per_group(
     rows: DataFrame,
@@ -51,6 +54,20 @@ def per_group(
     return colocated(rows.where(~is_hot)).unionByName((spread_few or spread)(rows.where(is_hot)))
 
 
+def may_be_hot(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for the hot values of a ``key`` that seldom repeats, and few others.
+
+    Counting such keys one by one would shuffle them all, so they are counted by hash bucket.
+    Ordinary keys fill the buckets evenly, and a hot one lifts its bucket above the mean.
+    """
+    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    bucket = F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = sum(sizes.values()) / _KEY_BUCKETS + hot_rows
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(crowded) if crowded else F.lit(False)
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
