payout_history: find versions where de-duplication leaves the rows

Symptom: After de-duplication all payouts were shuffled twice more, once to meet their snapshot times and once to line up their versions.
Evidence: On 4.1 million payouts (0.04 GB) the job wrote and read 336 MB of shuffle, 226 MB of it in those two steps, at 1,343 JVM CPU seconds a GB and 151 MB in the largest task.
Fix: Keep ordinary tournaments in the tasks that de-duplicated them, send their pulls there and read the versions off one sort; hot tournaments are still spread by payout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 851 -> 694 s, shuffle 3.52 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.09 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 504 -> 243 MB; at 6 GB of input CPU 3250 -> 2473 s, shuffle 21.50 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 6.65 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 885 -> 811 s, shuffle 4.13 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.98 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -1,6 +1,7 @@
 """Every version of each payout, so that corrections can be traced and earlier states read back."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from prizeledger.operators import dedup
 from prizeledger.operators.cleaning import normalize_payouts
 from prizeledger.operators.corrections import RESTATED_VALUES
-from prizeledger.operators.skew import first_rows, join_on
+from prizeledger.operators.skew import first_rows, join_on, per_group
 from prizeledger.schemas import PAYOUT_KEY
+from prizeledger.sizing import shuffled_by
 
 _SNAPSHOT = ["tournament_id", "pulled_at"]
 
@@ -23,36 +25,76 @@ def payout_history(loaded: DataFrame, updates: DataFrame) -> DataFrame:
     """
     loaded = loaded.dropna(subset="tournament_id")
     pulled = updates.dropna(subset="tournament_id").withColumnRenamed("update_id", "row_seq")
-    best = first_rows(dedup.dedup_exact(pulled), [*PAYOUT_KEY, "pulled_at"], dedup.best_first())
-    payouts = dedup.deduplicate(loaded).unionByName(best, allowMissingColumns=True)
+    rows = loaded.withColumn("is_pull", F.lit(False)).unionByName(
+        pulled.withColumn("is_pull", F.lit(True)), allowMissingColumns=True
+    )
+    by_few = partial(_by_payout, few=True)
+    return per_group(rows, "tournament_id", _by_payout, _by_tournament, by_few)
+
+
+def payouts_at(history: DataFrame, moment: datetime) -> DataFrame:
+    """The versions in a ``payout_history`` that were valid at the moment."""
+    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= moment)
+    return history.where(has_begun & (F.isnull("valid_to") | (F.col("valid_to") > moment)))
+
+
+def _by_tournament(rows: DataFrame) -> DataFrame:
+    """The loaded rows stay in the tasks that de-duplicated them, and the pulls are sent there."""
+    loaded, pulled = rows.where(~F.col("is_pull")), rows.where("is_pull")
+    first = dedup.deduplicate(loaded).join(_first_pulls(pulled), "tournament_id", "left")
+    # Sized like the loaded rows: a union keeps its partitioning only if both sides have the same.
+    later = shuffled_by(_timed_pulls(pulled), "tournament_id", at_most=loaded.count())
+    return _versions(first.unionByName(later))
+
+
+def _by_payout(rows: DataFrame, few: bool = False) -> DataFrame:
+    """The payouts of hot tournaments are spread over many tasks."""
+    loaded, pulled = rows.where(~F.col("is_pull")), rows.where("is_pull")
+    ends = F.broadcast(_first_pulls(pulled)) if few else _first_pulls(pulled)
+    first = join_on(dedup.deduplicate(loaded), ends, ["tournament_id"], "left")
+    timed = first.unionByName(_timed_pulls(pulled))
+    return _versions(shuffled_by(timed, *PAYOUT_KEY, at_most=rows.count()))
 
+
+def _first_pulls(pulled: DataFrame) -> DataFrame:
+    """Per pulled tournament, the time ``until`` which its loaded rows hold."""
+    return pulled.groupBy("tournament_id").agg(F.min("pulled_at").alias("until"))
+
+
+def _timed_pulls(pulled: DataFrame) -> DataFrame:
+    """The de-duplicated rows of each pull, which hold ``until`` their tournament's next one."""
+    best = first_rows(dedup.dedup_exact(pulled), [*PAYOUT_KEY, "pulled_at"], dedup.best_first())
     following = F.lead("pulled_at").over(Window.partitionBy("tournament_id").orderBy("pulled_at"))
-    snapshots = loaded.unionByName(pulled, allowMissingColumns=True).select(_SNAPSHOT).distinct()
-    timed = join_on(normalize_payouts(payouts), snapshots.withColumn("until", following), _SNAPSHOT)
+    snapshots = pulled.select(_SNAPSHOT).distinct().withColumn("until", following)
+    # Snapshots grow with the feed. Broadcasting them would also let one task hold the buffers of
+    # both de-duplications at once.
+    return join_on(best, snapshots.hint("merge"), _SNAPSHOT)
+
 
+def _versions(timed: DataFrame) -> DataFrame:
+    """Keep the last row of each run in which a payout stayed the same. It takes one sort."""
     in_time = Window.partitionBy(*PAYOUT_KEY).orderBy("pulled_at")
-    stated = F.struct(*RESTATED_VALUES)
+    stated, next_held = F.struct(*RESTATED_VALUES), F.lead("pulled_at").over(in_time)
     is_unbroken = F.lag("until").over(in_time) == F.col("pulled_at")
     opens = ~F.coalesce(is_unbroken & (F.lag(stated).over(in_time) == stated), F.lit(False))
+    closes = (next_held != F.col("until")) | ~stated.eqNullSafe(F.lead(stated).over(in_time))
     status = (
         F.when(F.isnull("until"), "current")
-        .when(F.lead("pulled_at").over(in_time) == F.col("until"), "restated")
+        .when(next_held == F.col("until"), "restated")
         .otherwise("removed")
     )
-    last = F.max(F.struct("pulled_at", "until", "status"))
     return (
-        timed.withColumns({"opens": opens, "status": status})
-        .withColumn("version", F.count_if("opens").over(in_time).cast("int"))
-        .groupBy(*PAYOUT_KEY, "version", *RESTATED_VALUES)
-        .agg(
-            F.max(F.when(F.col("opens"), F.col("pulled_at"))).alias("valid_from"),
-            last["until"].alias("valid_to"),
-            last["status"].alias("status"),
+        normalize_payouts(timed)
+        .withColumns({"opens": opens, "closes": closes, "status": status})
+        .select(
+            *PAYOUT_KEY,
+            F.count_if("opens").over(in_time).cast("int").alias("version"),
+            *RESTATED_VALUES,
+            F.max(F.when(F.col("opens"), F.col("pulled_at"))).over(in_time).alias("valid_from"),
+            F.col("until").alias("valid_to"),
+            "status",
+            "closes",
         )
+        .where("closes")
+        .drop("closes")
     )
-
-
-def payouts_at(history: DataFrame, moment: datetime) -> DataFrame:
-    """The versions in a ``payout_history`` that were valid at the moment."""
-    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= moment)
-    return history.where(has_begun & (F.isnull("valid_to") | (F.col("valid_to") > moment)))
